@@ -48,11 +48,13 @@ def read_landed(spark: SparkSession, raw: Table, bronze_dir: str) -> DataFrame:
     return bronze_table(spark, raw, bronze_dir).read().selectExpr(*columns, RUN_STAMP)
 
 
-def read_bronze(bronze_dir: str, master: Extracts) -> Extracts:
-    """Reopen the layer without its run stamps, next to the master data of ``master``."""
+def read_bronze(bronze_dir: str, master: Extracts, runs: str = "true") -> Extracts:
+    """Reopen the layer next to the master data of ``master``; ``runs`` is a condition on the run stamp."""
 
     def open_table(table: Table) -> DataFrame:
-        return read_landed(master.spark, table, bronze_dir).drop(RUN_STAMP) if table in RAW_TABLES else master[table]
+        if table in RAW_TABLES:
+            return read_landed(master.spark, table, bronze_dir).where(runs).drop(RUN_STAMP)
+        return master[table]
 
     return Extracts(master.spark, open_table)
 

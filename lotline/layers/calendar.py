@@ -11,13 +11,15 @@ _LINE_DAYS = "order_date_day, promised_date_day, ship_date_day, delivery_date_da
 _BATCH_DAYS = "batch_start_day, batch_mfg_end_day, batch_release_day"
 
 
-def calendar_for(lines: DataFrame, batches: DataFrame) -> DataFrame:
+def calendar_for(lines: DataFrame, batches: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
     """Every day of the standard horizon, widened by whole months until it covers both facts.
 
     Promises and deliveries run past the last order month, so a fixed horizon would leave them
-    without a calendar row.
+    without a calendar row. Given the calendar ``so_far``, only new fact rows need to be passed.
     """
     spans = _day_span(lines, _LINE_DAYS).union(_day_span(batches, _BATCH_DAYS))
+    if so_far is not None:
+        spans = spans.union(so_far.select("day_index", "day_index"))
     first_month, last_month = spans.agg(
         F.least(month_of("min(earliest)"), F.lit(0)),
         F.greatest(month_of("max(latest)"), F.lit(STANDARD_HORIZON_MONTHS - 1)),

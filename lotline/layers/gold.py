@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.concurrency import run_together
 from lotline.layers.silver import build_silver, conform, conformed_batches, read_silver
-from lotline.layers.star import BATCHES, DIMENSIONS, FACTS, LINES, Star, read_star, store_job
+from lotline.layers.star import BATCHES, GOLD_TABLES, LINES, MEMBERS, Member, Star, read_star, write_star
 from lotline.sources.extracts import Extracts, read_extracts
 from lotline.sources.layout import Lake
 from lotline.sources.locations import Location
@@ -51,22 +52,18 @@ def derive_gold(extracts: Extracts) -> Star:
 
 
 def read_gold(spark: SparkSession, gold_dir: str) -> Star:
-    return read_star(spark, gold_dir, {fact: fact.gold for fact in FACTS})
+    return read_star(spark, gold_dir, GOLD_TABLES)
 
 
-def store_gold_facts(gold: Star, gold_dir: str) -> None:
-    run_together(gold.spark, [store_job(gold, fact, fact.gold, gold_dir) for fact in FACTS])
+def store_gold(gold: Star, gold_dir: str, members: Iterable[Member] = MEMBERS) -> Star:
+    return write_star(gold, gold_dir, GOLD_TABLES, members)
 
 
 def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> Star:
     """Replace the gold layer and reopen it. The dimensions are copied, so that gold stands alone."""
     if Location(spark, silver_dir).qualified() == Location(spark, gold_dir).qualified():
         raise ValueError("gold needs a folder of its own: copying a dimension onto itself would empty it")
-    gold = flag(read_silver(spark, silver_dir))
-    facts = [store_job(gold, fact, fact.gold, gold_dir) for fact in FACTS]
-    dimensions = [store_job(gold, table, table, gold_dir) for table in DIMENSIONS]
-    run_together(spark, facts + dimensions)
-    return read_gold(spark, gold_dir)
+    return store_gold(flag(read_silver(spark, silver_dir)), gold_dir)
 
 
 def gold_order_lines(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:

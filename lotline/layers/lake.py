@@ -4,10 +4,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-from lotline.concurrency import run_together
 from lotline.layers.bronze import read_bronze
-from lotline.layers.gold import derive_gold, read_gold
-from lotline.layers.star import Fact, Member, Star, store_job
+from lotline.layers.gold import derive_gold, read_gold, store_gold
+from lotline.layers.star import Member, Star
 from lotline.sources.extracts import Extracts, read_extracts
 from lotline.sources.layout import Lake
 from lotline.sources.locations import Location
@@ -38,7 +37,4 @@ def open_stored_star(spark: SparkSession, source_dir: str, members: Iterable[Mem
     star = open_star(spark, source_dir)
     if is_data_root(spark, source_dir):
         return star
-    gold_dir = temporary_folder(spark)
-    tables = {member: member.gold if isinstance(member, Fact) else member for member in members}
-    run_together(spark, [store_job(star, member, table, gold_dir) for member, table in tables.items()])
-    return read_gold(spark, gold_dir)
+    return store_gold(star, temporary_folder(spark).path, members)

@@ -7,6 +7,7 @@ the quarantine keeps the others, so the two can neither overlap nor lose a row b
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from lotline.concurrency import run_together
 from lotline.functions.days import month_of
 from lotline.layers.bronze import land
 from lotline.layers.calendar import calendar_for
-from lotline.layers.star import BATCHES, DIMENSIONS, FACTS, LINES, Star, read_star, store_job
+from lotline.layers.star import BATCHES, LINES, MEMBERS, SILVER_TABLES, Member, Star, read_star, write_star
 from lotline.operators.joins import lookup
 from lotline.sources.extracts import Extracts, read_extracts
 from lotline.sources.layout import Lake
@@ -137,23 +138,21 @@ def conform(extracts: Extracts) -> Star:
 
 
 def read_silver(spark: SparkSession, silver_dir: str) -> Star:
-    return read_star(spark, silver_dir, {fact: fact.silver for fact in FACTS})
+    return read_star(spark, silver_dir, SILVER_TABLES)
+
+
+def store_silver(silver: Star, silver_dir: str, members: Iterable[Member] = MEMBERS) -> Star:
+    return write_star(silver, silver_dir, SILVER_TABLES, members)
 
 
 def build_silver(extracts: Extracts, silver_dir: str) -> Star:
-    """Replace the silver layer, two facts by month and five dimensions, and reopen it."""
-    spark, silver = extracts.spark, conform(extracts)
-    facts = [store_job(silver, fact, fact.silver, silver_dir) for fact in FACTS]
-    dimensions = [store_job(silver, table, table, silver_dir) for table in DIMENSIONS if table is not DIM_DATE]
-    run_together(spark, facts + dimensions)
-    store_calendar(spark, silver_dir)
-    return read_silver(spark, silver_dir)
-
-
-def store_calendar(spark: SparkSession, silver_dir: str) -> None:
-    """Fit the calendar to the stored facts, whose day columns are cheaper to scan than to derive."""
-    stored = read_silver(spark, silver_dir)
-    StoredTable(spark, DIM_DATE, silver_dir).overwrite(calendar_for(stored.lines, stored.batches))
+    """Replace the silver layer, two facts by month and five dimensions, and reopen it.
+
+    The calendar comes last, because the facts' days are cheaper to read back than to derive again.
+    """
+    stored = store_silver(conform(extracts), silver_dir, [member for member in MEMBERS if member is not DIM_DATE])
+    StoredTable(extracts.spark, DIM_DATE, silver_dir).overwrite(calendar_for(stored.lines, stored.batches))
+    return stored
 
 
 def silver_customers(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotline.concurrency import run_together
 from lotline.operators.joins import lookup, lookup_master
 from lotline.sources.storage import StoredTable
 from lotline.sources.tables import (
@@ -51,6 +52,9 @@ ATTRIBUTES = {
 }
 
 Member = Fact | Table
+MEMBERS = (*FACTS, *DIMENSIONS)
+SILVER_TABLES = {member: member.silver if member in FACTS else member for member in MEMBERS}
+GOLD_TABLES = {member: member.gold if member in FACTS else member for member in MEMBERS}
 
 
 class Star:
@@ -92,11 +96,15 @@ class Star:
         return self.rows_with(BATCHES, attributes)
 
 
-def read_star(spark: SparkSession, folder: str, fact_tables: Mapping[Fact, Table]) -> Star:
-    tables = {**fact_tables, **{table: table for table in DIMENSIONS}}
+def read_star(spark: SparkSession, folder: str, tables: Mapping[Member, Table]) -> Star:
     return Star(spark, {member: StoredTable(spark, table, folder).read for member, table in tables.items()})
 
 
-def store_job(star: Star, member: Member, table: Table, folder: str) -> Callable[[], StoredTable]:
-    """A job that stores one member of the star as ``table``, to run beside those of the others."""
-    return partial(StoredTable(star.spark, table, folder).overwrite, star[member])
+def write_star(star: Star, folder: str, tables: Mapping[Member, Table], members: Iterable[Member]) -> Star:
+    """Replace the tables of ``members``, all at the same time, and reopen the folder."""
+
+    def write(member: Member) -> None:
+        StoredTable(star.spark, tables[member], folder).overwrite(star[member])
+
+    run_together(star.spark, [partial(write, member) for member in members])
+    return read_star(star.spark, folder, tables)

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from lotline.concurrency import run_together
 from lotline.operators.reshape import union_all
 from lotline.sources.literals import literal_rows
+from lotline.sources.locations import Location
 from lotline.sources.storage import StoredTable
-from lotline.sources.tables import Table
+from lotline.sources.tables import RAW_TABLES, Table
 
 VERDICTS = Table(
     "delivery_verdicts",
@@ -84,3 +85,12 @@ def delivery_report(spark: SparkSession, table: Table, landing_dir: str, quantit
     )
     verdicts = StoredTable(spark, VERDICTS, landing_dir).read().drop("reason")
     return verdicts.join(landed, "delivery", "left").fillna(0, ["n_landed", "qty_landed"])
+
+
+def gate_delivery_folder(spark: SparkSession, deliveries_dir: str, extract: str, landing_dir: str) -> DataFrame:
+    """Treat each entry of a folder as one delivery of an extract, and land those that fit its schema."""
+    tables = {table.name: table for table in RAW_TABLES}
+    if extract not in tables:
+        raise ValueError(f"extract must be one of {', '.join(tables)}")
+    names = [name for name in Location(spark, deliveries_dir).names() if not name.startswith(("_", "."))]
+    return gate_deliveries(spark, {name: f"{deliveries_dir}/{name}" for name in names}, tables[extract], landing_dir)

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.operators.current import current_rows
-from lotline.operators.joins import lookup_master
+from lotline.operators.joins import lookup, lookup_master
+from lotline.operators.reshape import union_all
 from lotline.sources.tables import RAW_TABLES, Table
 
 MAX_LISTED_KEYS = 1000
@@ -56,6 +57,14 @@ class Extracts:
         """Only the raw rows that arrived later than ``day``."""
         return self._arrived(f"extract_day > {day:d}")
 
+    def arrival_days(self) -> DataFrame:
+        """The ``extract_day`` of every raw row."""
+        return union_all(self[table].select("extract_day") for table in RAW_TABLES)
+
+    def restricted_to(self, keys: DataFrame, *tables: Table) -> Extracts:
+        """Of ``tables``, only the rows whose key is among the distinct ``keys``."""
+        return self.replace({table: lookup(self[table], keys, table.key, "left_semi") for table in tables})
+
     def replace(self, tables: Mapping[Table, DataFrame]) -> Extracts:
         return Extracts(self.spark, lambda table: tables[table] if table in tables else self[table])
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -45,9 +48,25 @@ class Location:
         streams = getattr(self.spark._jvm, "org.apache.hadoop.io.IOUtils")
         streams.copyBytes(reader, writer, self._hadoop_conf, True)
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
+
+class TemporaryFolder(Location):
+    """A folder under a fresh name, made here and removed on request or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/lotline-stage-{uuid.uuid4().hex}")
         self._file_system.mkdirs(self._hadoop_path)
         self._file_system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
+
+
+def once(marker: Location, step: Callable[[], object]) -> None:
+    """Run ``step`` unless ``marker`` shows that an earlier attempt finished it.
+
+    The step must be safe to repeat, because an attempt may stop just short of leaving the marker.
+    """
+    if not marker.exists():
+        step()
+        marker.touch()

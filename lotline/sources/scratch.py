@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.sources.locations import Location
+from lotline.sources.locations import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -29,20 +31,29 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_root(spark)}/lotline-output-{uuid.uuid4().hex}"
 
 
-def temporary_folder(spark: SparkSession) -> str:
-    """A new folder for intermediate results, removed when the application ends."""
-    folder = Location(spark, f"{shared_root(spark)}/lotline-stage-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_root(spark))
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a temporary table and continue from there.
+    """Compute ``rows`` once into a table that lasts as long as the application, and continue from there.
 
     This cuts the lineage, pins values that a recomputation could change, and gives the optimizer
     the true size of the rows.
     """
-    spark = rows.sparkSession
-    folder = temporary_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored_in(temporary_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage``, but for one block only, so that a long-running stream leaves nothing behind."""
+    folder = temporary_folder(rows.sparkSession)
+    try:
+        yield _stored_in(folder, rows)
+    finally:
+        folder.remove()
+
+
+def _stored_in(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

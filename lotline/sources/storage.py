@@ -24,6 +24,12 @@ def in_partitions(column: str, partitions: Collection[Partition]) -> Column:
     return listed | F.isnull(column) if None in partitions else listed
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """``DataFrame.inputFiles`` in one call to the JVM instead of one per file."""
+    java = rows.sparkSession._jvm.java
+    return java.lang.String.join("\n", java.util.Arrays.asList(rows._jdf.inputFiles())).splitlines()
+
+
 class StoredTable:
     """The folder ``<parent>/<table name>``. Writes never touch anything else in ``parent``."""
 
@@ -70,13 +76,17 @@ class StoredTable:
         for emptied in set(partitions) - {value for (value,) in written.get["partitions"]}:
             self._empty_partition(emptied)
 
-    def partition_location(self, partition: Partition) -> Location:
-        value = NULL_PARTITION if partition is None else partition
-        return Location(self.spark, f"{self.path}/{self.table.partition}={value}")
+    def files_outside(self, partitions: Collection[Partition]) -> set[str]:
+        """The data files of all other partitions. Spark names the files of every write anew."""
+        folders = {self._folder_name(partition) for partition in partitions}
+        return {path for path in input_files(self.read_or_empty()) if path.split("/")[-2] not in folders}
+
+    def _folder_name(self, partition: Partition) -> str:
+        return f"{self.table.partition}={NULL_PARTITION if partition is None else partition}"
 
     def _empty_partition(self, partition: Partition) -> None:
         """A dynamic overwrite skips a partition that receives no rows, which would leave it stale."""
-        folder = self.partition_location(partition)
+        folder = self.location / self._folder_name(partition)
         if folder.exists():
             no_rows = literal_rows(self.spark, [], self.table.ddl).drop(self.table.partition)
             no_rows.write.mode("overwrite").parquet(folder.path)
