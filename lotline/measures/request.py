@@ -17,6 +17,9 @@ from lotline.measures.definitions import LINE_MEASURES, MEASURES, measures_from_
 from lotline.operators.reshape import union_all
 from lotline.sources.tables import ROLE_UNITS
 
+# A request may group by a column that it also totals, such as qty_ordered. This keeps the two apart.
+_GROUP_PREFIX = "by_"
+
 
 @dataclass(frozen=True)
 class MeasureRequest:
@@ -58,11 +61,14 @@ class MeasureRequest:
 
 def answer(star: Star, request: MeasureRequest, role_units: DataFrame | None = None) -> DataFrame:
     """One row per group that any requested fact has rows in; always one row without a grouping."""
-    return request_totals(star, request, role_units).groupBy(*request.by).agg(*measures_from_totals(*request.measures))
+    groups = request_totals(star, request, role_units, _GROUP_PREFIX).groupBy(*_prefixed(request.by, _GROUP_PREFIX))
+    return groups.agg(*measures_from_totals(*request.measures)).toDF(*request.by, *request.measures)
 
 
-def request_totals(star: Star, request: MeasureRequest, role_units: DataFrame | None = None) -> DataFrame:
-    """The additive totals behind a request, one row per fact and group.
+def request_totals(
+    star: Star, request: MeasureRequest, role_units: DataFrame | None = None, prefix: str = ""
+) -> DataFrame:
+    """The additive totals behind a request, one row per fact and group; ``prefix`` marks the grouping columns.
 
     The facts are aggregated apart and then stacked, not joined: a batch counts once however many
     lines it serves, and null groups meet like any other.
@@ -72,7 +78,8 @@ def request_totals(star: Star, request: MeasureRequest, role_units: DataFrame |
         parts = {part for name in request.measures if MEASURES[name].fact is fact for part in MEASURES[name].parts}
         if parts:
             rows = rows_behind(star, fact, request, role_units)
-            per_fact.append(rows.groupBy(*request.by).agg(*totals(fact, *sorted(parts))))
+            cells = rows.groupBy(*request.by).agg(*totals(fact, *sorted(parts)))
+            per_fact.append(cells.toDF(*_prefixed(request.by, prefix), *sorted(parts)))
     return union_all(per_fact)
 
 
@@ -88,6 +95,10 @@ def rows_behind(star: Star, fact: Fact, request: MeasureRequest, role_units: Dat
     return lines_for_principal(rows, role_units, request.principal)
 
 
+def _prefixed(columns: Sequence[str], prefix: str) -> list[str]:
+    return [prefix + column for column in columns]
+
+
 def _selects(column: Column, wanted: Any) -> Column:
     if isinstance(wanted, Mapping):
         if not wanted.keys() <= {"from", "to"}:

@@ -24,12 +24,6 @@ def in_partitions(column: str, partitions: Collection[Partition]) -> Column:
     return listed | F.isnull(column) if None in partitions else listed
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """``DataFrame.inputFiles`` in one call to the JVM instead of one per file."""
-    java = rows.sparkSession._jvm.java
-    return java.lang.String.join("\n", java.util.Arrays.asList(rows._jdf.inputFiles())).splitlines()
-
-
 class StoredTable:
     """The folder ``<parent>/<table name>``. Writes never touch anything else in ``parent``."""
 
@@ -79,7 +73,7 @@ class StoredTable:
     def files_outside(self, partitions: Collection[Partition]) -> set[str]:
         """The data files of all other partitions. Spark names the files of every write anew."""
         folders = {self._folder_name(partition) for partition in partitions}
-        return {path for path in input_files(self.read_or_empty()) if path.split("/")[-2] not in folders}
+        return {path for path in self.read_or_empty().inputFiles() if path.split("/")[-2] not in folders}
 
     def _folder_name(self, partition: Partition) -> str:
         return f"{self.table.partition}={NULL_PARTITION if partition is None else partition}"

@@ -35,7 +35,7 @@ def test_cycle_time_effects_equal_the_iteration_over_single_batches(spark, dirty
         factor = {c: sum(days for *_, days in own) / sum(base[p] for _, p, _ in own) for c, own in of_cell.items()}
 
     result = {(row.plant_id, row.month_index): row for row in cycle_time_effects(spark, dirty_dir).collect()}
-    assert result.keys() == of_cell.keys() and any(month is None for _, month in result)
+    assert result.keys() == of_cell.keys() and any(month < 0 for _, month in result)
     for cell, row in result.items():
         assert (row.n_batches, row.strain_factor) == (len(of_cell[cell]), close_to(factor[cell]))
         assert row.expected_cycle_days == close_to(np.mean([base[product] for _, product, _ in of_cell[cell]]))
