@@ -11,7 +11,7 @@ from lotline.access.roles import grant
 from lotline.errors import CheckFailed
 from lotline.layers.lake import open_extracts, open_star
 from lotline.measures.definitions import measures
-from lotline.operators.joins import lookup_master
+from lotline.operators.joins import lookup_small
 from lotline.operators.reshape import union_all
 from lotline.sources.scratch import stage
 from lotline.sources.storage import save_result
@@ -28,7 +28,7 @@ def isolation_report(lines: DataFrame, role_units: DataFrame, rule: AccessRule =
     """
     units = stage(lines.groupBy("business_unit").agg(*measures("n_order_lines")))
     own_units = role_units.selectExpr("principal", "business_unit AS own_unit")
-    granted = lookup_master(rule(units, role_units), own_units, "principal", "left").selectExpr(
+    granted = lookup_small(rule(units, role_units), own_units, "principal", "left").selectExpr(
         "business_unit",
         "n_order_lines AS n_visible",
         "if(own_unit = business_unit, 0, n_order_lines) AS n_leaked",
@@ -44,6 +44,7 @@ def isolation_report(lines: DataFrame, role_units: DataFrame, rule: AccessRule =
 
 
 def require_isolation(report: DataFrame) -> None:
+    """Fail if the report shows any line that a principal of another unit gets."""
     n_leaked = report.agg(F.sum("n_leaked")).first()[0]
     if n_leaked:
         raise CheckFailed(f"{n_leaked} order lines are visible outside their business unit")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotline.errors import UnknownRole
 from lotline.layers.lake import open_extracts, open_stored_star
 from lotline.layers.star import LINES
-from lotline.operators.joins import lookup_master
+from lotline.operators.joins import lookup_small
 from lotline.sources.tables import ROLE_UNITS
 
 
@@ -17,7 +17,7 @@ def grant(rows: DataFrame, role_units: DataFrame) -> DataFrame:
 
     Roles, report pages and the audit all go through it. A row without a unit is granted to nobody.
     """
-    return lookup_master(rows, role_units, "business_unit")
+    return lookup_small(rows, role_units, "business_unit")
 
 
 def lines_for_principal(lines: DataFrame, role_units: DataFrame, principal: str | None = None) -> DataFrame:
@@ -26,16 +26,26 @@ def lines_for_principal(lines: DataFrame, role_units: DataFrame, principal: str
     return grant(lines, role_units.where(F.col("principal") == signed_in)).selectExpr(*lines.columns)
 
 
-def lines_for_role(lines: DataFrame, role_units: DataFrame, role: str) -> DataFrame:
-    """What a configured role sees. A mistyped role is an error, so that it cannot pass for an idle unit."""
+def require_known_role(role_units: DataFrame, role: str) -> None:
+    """A mistyped role is an error, so that it cannot pass for one whose unit has no lines."""
     if role_units.where(F.col("principal") == role).isEmpty():
         raise UnknownRole(f"no business unit is mapped to the role {role!r}")
+
+
+def lines_for_role(lines: DataFrame, role_units: DataFrame, role: str) -> DataFrame:
+    """What a configured role sees of ``lines``."""
+    require_known_role(role_units, role)
     return lines_for_principal(lines, role_units, role)
 
 
-def rls_role_lines(spark: SparkSession, source_dir: str, role: str | None = None) -> DataFrame:
-    """The stored gold lines that one role may see; without a role, those of the first in the mapping."""
+def role_lines(spark: SparkSession, source_dir: str, role: str) -> DataFrame:
+    """The stored gold lines that one role may see. An unknown role is refused before any line is read."""
     role_units = open_extracts(spark, source_dir)[ROLE_UNITS]
-    if role is None:
-        role = role_units.agg(F.min("principal")).first()[0]
-    return lines_for_role(open_stored_star(spark, source_dir, [LINES]).lines, role_units, role)
+    require_known_role(role_units, role)
+    return lines_for_principal(open_stored_star(spark, source_dir, [LINES]).lines, role_units, role)
+
+
+def rls_role_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Try out the role mapping: the lines that its first role, in code point order, may see."""
+    first_role = open_extracts(spark, source_dir)[ROLE_UNITS].agg(F.min("principal")).first()[0]
+    return role_lines(spark, source_dir, first_role)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.qc import CONDITIONAL_PASS, PASS
-from lotline.layers.lake import open_star
+from lotline.layers.lake import open_star_for_several_passes
 from lotline.layers.star import Star
 from lotline.operators.ordered import fill_forward, running_sum
 
@@ -12,6 +12,7 @@ _POOL = ["plant_id", "product_id"]
 
 
 def open_needs(star: Star) -> DataFrame:
+    """What short and backordered lines still lack, with the promise that sets their place in the queue."""
     return star.lines.where("NOT in_full_delivery").selectExpr(
         *_POOL, "order_id AS id", "promised_date_day AS day", "qty_ordered - qty_shipped AS qty"
     )
@@ -52,5 +53,5 @@ def allocate_oldest_first(needs: DataFrame, stock: DataFrame) -> DataFrame:
 
 def shortfall_stock_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Propose how leftover stock would fill short and backordered lines, earliest promise first."""
-    star = open_star(spark, source_dir)
+    star = open_star_for_several_passes(spark, source_dir)
     return allocate_oldest_first(open_needs(star), leftover_stock(star))

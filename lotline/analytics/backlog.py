@@ -40,7 +40,7 @@ def daily_order_book(extracts: Extracts, first_day: int, last_day: int) -> DataF
                      overdue, 0, 0L, 1,
                      closed, -1, -qty_ordered, -1) AS (day_index, {", ".join(_BOOK)})""",
     )
-    every_day = extracts[PLANTS].selectExpr("plant_id", f"explode(sequence({first_day:d}L, {last_day:d}L)) AS day_index")
+    every_day = extracts[PLANTS].selectExpr("plant_id", f"explode(sequence({first_day:d}, {last_day:d})) AS day_index")
     days = (
         union_all([steps.where(f"day_index <= {last_day:d}"), every_day])
         .groupBy("plant_id", F.expr("int(day_index) AS day_index"))
@@ -51,10 +51,11 @@ def daily_order_book(extracts: Extracts, first_day: int, last_day: int) -> DataF
 
 
 def aged_unmet_demand(extracts: Extracts, as_of_day: int) -> DataFrame:
+    """Orders and their unshipped quantity by why they are unmet and how far ``as_of_day`` is past their promise."""
     unmet = _orders_with_shipments(extracts, PLANTS, PRODUCTS).selectExpr(
         "plant_id",
         "product_id",
-        """CASE WHEN has_shipment IS NULL THEN 'no_shipment'
+        """CASE WHEN in_raw_shipments IS NULL THEN 'no_shipment'
                 WHEN qty_shipped = 0 THEN 'backorder'
                 WHEN qty_shipped > 0 AND qty_shipped < qty_ordered THEN 'partial' END AS kind""",
         f"{as_of_day:d} - promised_date_day AS age",
@@ -73,9 +74,8 @@ def aged_unmet_demand(extracts: Extracts, as_of_day: int) -> DataFrame:
 
 
 def _orders_with_shipments(extracts: Extracts, *known: Table) -> DataFrame:
-    orders = extracts.keep_known(extracts.current(RAW_ORDERS), *known).where("qty_ordered > 0")
-    shipments = extracts.current(RAW_SHIPMENTS).selectExpr("* EXCEPT (extract_day)", "true AS has_shipment")
-    return orders.join(shipments.hint("merge"), "order_id", "left")
+    orders = extracts.current_joined(RAW_ORDERS, RAW_SHIPMENTS)
+    return extracts.master.keep_known(orders, *known).where("qty_ordered > 0")
 
 
 def open_backlog_daily(

@@ -22,6 +22,7 @@ _CAUSE = """
 
 
 def miss_causes(star: Star) -> DataFrame:
+    """Missed lines per plant, month and cause, with each cause's share of that plant-month's misses."""
     missed = lookup(star.lines.where("NOT otif"), star.batches.select("batch_id", "batch_release_day"), "batch_id")
     causes = missed.groupBy("plant_id", "month_index", F.expr(_CAUSE).alias("cause")).agg(
         F.count("*").alias("n_missed"), *totals(LINES, "qty_ordered")

@@ -8,6 +8,7 @@ from lotline.layers.lake import open_extracts, open_star
 from lotline.layers.star import LINES
 from lotline.measures.definitions import LINE_MEASURES, measures, measures_from_totals, totals
 from lotline.operators.joins import lookup
+from lotline.operators.keys import window_by
 from lotline.operators.ordered import running_sum
 from lotline.operators.reshape import union_all
 from lotline.sources.tables import RAW_CUSTOMERS
@@ -90,7 +91,7 @@ def service_by_owning_unit(lines: DataFrame, periods: DataFrame) -> DataFrame:
         F.expr("coalesce(double(order_date_day), double('inf')) AS day"),
         F.expr("business_unit AS current_unit"),
     ).agg(*totals(LINES))
-    timeline = Window.partitionBy("customer_id").orderBy("day")
+    timeline = window_by("customer_id").orderBy("day")
     return (
         union_all([openings, order_days])
         .withColumn("unit_at_order", F.last("owner", ignorenulls=True).over(timeline)["business_unit"])

@@ -21,6 +21,7 @@ ALARM_HOURS = 480
 
 _SERIES = ["plant_id", "product_id"]
 _RELEASE_ORDER = ["batch_release_day", "batch_id"]
+_CHART = "batch_id string, plant_id string, product_id string, lag_hours bigint, excess_hours bigint"
 
 
 def release_lag_chart(batches: DataFrame, allowance_hours: int, alarm_hours: int) -> DataFrame:
@@ -56,7 +57,7 @@ def release_lag_chart(batches: DataFrame, allowance_hours: int, alarm_hours: int
         with_slice_summaries(sliced, openings, _SERIES)
         .fillna(0, ["opening"])
         .groupBy(SLICE, *_SERIES)
-        .applyInPandas(chart, "batch_id string, plant_id string, product_id string, lag_hours bigint, excess_hours bigint")
+        .applyInPandas(chart, _CHART)
         .selectExpr("*", f"excess_hours > {alarm_hours:d} AS alarm")
     )
 

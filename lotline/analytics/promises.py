@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lotline.layers.gold import flag_lines
 from lotline.layers.lake import open_extracts, open_star
 from lotline.layers.star import Star
 from lotline.measures.definitions import measures_from_totals
-from lotline.operators.joins import lookup_master
+from lotline.operators.current import nan_as_null
+from lotline.operators.joins import lookup_small
+from lotline.operators.keys import window_by
 from lotline.sources.tables import FAMILY_LEADS, PRODUCTS, RAW_ORDERS
 
 MIN_SHIFT_DAYS = -20
@@ -18,8 +21,9 @@ _LEAD_NEEDED = "if(shipped, double(ceil(delivery_date_day)) - order_date_day, NU
 
 
 def standard_promises(orders: DataFrame, products: DataFrame, family_leads: DataFrame) -> DataFrame:
-    with_family = lookup_master(orders, products.select("product_id", "family"), "product_id", "left")
-    return lookup_master(with_family, family_leads, "family", "left").selectExpr(
+    """The order day plus the family's lead time. It fills a missing promise but never replaces a stated one."""
+    with_family = lookup_small(orders, products.select("product_id", "family"), "product_id", "left")
+    return lookup_small(with_family, family_leads, "family", "left").selectExpr(
         "order_id",
         "family",
         "double(order_date_day) + promised_lead_days AS standard_promised_day",
@@ -32,7 +36,7 @@ def service_under_shifted_leads(star: Star, family_leads: DataFrame, min_shift:
     """Lines are counted once, by the shift they need; only those few counts are replayed per shift."""
     if min_shift > max_shift:
         raise ValueError("min_shift must not exceed max_shift")
-    lines = lookup_master(star.lines_with("family").where("order_date_day IS NOT NULL"), family_leads, "family")
+    lines = lookup_small(star.lines_with("family").where("order_date_day IS NOT NULL"), family_leads, "family")
     needed = f"greatest(least({_LEAD_NEEDED} - promised_lead_days, {max_shift + 1:d}), {min_shift:d})"
     histogram = lines.groupBy("family", "promised_lead_days", F.expr(f"{needed} AS shift_needed")).agg(
         F.count("*").alias("n_order_lines"), F.count_if("in_full_delivery").alias("n_in_full")
@@ -74,6 +78,35 @@ def shortest_reliable_leads(star: Star, target_pct: float) -> DataFrame:
     )
 
 
+def service_under_first_promise(lines: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    """Flag the lines again under the earliest promise sent for them; of one day's promises, the smallest."""
+    promises = nan_as_null(raw_orders, RAW_ORDERS).where("promised_date_day IS NOT NULL")
+    place = F.row_number().over(window_by("order_id").orderBy("extract_day", "promised_date_day"))
+    first_promises = promises.withColumn("place", place).where("place = 1").select("order_id", "promised_date_day")
+    as_reported = lines.selectExpr(
+        "order_id",
+        "plant_id",
+        "month_index",
+        "qty_ordered",
+        "qty_shipped",
+        "delivery_date_day",
+        "promised_date_day AS current_promise",
+        "otif AS reported_otif",
+    )
+    reflagged = flag_lines(as_reported.join(first_promises, "order_id", "left"))
+    return reflagged.groupBy("plant_id", "month_index").agg(
+        F.expr("count(*) AS n_order_lines"),
+        F.expr("count_if(current_promise > promised_date_day) AS n_postponed"),
+        F.expr("100D * count_if(reported_otif) / count(*) AS otif_pct"),
+        F.expr("100D * count_if(otif) / count(*) AS first_promise_otif_pct"),
+    )
+
+
+def otif_against_first_promise(spark: SparkSession, source_dir: str) -> DataFrame:
+    """OTIF per plant and month as reported and as first promised, to show what postponed promises hide."""
+    return service_under_first_promise(open_star(spark, source_dir).lines, open_extracts(spark, source_dir)[RAW_ORDERS])
+
+
 def standard_promise_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order's promise by its family's lead time, to fill missing promises and expose odd ones."""
     extracts = open_extracts(spark, source_dir)

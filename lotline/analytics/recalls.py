@@ -20,13 +20,7 @@ _SHELF = ["customer_id", "product_id"]
 def failed_batch_recipients(extracts: Extracts) -> DataFrame:
     """Reads the extracts, not gold: stock that left the plant must come back even if its order is invalid."""
     failed = extracts.current(RAW_BATCHES).where(has_failed()).select("batch_id")
-    shipments = extracts.current(RAW_SHIPMENTS).where("qty_shipped > 0").drop("extract_day")
-    buyers = extracts.current(RAW_ORDERS).select("order_id", "customer_id")
-    traced = (
-        extracts.current(RAW_LINKS)
-        .join(shipments.hint("merge"), "order_id")
-        .join(buyers.hint("merge"), "order_id", "left")
-    )
+    traced = extracts.current_joined(RAW_LINKS, RAW_SHIPMENTS, RAW_ORDERS).where("qty_shipped > 0")
     return (
         lookup(traced, failed, "batch_id")
         .groupBy("batch_id", "customer_id")

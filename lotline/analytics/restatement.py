@@ -21,15 +21,17 @@ from lotline.layers.silver import (
 )
 from lotline.layers.star import LINES
 from lotline.measures.definitions import measures_from_totals, totals
-from lotline.operators.current import current_rows
+from lotline.operators.current import content_columns, current_rows
 from lotline.operators.joins import lookup
+from lotline.operators.keys import window_by
 from lotline.operators.reshape import union_all
 from lotline.sources.extracts import Extracts
 from lotline.sources.tables import ORDER_KEYED_TABLES, RAW_BATCHES, RAW_CUSTOMERS, Table
 
 
 def otif_by_close(extracts: Extracts) -> DataFrame:
-    last_close = extracts.arrival_days().agg(month_of("max(extract_day)")).scalar()
+    """Lines and OTIF per close and order month, from the first close with lines to that of the last arrival."""
+    last_close = extracts.arrivals().agg(month_of("max(extract_day)")).scalar()
     spans = (
         _line_spans(extracts)
         .groupBy(month_of("order_date_day").alias("month_index"), "first_close", "end_close")
@@ -54,7 +56,7 @@ def _line_spans(extracts: Extracts) -> DataFrame:
         .groupBy("customer_id")
         .agg(month_of("min(extract_day)").alias("customer_from"), F.lit(True).alias("known_customer"))
     )
-    orders = mark_known_master_data(_order_spans(extracts), extracts)
+    orders = mark_known_master_data(_order_spans(extracts), extracts.master)
     joined = lookup(lookup(orders, _batch_spans(extracts), "batch_id"), customers, "customer_id")
     assessed = joined.selectExpr(
         "*",
@@ -68,27 +70,24 @@ def _line_spans(extracts: Extracts) -> DataFrame:
 def _order_spans(extracts: Extracts) -> DataFrame:
     """The order, shipment and link that an order id had, from each arrival until the next."""
     arrivals = union_all(
-        _versions(extracts, table).select(
-            "order_id", "close", F.struct(*table.fields_without("order_id", "extract_day")).alias(table.name)
-        )
+        _versions(extracts, table).select("order_id", "close", F.struct(*content_columns(table)).alias(table.name))
         for table in ORDER_KEYED_TABLES
     )
-    by_close = Window.partitionBy("order_id").orderBy("close")
+    by_close = window_by("order_id").orderBy("close")
     so_far = by_close.rowsBetween(Window.unboundedPreceding, 0)
     latest = {table.name: F.last(table.name, ignorenulls=True).over(so_far) for table in ORDER_KEYED_TABLES}
     return arrivals.withColumns({**latest, "order_until": F.lead("close").over(by_close)}).selectExpr(
         *(f"{table.name}.*" for table in ORDER_KEYED_TABLES),
-        "nullif(raw_shipments IS NOT NULL, false) AS has_shipment",
-        "nullif(raw_order_batch_link IS NOT NULL, false) AS has_link",
+        *(f"nvl2({table.name}, true, NULL) AS in_{table.name}" for table in ORDER_KEYED_TABLES),
         "close AS order_from",
         "order_until",
     )
 
 
 def _batch_spans(extracts: Extracts) -> DataFrame:
-    next_version = F.lead("close").over(Window.partitionBy("batch_id").orderBy("close"))
+    next_version = F.lead("close").over(window_by("batch_id").orderBy("close"))
     versions = _versions(extracts, RAW_BATCHES).withColumn("batch_until", next_version)
-    assessed = mark_known_master_data(versions, extracts).selectExpr("*", *as_flags(BATCH_REJECTIONS))
+    assessed = mark_known_master_data(versions, extracts.master).selectExpr("*", *as_flags(BATCH_REJECTIONS))
     return assessed.selectExpr(
         "batch_id", f"{BATCH_IS_REJECTED} AS batch_rejected", "close AS batch_from", "batch_until"
     )

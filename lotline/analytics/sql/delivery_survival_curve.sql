@@ -8,5 +8,6 @@ steps AS (
     FROM (SELECT *, count(*) OVER (PARTITION BY plant_id, family ORDER BY elapsed_days DESC) AS n_at_risk FROM waits)
     WHERE delivered GROUP BY plant_id, family, elapsed_days, n_at_risk
 )
-SELECT *, product(1 - n_delivered / n_at_risk) OVER (PARTITION BY plant_id, family ORDER BY elapsed_days) AS share_waiting
+SELECT *,
+    product(1 - n_delivered / n_at_risk) OVER (PARTITION BY plant_id, family ORDER BY elapsed_days) AS share_waiting
 FROM steps

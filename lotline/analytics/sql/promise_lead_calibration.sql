@@ -1,6 +1,7 @@
 WITH needs AS (
     SELECT plant_id, product_id, region AS customer_region,
-        if(shipped AND delivery_date_day IS NOT NULL, greatest(ceil(delivery_date_day - order_date_day), 0), NULL) AS needed
+        if(shipped AND delivery_date_day IS NOT NULL,
+            greatest(ceil(delivery_date_day - order_date_day), 0), NULL) AS needed
     FROM lines JOIN current_customers USING (customer_id) WHERE order_date_day IS NOT NULL
 ),
 ranked AS (

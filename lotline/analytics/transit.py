@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotline.layers.lake import open_extracts, open_star
 from lotline.layers.star import Star
 from lotline.measures.definitions import LINE_MEASURES, measures
-from lotline.operators.joins import lookup_master
+from lotline.operators.joins import lookup_small
 from lotline.sources.tables import TRANSIT_LANES
 
 LANE = TRANSIT_LANES.key
@@ -16,14 +16,15 @@ def lane_performance(star: Star, lanes: DataFrame) -> DataFrame:
     """A delivery before its shipment is a recording error and stays out of the mean transit time."""
     actual = "avg(delivery_date_day - ship_date_day) FILTER (WHERE shipped AND delivery_date_day >= ship_date_day)"
     per_lane = star.lines_with(*LANE).groupBy(*LANE).agg(*measures(*LINE_MEASURES), F.expr(f"{actual} AS actual"))
-    return lookup_master(per_lane, lanes, LANE, "left").selectExpr(
+    return lookup_small(per_lane, lanes, LANE, "left").selectExpr(
         *LANE, *LINE_MEASURES, "transit_days AS standard_transit_days", "actual AS actual_transit_days"
     )
 
 
 def expected_deliveries(star: Star, lanes: DataFrame) -> DataFrame:
+    """The ship day plus the lane's standard transit. A line without either keeps its row, with a null estimate."""
     in_transit = star.lines_with(*LANE).where("shipped AND delivery_date_day IS NULL")
-    return lookup_master(in_transit, lanes, LANE, "left").selectExpr(
+    return lookup_small(in_transit, lanes, LANE, "left").selectExpr(
         "order_id",
         "transit_days",
         "ship_date_day + transit_days AS eta_day",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotline.layers.lake import open_star
 from lotline.layers.star import LINES
 from lotline.measures.definitions import measures, measures_from_totals, totals
+from lotline.operators.keys import window_by
 
 TRAILING_DAYS = 90
 
@@ -26,7 +27,7 @@ def trailing_service(lines: DataFrame, window_days: int) -> DataFrame:
         .groupBy(*_PAIR, "customer_id", F.expr("bigint(order_date_day) AS ordered_on"))
         .agg(*totals(LINES, *_ROLLING_TOTALS))
     )
-    next_order = F.lead("ordered_on").over(Window.partitionBy(*_PAIR, "customer_id").orderBy("ordered_on"))
+    next_order = F.lead("ordered_on").over(window_by(*_PAIR, "customer_id").orderBy("ordered_on"))
     days = (
         customer_days.withColumn("counted_until", F.least(next_order, F.col("ordered_on") + window_days))
         .selectExpr("*", "stack(2, ordered_on, 1, counted_until, -1) AS (day, step)")

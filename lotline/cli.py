@@ -10,10 +10,11 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lotline.errors import CheckFailed
 from lotline.jobs import JOBS
+from lotline.session import start_session
 from lotline.streaming.inbox import await_end
 
 CHECK_FAILED = 1
@@ -22,6 +23,7 @@ SHOWN_ROWS = 50
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="lotline", description="Supply-chain KPIs on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for job in JOBS:
@@ -29,10 +31,18 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=description)
         _add_parameters(command, job)
+        command.add_argument(
+            "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting"
+        )
         command.set_defaults(job=job)
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     """Required parameters are positional and the others options. All but plain text are given as JSON."""
     types = typing.get_type_hints(job)
@@ -45,16 +55,16 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
             option = f"--{parameter.name.replace('_', '-')}"
             command.add_argument(option, type=parse, default=parameter.default, help=note)
     if types["return"] is DataFrame:
-        command.add_argument("--save", metavar="NEW_DIR", help="write the whole result as Parquet instead of showing it")
+        command.add_argument("--save", metavar="NEW_DIR", help="write the whole result as Parquet; do not show it")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. Master, memory and the shared folder are left to ``spark-submit`` and its defaults."""
+    """Run one job and return the exit status: 0, ``CHECK_FAILED`` or ``BAD_REQUEST``."""
     arguments = vars(build_parser().parse_args(argv))
-    job, save_dir = arguments.pop("job"), arguments.pop("save", None)
+    job, settings, save_dir = arguments.pop("job"), dict(arguments.pop("conf")), arguments.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lotline").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"lotline {job.__name__}").getOrCreate()
+    spark = start_session(f"lotline {job.__name__}", settings)
     try:
         result = job(spark, **arguments)
     except (CheckFailed, ValueError) as error:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.layers.lake import open_star
+from lotline.layers.lake import open_star_for_several_passes
 from lotline.layers.star import Star
 from lotline.measures.definitions import measures
 from lotline.operators.sampling import stratified_sample
@@ -27,6 +27,7 @@ def weighted_sample(star: Star, lines_per_stratum: int, seed: int) -> DataFrame:
 
 
 def preview_measures(sample: DataFrame) -> DataFrame:
+    """Per stratum, its true and sampled size and the service measures that the sample gives."""
     strata = sample.groupBy(*_STRATUM, "stratum_rows", "sample_weight")
     return strata.agg(*measures("n_order_lines", "otif_pct", "backorder_rate_pct")).selectExpr(
         *_STRATUM,
@@ -46,5 +47,5 @@ def sampled_kpi_preview(
     seed: int = 0,
 ) -> DataFrame:
     """Store a stratified sample of gold lines with weights, and show the service measures that it gives."""
-    sample = weighted_sample(open_star(spark, source_dir), lines_per_stratum, seed)
+    sample = weighted_sample(open_star_for_several_passes(spark, source_dir), lines_per_stratum, seed)
     return preview_measures(save_result(sample, "sampled_lines", output_dir))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.layers.lake import open_star
 from lotline.measures.definitions import measures, measures_from_totals
 from lotline.operators.reshape import subtotals
+from lotline.sources.scratch import stage
 from lotline.sources.storage import save_result
 
 # 2**14 registers: at most 16 kB per summary, with a standard error of about 0.8%.
@@ -41,6 +42,7 @@ def active_customers(summaries: DataFrame) -> DataFrame:
 
 
 def lateness_quantiles(lines: DataFrame) -> DataFrame:
+    """Quantiles of delivery day minus promised day over shipped lines; early deliveries are negative."""
     lateness = lines.where("shipped").selectExpr("plant_id", "delivery_date_day - promised_date_day AS days")
     sketched = (
         lateness.where("days IS NOT NULL")
@@ -63,12 +65,12 @@ def frequent_misses(lines: DataFrame, share: float) -> DataFrame:
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
     n_reported, n_tracked = math.ceil(2 / share), math.ceil(12 / share)
-    per_product = (
+    per_product = stage(
         lines.where("NOT otif")
         .groupBy("product_id")
         .agg(F.count("*").alias("n_misses"), F.expr(f"approx_top_k(customer_id, {n_reported}, {n_tracked}) AS top"))
     )
-    pairs = per_product.withColumn("total_misses", F.sum("n_misses").over(Window.partitionBy())).selectExpr(
+    pairs = per_product.withColumn("total_misses", per_product.agg(F.sum("n_misses")).scalar()).selectExpr(
         "inline(top) AS (customer_id, approx_misses)", "product_id", "total_misses"
     )
     frequent = pairs.where(f"approx_misses >= {share}BD * total_misses")

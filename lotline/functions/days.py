@@ -14,8 +14,10 @@ def period_of(day: str, length: int) -> Column:
 
 
 def month_of(day: str) -> Column:
+    """The month of the SQL expression ``day``, counted from 0."""
     return period_of(day, DAYS_PER_MONTH)
 
 
 def week_of(day: str) -> Column:
+    """The week of the SQL expression ``day``, counted from 0."""
     return period_of(day, DAYS_PER_WEEK)

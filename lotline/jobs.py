@@ -18,16 +18,33 @@ from lotline.analytics import (
 from lotline.estimates import intervals, preview, sketches
 from lotline.exports import bi_files
 from lotline.layers import bronze, gold, history, silver
-from lotline.measures import kpis, pages, request
+from lotline.layers.lake import query_gold
+from lotline.measures import kpis, pages, periods, request
 from lotline.models import anomalies, forecast, miss_risk, mix_adjustment, release_lag, segments, shortfall_odds
 from lotline.plans import backfill, build, changed_months, kpi_store, merge, publish, refresh
-from lotline.quality import accounting, audits, orphans, profiles, quarantine, ranges, reconcile, rules, unconformed
-from lotline.sources import deliveries
+from lotline.quality import (
+    accounting,
+    arrivals,
+    audits,
+    gaps,
+    orphans,
+    profiles,
+    quarantine,
+    ranges,
+    reconcile,
+    rules,
+    unconformed,
+)
+from lotline.sources import deliveries, master
 from lotline.streaming import alerts, demand, lake, landing, matching, shipments
 
 JOBS = (
     # Building the layers
     build.raw_to_kpi_end_to_end,
+    build.build_bronze_layer,
+    build.build_silver_layer,
+    build.build_gold_layer,
+    master.import_master_data,
     bronze.bronze_ingest,
     silver.silver_customers,
     silver.silver_batches,
@@ -39,6 +56,7 @@ JOBS = (
     # Keeping them current
     refresh.rebuild_gold,
     refresh.refresh_gold,
+    refresh.refresh_gold_and_compare,
     merge.merge_late_files,
     changed_months.take_in_late_files,
     backfill.backfill_gold,
@@ -57,13 +75,17 @@ JOBS = (
     kpis.kpi_by_month,
     kpis.kpi_by_business_unit,
     kpis.kpi_cube,
+    periods.kpi_period_comparison,
     request.measure_request,
+    query_gold,
     pages.report_otif_scorecard,
     pages.report_quality_by_plant_family,
+    pages.qc_result_breakdown,
     pages.report_cycle_time_trend,
     pages.report_fill_and_backorders,
     pages.report_drill_through,
     pages.report_business_unit_secured,
+    roles.role_lines,
     roles.rls_role_lines,
     audit.rls_isolation_audit,
     bi_files.export_measure_files,
@@ -74,6 +96,9 @@ JOBS = (
     reconcile.reconcile_by_plant_month,
     unconformed.reconcile_unconformed_raw,
     deliveries.gate_delivery_folder,
+    arrivals.check_manifest,
+    arrivals.extract_volume_check,
+    arrivals.late_arrival_profile,
     rules.dq_raw_rules,
     rules.dq_star_gate,
     ranges.dq_measure_ranges,
@@ -81,6 +106,8 @@ JOBS = (
     quarantine.quarantine_reason_counts,
     quarantine.quarantine_batches,
     accounting.layer_row_counts,
+    accounting.account_for_rows,
+    gaps.master_data_gaps,
     orphans.orphan_references,
     profiles.repeated_key_report,
     profiles.extract_column_profile,
@@ -91,6 +118,7 @@ JOBS = (
     promises.standard_promise_days,
     promises.promise_lead_what_if,
     promises.promise_lead_calibration,
+    promises.otif_against_first_promise,
     transit.kpi_by_lane,
     transit.delivery_eta,
     lead_times.lead_time_percentiles,

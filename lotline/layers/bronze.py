@@ -12,6 +12,8 @@ from lotline.concurrency import run_together
 from lotline.operators.reshape import union_all
 from lotline.sources.extracts import Extracts, read_extracts
 from lotline.sources.layout import Lake
+from lotline.sources.locations import Location
+from lotline.sources.master import MasterData
 from lotline.sources.scratch import output_folder
 from lotline.sources.storage import NULL_PARTITION, StoredTable
 from lotline.sources.tables import RAW_TABLES, Table
@@ -44,19 +46,14 @@ def as_landed(rows: DataFrame, raw: Table, run: int) -> DataFrame:
 
 def read_landed(spark: SparkSession, raw: Table, bronze_dir: str) -> DataFrame:
     """A bronze table with the columns and values of its extract, plus the run stamp."""
-    columns = (f"coalesce(plant_id, {_VERBATIM_PLANT}) AS plant_id" if name == "plant_id" else name for name in raw.fields)
+    restored = {"plant_id": f"coalesce(plant_id, {_VERBATIM_PLANT}) AS plant_id"}
+    columns = (restored.get(name, name) for name in raw.columns)
     return bronze_table(spark, raw, bronze_dir).read().selectExpr(*columns, RUN_STAMP)
 
 
-def read_bronze(bronze_dir: str, master: Extracts, runs: str = "true") -> Extracts:
-    """Reopen the layer next to the master data of ``master``; ``runs`` is a condition on the run stamp."""
-
-    def open_table(table: Table) -> DataFrame:
-        if table in RAW_TABLES:
-            return read_landed(master.spark, table, bronze_dir).where(runs).drop(RUN_STAMP)
-        return master[table]
-
-    return Extracts(master.spark, open_table)
+def read_bronze(bronze_dir: str, master: MasterData, runs: str = "true") -> Extracts:
+    """Reopen the layer as extracts. ``runs`` is a condition on the run stamp, which file statistics prune by."""
+    return Extracts(master, lambda table: read_landed(master.spark, table, bronze_dir).where(runs).drop(RUN_STAMP))
 
 
 def land(extracts: Extracts, bronze_dir: str, run: int = FIRST_RUN, tables: Sequence[Table] = RAW_TABLES) -> Extracts:
@@ -66,25 +63,26 @@ def land(extracts: Extracts, bronze_dir: str, run: int = FIRST_RUN, tables: Sequ
         bronze_table(extracts.spark, table, bronze_dir).overwrite(as_landed(extracts[table], table, run))
 
     run_together(extracts.spark, [partial(land_table, table) for table in tables])
-    return read_bronze(bronze_dir, extracts)
+    return read_bronze(bronze_dir, extracts.master)
 
 
 def not_yet_landed(late: Extracts, table: Table, bronze_dir: str, run: int) -> DataFrame:
-    """The rows of ``late`` that bronze lacks for ``run``; a row sent three times is needed three times.
-
-    File statistics on the run stamp keep this from reading the data of other runs.
-    """
-    if not bronze_table(late.spark, table, bronze_dir).location.exists():
-        return late[table]
-    landed = read_landed(late.spark, table, bronze_dir).where(F.col(RUN_STAMP) == run).drop(RUN_STAMP)
-    return late[table].select(*table.columns).exceptAll(landed)
+    """The rows of ``late`` that bronze lacks for ``run``; a row sent three times is needed three times."""
+    landed = read_bronze(bronze_dir, late.master, f"{RUN_STAMP} = {run:d}")
+    return late[table].select(*table.columns).exceptAll(landed[table])
 
 
 def append_run(late: Extracts, bronze_dir: str, run: int) -> None:
-    """Add a later run's rows exactly once, even if an earlier attempt stored some or all of them."""
+    """Add a later run's rows exactly once, even if an earlier attempt stored some or all of them.
+
+    Each attempt leaves a marker before it writes, so only a repeated one has to compare rows.
+    """
+    attempted = Location(late.spark, f"{bronze_dir}/_attempted_runs/{run:d}")
+    is_repeat = attempted.exists()
+    attempted.touch()
 
     def append_table(table: Table) -> None:
-        missing = not_yet_landed(late, table, bronze_dir, run)
+        missing = not_yet_landed(late, table, bronze_dir, run) if is_repeat else late[table]
         bronze_table(late.spark, table, bronze_dir).append(as_landed(missing, table, run))
 
     run_together(late.spark, [partial(append_table, table) for table in RAW_TABLES])

@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from lotline.concurrency import run_together
 from lotline.layers.silver import build_silver, conform, conformed_batches, read_silver
-from lotline.layers.star import BATCHES, GOLD_TABLES, LINES, MEMBERS, Member, Star, read_star, write_star
+from lotline.layers.star import (
+    BATCHES,
+    DIMENSIONS,
+    FACTS,
+    GOLD_TABLES,
+    LINES,
+    MEMBERS,
+    Fact,
+    Member,
+    Star,
+    read_star,
+    write_star,
+)
+from lotline.operators.joins import fits_broadcast
 from lotline.sources.extracts import Extracts, read_extracts
 from lotline.sources.layout import Lake
 from lotline.sources.locations import Location
 from lotline.sources.scratch import output_folder
-from lotline.sources.storage import StoredTable
-from lotline.sources.tables import GOLD_BATCHES, SILVER_BATCHES
+from lotline.sources.storage import Partition, StoredTable
+from lotline.sources.tables import DIM_CUSTOMER, SILVER_BATCHES
 
 
 def flag_lines(lines: DataFrame) -> DataFrame:
@@ -33,7 +47,8 @@ def flag_lines(lines: DataFrame) -> DataFrame:
 
 
 def flag_batches(batches: DataFrame) -> DataFrame:
-    return batches.withColumn("deviation_flag", F.expr("(deviation_count > 0) IS TRUE"))
+    """Add ``deviation_flag``. A missing count is no deviation, so the batch still counts in every rate."""
+    return batches.selectExpr("*", "(deviation_count > 0) IS TRUE AS deviation_flag")
 
 
 def flag(silver: Star) -> Star:
@@ -52,18 +67,40 @@ def derive_gold(extracts: Extracts) -> Star:
 
 
 def read_gold(spark: SparkSession, gold_dir: str) -> Star:
+    """Open a stored gold layer."""
     return read_star(spark, gold_dir, GOLD_TABLES)
 
 
 def store_gold(gold: Star, gold_dir: str, members: Iterable[Member] = MEMBERS) -> Star:
+    """Replace the gold tables of ``members`` and reopen the layer."""
     return write_star(gold, gold_dir, GOLD_TABLES, members)
 
 
+def promote(
+    spark: SparkSession, fact: Fact, silver_dir: str, gold_dir: str, months: Collection[Partition] | None = None
+) -> None:
+    """Replace a gold fact from stored silver: wholly, or only in ``months``.
+
+    Silver is already laid out by month, so nothing is shuffled unless the customers are too many to
+    broadcast. Only then has the join scattered the months, and the write must gather them again.
+    """
+    silver = read_silver(spark, silver_dir)
+    is_scattered = fact is LINES and not fits_broadcast(silver[DIM_CUSTOMER])
+    target = StoredTable(spark, fact.gold, gold_dir, rebalance=is_scattered)
+    if months is None:
+        target.overwrite(flag(silver)[fact])
+    else:
+        read_months = partial(StoredTable(spark, fact.silver, silver_dir).read_partitions, months)
+        target.replace_partitions(flag(silver.replace({fact: read_months}))[fact], months)
+
+
 def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> Star:
     """Replace the gold layer and reopen it. The dimensions are copied, so that gold stands alone."""
     if Location(spark, silver_dir).qualified() == Location(spark, gold_dir).qualified():
         raise ValueError("gold needs a folder of its own: copying a dimension onto itself would empty it")
-    return store_gold(flag(read_silver(spark, silver_dir)), gold_dir)
+    facts = [partial(promote, spark, fact, silver_dir, gold_dir) for fact in FACTS]
+    run_together(spark, [*facts, partial(store_gold, read_silver(spark, silver_dir), gold_dir, DIMENSIONS)])
+    return read_gold(spark, gold_dir)
 
 
 def gold_order_lines(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,6 +113,6 @@ def gold_order_lines(spark: SparkSession, raw_dir: str, output_dir: str | None =
 def gold_batches(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the batch fact in silver and from there, with its deviation flag, in gold."""
     lake = Lake(output_folder(spark, output_dir))
-    accepted = conformed_batches(read_extracts(spark, raw_dir))
-    silver = StoredTable(spark, SILVER_BATCHES, lake.silver).overwrite(accepted).read()
-    return StoredTable(spark, GOLD_BATCHES, lake.gold).overwrite(flag_batches(silver)).read()
+    StoredTable(spark, SILVER_BATCHES, lake.silver).overwrite(conformed_batches(read_extracts(spark, raw_dir)))
+    promote(spark, BATCHES, lake.silver, lake.gold)
+    return read_gold(spark, lake.gold).batches

@@ -2,39 +2,53 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lotline.layers.bronze import read_bronze
 from lotline.layers.gold import derive_gold, read_gold, store_gold
-from lotline.layers.star import Member, Star
+from lotline.layers.star import GOLD_TABLES, LINES, Member, Star
 from lotline.sources.extracts import Extracts, read_extracts
 from lotline.sources.layout import Lake
 from lotline.sources.locations import Location
-from lotline.sources.scratch import temporary_folder
+from lotline.sources.master import MasterData
+from lotline.sources.scratch import stage, temporary_folder
 
 
 def is_data_root(spark: SparkSession, source_dir: str) -> bool:
+    """Whether the folder holds a stored gold layer."""
     return Location(spark, Lake(source_dir).gold).exists()
 
 
 def open_extracts(spark: SparkSession, source_dir: str) -> Extracts:
     """The bronze layer and master data of a data root, or the files of a raw folder."""
-    if is_data_root(spark, source_dir):
-        lake = Lake(source_dir)
-        return read_bronze(lake.bronze, read_extracts(spark, lake.master))
+    lake = Lake(source_dir)
+    if Location(spark, lake.bronze).exists():
+        return read_bronze(lake.bronze, MasterData(spark, lake.master))
     return read_extracts(spark, source_dir)
 
 
 def open_star(spark: SparkSession, source_dir: str) -> Star:
-    """The stored gold layer of a data root, or gold derived on the fly from a raw folder."""
+    """The stored gold layer of a data root, or else gold derived on the fly from the extracts."""
     if is_data_root(spark, source_dir):
         return read_gold(spark, Lake(source_dir).gold)
-    return derive_gold(read_extracts(spark, source_dir))
+    return derive_gold(open_extracts(spark, source_dir))
+
+
+def open_star_for_several_passes(spark: SparkSession, source_dir: str) -> Star:
+    """For jobs that read the lines more than once: lines that have to be derived are staged on first use."""
+    star = open_star(spark, source_dir)
+    return star if is_data_root(spark, source_dir) else star.replace({LINES: lambda: stage(star.lines)})
 
 
 def open_stored_star(spark: SparkSession, source_dir: str, members: Iterable[Member]) -> Star:
     """For jobs that are about gold as it is stored: from a raw folder, ``members`` are stored first."""
     star = open_star(spark, source_dir)
-    if is_data_root(spark, source_dir):
-        return star
-    return store_gold(star, temporary_folder(spark).path, members)
+    return star if is_data_root(spark, source_dir) else store_gold(star, temporary_folder(spark).path, members)
+
+
+def query_gold(spark: SparkSession, source_dir: str, statement: str) -> DataFrame:
+    """Run Spark SQL over the two gold facts and five dimensions, as temporary views under their table names."""
+    star = open_star(spark, source_dir)
+    for member, table in GOLD_TABLES.items():
+        star[member].select(*table.columns).createOrReplaceTempView(table.name)
+    return spark.sql(statement)

@@ -11,7 +11,6 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotline.concurrency import run_together
 from lotline.functions.days import month_of
@@ -21,6 +20,7 @@ from lotline.layers.star import BATCHES, LINES, MEMBERS, SILVER_TABLES, Member,
 from lotline.operators.joins import lookup
 from lotline.sources.extracts import Extracts, read_extracts
 from lotline.sources.layout import Lake
+from lotline.sources.master import MasterData
 from lotline.sources.scratch import output_folder
 from lotline.sources.storage import StoredTable
 from lotline.sources.tables import (
@@ -29,13 +29,12 @@ from lotline.sources.tables import (
     DIM_DATE,
     DIM_PLANT,
     DIM_PRODUCT,
+    ORDER_KEYED_TABLES,
     PLANTS,
     PRODUCTS,
     RAW_BATCHES,
     RAW_CUSTOMERS,
-    RAW_LINKS,
     RAW_ORDERS,
-    RAW_SHIPMENTS,
     REGION_UNITS,
     SILVER_BATCHES,
     SILVER_LINES,
@@ -49,58 +48,61 @@ BATCH_REJECTIONS = {
     "unknown_product": "NOT known_product",
 }
 ORDER_REJECTIONS = {
-    "no_shipment": "has_shipment IS NULL",
-    "no_link": "has_link IS NULL",
+    "no_shipment": "in_raw_shipments IS NULL",
+    "no_link": "in_raw_order_batch_link IS NULL",
     "unknown_customer": "known_customer IS NULL",
     **BATCH_REJECTIONS,
-    "unknown_batch": "has_link IS NOT NULL AND batch_rejected IS NULL",
+    "unknown_batch": "in_raw_order_batch_link IS NOT NULL AND batch_rejected IS NULL",
     "rejected_batch": "batch_rejected IS TRUE",
     "bad_qty_ordered": "(qty_ordered > 0) IS NOT TRUE",
     "bad_qty_shipped": (
-        "has_shipment IS NOT NULL AND ((qty_shipped >= 0) IS NOT TRUE OR (qty_shipped > qty_ordered) IS TRUE)"
+        "in_raw_shipments IS NOT NULL AND ((qty_shipped >= 0) IS NOT TRUE OR (qty_shipped > qty_ordered) IS TRUE)"
     ),
 }
 BATCH_IS_REJECTED = f"({' OR '.join(BATCH_REJECTIONS)})"
 ORDER_IS_REJECTED = f"({' OR '.join(ORDER_REJECTIONS)})"
 
+_ORDER_MARKERS = (
+    *(f"in_{table.name}" for table in ORDER_KEYED_TABLES),
+    "batch_rejected",
+    "known_customer",
+    "known_plant",
+    "known_product",
+)
+
 
-def mark_known_master_data(rows: DataFrame, extracts: Extracts) -> DataFrame:
+def mark_known_master_data(rows: DataFrame, master: MasterData) -> DataFrame:
     """Add the markers ``known_plant`` and ``known_product`` that the rejection rules read."""
-    with_plant = extracts.mark_known(rows, PLANTS, "known_plant")
-    return extracts.mark_known(with_plant, PRODUCTS, "known_product")
+    return master.mark_known(master.mark_known(rows, PLANTS, "known_plant"), PRODUCTS, "known_product")
 
 
 def as_flags(rejections: dict[str, str]) -> list[str]:
+    """The select list that turns rejection rules into one boolean column each."""
     return [f"{condition} AS {reason}" for reason, condition in rejections.items()]
 
 
 def assess_batches(extracts: Extracts) -> DataFrame:
     """Every current batch, with one boolean column per entry of ``BATCH_REJECTIONS``."""
-    batches = mark_known_master_data(extracts.current(RAW_BATCHES), extracts)
-    return batches.selectExpr(*RAW_BATCHES.columns, *as_flags(BATCH_REJECTIONS))
+    batches = mark_known_master_data(extracts.current(RAW_BATCHES), extracts.master)
+    return batches.selectExpr("* EXCEPT (known_plant, known_product)", *as_flags(BATCH_REJECTIONS))
 
 
 def assess_orders(extracts: Extracts) -> DataFrame:
     """Every current order with its partners, and one boolean column per entry of ``ORDER_REJECTIONS``.
 
-    De-duplication leaves orders, shipments and links partitioned and sorted alike, so merging them
-    takes no further shuffle or sort. When a caller keeps only unflagged rows, the optimizer turns
-    the outer joins into inner ones.
+    When a caller keeps only unflagged rows, the optimizer turns the outer joins into inner ones.
     """
-    shipments = extracts.current(RAW_SHIPMENTS).selectExpr("* EXCEPT (extract_day)", "true AS has_shipment")
-    links = extracts.current(RAW_LINKS).selectExpr("order_id", "batch_id", "true AS has_link")
+    orders = mark_known_master_data(extracts.current_joined(*ORDER_KEYED_TABLES), extracts.master)
     batches = assess_batches(extracts).selectExpr("batch_id", f"{BATCH_IS_REJECTED} AS batch_rejected")
     customers = extracts.current(RAW_CUSTOMERS).selectExpr(
         "customer_id", "region AS customer_region", "business_unit", "true AS known_customer"
     )
-    orders = mark_known_master_data(extracts.current(RAW_ORDERS), extracts)
-    orders = orders.join(shipments.hint("merge"), "order_id", "left").join(links.hint("merge"), "order_id", "left")
-    orders = lookup(lookup(orders, batches, "batch_id", "left"), customers, "customer_id", "left")
-    markers = "has_shipment, has_link, batch_rejected, known_customer, known_plant, known_product"
-    return orders.selectExpr(f"* EXCEPT ({markers})", *as_flags(ORDER_REJECTIONS))
+    joined = lookup(lookup(orders, batches, "batch_id", "left"), customers, "customer_id", "left")
+    return joined.selectExpr(f"* EXCEPT ({', '.join(_ORDER_MARKERS)})", *as_flags(ORDER_REJECTIONS))
 
 
 def with_cycle_times(batches: DataFrame) -> DataFrame:
+    """Add the days from start to end of manufacture, and from there to quality release."""
     return batches.selectExpr(
         "*",
         "batch_mfg_end_day - batch_start_day AS batch_mfg_cycle_days",
@@ -109,6 +111,7 @@ def with_cycle_times(batches: DataFrame) -> DataFrame:
 
 
 def conformed_batches(extracts: Extracts) -> DataFrame:
+    """The accepted batches, with their cycle times and the month in which they started."""
     accepted = with_cycle_times(assess_batches(extracts).where(f"NOT {BATCH_IS_REJECTED}"))
     return accepted.withColumn("month_index", month_of("batch_start_day")).selectExpr(*SILVER_BATCHES.columns)
 
@@ -138,10 +141,12 @@ def conform(extracts: Extracts) -> Star:
 
 
 def read_silver(spark: SparkSession, silver_dir: str) -> Star:
+    """Open a stored silver layer."""
     return read_star(spark, silver_dir, SILVER_TABLES)
 
 
 def store_silver(silver: Star, silver_dir: str, members: Iterable[Member] = MEMBERS) -> Star:
+    """Replace the silver tables of ``members`` and reopen the layer."""
     return write_star(silver, silver_dir, SILVER_TABLES, members)
 
 

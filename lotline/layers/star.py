@@ -9,7 +9,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.concurrency import run_together
-from lotline.operators.joins import lookup, lookup_master
+from lotline.operators.joins import lookup_small
 from lotline.sources.storage import StoredTable
 from lotline.sources.tables import (
     DIM_BUSINESS_UNIT,
@@ -76,6 +76,7 @@ class Star:
         return self[BATCHES]
 
     def replace(self, openers: Mapping[Member, Callable[[], DataFrame]]) -> Star:
+        """The same star with other rows for some of its members."""
         return Star(self.spark, {**self._openers, **openers})
 
     def rows_with(self, fact: Fact, columns: Iterable[str]) -> DataFrame:
@@ -85,18 +86,20 @@ class Star:
         for table in fact.dimensions:
             picked = [f"{source} AS {name}" for name, source in ATTRIBUTES[table].items() if name in wanted]
             if picked:
-                join = lookup if table is DIM_CUSTOMER else lookup_master
-                rows = join(rows, self[table].selectExpr(*table.key, *picked), table.key, "left")
+                rows = lookup_small(rows, self[table].selectExpr(*table.key, *picked), table.key, "left")
         return rows
 
     def lines_with(self, *attributes: str) -> DataFrame:
+        """The lines with dimension attributes, named as in ``ATTRIBUTES``."""
         return self.rows_with(LINES, attributes)
 
     def batches_with(self, *attributes: str) -> DataFrame:
+        """The batches with dimension attributes, named as in ``ATTRIBUTES``."""
         return self.rows_with(BATCHES, attributes)
 
 
 def read_star(spark: SparkSession, folder: str, tables: Mapping[Member, Table]) -> Star:
+    """The star whose members are stored in ``folder`` as ``tables``."""
     return Star(spark, {member: StoredTable(spark, table, folder).read for member, table in tables.items()})
 
 

@@ -54,9 +54,11 @@ class Measure:
         return (self.numerator, self.denominator) if self.denominator else (self.numerator,)
 
     def over_rows(self) -> Column:
+        """The measure as an aggregate over rows of its gold fact."""
         return self._aggregate(*(TOTALS[self.fact][part] for part in self.parts))
 
     def over_totals(self) -> Column:
+        """The measure as an aggregate over rows that hold its ``parts``."""
         return self._aggregate(*(f"sum({part})" for part in self.parts))
 
     def _aggregate(self, numerator: str, denominator: str | None = None) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline.access.roles import grant
 from lotline.functions.qc import CONDITIONAL_PASS, FAIL, PASS
-from lotline.layers.lake import open_extracts, open_star
+from lotline.layers.lake import open_extracts, open_star, open_star_for_several_passes
 from lotline.layers.star import LINES, Star
 from lotline.measures.definitions import LINE_MEASURES, TOLERANCE, measures, totals
 from lotline.measures.kpis import kpis_with_subtotals
@@ -25,6 +25,7 @@ _QC_COUNTS = {"n_pass": PASS, "n_conditional_pass": CONDITIONAL_PASS, "n_fail":
 
 
 def scorecard_page(star: Star) -> DataFrame:
+    """The total and each month. The column ``level`` tells the total from the lines without a month."""
     return kpis_with_subtotals(star, _SCORECARD_MEASURES, {"total": [], "month": ["month_index"]})
 
 
@@ -39,6 +40,7 @@ def quality_page(star: Star) -> DataFrame:
 
 
 def cycle_time_page(star: Star) -> DataFrame:
+    """Mean manufacturing and release days per plant and month, over the batches that have them."""
     request = MeasureRequest(
         ["n_batches", "batch_mfg_cycle_days", "batch_release_cycle_days"], ["plant_id", "month_index"]
     )
@@ -47,6 +49,7 @@ def cycle_time_page(star: Star) -> DataFrame:
 
 
 def fill_rate_page(star: Star) -> DataFrame:
+    """Quantities are only added up within a product, so each row can name their unit."""
     cells = star.lines_with("base_unit").groupBy("plant_id", "product_id", "base_unit")
     return cells.agg(
         *totals(LINES, "n_order_lines", "qty_ordered", "qty_shipped"),
@@ -62,6 +65,7 @@ def most_backordered_cell(star: Star) -> tuple[str | None, str | None]:
 
 
 def fill_rate_drill_through(star: Star, plant_id: str | None, product_id: str | None) -> DataFrame:
+    """All lines of one cell of the fill rate page, with what each is short of."""
     cell = MeasureRequest(LINE_MEASURES, filters={"plant_id": plant_id, "product_id": product_id})
     return rows_behind(star, LINES, cell).selectExpr(
         "order_id",
@@ -95,6 +99,12 @@ def report_quality_by_plant_family(spark: SparkSession, source_dir: str) -> Data
     return quality_page(open_star(spark, source_dir))
 
 
+def qc_result_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Batches and their quality measures per QC result exactly as reported, which exposes stray spellings."""
+    names = ["n_batches", "rft_pct", "deviation_rate_per_100_batches", "batch_release_cycle_days"]
+    return answer(open_star(spark, source_dir), MeasureRequest(names, ["qc_result"]))
+
+
 def report_cycle_time_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly cycle times per plant, marking where release takes longer than manufacture."""
     return cycle_time_page(open_star(spark, source_dir))
@@ -111,10 +121,10 @@ def report_drill_through(
     """The lines behind one cell of the fill rate page, by default the one with most backorders."""
     if (plant_id is None) != (product_id is None):
         raise ValueError("name a cell by both plant_id and product_id, or by neither")
-    star = open_star(spark, source_dir)
-    if plant_id is None:
-        plant_id, product_id = most_backordered_cell(star)
-    return fill_rate_drill_through(star, plant_id, product_id)
+    if plant_id is not None:
+        return fill_rate_drill_through(open_star(spark, source_dir), plant_id, product_id)
+    star = open_star_for_several_passes(spark, source_dir)
+    return fill_rate_drill_through(star, *most_backordered_cell(star))
 
 
 def report_business_unit_secured(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.layers.lake import open_star
-from lotline.operators.joins import lookup_master
+from lotline.operators.joins import lookup_small
 from lotline.operators.reshape import subtotals
 from lotline.sources.storage import save_result
 
@@ -57,7 +57,7 @@ def score_batches(batches: DataFrame, norms: DataFrame, min_peers: int, threshol
     """A signed score per signal, and the largest in size as ``anomaly_score``. Missing signals are null."""
     for level, keys in _PEER_GROUPS.items():
         of_level = norms.where(f"level = '{level}'").selectExpr(*keys, f"struct(*) AS {level}")
-        batches = lookup_master(batches, of_level, keys, "left")
+        batches = lookup_small(batches, of_level, keys, "left")
 
     def score(signal: Signal) -> str:
         own, wider = f"plant_product.{signal.name}", f"{signal.wider_peers}.{signal.name}"

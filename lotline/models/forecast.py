@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.days import MONTHS_PER_YEAR, month_of
 from lotline.layers.lake import open_extracts
-from lotline.operators.joins import lookup_master
+from lotline.operators.joins import lookup_small
 from lotline.sources.extracts import Extracts
 from lotline.sources.literals import literal_rows
 from lotline.sources.tables import PRODUCTS, RAW_ORDERS
@@ -37,8 +37,9 @@ def forecast_weights(training_months: int, forecast_months: int) -> np.ndarray:
 
 def monthly_demand(extracts: Extracts) -> DataFrame:
     """Every valid order is demand, whether or not it could be served."""
-    orders = extracts.keep_known(extracts.current(RAW_ORDERS), PRODUCTS).where("qty_ordered > 0")
-    return orders.groupBy("product_id", month_of("order_date_day").alias("month")).agg(F.sum("qty_ordered").alias("qty"))
+    orders = extracts.master.keep_known(extracts.current(RAW_ORDERS), PRODUCTS).where("qty_ordered > 0")
+    by_month = orders.groupBy("product_id", month_of("order_date_day").alias("month"))
+    return by_month.agg(F.sum("qty_ordered").alias("qty"))
 
 
 def forecast_demand(demand: DataFrame, products: DataFrame, training_months: int, forecast_months: int) -> DataFrame:
@@ -52,7 +53,7 @@ def forecast_demand(demand: DataFrame, products: DataFrame, training_months: int
     ]
     weights = literal_rows(demand.sparkSession, terms, "month int, month_index int, weight double")
     forecasts = (
-        lookup_master(demand, weights, "month")
+        lookup_small(demand, weights, "month")
         .groupBy("product_id", "month_index")
         .agg(
             F.expr("sum(qty) FILTER (WHERE month = month_index) AS actual_qty"),

@@ -1,35 +1,39 @@
 """Compare plants and months fairly, by taking out the effect of what they happened to make and serve.
 
-Both jobs use iterative proportional fitting. It needs only totals per cell, and the cells are
-bounded by master data and the calendar. So Spark makes one pass over the fact, and the iterations
-run on the cells inside a task.
+Both jobs use iterative proportional fitting. It needs only totals per cell, so Spark makes one pass
+over the fact however many iterations follow.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.layers.lake import open_extracts, open_star
 from lotline.layers.star import LINES, Star
 from lotline.measures.definitions import measures_from_totals, totals
-from lotline.operators.joins import lookup_master
+from lotline.operators.joins import lookup_small
+from lotline.operators.raking import Margin, fit_margins
 from lotline.sources.tables import REGION_UNITS
 
 ITERATIONS = 20
 
+_CYCLE_TIME_MARGINS = (
+    Margin("base", ["product_id"], "product_days"),
+    Margin("factor", ["plant_id", "month_index"], "plant_month_days"),
+)
+_NETWORK_MARGINS = (
+    Margin("family_weight", ["family"], "family_lines"),
+    Margin("region_weight", ["region"], "region_lines"),
+)
+
 
 def strain_factors(batches: DataFrame, iterations: int) -> DataFrame:
     """Fit manufacturing time as a base per product times a factor per plant and month."""
-    if iterations < 1:
-        raise ValueError("iterations must be at least 1")
     cells = (
         batches.where("batch_mfg_cycle_days > 0")
         .groupBy("plant_id", "month_index", "product_id")
         .agg(F.count("*").alias("n"), F.sum("batch_mfg_cycle_days").alias("days"))
     )
-    fitted = cells.groupBy().applyInPandas(
-        lambda table: _fit_bases_and_factors(table, iterations), f"{cells.schema.toDDL()}, base double, factor double"
-    )
+    fitted = fit_margins(_with_targets(cells, "days", _CYCLE_TIME_MARGINS), "n", _CYCLE_TIME_MARGINS, iterations)
     return fitted.groupBy("plant_id", "month_index").agg(
         F.expr("sum(n) AS n_batches"),
         F.expr("sum(days) / sum(n) AS mean_cycle_days"),
@@ -39,17 +43,16 @@ def strain_factors(batches: DataFrame, iterations: int) -> DataFrame:
 
 
 def raked_otif(star: Star, region_units: DataFrame, iterations: int) -> DataFrame:
-    """Weight each plant's lines to the network's shares of families and regions; unknown regions are one."""
+    """Weight each plant's lines to the network's shares of families and regions; unknown regions are one.
+
+    The targets stay counts: dividing them by all lines would only scale every weight by the same amount.
+    """
     regions = region_units.selectExpr("region AS customer_region", "region")
-    lines = lookup_master(star.lines_with("family", "customer_region"), regions, "customer_region", "left")
+    lines = lookup_small(star.lines_with("family", "customer_region"), regions, "customer_region", "left")
     cells = lines.groupBy("plant_id", "family", "region").agg(*totals(LINES, "n_order_lines", "n_otif"))
-    # Targets stay counts: dividing them by all lines would only scale every weight by the same amount.
-    targeted = cells.withColumns(
-        {f"{margin}_target": F.sum("n_order_lines").over(Window.partitionBy(margin)) for margin in ("family", "region")}
-    )
-    weighted = targeted.groupBy("plant_id").applyInPandas(
-        lambda plant: _rake(plant, iterations), f"{targeted.schema.toDDL()}, weight double"
-    )
+    targeted = _with_targets(cells, "n_order_lines", _NETWORK_MARGINS)
+    fitted = fit_margins(targeted, "n_order_lines", _NETWORK_MARGINS, iterations, within=["plant_id"])
+    weighted = fitted.selectExpr("*", "family_weight * region_weight AS weight")
     return weighted.groupBy("plant_id").agg(
         *measures_from_totals("n_order_lines", "otif_pct"),
         F.expr("100 * sum(weight * n_otif) / sum(weight * n_order_lines) AS adjusted_otif_pct"),
@@ -57,25 +60,11 @@ def raked_otif(star: Star, region_units: DataFrame, iterations: int) -> DataFram
     )
 
 
-def _total_by(values: pd.Series, *keys: pd.Series) -> pd.Series:
-    return values.groupby(list(keys), dropna=False).transform("sum")
-
-
-def _fit_bases_and_factors(cells: pd.DataFrame, iterations: int) -> pd.DataFrame:
-    product, plant_month = [cells["product_id"]], [cells["plant_id"], cells["month_index"]]
-    product_days, plant_month_days = _total_by(cells["days"], *product), _total_by(cells["days"], *plant_month)
-    cells = cells.assign(factor=1.0)
-    for _ in range(iterations):
-        cells["base"] = product_days / _total_by(cells["n"] * cells["factor"], *product)
-        cells["factor"] = plant_month_days / _total_by(cells["n"] * cells["base"], *plant_month)
-    return cells
-
-
-def _rake(cells: pd.DataFrame, iterations: int) -> pd.DataFrame:
-    cells = cells.assign(weight=1.0)
-    for margin in ("family", "region") * iterations:
-        cells["weight"] *= cells[f"{margin}_target"] / _total_by(cells["weight"] * cells["n_order_lines"], cells[margin])
-    return cells
+def _with_targets(cells: DataFrame, observed: str, margins: tuple[Margin, ...]) -> DataFrame:
+    """A margin's target is the total of ``observed`` over all cells that share its keys."""
+    return cells.withColumns(
+        {margin.target: F.sum(observed).over(Window.partitionBy(*margin.keys)) for margin in margins}
+    )
 
 
 def cycle_time_effects(spark: SparkSession, source_dir: str, iterations: int = ITERATIONS) -> DataFrame:

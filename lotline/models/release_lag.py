@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotline.layers.lake import open_star
 from lotline.models.evaluation import SPLIT_DAY, report_errors
-from lotline.operators.joins import lookup_master
+from lotline.operators.joins import lookup_small
 from lotline.sources.scratch import output_folder, stage
 from lotline.sources.storage import save_result
 from lotline.sources.tables import DIM_PLANT
@@ -64,7 +64,7 @@ def fit_release_model(training: DataFrame, plants: DataFrame) -> DataFrame:
 
 def predict_release(model: DataFrame, features: DataFrame) -> DataFrame:
     """A batch without a deviation count is taken to have its plant's usual number."""
-    return lookup_master(features, model, "plant_id").selectExpr(
+    return lookup_small(features, model, "plant_id").selectExpr(
         "batch_id",
         "actual_days",
         "greatest(base_days + days_per_deviation * coalesce(deviations, usual_deviations), 0) AS predicted_days",

@@ -19,6 +19,7 @@ _COORDINATES = ("ln(n_order_lines)", "ln(mean_qty)", "otif_pct")
 
 
 def customer_profiles(lines: DataFrame) -> DataFrame:
+    """How often and how much each customer orders, and its OTIF."""
     return lines.groupBy("customer_id").agg(
         *measures("n_order_lines"), F.avg("qty_ordered").alias("mean_qty"), *measures("otif_pct")
     )

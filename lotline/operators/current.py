@@ -1,28 +1,74 @@
-"""Deterministic de-duplication of repeated, corrected and conflicting extract rows."""
+"""Deterministic de-duplication of repeated, corrected and conflicting extract rows.
 
-from pyspark.sql import DataFrame
+The current row of a key is the one that arrived last. Rows of one day are ranked by their other
+columns, smallest first and nulls last, so the order of the input never matters.
+"""
 
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lotline.operators.keys import key_hash
 from lotline.sources.tables import Table
 
+_SORT_HASH = "_sort_hash"
+
 
 def nan_as_null(rows: DataFrame, table: Table) -> DataFrame:
     """Sources mark a missing day as null or as NaN; Spark would sort NaN above every real day."""
+    if "double" not in table.fields.values():
+        return rows
     return rows.selectExpr(
-        *(
-            f"nanvl({name}, NULL) AS {name}" if table.fields.get(name) == "double" else name
-            for name in rows.columns
-        )
+        *(f"nanvl({name}, NULL) AS {name}" if table.fields.get(name) == "double" else name for name in rows.columns)
     )
 
 
+def content_columns(table: Table) -> list[str]:
+    """What a raw row says about its key: all columns but the key and the day of arrival."""
+    return list(table.fields_without(*table.key, "extract_day"))
+
+
 def current_rows(rows: DataFrame, table: Table, per: str | None = None) -> DataFrame:
-    """Keep the row of each key that arrived last, or of each key and value of the column ``per``.
+    """The current row of each key, or of each key and value of the column ``per``."""
+    return _ranked_first(rows, table, per).drop(_SORT_HASH)
+
 
-    Rows of one day are ranked by their other columns, smallest first and nulls last, so the order
-    of the input never matters. Spark applies the rank filter on the map side too: however often a
-    key is repeated, each task sends one row of it into the shuffle.
+def current_rows_joined(extracts: Mapping[Table, DataFrame], how: str) -> DataFrame:
+    """The current rows of tables with a common key, side by side, joined from the first to the last.
+
+    Each table's ``extract_day`` gives way to a marker ``in_<table name>``, which is null where the table
+    lacks the key. De-duplication leaves all sides partitioned and sorted alike, so the joins take no
+    further shuffle or sort.
     """
-    group = ", ".join([*table.key, per] if per else table.key)
-    ties = ", ".join(f"{name} NULLS LAST" for name in table.fields_without(*table.key, "extract_day"))
-    rank = f"row_number() OVER (PARTITION BY {group} ORDER BY extract_day DESC, {ties}) AS recency"
-    return nan_as_null(rows, table).selectExpr("*", rank).where("recency = 1").drop("recency")
+    sides = [
+        _ranked_first(rows, table).selectExpr("* EXCEPT (extract_day)", f"true AS in_{table.name}")
+        for table, rows in extracts.items()
+    ]
+    key = [_SORT_HASH, *next(iter(extracts)).key]
+    return reduce(lambda left, right: left.join(right.hint("merge"), key, how), sides).drop(_SORT_HASH)
+
+
+def current_version(table: Table) -> Column:
+    """The same choice as an aggregate over one key's rows, free of NaN: a struct of all other columns."""
+    ties = ", ".join(f"isnull({name}), {name}" for name in content_columns(table))
+    version = ", ".join(table.fields_without(*table.key))
+    return F.expr(f"min_by(struct({version}), struct(-bigint(extract_day), {ties}))")
+
+
+def _ranked_first(rows: DataFrame, table: Table, per: str | None = None) -> DataFrame:
+    """Spark applies the rank filter before the shuffle too, so each task sends at most one row of a hot key."""
+    (key,) = table.key
+    group = [key, per] if per else [key]
+    ties = ", ".join(f"{name} NULLS LAST" for name in content_columns(table))
+    rank = f"row_number() OVER (PARTITION BY {_SORT_HASH}, {', '.join(group)} ORDER BY extract_day DESC, {ties})"
+    return (
+        nan_as_null(rows.where(f"{key} IS NOT NULL"), table)
+        .selectExpr("*", f"{key_hash(*group)} AS {_SORT_HASH}")
+        .selectExpr("*", f"{rank} AS recency")
+        .where("recency = 1")
+        .drop("recency")
+    )

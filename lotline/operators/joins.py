@@ -25,8 +25,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop(_KEY_HASH)
 
 
-def lookup_master(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to master data: by broadcast if its size allows, otherwise as ``lookup`` does."""
+def lookup_small(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a stored table: by broadcast if its checked size allows, otherwise as ``lookup`` does."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), _as_list(on), how)
     return lookup(rows, table, on, how)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotline.operators.joins import join_null_safe
+from lotline.operators.keys import window_by
 from lotline.sources.scratch import stage
 
 SLICE = "_slice"
@@ -52,7 +53,7 @@ def running_sum(
     )
     sums = {alias: F.sum(value).over(_slice_so_far(by, order)) + F.zeroifnull("_earlier")}
     if total_alias:
-        sums[total_alias] = F.sum(value).over(Window.partitionBy(SLICE, *by)) + F.zeroifnull("_elsewhere")
+        sums[total_alias] = F.sum(value).over(window_by(SLICE, *by)) + F.zeroifnull("_elsewhere")
     carried = with_slice_summaries(sliced, other_slices, by)
     return carried.withColumns(sums).drop(SLICE, "_earlier", "_elsewhere", "_n_slices")
 
@@ -90,7 +91,7 @@ def with_slice_summaries(sliced: DataFrame, summaries: DataFrame, by: Sequence[s
 
 
 def _slice_so_far(by: Sequence[str], order: Order) -> WindowSpec:
-    return Window.partitionBy(SLICE, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return window_by(SLICE, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _earlier_slices(by: Sequence[str]) -> WindowSpec:

@@ -1,19 +1,29 @@
-"""Stacking, unpivoting and subtotals."""
+"""Stacking, counting, unpivoting and subtotals."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Name = TypeVar("Name")
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def count_rows(frames: Mapping[Name, DataFrame]) -> dict[Name, int]:
+    """The number of rows of several frames, from a single job."""
+    tagged = union_all(rows.selectExpr(f"{position} AS position") for position, rows in enumerate(frames.values()))
+    counts = dict(tagged.groupBy("position").count().collect())
+    return {name: counts.get(position, 0) for position, name in enumerate(frames)}
+
+
 def measure_rows(wide: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One (``keys``, measure, value) row for every other column of ``wide``; nulls keep their row."""
     values = [name for name in wide.columns if name not in keys]

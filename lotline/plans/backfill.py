@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.concurrency import run_together
-from lotline.layers.gold import flag
+from lotline.layers.gold import promote
 from lotline.layers.silver import read_silver
 from lotline.layers.star import BATCHES, FACTS, LINES, Star
 from lotline.measures.definitions import totals
@@ -17,7 +17,7 @@ from lotline.sources.literals import literal_rows
 from lotline.sources.locations import Location
 from lotline.sources.storage import Partition, StoredTable
 
-MONTHS_AT_ONCE = 4
+MONTHS_AT_ONCE = 6
 
 _MARKER = re.compile(r"month-(?P<month>null|-?\d+)\.run-(?P<run>\d+)")
 _REPORTED_TOTALS = {LINES: ("n_order_lines", "n_otif"), BATCHES: ("n_batches",)}
@@ -61,15 +61,13 @@ def backfill_gold(
 
     A month is replaced rather than added to, so one that was left half-written is simply done again.
     """
-    silver = read_silver(spark, silver_dir)
-    gold = flag(silver)
     run = max(finished_months(spark, gold_dir).values(), default=0) + 1
 
     def finish(month: Partition) -> None:
         for fact in FACTS:
-            StoredTable(spark, fact.gold, gold_dir).replace_partitions(gold[fact], [month])
+            promote(spark, fact, silver_dir, gold_dir, [month])
         (_ledger(spark, gold_dir) / f"month-{'null' if month is None else month}.run-{run}").touch()
 
-    months = pending_months(silver, gold_dir)[:max_months]
+    months = pending_months(read_silver(spark, silver_dir), gold_dir)[:max_months]
     run_together(spark, [partial(finish, month) for month in months], months_at_once)
     return backfill_report(spark, gold_dir)

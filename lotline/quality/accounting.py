@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.errors import CheckFailed
-from lotline.layers.bronze import land
-from lotline.layers.silver import build_silver
+from lotline.layers.bronze import land, read_bronze
+from lotline.layers.silver import conform, read_silver, store_silver
 from lotline.layers.star import BATCHES, LINES, Star
 from lotline.operators.current import nan_as_null
 from lotline.operators.reshape import union_all
@@ -63,12 +63,19 @@ def _account(table: Table, landed: DataFrame, conformed: DataFrame) -> DataFrame
     )
 
 
-def layer_row_counts(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build bronze and silver, say what became of every raw row, and fail if the counts do not tie."""
-    lake = Lake(output_folder(spark, output_dir))
+def account_for_rows(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
+    """Say what became of every row of a raw folder in the layers built from it; fail if the counts do not tie."""
+    lake = Lake(root)
     source = read_extracts(spark, raw_dir)
-    bronze = land(source, lake.bronze)
-    accounts = row_accounts(source, bronze, build_silver(bronze, lake.silver))
+    accounts = row_accounts(source, read_bronze(lake.bronze, source.master), read_silver(spark, lake.silver))
     stored = save_result(accounts, "row_accounts", lake.reports)
     require_balanced(stored)
     return stored.drop("n_source_rows", "n_silver_rows")
+
+
+def layer_row_counts(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the extracts, store what silver keeps of them, and account for every raw row on the way."""
+    lake = Lake(output_folder(spark, output_dir))
+    bronze = land(read_extracts(spark, raw_dir), lake.bronze)
+    store_silver(conform(bronze), lake.silver, [LINES, BATCHES, DIM_CUSTOMER])
+    return account_for_rows(spark, raw_dir, lake.root)

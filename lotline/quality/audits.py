@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from lotline.functions.qc import PASS, qc_band
 from lotline.layers.lake import open_extracts, open_star
 from lotline.layers.star import Star
-from lotline.operators.joins import lookup, lookup_master
+from lotline.operators.joins import lookup, lookup_small
 from lotline.operators.ordered import running_sum
 from lotline.sources.tables import RAW_BATCHES, RAW_CUSTOMERS, RAW_ORDERS, REGION_UNITS
 
 
 def qc_agreement(batches: DataFrame) -> DataFrame:
+    """What each batch's deviations call for, and whether the report agrees; a missing value never does."""
     return batches.withColumn("derived_qc_result", qc_band()).selectExpr(
         "batch_id",
         "derived_qc_result",
@@ -22,8 +23,9 @@ def qc_agreement(batches: DataFrame) -> DataFrame:
 
 
 def misassigned_customers(customers: DataFrame, orders: DataFrame, region_units: DataFrame) -> DataFrame:
+    """Customers with an unknown region, no unit or the wrong unit, and the number of their orders."""
     owners = region_units.withColumnRenamed("business_unit", "derived_unit")
-    judged = lookup_master(customers, owners, "region", "left").selectExpr(
+    judged = lookup_small(customers, owners, "region", "left").selectExpr(
         "customer_id",
         "region",
         "business_unit AS stated_unit",

@@ -2,18 +2,19 @@
 -- the layers and must share no code with them: change it only when a business rule changes.
 --
 -- The current row of a key is the least of a struct that starts with the negated extract day and
--- sorts nulls last. The rebalance hints give each semi join shuffles of its own, which lets
--- adaptive execution split a hot batch or customer.
+-- sorts nulls last. Order ids all start alike, so they are sorted by their hash first. The rebalance
+-- hints give each semi join shuffles of its own, which lets adaptive execution split a hot batch or
+-- customer.
 WITH latest_orders AS (
-    SELECT order_id, min(struct(
+    SELECT hash(order_id) AS id_hash, order_id, min(struct(
         -bigint(extract_day), isnull(plant_id), plant_id, isnull(product_id), product_id,
         isnull(customer_id), customer_id, isnull(order_date_day), order_date_day,
         isnull(promised), promised, isnull(qty_ordered), qty_ordered)) AS o
     FROM (SELECT *, if(isnan(promised_date_day), NULL, promised_date_day) AS promised FROM {raw_orders})
-    GROUP BY order_id
+    GROUP BY id_hash, order_id
 ),
 latest_shipments AS (
-    SELECT order_id, min(struct(
+    SELECT hash(order_id) AS id_hash, order_id, min(struct(
         -bigint(extract_day), isnull(sent), sent, isnull(delivered), delivered,
         isnull(qty_shipped), qty_shipped)) AS s
     FROM (
@@ -21,12 +22,12 @@ latest_shipments AS (
             if(isnan(ship_date_day), NULL, ship_date_day) AS sent,
             if(isnan(delivery_date_day), NULL, delivery_date_day) AS delivered
         FROM {raw_shipments})
-    GROUP BY order_id
+    GROUP BY id_hash, order_id
 ),
 latest_links AS (
-    SELECT order_id, min(struct(-bigint(extract_day), isnull(batch_id), batch_id)) AS l
+    SELECT hash(order_id) AS id_hash, order_id, min(struct(-bigint(extract_day), isnull(batch_id), batch_id)) AS l
     FROM {raw_order_batch_link}
-    GROUP BY order_id
+    GROUP BY id_hash, order_id
 ),
 latest_batches AS (
     SELECT batch_id, min(struct(
@@ -47,10 +48,11 @@ valid_batches AS (
       AND b.product_id IN (SELECT product_id FROM {ref_products})
 ),
 valid_lines AS (
-    SELECT o.qty_ordered, s.qty_shipped, coalesce(s.qty_shipped > 0 AND s.delivered <= o.promised, false) AS punctual
+    SELECT /*+ MERGE(latest_shipments, latest_links) */
+        o.qty_ordered, s.qty_shipped, coalesce(s.qty_shipped > 0 AND s.delivered <= o.promised, false) AS punctual
     FROM latest_orders
-    JOIN latest_shipments USING (order_id)
-    JOIN latest_links USING (order_id)
+    JOIN latest_shipments USING (id_hash, order_id)
+    JOIN latest_links USING (id_hash, order_id)
     WHERE o.qty_ordered > 0
       AND s.qty_shipped BETWEEN 0 AND o.qty_ordered
       AND o.plant_id IN (SELECT plant_id FROM {ref_plants})

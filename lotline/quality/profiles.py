@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.layers.lake import open_extracts
-from lotline.operators.current import nan_as_null
+from lotline.operators.current import content_columns, nan_as_null
 from lotline.operators.reshape import union_all
 from lotline.sources.extracts import Extracts
 from lotline.sources.literals import literal_rows
@@ -17,10 +17,9 @@ _SLOT_OF = {"string": "text", "int": "whole", "bigint": "whole", "double": "frac
 
 def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
     """The keys with several rows. ``conflict`` marks those whose current row only the tie rule decides."""
-    content = list(table.fields_without(*table.key, "extract_day"))
     versions = (
         nan_as_null(rows, table)
-        .groupBy(F.col(*table.key).alias("key_value"), *content)
+        .groupBy(F.col(*table.key).alias("key_value"), *content_columns(table))
         .agg(
             F.count("*").alias("n_rows"),
             F.min("extract_day").alias("first_day"),

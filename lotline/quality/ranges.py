@@ -16,6 +16,7 @@ _RATIOS = [measure for measure in MEASURES.values() if measure.denominator]
 
 
 def require_one_row_per_group(breakdown: DataFrame, group: list[str]) -> None:
+    """Fail if a breakdown repeats a group, as it would after a join to a dimension with a repeated key."""
     repeated = breakdown.groupBy(*group).agg(F.count("*").alias("n_rows")).where("n_rows > 1").first()
     if repeated:
         raise CheckFailed(f"a breakdown holds a group more than once: {repeated.asDict()}")

@@ -6,7 +6,8 @@ WITH checked AS (
     SELECT 'unshipped_undated', qty_shipped = 0 AND (ship_date_day IS NOT NULL OR delivery_date_day IS NOT NULL)
     FROM current_shipments
     UNION ALL
-    SELECT 'shipped_within_ordered', qty_shipped > qty_ordered FROM current_orders JOIN current_shipments USING (order_id)
+    SELECT 'shipped_within_ordered', qty_shipped > qty_ordered
+    FROM current_orders JOIN current_shipments USING (order_id)
     UNION ALL
     SELECT 'stages_ordered', batch_mfg_end_day < batch_start_day OR batch_release_day < batch_mfg_end_day
     FROM current_batches

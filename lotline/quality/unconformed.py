@@ -28,7 +28,7 @@ MAX_PAIRED_SHIPMENTS = 16
 
 def unconformed_measures(extracts: Extracts, max_paired: int = MAX_PAIRED_SHIPMENTS) -> DataFrame:
     """One row of measures over all raw rows, with plants checked but products and repeats not."""
-    batches = extracts.keep_known(nan_as_null(extracts[RAW_BATCHES], RAW_BATCHES), PLANTS)
+    batches = extracts.master.keep_known(nan_as_null(extracts[RAW_BATCHES], RAW_BATCHES), PLANTS)
     orders = _weighted_orders(extracts, batches)
     shipments = nan_as_null(extracts[RAW_SHIPMENTS], RAW_SHIPMENTS).where("qty_shipped >= 0")
     shipment_rows = extracts[RAW_SHIPMENTS].groupBy("order_id").agg(F.count("*").alias("n_rows"))
@@ -54,7 +54,7 @@ def _weighted_orders(extracts: Extracts, batches: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.sum("n_batch_rows").alias("n_batch_rows"))
     )
-    valid = extracts.keep_known(nan_as_null(extracts[RAW_ORDERS], RAW_ORDERS), PLANTS).where("qty_ordered > 0")
+    valid = extracts.master.keep_known(nan_as_null(extracts[RAW_ORDERS], RAW_ORDERS), PLANTS).where("qty_ordered > 0")
     weighted = lookup(lookup(valid, customers, "customer_id"), links, "order_id")
     return weighted.selectExpr(
         "order_id", "qty_ordered", "promised_date_day", "n_variants * n_batch_rows AS order_weight"

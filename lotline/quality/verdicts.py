@@ -12,6 +12,8 @@ from lotline.sources.storage import save_result
 
 
 class StoredReport(NamedTuple):
+    """A check's findings and its verdict, both as read back from storage."""
+
     rows: DataFrame
     verdict: DataFrame
 

@@ -1,78 +1,93 @@
 """The schema gate: land compatible deliveries and refuse drifted ones whole.
 
 Reading a drifted file under the declared schema would fill a missing column with nulls, or fail
-midway on a retyped one. The gate looks at the files' own schema before any row is landed.
+midway on a retyped one. The gate reads the footer of every file, in tasks, before any row is landed.
+A merged schema would not do, because it hides a column that only some of the files lack.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import re
+from collections.abc import Iterator, Mapping
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from lotline.concurrency import run_together
 from lotline.operators.reshape import union_all
 from lotline.sources.literals import literal_rows
 from lotline.sources.locations import Location
 from lotline.sources.storage import StoredTable
-from lotline.sources.tables import RAW_TABLES, Table
+from lotline.sources.tables import Table, raw_table
 
 VERDICTS = Table(
     "delivery_verdicts",
     {"delivery": "string", "accepted": "boolean", "problem_column": "string", "reason": "string"},
 )
 
+# What was found in one file. Of a delivery's findings, the one with the lowest ``place`` is reported.
+_FINDING = Table("finding", {"delivery": "string", "place": "int", "problem_column": "string", "reason": "string"})
 
-@dataclass(frozen=True)
-class Drift:
-    """Why a delivery is refused. ``column`` is None when its files have no common schema at all."""
 
-    column: str | None
-    reason: str
-
-
-def find_drift(spark: SparkSession, path: str, table: Table) -> Drift | None:
-    """The first declared column that the files at ``path`` lack or mistype. Extra ones do no harm."""
-    try:
-        delivered = dict(spark.read.option("mergeSchema", True).parquet(path).dtypes)
-    except (AnalysisException, Py4JJavaError) as error:
-        cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
-        return Drift(None, f"unreadable: {cause.splitlines()[0]}")
-    for column, declared in table.fields.items():
+def judge_deliveries(spark: SparkSession, deliveries: Mapping[str, str], table: Table) -> DataFrame:
+    """Per delivery (name to path), the first declared column that any file lacks or mistypes. Extra ones do no harm."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = [
+        listing.load(path).select(F.lit(name).alias("delivery"), "_metadata.file_path")
+        for name, path in deliveries.items()
+        if Location(spark, path).exists()
+    ]
+    unless_files = [(name, len(table.fields) + 1, None, "no files") for name in deliveries]
+    findings = [literal_rows(spark, unless_files, _FINDING.ddl)]
+    if files:
+        findings.append(union_all(files).mapInPandas(partial(_inspect_files, fields=table.fields), _FINDING.ddl))
+    first = union_all(findings).groupBy("delivery").agg(F.expr("min(struct(place, problem_column, reason)) AS found"))
+    return first.selectExpr("delivery", "found.reason IS NULL AS accepted", "found.problem_column", "found.reason")
+
+
+def _inspect_files(chunks: Iterator[pd.DataFrame], fields: Mapping[str, str]) -> Iterator[pd.DataFrame]:
+    for files in chunks:
+        yield pd.DataFrame([(file.delivery, *_first_drift(file.file_path, fields)) for file in files.itertuples()])
+
+
+def _first_drift(uri: str, fields: Mapping[str, str]) -> tuple[int, str | None, str | None]:
+    """The place, column and reason of a file's first problem. Without one, a place behind all columns."""
+    file_system, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    with file_system.open_input_file(path) as file:
+        try:
+            declared = (field for field in pq.read_schema(file) if field.name in fields)
+            delivered = {field.name: from_arrow_type(field.type).simpleString() for field in declared}
+        except (pa.ArrowException, OSError, TypeError) as error:
+            return -1, None, f"unreadable: {error}"
+    for place, (column, kind) in enumerate(fields.items()):
         if column not in delivered:
-            return Drift(column, "missing")
-        if delivered[column] != declared:
-            return Drift(column, f"declared as {declared}, delivered as {delivered[column]}")
-    return None
+            return place, column, "missing"
+        if delivered[column] != kind:
+            return place, column, f"declared as {kind}, delivered as {delivered[column]}"
+    return len(fields), None, None
 
 
 def landed_table(table: Table) -> Table:
+    """The declaration of ``table`` as the gate stores it, with each row's delivery."""
     return Table(table.name, {**table.fields, "delivery": "string"})
 
 
-def gate_deliveries(
-    spark: SparkSession, deliveries: Mapping[str, str], table: Table, landing_dir: str
-) -> DataFrame:
+def gate_deliveries(spark: SparkSession, deliveries: Mapping[str, str], table: Table, landing_dir: str) -> DataFrame:
     """Judge each delivery (name to path), land the accepted ones and return the stored verdicts."""
-    checks = [partial(find_drift, spark, path, table) for path in deliveries.values()]
-    drifts = dict(zip(deliveries, run_together(spark, checks), strict=True))
-    landed = landed_table(table)
+    verdicts = StoredTable(spark, VERDICTS, landing_dir).overwrite(judge_deliveries(spark, deliveries, table)).read()
+    reader = spark.read.schema(table.ddl).option("recursiveFileLookup", True)
     accepted = [
-        spark.read.schema(table.ddl).parquet(deliveries[name]).withColumn("delivery", F.lit(name))
-        for name, drift in drifts.items()
-        if drift is None
+        reader.parquet(deliveries[name]).withColumn("delivery", F.lit(name))
+        for (name,) in verdicts.where("accepted").select("delivery").collect()
     ]
+    landed = landed_table(table)
     StoredTable(spark, landed, landing_dir).overwrite(union_all(accepted or [literal_rows(spark, [], landed.ddl)]))
-    verdicts = [
-        (name, False, drift.column, drift.reason) if drift else (name, True, None, None)
-        for name, drift in drifts.items()
-    ]
-    return StoredTable(spark, VERDICTS, landing_dir).overwrite(literal_rows(spark, verdicts, VERDICTS.ddl)).read()
+    return verdicts
 
 
 def delivery_report(spark: SparkSession, table: Table, landing_dir: str, quantity: str) -> DataFrame:
@@ -89,8 +104,6 @@ def delivery_report(spark: SparkSession, table: Table, landing_dir: str, quantit
 
 def gate_delivery_folder(spark: SparkSession, deliveries_dir: str, extract: str, landing_dir: str) -> DataFrame:
     """Treat each entry of a folder as one delivery of an extract, and land those that fit its schema."""
-    tables = {table.name: table for table in RAW_TABLES}
-    if extract not in tables:
-        raise ValueError(f"extract must be one of {', '.join(tables)}")
     names = [name for name in Location(spark, deliveries_dir).names() if not name.startswith(("_", "."))]
-    return gate_deliveries(spark, {name: f"{deliveries_dir}/{name}" for name in names}, tables[extract], landing_dir)
+    deliveries = {name: f"{deliveries_dir}/{name}" for name in names}
+    return gate_deliveries(spark, deliveries, raw_table(extract), landing_dir)

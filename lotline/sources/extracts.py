@@ -1,88 +1,69 @@
-"""The inputs of the lake: five raw extracts and the master data."""
+"""The inputs of the lake: five raw extracts beside the master data."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from lotline.operators.current import current_rows
-from lotline.operators.joins import lookup, lookup_master
+from lotline.operators.current import current_rows, current_rows_joined
+from lotline.operators.joins import lookup
 from lotline.operators.reshape import union_all
+from lotline.sources.layout import source_path
+from lotline.sources.master import MasterData
 from lotline.sources.tables import RAW_TABLES, Table
 
-MAX_LISTED_KEYS = 1000
-
 
 class Extracts:
-    """Source tables by their declaration. Each is opened on first use, so a job needs only its own."""
+    """Source tables by their declaration, as in ``extracts[RAW_ORDERS]`` or ``extracts[PLANTS]``.
+
+    ``open_raw`` supplies the raw rows, whether from delivered files, from bronze or from a stream. It is
+    called on a table's first use, so a job needs only its own tables.
+    """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[Table], DataFrame]):
-        self.spark = spark
-        self._open_table = cache(open_table)
+    def __init__(self, master: MasterData, open_raw: Callable[[Table], DataFrame]):
+        self.spark = master.spark
+        self.master = master
+        self._open_raw = cache(open_raw)
         self._current = cache(lambda table: current_rows(self[table], table))
-        self._is_listed = cache(self._key_list_test)
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return self._open_table(table)
+        return self._open_raw(table) if table in RAW_TABLES else self.master[table]
 
     def current(self, table: Table) -> DataFrame:
         """One row per key of a raw table: the latest that the source has sent."""
         return self._current(table)
 
-    def mark_known(self, rows: DataFrame, master: Table, alias: str) -> DataFrame:
-        """Add ``alias``: whether the row's value for the key of ``master`` is in that table. Never null.
-
-        A short key list is compiled into the plan, which spares every job a join; a long one is joined.
-        """
-        is_listed = self._is_listed(master)
-        if is_listed is not None:
-            return rows.withColumn(alias, is_listed)
-        known = self[master].selectExpr(*master.key, f"true AS {alias}")
-        return lookup_master(rows, known, master.key, "left").fillna(False, [alias])
-
-    def keep_known(self, rows: DataFrame, *masters: Table) -> DataFrame:
-        """The rows that refer to an entry of each of ``masters``."""
-        for master in masters:
-            rows = self.mark_known(rows, master, "_known").where("_known").drop("_known")
-        return rows
+    def current_joined(self, *tables: Table, how: str = "left") -> DataFrame:
+        """The current rows of tables with a common key side by side, with markers ``in_<table name>``."""
+        return current_rows_joined({table: self[table] for table in tables}, how)
 
     def through(self, day: int) -> Extracts:
         """The extracts as they stood at the end of ``day``."""
-        return self._arrived(f"extract_day <= {day:d}")
+        return Extracts(self.master, lambda table: self[table].where(f"extract_day <= {day:d}"))
 
     def after(self, day: int) -> Extracts:
         """Only the raw rows that arrived later than ``day``."""
-        return self._arrived(f"extract_day > {day:d}")
-
-    def arrival_days(self) -> DataFrame:
-        """The ``extract_day`` of every raw row."""
-        return union_all(self[table].select("extract_day") for table in RAW_TABLES)
+        return Extracts(self.master, lambda table: self[table].where(f"extract_day > {day:d}"))
 
     def restricted_to(self, keys: DataFrame, *tables: Table) -> Extracts:
         """Of ``tables``, only the rows whose key is among the distinct ``keys``."""
         return self.replace({table: lookup(self[table], keys, table.key, "left_semi") for table in tables})
 
     def replace(self, tables: Mapping[Table, DataFrame]) -> Extracts:
-        return Extracts(self.spark, lambda table: tables[table] if table in tables else self[table])
+        """The same extracts with other rows for some of the raw tables."""
+        return Extracts(self.master, lambda table: tables[table] if table in tables else self[table])
 
-    def _key_list_test(self, master: Table) -> Column | None:
-        (key,) = master.key
-        listed = [value for (value,) in self[master].select(key).take(MAX_LISTED_KEYS + 1)]
-        return F.col(key).isin(listed).eqNullSafe(True) if len(listed) <= MAX_LISTED_KEYS else None
-
-    def _arrived(self, condition: str) -> Extracts:
-        return Extracts(
-            self.spark, lambda table: self[table].where(condition) if table in RAW_TABLES else self[table]
-        )
-
-
-def source_path(raw_dir: str, table: Table) -> str:
-    return f"{raw_dir}/{table.name}.parquet"
+    def arrivals(self) -> DataFrame:
+        """The ``table_name`` and ``extract_day`` of every raw row."""
+        return union_all(self[table].selectExpr(f"'{table.name}' AS table_name", "extract_day") for table in RAW_TABLES)
 
 
 def read_extracts(spark: SparkSession, raw_dir: str) -> Extracts:
     """Open a folder that holds one ``<table>.parquet`` file or folder per source table."""
-    return Extracts(spark, lambda table: spark.read.schema(table.ddl).parquet(source_path(raw_dir, table)))
+
+    def open_raw(table: Table) -> DataFrame:
+        return spark.read.schema(table.ddl).parquet(source_path(raw_dir, table))
+
+    return Extracts(MasterData(spark, raw_dir), open_raw)

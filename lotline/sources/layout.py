@@ -1,10 +1,19 @@
-"""Where things lie under a data root."""
+"""Where things lie in a raw folder and under a data root."""
 
 from dataclasses import dataclass
 
+from lotline.sources.tables import Table
+
+
+def source_path(raw_dir: str, table: Table) -> str:
+    """The file, or folder of files, that holds a raw or master table."""
+    return f"{raw_dir}/{table.name}.parquet"
+
 
 @dataclass(frozen=True)
 class Lake:
+    """The folders under a data root."""
+
     root: str
 
     @property

@@ -22,6 +22,7 @@ class Location:
         return Location(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._hadoop_path)
 
     def qualified(self) -> str:
@@ -34,6 +35,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
+    def any_entry(self) -> Location | None:
+        """One of the entries of this folder, or None if it has none."""
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        return self / entries[0].getPath().getName() if len(entries) else None
+
     def touch(self) -> None:
         """Create an empty marker file. Having no content, it can never be seen half-written."""
         self._file_system.create(self._hadoop_path, True).close()
@@ -58,6 +64,7 @@ class TemporaryFolder(Location):
         self._file_system.deleteOnExit(self._hadoop_path)
 
     def remove(self) -> None:
+        """Remove the folder with everything that was written into it."""
         self._file_system.delete(self._hadoop_path, True)
         self._file_system.cancelDeleteOnExit(self._hadoop_path)
 

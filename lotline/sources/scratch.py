@@ -32,6 +32,7 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder on the shared storage that lasts no longer than the application."""
     return TemporaryFolder(spark, shared_root(spark))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.sources.literals import literal_rows
@@ -15,45 +15,65 @@ from lotline.sources.tables import Table
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A month or another period; None is the partition of the rows that have none.
 Partition = int | None
 
 
 def in_partitions(column: str, partitions: Collection[Partition]) -> Column:
-    """A filter that prunes to ``partitions``; None stands for the null partition."""
-    listed = F.col(column).isin([value for value in partitions if value is not None])
-    return listed | F.isnull(column) if None in partitions else listed
+    """Whether a row lies in one of ``partitions``. Never null."""
+    numbers = ", ".join(f"{value:d}" for value in partitions if value is not None) or "NULL"
+    return F.expr(f"if({column} IS NULL, {None in partitions}, ({column} IN ({numbers})) IS TRUE)")
 
 
 class StoredTable:
-    """The folder ``<parent>/<table name>``. Writes never touch anything else in ``parent``."""
+    """The folder ``<parent>/<table name>``. Writes never touch anything else in ``parent``.
 
-    def __init__(self, spark: SparkSession, table: Table, parent: str):
+    Rows are rebalanced by the partition column before they are written, which gives each partition few
+    files and yet splits a large one over many tasks. Pass ``rebalance=False`` to save that shuffle for
+    rows that come straight from a table with the same partitions.
+    """
+
+    def __init__(self, spark: SparkSession, table: Table, parent: str, rebalance: bool = True):
         self.spark = spark
         self.table = table
+        self.parent = parent
         self.path = f"{parent}/{table.name}"
+        self._rebalance = rebalance
 
     @property
     def location(self) -> Location:
         return Location(self.spark, self.path)
 
     def read(self) -> DataFrame:
+        """All rows, with the declared types and column order."""
         return self.spark.read.schema(self.table.ddl).parquet(self.path).selectExpr(*self.table.columns)
 
     def read_or_empty(self) -> DataFrame:
         """Like ``read``, for a table that comes into being with its first write."""
-        return self.read() if self.location.exists() else literal_rows(self.spark, [], self.table.ddl)
+        return self.read() if self.location.exists() else self._no_rows()
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
-        return self.read_or_empty().where(in_partitions(self.table.partition, partitions))
+        """The rows of ``partitions``. The folders of all others are not even listed."""
+        folders = [folder.path for folder in map(self._folder, set(partitions)) if folder.exists()]
+        if not folders:
+            return self._no_rows()
+        reader = self.spark.read.schema(self.table.ddl).option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*self.table.columns)
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that have a folder. One that was emptied keeps its folder."""
+        prefix = f"{self.table.partition}="
+        values = (name.removeprefix(prefix) for name in self.location.names() if name.startswith(prefix))
+        return {None if value == NULL_PARTITION else int(value) for value in values}
 
     def overwrite(self, rows: DataFrame) -> StoredTable:
         """Replace the whole table, whichever partition overwrite mode the session is in."""
-        writer = self._writer(self._laid_out(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+        self._writer(rows).option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.path)
         return self
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(self._laid_out(rows)).mode("append").parquet(self.path)
+        """Add ``rows`` as new files."""
+        self._writer(rows).mode("append").parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make ``partitions`` hold exactly their share of ``rows`` and leave all other files alone.
@@ -62,13 +82,13 @@ class StoredTable:
         """
         if not partitions:
             return
-        column = self.table.partition
-        written = Observation()
-        wanted = self._laid_out(rows.where(in_partitions(column, partitions)))
-        observed = wanted.observe(written, F.collect_set(F.array(column)).alias("partitions"))
-        self._writer(observed).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
-        for emptied in set(partitions) - {value for (value,) in written.get["partitions"]}:
-            self._empty_partition(emptied)
+        old_files = {folder: folder.any_entry() for folder in map(self._folder, set(partitions))}
+        wanted = rows.where(in_partitions(self.table.partition, partitions))
+        self._writer(wanted).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        # A dynamic overwrite skips a partition that receives no rows, which would leave it stale.
+        for folder, old_file in old_files.items():
+            if old_file and old_file.exists():
+                self._no_rows().drop(self.table.partition).write.mode("overwrite").parquet(folder.path)
 
     def files_outside(self, partitions: Collection[Partition]) -> set[str]:
         """The data files of all other partitions. Spark names the files of every write anew."""
@@ -76,22 +96,20 @@ class StoredTable:
         return {path for path in self.read_or_empty().inputFiles() if path.split("/")[-2] not in folders}
 
     def _folder_name(self, partition: Partition) -> str:
-        return f"{self.table.partition}={NULL_PARTITION if partition is None else partition}"
+        return f"{self.table.partition}={NULL_PARTITION if partition is None else format(partition, 'd')}"
 
-    def _empty_partition(self, partition: Partition) -> None:
-        """A dynamic overwrite skips a partition that receives no rows, which would leave it stale."""
-        folder = self.location / self._folder_name(partition)
-        if folder.exists():
-            no_rows = literal_rows(self.spark, [], self.table.ddl).drop(self.table.partition)
-            no_rows.write.mode("overwrite").parquet(folder.path)
+    def _folder(self, partition: Partition) -> Location:
+        return Location(self.spark, f"{self.path}/{self._folder_name(partition)}")
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives each partition few files, yet splits a large one over many tasks."""
-        typed = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.table.fields.items()))
-        return typed.hint("rebalance", self.table.partition) if self.table.partition else typed
+    def _no_rows(self) -> DataFrame:
+        return literal_rows(self.spark, [], self.table.ddl)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self.table.partition) if self.table.partition else rows.write
+        typed = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.table.fields.items()))
+        if not self.table.partition:
+            return typed.write
+        laid_out = typed.hint("rebalance", self.table.partition) if self._rebalance else typed
+        return laid_out.write.partitionBy(self.table.partition)
 
 
 def save_result(rows: DataFrame, name: str, output_dir: str | None) -> DataFrame:

@@ -32,6 +32,7 @@ class Table:
         return ", ".join(f"{column} {kind}" for column, kind in self.fields.items())
 
     def fields_without(self, *columns: str) -> dict[str, str]:
+        """The other columns with their types, for declaring a table that derives from this one."""
         return {column: kind for column, kind in self.fields.items() if column not in columns}
 
 
@@ -84,6 +85,15 @@ RAW_CUSTOMERS = Table(
 ORDER_KEYED_TABLES = (RAW_ORDERS, RAW_SHIPMENTS, RAW_LINKS)
 RAW_TABLES = (*ORDER_KEYED_TABLES, RAW_BATCHES, RAW_CUSTOMERS)
 
+
+def raw_table(name: str) -> Table:
+    """The extract that a user refers to by its name."""
+    for table in RAW_TABLES:
+        if table.name == name:
+            return table
+    raise ValueError(f"an extract is one of {', '.join(table.name for table in RAW_TABLES)}; got {name!r}")
+
+
 # Master data, maintained by hand: small, without nulls and without repeated keys.
 
 PLANTS = Table("ref_plants", {"plant_id": "string", "name": "string", "region": "string"})

@@ -15,11 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from lotline.functions.days import DAYS_PER_MONTH, month_of
 from lotline.operators.current import nan_as_null
 from lotline.operators.reshape import union_all
-from lotline.sources.literals import literal_rows
+from lotline.sources.locations import Location
 from lotline.sources.storage import Partition, StoredTable
 from lotline.sources.tables import RAW_ORDERS, RAW_SHIPMENTS, Table
-from lotline.streaming.inbox import arrivals, for_each_instalment, progress_folder
-from lotline.streaming.upsert import upsert
+from lotline.streaming.inbox import arrivals, progress_folder
+from lotline.streaming.upsert import Fold, follow_with_upserts
 
 GRACE_DAYS = 3
 
@@ -31,7 +31,6 @@ ALERTS = Table(
 WATCHED_ORDERS = Table(
     "watched_orders", {**ALERTS.fields, "promise": "struct<seen_day: int, day: double>"}, partition="due_month"
 )
-CLOCK = Table("alert_clock", {"day": "int", "month_index": "int"}, partition="month_index")
 
 
 def promise_and_delivery_events(orders: DataFrame, shipments: DataFrame) -> DataFrame:
@@ -49,40 +48,45 @@ def promise_and_delivery_events(orders: DataFrame, shipments: DataFrame) -> Data
     return union_all([promises, deliveries])
 
 
-def watch_orders(events: DataFrame, grace_days: int) -> DataFrame:
-    """The first promise and first confirmation of each order; later corrections move neither."""
-    firsts = events.groupBy("order_id").agg(F.min("promise").alias("promise"), F.min("cleared_day").alias("cleared_day"))
+def with_due_day(firsts: DataFrame, grace_days: int) -> DataFrame:
+    """An order falls due ``grace_days`` after its first promise, but not before that promise was known."""
     due_day = f"try_cast(greatest(promise.seen_day, double(ceil(promise.day)) + {grace_days:d}) AS int)"
     return firsts.selectExpr("*", f"{due_day} AS due_day").withColumn("due_month", month_of("due_day"))
 
 
-def raise_alerts(spark: SparkSession, output_dir: str, grace_days: int, events: DataFrame) -> None:
-    """Take in one instalment. The clock is stored last, so a replay passes through the same months."""
-    stored_clock = StoredTable(spark, CLOCK, output_dir)
-    readings = union_all([stored_clock.read_or_empty(), events.select("extract_day")])
-    before, now = readings.selectExpr("max(day)", "greatest(max(day), max(extract_day))").first()
+def raise_alerts(watched: StoredTable, events: DataFrame, changed_months: set[Partition]) -> None:
+    """Advance the clock past ``events``, and redo the alerts of the months that changed or that it passed.
+
+    The clock's readings are marker files. The new one is left last, so a replay passes the same months.
+    """
+    readings = Location(watched.spark, progress_folder(watched.parent, "clock"))
+    before = max(map(int, readings.names()), default=None)
+    now = events.agg(F.greatest(F.max("extract_day"), F.lit(before))).first()[0]
     if now is None:
         return
-    month_now = now // DAYS_PER_MONTH
-    months_passed = set() if before is None else set(range(before // DAYS_PER_MONTH, month_now + 1))
-
-    def update_alerts(orders: DataFrame, months: set[Partition]) -> None:
-        overdue = orders.where(f"due_day < {now:d} AND (cleared_day IS NULL OR cleared_day > due_day)")
-        StoredTable(spark, ALERTS, output_dir).replace_partitions(overdue, months | months_passed)
-
-    watched = StoredTable(spark, WATCHED_ORDERS, output_dir)
-    upsert(watched, events, partial(watch_orders, grace_days=grace_days), update_alerts)
-    stored_clock.replace_partitions(literal_rows(spark, [(now, month_now)], CLOCK.ddl), [month_now])
+    passed_months = [] if before is None else range(before // DAYS_PER_MONTH, now // DAYS_PER_MONTH + 1)
+    months = changed_months.union(passed_months) - {None}
+    due = watched.read_partitions(months).where(f"due_day < {now:d}")
+    overdue = due.where("cleared_day IS NULL OR cleared_day > due_day")
+    StoredTable(watched.spark, ALERTS, watched.parent, rebalance=False).replace_partitions(overdue, months)
+    (readings / str(now)).touch()
 
 
 def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every alert raised so far; ``cleared_day`` is null while the order is still undelivered."""
     return StoredTable(spark, ALERTS, output_dir).read_or_empty().drop(ALERTS.partition)
 
 
 def follow_overdue_orders(
     spark: SparkSession, inbox_dir: str, output_dir: str, grace_days: int = GRACE_DAYS, every: str | None = None
 ) -> StreamingQuery:
-    """Store an alert when an order's first promise is overdue, and the day on which it clears."""
-    events = promise_and_delivery_events(arrivals(spark, inbox_dir, RAW_ORDERS), arrivals(spark, inbox_dir, RAW_SHIPMENTS))
-    handle = partial(raise_alerts, spark, output_dir, grace_days)
-    return for_each_instalment(events, handle, progress_folder(output_dir, ALERTS.name), every)
+    """Store an alert when an order's first promise is overdue, and the day on which it clears.
+
+    Only the first promise and the first confirmation count, so later corrections move neither.
+    """
+    orders, shipments = (arrivals(spark, inbox_dir, table) for table in (RAW_ORDERS, RAW_SHIPMENTS))
+    events = promise_and_delivery_events(orders, shipments)
+    watched = StoredTable(spark, WATCHED_ORDERS, output_dir)
+    firsts = [F.min(name).alias(name) for name in ("promise", "cleared_day")]
+    fold = Fold(firsts, partial(with_due_day, grace_days=grace_days))
+    return follow_with_upserts(events, watched, fold, every, partial(raise_alerts, watched))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotline.functions.days import DAYS_PER_WEEK, period_of, week_of
-from lotline.operators.current import current_rows
-from lotline.sources.extracts import Extracts, read_extracts
+from lotline.operators.current import current_version, nan_as_null
+from lotline.sources.master import MasterData
 from lotline.sources.storage import Partition, StoredTable
 from lotline.sources.tables import PLANTS, PRODUCTS, RAW_ORDERS, Table
-from lotline.streaming.inbox import arrivals, for_each_instalment, progress_folder
-from lotline.streaming.upsert import upsert
+from lotline.streaming.inbox import arrivals
+from lotline.streaming.upsert import Fold, follow_with_upserts
 
 # Both tables are partitioned by periods of four weeks, because a week may straddle two months.
 _PERIOD_DAYS = 4 * DAYS_PER_WEEK
@@ -33,11 +33,13 @@ WEEKLY_DEMAND = Table(
 )
 
 
-def latest_orders(orders: DataFrame) -> DataFrame:
-    return current_rows(orders, RAW_ORDERS).withColumn("period", period_of("order_date_day", _PERIOD_DAYS))
+def with_period(folded: DataFrame) -> DataFrame:
+    """Unpack each order's ``latest`` row and file it under the period of its order day."""
+    return folded.select("*", "latest.*").withColumn("period", period_of("order_date_day", _PERIOD_DAYS))
 
 
-def weekly_totals(orders: DataFrame, master: Extracts) -> DataFrame:
+def weekly_totals(orders: DataFrame, master: MasterData) -> DataFrame:
+    """Count and total the valid ones of current ``orders``; a cancelled order has quantity 0."""
     valid = master.keep_known(orders, PLANTS, PRODUCTS).where("order_date_day IS NOT NULL AND qty_ordered > 0")
     return valid.groupBy("period", "plant_id", "product_id", week_of("order_date_day").alias("week_index")).agg(
         F.count("*").alias("n_orders"), F.sum("qty_ordered").alias("qty_ordered")
@@ -45,6 +47,7 @@ def weekly_totals(orders: DataFrame, master: Extracts) -> DataFrame:
 
 
 def read_weekly_demand(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Demand per plant, product and week as of the last instalment."""
     return StoredTable(spark, WEEKLY_DEMAND, output_dir).read_or_empty().drop(WEEKLY_DEMAND.partition)
 
 
@@ -55,13 +58,13 @@ def follow_weekly_demand(
 
     The periods that an order leaves or enters are totalled afresh, so a replay cannot count it twice.
     """
-    master = read_extracts(spark, master_dir)
+    master = MasterData(spark, master_dir)
+    orders = StoredTable(spark, CURRENT_ORDERS, output_dir)
 
-    def update_totals(orders: DataFrame, periods: set[Partition]) -> None:
-        StoredTable(spark, WEEKLY_DEMAND, output_dir).replace_partitions(weekly_totals(orders, master), periods)
+    def update_totals(_: DataFrame, periods: set[Partition]) -> None:
+        totals = weekly_totals(orders.read_partitions(periods), master)
+        StoredTable(spark, WEEKLY_DEMAND, output_dir).replace_partitions(totals, periods)
 
-    def handle(instalment: DataFrame) -> None:
-        upsert(StoredTable(spark, CURRENT_ORDERS, output_dir), instalment, latest_orders, update_totals)
-
-    orders = arrivals(spark, inbox_dir, RAW_ORDERS)
-    return for_each_instalment(orders, handle, progress_folder(output_dir, WEEKLY_DEMAND.name), every)
+    fold = Fold([current_version(RAW_ORDERS).alias("latest")], with_period)
+    sent = nan_as_null(arrivals(spark, inbox_dir, RAW_ORDERS), RAW_ORDERS)
+    return follow_with_upserts(sent, orders, fold, every, update_totals)

@@ -16,8 +16,8 @@ from lotline.functions.days import month_of
 from lotline.operators.reshape import union_all
 from lotline.sources.storage import StoredTable
 from lotline.sources.tables import RAW_ORDERS, RAW_SHIPMENTS, Table
-from lotline.streaming.inbox import arrivals, for_each_instalment, progress_folder
-from lotline.streaming.upsert import upsert
+from lotline.streaming.inbox import arrivals
+from lotline.streaming.upsert import Fold, follow_with_upserts
 
 MAX_WAIT_DAYS = 60
 
@@ -34,11 +34,11 @@ MATCHES = Table(
     partition="seen_month",
 )
 
+_SEEN_DAYS = {RAW_ORDERS: "order_seen_day", RAW_SHIPMENTS: "shipment_seen_day"}
 
-def match_sightings(sightings: DataFrame, max_wait_days: int) -> DataFrame:
-    first_seen = sightings.groupBy("order_id").agg(
-        F.min("order_seen_day").alias("order_seen_day"), F.min("shipment_seen_day").alias("shipment_seen_day")
-    )
+
+def with_match_status(first_seen: DataFrame, max_wait_days: int) -> DataFrame:
+    """Say of each id whether both sides have come, and whether within ``max_wait_days`` of each other."""
     return first_seen.withColumn("seen_month", month_of("least(order_seen_day, shipment_seen_day)")).selectExpr(
         "*",
         "shipment_seen_day - order_seen_day AS wait_days",
@@ -49,6 +49,7 @@ def match_sightings(sightings: DataFrame, max_wait_days: int) -> DataFrame:
 
 
 def read_matches(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every id seen so far in either stream, with its status."""
     return StoredTable(spark, MATCHES, output_dir).read_or_empty().drop(MATCHES.partition)
 
 
@@ -58,8 +59,8 @@ def follow_matches(
     """Keep a table of order ids as matched, matched late, or still without order or shipment."""
     sightings = union_all(
         arrivals(spark, inbox_dir, table).selectExpr("order_id", f"extract_day AS {seen_day}")
-        for table, seen_day in ((RAW_ORDERS, "order_seen_day"), (RAW_SHIPMENTS, "shipment_seen_day"))
+        for table, seen_day in _SEEN_DAYS.items()
     )
-    fold = partial(match_sightings, max_wait_days=max_wait_days)
-    handle = partial(upsert, StoredTable(spark, MATCHES, output_dir), fold=fold)
-    return for_each_instalment(sightings, handle, progress_folder(output_dir, MATCHES.name), every)
+    first_seen = [F.min(seen_day).alias(seen_day) for seen_day in _SEEN_DAYS.values()]
+    fold = Fold(first_seen, partial(with_match_status, max_wait_days=max_wait_days))
+    return follow_with_upserts(sightings, StoredTable(spark, MATCHES, output_dir), fold, every)

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotline.functions.days import month_of
-from lotline.operators.current import current_rows
+from lotline.operators.current import current_version, nan_as_null
 from lotline.sources.storage import StoredTable
 from lotline.sources.tables import RAW_SHIPMENTS, Table
-from lotline.streaming.inbox import arrivals, for_each_instalment, progress_folder
-from lotline.streaming.upsert import upsert
+from lotline.streaming.inbox import arrivals
+from lotline.streaming.upsert import Fold, follow_with_upserts
 
 SHIPMENT_STATES = Table(
     "shipment_states", {**RAW_SHIPMENTS.fields, "status": "string", "report_month": "int"}, partition="report_month"
@@ -27,18 +25,22 @@ _STATUS = """
 """
 
 
-def latest_states(reports: DataFrame) -> DataFrame:
-    """The latest report wins whole, by the day it was extracted and not by when the stream saw it."""
-    latest = current_rows(reports, RAW_SHIPMENTS)
-    return latest.withColumns({"status": F.expr(_STATUS), "report_month": month_of("extract_day")})
+def with_status(folded: DataFrame) -> DataFrame:
+    """Unpack each order's ``latest`` report and name the state that it leaves the line in."""
+    states = folded.select("*", "latest.*")
+    return states.withColumns({"status": F.expr(_STATUS), "report_month": month_of("extract_day")})
 
 
 def read_shipment_states(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every order line's shipping state as of the last instalment."""
     return StoredTable(spark, SHIPMENT_STATES, output_dir).read_or_empty().drop(SHIPMENT_STATES.partition)
 
 
 def follow_shipments(spark: SparkSession, inbox_dir: str, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep a table of each order line's latest shipping state up to date."""
-    handle = partial(upsert, StoredTable(spark, SHIPMENT_STATES, output_dir), fold=latest_states)
-    reports = arrivals(spark, inbox_dir, RAW_SHIPMENTS)
-    return for_each_instalment(reports, handle, progress_folder(output_dir, SHIPMENT_STATES.name), every)
+    """Keep a table of each order line's latest shipping state up to date.
+
+    The latest report wins whole, by the day it was extracted and not by when the stream saw it.
+    """
+    fold = Fold([current_version(RAW_SHIPMENTS).alias("latest")], with_status)
+    reports = nan_as_null(arrivals(spark, inbox_dir, RAW_SHIPMENTS), RAW_SHIPMENTS)
+    return follow_with_upserts(reports, StoredTable(spark, SHIPMENT_STATES, output_dir), fold, every)

@@ -1,4 +1,4 @@
-"""Fold instalments into a stored table that has one row per key.
+"""Fold a stream into a stored table that has one row per key.
 
 Corrections arrive months late and none is ever too late, so no watermark could bound a state store.
 The stored table is the state instead. Its partitions follow time, and only those in which a row
@@ -7,37 +7,67 @@ really changes are rewritten.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from lotline.operators.changes import apply_changes, changes_between, patched, touched_partitions
+from lotline.operators.changes import apply_changes, as_change_set, change_set_table, whole_row
+from lotline.operators.keys import key_hash
 from lotline.operators.reshape import union_all
-from lotline.sources.scratch import staged
+from lotline.sources.locations import once
 from lotline.sources.storage import Partition, StoredTable
+from lotline.streaming.inbox import progress_folder, start
 
 
-def upsert(
-    stored: StoredTable,
-    instalment: DataFrame,
-    fold: Callable[[DataFrame], DataFrame],
-    update_dependents: Callable[[DataFrame, set[Partition]], None] | None = None,
-) -> None:
-    """Replace each key of the instalment by ``fold`` over its stored row and its new ones.
-
-    ``fold`` must give the same for rows in any order and for rows seen twice, as a minimum does.
-    Then neither the cut of the stream nor a replay can change the result.
+@dataclass(frozen=True)
+class Fold:
+    """How a key's stored row and its new rows become one: by ``aggregates``, to which ``derive`` adds columns.
 
-    ``update_dependents`` gets the table as it is about to be, and the partitions that change. It runs
-    first: once the table is written, a replay could no longer tell which partitions rows have left.
+    The aggregates must give the same for rows in any order and for rows seen twice, as a minimum does.
+    Then neither the cut of the stream nor a replay can change the result. They also combine before the
+    shuffle, so a key that fills much of an instalment is no burden on one task.
     """
+
+    aggregates: Sequence[Column]
+    derive: Callable[[DataFrame], DataFrame]
+
+
+def planned_changes(stored: StoredTable, instalment: DataFrame, fold: Fold) -> DataFrame:
+    """The change set that folding ``instalment`` into the table amounts to."""
     table = stored.table
     keys = instalment.select(*table.key).distinct()
-    with (
-        staged(stored.read_or_empty().join(keys, table.key, "left_semi")) as known,
-        staged(changes_between(known, fold(union_all([known, instalment])), table)) as changes,
-    ):
-        partitions = touched_partitions(changes, table)
-        if update_dependents:
-            update_dependents(patched(stored.read_or_empty(), changes, table), partitions)
-        apply_changes(stored, changes, partitions)
+    known = stored.read_or_empty().join(keys, table.key, "left_semi").withColumn("before", whole_row(table))
+    folded = (
+        union_all([known, instalment])
+        .groupBy(F.expr(key_hash(*table.key)), *table.key)
+        .agg(*fold.aggregates, F.first("before", ignorenulls=True).alias("before"))
+    )
+    return as_change_set(fold.derive(folded).withColumn("after", whole_row(table)), table)
+
+
+def follow_with_upserts(
+    stream: DataFrame,
+    stored: StoredTable,
+    fold: Fold,
+    every: str | None,
+    afterwards: Callable[[DataFrame, set[Partition]], None] | None = None,
+) -> StreamingQuery:
+    """Upsert every instalment, and then hand it and the partitions that it changed to ``afterwards``.
+
+    An instalment's change set is saved with the stream's progress before the table is touched. So a
+    replay finishes the same changes, and still knows which partitions rows have left.
+    """
+    progress_dir = progress_folder(stored.parent, stored.table.name)
+    journal = StoredTable(stored.spark, change_set_table(stored.table), f"{progress_dir}/last_changes")
+
+    def upsert(instalment: DataFrame, number: int) -> None:
+        is_planned = journal.location / f"_INSTALMENT_{number}"
+        once(is_planned, lambda: journal.overwrite(planned_changes(stored, instalment, fold)))
+        changed = apply_changes(stored, journal.read())
+        if afterwards:
+            afterwards(instalment, changed)
+
+    return start(stream.writeStream.foreachBatch(upsert), progress_dir, every)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from lotline.crosscheck import crosscheck_sql
-from lotline.sources.extracts import source_path
+from lotline.sources.layout import source_path
 from lotline.sources.tables import MASTER_TABLES, RAW_TABLES
 
 
@@ -29,7 +29,7 @@ def expected_table(raw_dir: str, name: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any order; doubles may differ by rounding."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     exact_first = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda f: f.type == pa.float64())]
     for got, wanted in zip(*(rows.sort_by(exact_first).to_pylist() for rows in (actual, expected)), strict=True):

@@ -5,21 +5,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lotline.plans.build import build_lake
+from lotline.session import start_session
 from lotline.sources.layout import Lake
 from tests.samples import dirty_rows, write_sources
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    session = start_session("lotline tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

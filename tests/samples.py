@@ -37,8 +37,14 @@ MASTER_ROWS = {
     REGION_UNITS: [("North", "Unit N"), ("South", "Unit S"), ("East", "Unit E")],
     ROLE_UNITS: [("north_a", "Unit N"), ("north_b", "Unit N"), ("south", "Unit S"), ("vets", "Unit V")],
 }
-_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
-_VALID_VALUES = {
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+}
+VALID_VALUES = {
     "plant_id": "P1",
     "product_id": "A",
     "customer_id": "C1",
@@ -63,8 +69,8 @@ _VALID_VALUES = {
 
 def raw_row(table: Table, key: str, **values) -> list[RawRow]:
     """A row that is valid, on time and in full, except for the given values."""
-    assert values.keys() <= _VALID_VALUES.keys()
-    merged = {**_VALID_VALUES, **values, table.key[0]: key}
+    assert values.keys() <= VALID_VALUES.keys()
+    merged = {**VALID_VALUES, **values, table.key[0]: key}
     return [(table, {name: merged[name] for name in table.columns})]
 
 

@@ -19,7 +19,8 @@ def test_every_job_explains_itself(capsys):
 
 
 def test_build_ask_refresh_and_reconcile(spark, tmp_path, capsys):
-    raw_dir = write_sources(tmp_path / "raw", batch(), customer(), line("O1", plant_id="007"), line("O2", qty_shipped=4))
+    lines = line("O1", plant_id="007") + line("O2", qty_shipped=4)
+    raw_dir = write_sources(tmp_path / "raw", batch(), customer(), lines)
     root, answer_dir = tmp_path / "lake", str(tmp_path / "answer")
     assert main(["raw_to_kpi_end_to_end", raw_dir, "--output-dir", str(root)]) == 0
     assert "order_fill_rate_pct" in capsys.readouterr().out
@@ -27,7 +28,7 @@ def test_build_ask_refresh_and_reconcile(spark, tmp_path, capsys):
     request = ["measure_request", str(root), "--measures", '["otif_pct"]', "--by", '["plant_id"]']
     assert main([*request, "--filters", '{"plant_id": "007"}', "--principal", "north_a", "--save", answer_dir]) == 0
     assert values(spark.read.parquet(answer_dir)) == [("007", 100.0)]
-    assert main(["rls_role_lines", str(root), "--role", "stranger"]) == BAD_REQUEST
+    assert main(["role_lines", str(root), "stranger"]) == BAD_REQUEST
     assert main(["refresh_gold", f"{root}/silver", f"{root}/gold", "--months", "[0, null]"]) == 0
 
     published = root / "exports/gold_measures.json"

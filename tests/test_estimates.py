@@ -31,7 +31,8 @@ def test_active_customers(spark, case):
         exact = lines.groupby(keys)["customer_id"].agg(["size", "nunique"])
         estimated = estimates[estimates["level"] == level].set_index(keys).sort_index()
         assert estimated["n_order_lines"].to_dict() == exact["size"].to_dict()
-        assert ((estimated["approx_customers"] - exact["nunique"]).abs() <= np.maximum(0.05 * exact["nunique"], 2)).all()
+        error = (estimated["approx_customers"] - exact["nunique"]).abs()
+        assert (error <= np.maximum(0.05 * exact["nunique"], 2)).all()
 
 
 def test_lateness_quantiles(spark, case):
@@ -112,7 +113,13 @@ def test_intervals_depend_on_the_seed_but_not_on_partitioning(spark, dirty_dir,
 
 @pytest.mark.parametrize(
     "job",
-    [approx_active_customers, approx_lateness_quantiles, approx_frequent_misses, sampled_kpi_preview, otif_confidence_intervals],
+    [
+        approx_active_customers,
+        approx_lateness_quantiles,
+        approx_frequent_misses,
+        sampled_kpi_preview,
+        otif_confidence_intervals,
+    ],
 )
 def test_no_lines_give_no_estimates(spark, job, empty_dir, built):
     assert job(spark, built(empty_dir).root).collect() == []

@@ -3,18 +3,21 @@
 import json
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 
 from lotline.layers.bronze import RUN_STAMP, append_run, land, read_landed
 from lotline.layers.gold import build_gold, derive_gold, read_gold
 from lotline.layers.history import customer_history
+from lotline.layers.lake import query_gold
 from lotline.layers.silver import calendar_dimension, read_silver, silver_order_lines
 from lotline.layers.star import DIMENSIONS
-from lotline.plans.build import raw_to_kpi_end_to_end
+from lotline.plans.build import build_bronze_layer, build_gold_layer, build_silver_layer, raw_to_kpi_end_to_end
 from lotline.sources.extracts import read_extracts
+from lotline.sources.layout import source_path
 from lotline.sources.tables import RAW_ORDERS, RAW_TABLES
 from tests.comparing import assert_same_rows, expected_table, values
-from tests.samples import NAN, batch, customer, line, order, write_sources
+from tests.samples import NAN, batch, customer, dirty_rows, line, order, write_sources
 
 
 def test_bronze_keeps_every_value_and_landing_twice_is_landing_once(spark, dirty_dir, tmp_path):
@@ -66,7 +69,8 @@ def test_months_round_down(spark, tmp_path):
     days = [None, -1, 0, 29, 30, 45, 719, 720]
     raw_dir = write_sources(tmp_path, batch(), customer(), *(line(f"O{day}", order_date_day=day) for day in days))
     lines = derive_gold(read_extracts(spark, raw_dir)).lines
-    assert values(lines, "order_date_day", "month_index") == list(zip(days, [None, -1, 0, 0, 1, 1, 23, 24], strict=True))
+    months = [None, -1, 0, 0, 1, 1, 23, 24]
+    assert values(lines, "order_date_day", "month_index") == list(zip(days, months, strict=True))
 
 
 def test_an_invalid_correction_drops_the_line_and_the_drop_is_logged(spark, tmp_path, caplog):
@@ -128,3 +132,20 @@ def test_a_rerun_replaces_partial_and_stale_output(spark, tmp_path):
         "measures_by_plant_batch.csv",
         "measures_by_plant_order_line.csv",
     ]
+
+
+def test_building_layer_by_layer_equals_the_full_build(spark, dirty_dir, tmp_path):
+    root, wanted = str(tmp_path), expected_table(dirty_dir, "gold_order_lines")
+    assert sum(values(build_bronze_layer(spark, dirty_dir, root), "n_rows")) == len(dirty_rows())
+    assert dict(values(build_silver_layer(spark, root)))["fact_order_line_silver"] == wanted.num_rows
+    assert dict(values(build_gold_layer(spark, root)))["fact_order_line_gold"] == wanted.num_rows
+    assert_same_rows(query_gold(spark, root, "SELECT * FROM fact_order_line_gold"), wanted)
+
+
+def test_a_snapshot_without_extract_days_builds_too(spark, tmp_path):
+    raw_dir = write_sources(tmp_path / "raw", batch(), customer(), line("O1"), line("O1"), line("O2", qty_shipped=0))
+    for table in RAW_TABLES:
+        path = source_path(raw_dir, table)
+        pq.write_table(pq.read_table(path).drop_columns("extract_day"), path)
+    report = dict(values(raw_to_kpi_end_to_end(spark, raw_dir), "item", "value"))
+    assert (report["n_order_lines"], report["backorder_rate_pct"]) == (2, 50.0)

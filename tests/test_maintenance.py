@@ -15,7 +15,7 @@ from lotline.plans.changed_months import take_in_late_files
 from lotline.plans.kpi_store import KpiStore
 from lotline.plans.merge import merge_late_files
 from lotline.plans.publish import Releases, publish_gold
-from lotline.plans.refresh import rebuild_gold, refresh_gold
+from lotline.plans.refresh import latest_month, rebuild_gold, refresh_gold, refresh_gold_and_compare
 from lotline.quality.reconcile import reconcile_by_plant_month
 from lotline.sources.extracts import read_extracts
 from lotline.sources.layout import Lake
@@ -64,6 +64,24 @@ def test_refresh_of_the_latest_month_then_of_a_set_then_a_rebuild(spark, stale):
     assert stored_ids(read_gold(spark, stale.gold)) == ["new30", "new60", "newNone"]
 
 
+def test_a_refresh_shows_the_month_that_it_emptied(spark, stale):
+    compared = refresh_gold_and_compare(spark, stale.silver, stale.gold, [0, 2]).where("fact = 'batch'").drop("fact")
+    assert values(compared) == [(None, 1, 1, False), (0, 1, 0, True), (1, 1, 1, False), (2, 1, 1, True)]
+
+
+def test_the_latest_month_is_the_last_that_still_has_lines(spark, stale):
+    lines = StoredTable(spark, LINES.silver, stale.silver)
+    lines.replace_partitions(lines.read().where("false"), [2])
+    assert latest_month(spark, stale.silver) == 1
+
+
+def test_a_mistyped_silver_folder_empties_no_month(spark, stale):
+    before = data_files(stale.gold)
+    with pytest.raises(ValueError, match="there is no fact_order_line_silver"):
+        refresh_gold(spark, f"{stale.root}/sliver", stale.gold, [1])
+    assert data_files(stale.gold) == before
+
+
 def test_refresh_fails_when_a_write_misses_or_overreaches(spark, stale, monkeypatch):
     monkeypatch.setattr(StoredTable, "replace_partitions", lambda stored, rows, months: None)
     with pytest.raises(CheckFailed, match="row counts"):
@@ -219,3 +237,14 @@ def test_a_store_increment_counts_once_after_a_stop_and_a_repeat(spark, dirty_di
     assert_same_rows(store.read(), run_duckdb(dirty_dir, crosscheck_sql("lotline.plans", "kpi_store_update")))
     by_unit = run_duckdb(dirty_dir, crosscheck_sql("lotline.measures", "kpi_by_business_unit"))
     assert_same_rows(store.measures("business_unit"), by_unit)
+
+
+def test_a_full_build_supersedes_a_merge_that_had_stopped(spark, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    raw_dir = write_sources(tmp_path / "raw", batch(), customer(), line("O1"))
+    build_lake(spark, raw_dir, lake)
+    with stopping_after(merge, "apply_changes"), pytest.raises(Stopped):
+        merge_late_files(spark, write_sources(tmp_path / "stopped", line("O2")), lake.root, run=2)
+    build_lake(spark, raw_dir, lake)
+    merge_late_files(spark, write_sources(tmp_path / "next", line("O3")), lake.root, run=3)
+    assert values(read_silver(spark, lake.silver).lines, "order_id") == ["O1", "O3"]

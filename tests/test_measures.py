@@ -10,6 +10,7 @@ from lotline.layers.gold import derive_gold, store_gold
 from lotline.layers.star import LINES
 from lotline.measures.kpis import kpis
 from lotline.measures.pages import business_unit_page
+from lotline.measures.periods import kpi_period_comparison
 from lotline.measures.request import MeasureRequest, answer, rows_behind
 from lotline.sources.extracts import read_extracts
 from lotline.sources.literals import literal_rows
@@ -81,6 +82,17 @@ def test_filters_select_the_same_lines_for_measures_and_drill_through(star, filt
     assert values(answer(star, request)) == [len(order_ids)]
 
 
+def test_the_year_to_date_weighs_lines_and_starts_afresh_each_year(spark, tmp_path):
+    ordered = [(0, 10), (330, 0), (331, 0), (332, 0), (360, 0)]
+    rows = [line(f"O{day}", order_date_day=day, qty_shipped=quantity) for day, quantity in ordered]
+    periods = kpi_period_comparison(spark, write_sources(tmp_path, batch(), customer(), *rows))
+    assert values(periods.where("measure = 'otif_pct'").drop("plant_id", "measure")) == [
+        (0, 100.0, 100.0, None),
+        (11, 0.0, 25.0, None),
+        (12, 0.0, 0.0, 100.0),
+    ]
+
+
 def test_grouping_by_a_column_that_a_measure_sums(star):
     request = MeasureRequest(["order_fill_rate_pct"], by=["qty_ordered"])
     assert values(answer(star, request)) == [(10, 75.0), (60, 50.0)]
@@ -119,8 +131,8 @@ def test_the_secured_page_refuses_batch_measures(star, role_units):
 
 
 def test_a_role_sees_exactly_its_unit(star, role_units):
-    seen = {role: values(lines_for_role(star.lines, role_units, role), "order_id") for role in ("north_b", "south", "vets")}
-    assert seen == {"north_b": ["O1", "O2"], "south": ["O3"], "vets": []}
+    wanted = {"north_b": ["O1", "O2"], "south": ["O3"], "vets": []}
+    assert {role: values(lines_for_role(star.lines, role_units, role), "order_id") for role in wanted} == wanted
 
 
 @pytest.mark.parametrize("role", ["stranger", "South", "south ", "", None])

@@ -11,6 +11,7 @@ from lotline.models.mix_adjustment import cycle_time_effects, mix_adjusted_otif
 from lotline.models.release_lag import release_lag_model
 from lotline.models.segments import customer_segments
 from lotline.models.shortfall_odds import shortfall_odds_fit
+from lotline.operators import raking
 from lotline.sources.tables import REGION_UNITS
 from tests.comparing import close_to, expected_table, values
 from tests.samples import MASTER_ROWS, batch, customer, line, order, write_sources
@@ -21,7 +22,12 @@ def large_dir(supplied_dir):
     return supplied_dir("sf0.1")
 
 
-def test_cycle_time_effects_equal_the_iteration_over_single_batches(spark, dirty_dir):
+@pytest.fixture(params=[True, False], ids=["few cells", "many cells"])
+def either_way_of_fitting(request, monkeypatch):
+    monkeypatch.setattr(raking, "fits_broadcast", lambda cells: request.param)
+
+
+def test_cycle_time_effects_equal_the_iteration_over_single_batches(spark, dirty_dir, either_way_of_fitting):
     batches = [
         ((row["plant_id"], row["month_index"]), row["product_id"], row["batch_mfg_cycle_days"])
         for row in expected_table(dirty_dir, "gold_batches").to_pylist()
@@ -42,7 +48,7 @@ def test_cycle_time_effects_equal_the_iteration_over_single_batches(spark, dirty
         assert row.mean_cycle_days == close_to(row.expected_cycle_days * row.strain_factor)
 
 
-def test_mix_adjusted_otif_equals_raking_single_lines(spark, dirty_dir):
+def test_mix_adjusted_otif_equals_raking_single_lines(spark, dirty_dir, either_way_of_fitting):
     lines = open_star(spark, dirty_dir).lines_with("family", "customer_region").toPandas()
     known = [region for region, _ in MASTER_ROWS[REGION_UNITS]]
     lines = lines.assign(region=lines["customer_region"].where(lines["customer_region"].isin(known), "?"), weight=1.0)
@@ -86,7 +92,10 @@ def test_shortfall_odds_exist_only_without_separation(spark, tmp_path):
         for n, quantity in enumerate(quantities)
     ]
     raw_dir = write_sources(tmp_path, customer(), batch("B0"), batch("B2", deviation_count=2), *rows)
-    assert values(shortfall_odds_fit(spark, raw_dir)) == [("007", 4, 3, None, None), ("P1", 10, 5, close_to(0.25), close_to(4))]
+    assert values(shortfall_odds_fit(spark, raw_dir)) == [
+        ("007", 4, 3, None, None),
+        ("P1", 10, 5, close_to(0.25), close_to(4)),
+    ]
 
 
 def test_miss_risk_beats_the_training_share_on_later_orders(spark, large_dir, built, tmp_path):
@@ -135,18 +144,18 @@ def test_release_lag_learns_a_line_and_predicts_odd_batches(spark, tmp_path):
 
 def test_forecast_beats_the_training_mean(spark, large_dir):
     forecast = demand_forecast(spark, large_dir).toPandas()
-    error, baseline = ((forecast[name] - forecast["actual_qty"]).abs().sum() for name in ("forecast_qty", "baseline_qty"))
+    error, baseline = forecast[["forecast_qty", "baseline_qty"]].sub(forecast["actual_qty"], axis=0).abs().sum()
     assert error <= 0.85 * baseline
 
 
 def test_forecast_follows_a_season_without_looking_ahead(spark, tmp_path):
     season = [round(1000 + 400 * np.cos(month * np.pi / 6)) for month in range(24)]
-    rows = [order(f"A{month}", order_date_day=30 * month, qty_ordered=quantity) for month, quantity in enumerate(season)]
+    rows = [order(f"A{month}", order_date_day=30 * month, qty_ordered=qty) for month, qty in enumerate(season)]
     rows += [order("only later", product_id="B", order_date_day=660), order("undated", order_date_day=None)]
     rows += [order("too early", product_id="C", order_date_day=-1), order("invalid", product_id="C", qty_ordered=-5)]
     result = values(demand_forecast(spark, write_sources(tmp_path, *rows)))
     mean = close_to(np.mean(season[:21]))
-    assert result[:3] == [("A", month, season[month], mean, pytest.approx(season[month], rel=0.05)) for month in (21, 22, 23)]
+    assert result[:3] == [("A", m, season[m], mean, pytest.approx(season[m], rel=0.05)) for m in (21, 22, 23)]
     assert result[3:] == [(p, month, 10 * ((p, month) == ("B", 22)), 0, 0) for p in "BC" for month in (21, 22, 23)]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lotline.operators import joins
 from lotline.operators.changes import changes_between, patched
 from lotline.operators.components import component_roots
-from lotline.operators.current import current_rows
+from lotline.operators.current import current_rows, current_version, nan_as_null
 from lotline.operators.ordered import SLICE, fill_forward, running_sum, slice_in_order
 from lotline.operators.quantiles import exact_percentiles
 from lotline.operators.reshape import subtotals
@@ -48,7 +48,10 @@ def test_current_row_is_latest_then_smallest_with_nulls_last(spark):
     ]
     wanted = [("corrected", None, None, None, 11), ("nan_is_null", None, 0.5, 2, 10), ("tied", 9.0, 8.0, 3, 10)]
     for variant in (rows, rows[::-1] * 2):
-        assert values(current_rows(literal_rows(spark, variant, RAW_SHIPMENTS.ddl), RAW_SHIPMENTS)) == wanted
+        sent = literal_rows(spark, variant, RAW_SHIPMENTS.ddl)
+        assert values(current_rows(sent, RAW_SHIPMENTS)) == wanted
+        folded = nan_as_null(sent, RAW_SHIPMENTS).groupBy("order_id").agg(current_version(RAW_SHIPMENTS).alias("row"))
+        assert values(folded, "order_id", "row.*") == wanted
 
 
 def test_slices_split_a_hot_group_in_order(spark):
@@ -84,7 +87,8 @@ def test_exact_percentiles(spark):
     wanted = set()
     for name, group in groups_of(rows).items():
         amounts = sorted(amount for *_, amount in group if amount is not None)
-        wanted.add((name, len(amounts), *(amounts[math.ceil(len(amounts) * percent / 100) - 1] for percent in (50, 99))))
+        percentiles = (amounts[math.ceil(len(amounts) * percent / 100) - 1] for percent in (50, 99))
+        wanted.add((name, len(amounts), *percentiles))
     assert set(values(result)) == wanted
 
 
@@ -102,9 +106,10 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
 
 
 def test_stratified_sample_is_exact_even_and_repeatable(spark):
-    rows = spark.range(20_000).selectExpr("id", "CASE WHEN id < 7 THEN 'small' WHEN id >= 1000 THEN 'large' END AS name")
+    rows = spark.range(20_000).selectExpr("id", "if(id < 7, 'small', if(id >= 1000, 'large', NULL)) AS name")
     drawn = values(stratified_sample(rows, ["name"], "id", 400, seed=1), "name", "id", "stratum_rows")
-    assert Counter((name, size) for name, _, size in drawn) == {("small", 7): 7, (None, 993): 400, ("large", 19_000): 400}
+    per_stratum = Counter((name, size) for name, _, size in drawn)
+    assert per_stratum == {("small", 7): 7, (None, 993): 400, ("large", 19_000): 400}
     assert 160 < sum(name == "large" and key < 10_500 for name, key, _ in drawn) < 240
     keys = sorted(key for _, key, _ in drawn)
     assert values(stratified_sample(rows.repartition(3), ["name"], "id", 400, seed=1), "id") == keys
@@ -132,7 +137,7 @@ def test_master_data_is_broadcast_only_while_it_is_small(spark, monkeypatch):
     kinds = literal_rows(spark, [(0, "zero"), (1, "one")], "kind bigint, label string")
 
     def joined():
-        result = joins.lookup_master(rows, kinds, "kind", "left")
+        result = joins.lookup_small(rows, kinds, "kind", "left")
         return values(result, "id", "label"), "Broadcast" in result._jdf.queryExecution().executedPlan().toString()
 
     labels, is_broadcast = joined()

@@ -10,6 +10,7 @@ from lotline.layers.gold import derive_gold, store_gold
 from lotline.layers.silver import conform
 from lotline.layers.star import BATCHES, LINES
 from lotline.quality.accounting import require_balanced, row_accounts
+from lotline.quality.arrivals import check_manifest, extract_volume_check, late_arrival_profile
 from lotline.quality.quarantine import quarantine_order_lines
 from lotline.quality.ranges import require_one_row_per_group
 from lotline.quality.reconcile import reconcile_measures
@@ -110,3 +111,28 @@ def test_row_accounts_find_rows_lost_in_bronze_and_doubled_in_silver(spark, clea
 def test_a_breakdown_with_a_repeated_group_is_refused(spark):
     with pytest.raises(CheckFailed):
         require_one_row_per_group(spark.sql("VALUES (1), (NULL), (NULL) AS t(month_index)"), ["month_index"])
+
+
+def test_missing_short_and_bulk_deliveries_stand_out(spark, tmp_path):
+    per_day = [100, 90, 110, 0, 100, 95, 400, 100, 30, 100]
+    rows = [order(f"O{day}-{n}", extract_day=day) for day, n_rows in enumerate(per_day) for n in range(n_rows)]
+    raw_dir = write_sources(tmp_path, *rows, batch(extract_day=10))
+    unusual = extract_volume_check(spark, raw_dir, history_days=3).where("status NOT IN ('usual', 'no_history')")
+    assert values(unusual, "extract_day", "status") == [(3, "missing"), (6, "surge"), (8, "short"), (10, "missing")]
+
+
+def test_lateness_counts_from_the_month_that_the_order_now_has(spark, tmp_path):
+    rows = order("O1", extract_day=10) + order("O1", order_date_day=35, extract_day=100) + shipment("no order")
+    assert values(late_arrival_profile(spark, write_sources(tmp_path, rows))) == [
+        ("raw_orders", 0, 1, 50.0),
+        ("raw_orders", 2, 1, 100.0),
+    ]
+
+
+def test_a_manifest_must_state_the_delivered_row_counts(spark, clean_dir):
+    stated = {"raw_batches": 1, "raw_orders": 2}
+    assert dict(values(check_manifest(spark, clean_dir, stated))) == stated
+    with pytest.raises(CheckFailed, match="raw_orders has 2 rows, not 3"):
+        check_manifest(spark, clean_dir, {**stated, "raw_orders": 3})
+    with pytest.raises(ValueError, match="invoices"):
+        check_manifest(spark, clean_dir, {"invoices": 1})

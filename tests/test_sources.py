@@ -9,16 +9,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lotline.sources import extracts as extracts_module
+from lotline.errors import CheckFailed
+from lotline.sources import master
 from lotline.sources.deliveries import delivery_report, gate_delivery_folder
 from lotline.sources.extracts import read_extracts
 from lotline.sources.flat_files import read_csv, write_csv, write_json_object
 from lotline.sources.literals import literal_rows
 from lotline.sources.scratch import SHARED_FOLDER_SETTING, shared_root, stage, staged
 from lotline.sources.storage import StoredTable
-from lotline.sources.tables import PLANTS, RAW_ORDERS, Table
+from lotline.sources.tables import PLANTS, RAW_ORDERS, ROLE_UNITS, Table
 from tests.comparing import data_files, values
-from tests.samples import order, write_sources
+from tests.samples import MASTER_ROWS, order, write_sources
 
 MONTHLY = Table("monthly", {"name": "string", "month_index": "int"}, partition="month_index")
 
@@ -60,10 +61,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.mark.parametrize("max_listed", [1000, 1], ids=["listed", "joined"])
 def test_known_keys_match_exactly(spark, tmp_path, monkeypatch, max_listed):
-    monkeypatch.setattr(extracts_module, "MAX_LISTED_KEYS", max_listed)
+    monkeypatch.setattr(master, "MAX_LISTED_KEYS", max_listed)
     orders = [order(f"O{n}", plant_id=plant) for n, plant in enumerate(["007", "7", "IDLE", "P1 ", None])]
     extracts = read_extracts(spark, write_sources(tmp_path, *orders))
-    marked = extracts.mark_known(extracts[RAW_ORDERS], PLANTS, "known")
+    marked = extracts.master.mark_known(extracts[RAW_ORDERS], PLANTS, "known")
     assert [known for _, known in values(marked, "order_id", "known")] == [True, False, True, False, False]
 
 
@@ -75,7 +76,8 @@ AWKWARD_TEXTS = ["007", "null", "\\N", "NaN", "日本", "﻿é"] + [
 
 def test_csv_keeps_any_text_and_tells_empty_from_null(spark, tmp_path):
     path, ddl = str(tmp_path / "texts.csv"), "place int, text string, number double, flag boolean"
-    rows = [(place, text, place / 7, place % 2 == 0) for place, text in enumerate(AWKWARD_TEXTS)] + [(9999, *[None] * 3)]
+    rows = [(place, text, place / 7, place % 2 == 0) for place, text in enumerate(AWKWARD_TEXTS)]
+    rows.append((9999, None, None, None))
     write_csv(literal_rows(spark, reversed(rows), ddl), path, ["place"])
     assert values(read_csv(spark, path, ddl)) == rows
     with open(path, newline="", encoding="utf-8") as file:
@@ -113,6 +115,8 @@ def test_gate_lands_compatible_deliveries_and_records_refusals(spark, tmp_path):
             part.write.mode("append").parquet(str(inbox / name))
     # Deliberately not Parquet.
     (inbox / "garbled").write_text("made up for the test")
+    (inbox / "50% empty").mkdir()
+    orders.write.parquet(str(inbox / "z odd %20 name"))
 
     verdicts = gate_delivery_folder(spark, str(inbox), "raw_orders", landing)
 
@@ -121,10 +125,28 @@ def test_gate_lands_compatible_deliveries_and_records_refusals(spark, tmp_path):
     assert reasons["retyped"] == "declared as int, delivered as bigint"
     assert reasons["garbled"].startswith("unreadable")
     assert values(delivery_report(spark, RAW_ORDERS, landing, "qty_ordered")) == [
+        ("50% empty", False, None, 0, 0),
         ("garbled", False, None, 0, 0),
         ("narrower", False, "plant_id", 0, 0),
         ("partly_narrower", False, "qty_ordered", 0, 0),
         ("partly_retyped", False, "order_date_day", 0, 0),
         ("retyped", False, "order_date_day", 0, 0),
         ("wider", True, None, 3, 20),
+        ("z odd %20 name", True, None, 3, 20),
     ]
+
+
+def test_master_data_is_imported_from_json_whole_or_not_at_all(spark, tmp_path):
+    document, raw_dir = tmp_path / "master.json", write_sources(tmp_path / "raw")
+    plant = {"plant_id": "007", "name": "Annex", "region": "West"}
+    document.write_text(json.dumps({"ref_plants": [plant]}, indent=2))
+    assert values(master.import_master_data(spark, str(document), raw_dir)) == [("ref_plants", 1)]
+
+    role = {"principal": "south", "business_unit": "Unit S"}
+    for roles in ([role, {**role, "business_unit": "Unit N"}], [{"principal": "south"}]):
+        document.write_text(json.dumps({"ref_plants": [], "ref_role_units": roles}))
+        with pytest.raises(CheckFailed, match="south"):
+            master.import_master_data(spark, str(document), raw_dir)
+    stored = read_extracts(spark, raw_dir)
+    assert values(stored[PLANTS]) == [("007", "Annex", "West")]
+    assert values(stored[ROLE_UNITS]) == MASTER_ROWS[ROLE_UNITS]
