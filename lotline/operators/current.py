@@ -16,15 +16,12 @@ from lotline.operators.keys import key_hash
 from lotline.sources.tables import Table
 
 _SORT_HASH = "_sort_hash"
+_RANK = "_rank"
 
 
 def nan_as_null(rows: DataFrame, table: Table) -> DataFrame:
     """Sources mark a missing day as null or as NaN; Spark would sort NaN above every real day."""
-    if "double" not in table.fields.values():
-        return rows
-    return rows.selectExpr(
-        *(f"nanvl({name}, NULL) AS {name}" if table.fields.get(name) == "double" else name for name in rows.columns)
-    )
+    return rows.selectExpr(*_without_nan(rows, table))
 
 
 def content_columns(table: Table) -> list[str]:
@@ -34,7 +31,13 @@ def content_columns(table: Table) -> list[str]:
 
 def current_rows(rows: DataFrame, table: Table, per: str | None = None) -> DataFrame:
     """The current row of each key, or of each key and value of the column ``per``."""
-    return _ranked_first(rows, table, per).drop(_SORT_HASH)
+    return _ranked_first(rows, table, per).drop(_SORT_HASH, _RANK)
+
+
+def current_rows_of(rows: DataFrame, table: Table, keys: DataFrame) -> DataFrame:
+    """The current rows of the distinct ``keys``. The join follows the de-duplication and shares its shuffle."""
+    wanted = keys.selectExpr(*table.key, f"{key_hash(*table.key)} AS {_SORT_HASH}")
+    return _ranked_first(rows, table).join(wanted, [_SORT_HASH, *table.key]).drop(_SORT_HASH, _RANK)
 
 
 def current_rows_joined(extracts: Mapping[Table, DataFrame], how: str) -> DataFrame:
@@ -45,7 +48,7 @@ def current_rows_joined(extracts: Mapping[Table, DataFrame], how: str) -> DataFr
     further shuffle or sort.
     """
     sides = [
-        _ranked_first(rows, table).selectExpr("* EXCEPT (extract_day)", f"true AS in_{table.name}")
+        _ranked_first(rows, table).selectExpr(f"* EXCEPT (extract_day, {_RANK})", f"true AS in_{table.name}")
         for table, rows in extracts.items()
     ]
     key = [_SORT_HASH, *next(iter(extracts)).key]
@@ -59,6 +62,10 @@ def current_version(table: Table) -> Column:
     return F.expr(f"min_by(struct({version}), struct(-bigint(extract_day), {ties}))")
 
 
+def _without_nan(rows: DataFrame, table: Table) -> list[str]:
+    return [f"nanvl({name}, NULL) AS {name}" if table.fields.get(name) == "double" else name for name in rows.columns]
+
+
 def _ranked_first(rows: DataFrame, table: Table, per: str | None = None) -> DataFrame:
     """Spark applies the rank filter before the shuffle too, so each task sends at most one row of a hot key."""
     (key,) = table.key
@@ -66,9 +73,7 @@ def _ranked_first(rows: DataFrame, table: Table, per: str | None = None) -> Data
     ties = ", ".join(f"{name} NULLS LAST" for name in content_columns(table))
     rank = f"row_number() OVER (PARTITION BY {_SORT_HASH}, {', '.join(group)} ORDER BY extract_day DESC, {ties})"
     return (
-        nan_as_null(rows.where(f"{key} IS NOT NULL"), table)
-        .selectExpr("*", f"{key_hash(*group)} AS {_SORT_HASH}")
-        .selectExpr("*", f"{rank} AS recency")
-        .where("recency = 1")
-        .drop("recency")
+        rows.selectExpr(*_without_nan(rows, table), f"{key_hash(*group)} AS {_SORT_HASH}")
+        .selectExpr("*", f"{rank} AS {_RANK}")
+        .where(f"{_RANK} = 1 AND {key} IS NOT NULL")
     )

@@ -67,22 +67,24 @@ def arrival_lags(extracts: Extracts) -> DataFrame:
     )
     same_table = Window.partitionBy("table_name")
     covered = F.sum("n_rows").over(same_table.orderBy("months_late")) / F.sum("n_rows").over(same_table)
-    return (
-        lags.groupBy("table_name", "months_late")
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .withColumn("covered_pct", 100 * covered)
-    )
+    return lags.withColumn("covered_pct", 100 * covered)
 
 
 def _months_late(extracts: Extracts, tables: tuple[Table, ...], dated: Table, day: str) -> DataFrame:
     """Rows are counted per key and month of arrival before the join, so a hot key is a handful of rows in it."""
-    sent = union_all(
-        extracts[table].select(F.lit(table.name).alias("table_name"), *table.key, "extract_day") for table in tables
-    )
-    counted = sent.groupBy("table_name", *dated.key, month_of("extract_day").alias("arrival_month")).count()
+    names = [table.name for table in tables]
+    sent = union_all(extracts[table].selectExpr(*table.key, "extract_day", f"1 AS {table.name}") for table in tables)
+    counts = [F.sum(name).alias(name) for name in names]
     months = extracts.current(dated).where(F.isnotnull(day)).select(*dated.key, month_of(day).alias("month_index"))
-    return counted.join(months, dated.key).selectExpr(
-        "table_name", "greatest(arrival_month - month_index, 0) AS months_late", "count AS n_rows"
+    return (
+        sent.groupBy(*dated.key, month_of("extract_day").alias("arrival_month"))
+        .agg(*counts)
+        .join(months, dated.key)
+        .groupBy(F.expr("greatest(arrival_month - month_index, 0) AS months_late"))
+        .agg(*counts)
+        .unpivot("months_late", names, "table_name", "n_rows")
+        .where("n_rows > 0")
+        .select("table_name", "months_late", "n_rows")
     )
 
 

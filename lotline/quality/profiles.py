@@ -1,13 +1,18 @@
 """What the sources actually send: column profiles and keys that come more than once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.concurrency import run_together
 from lotline.layers.lake import open_extracts
 from lotline.operators.current import content_columns, nan_as_null
+from lotline.operators.joins import lookup_small
 from lotline.operators.reshape import union_all
 from lotline.sources.extracts import Extracts
 from lotline.sources.literals import literal_rows
+from lotline.sources.scratch import stage
 from lotline.sources.tables import RAW_TABLES, Table
 
 # A profiled value keeps its own type, in one of these slots: as a double, large integers would merge.
@@ -15,18 +20,36 @@ _SLOT_TYPES = {"text": "string", "whole": "bigint", "fraction": "double", "truth
 _SLOT_OF = {"string": "text", "int": "whole", "bigint": "whole", "double": "fraction", "boolean": "truth"}
 
 
-def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
-    """The keys with several rows. ``conflict`` marks those whose current row only the tie rule decides."""
-    versions = (
+def repeated_keys(extracts: Extracts) -> DataFrame:
+    """The keys with several rows. ``conflict`` marks those whose current row only the tie rule decides.
+
+    Most keys come once. A first pass over the key column finds the others, and only their contents are compared.
+    """
+
+    def report_on(table: Table) -> DataFrame:
+        repeated = stage(extracts[table].groupBy(*table.key).count().where("count > 1").drop("count"))
+        versions = lookup_small(_versions(extracts[table], table), repeated, table.key, "left_semi")
+        return _summarise_versions(versions, table)
+
+    return union_all(run_together(extracts.spark, [partial(report_on, table) for table in RAW_TABLES]))
+
+
+def _versions(rows: DataFrame, table: Table) -> DataFrame:
+    """One row per key and distinct content, with its copies and the days on which it came first and last."""
+    return (
         nan_as_null(rows, table)
-        .groupBy(F.col(*table.key).alias("key_value"), *content_columns(table))
+        .groupBy(*table.key, *content_columns(table))
         .agg(
             F.count("*").alias("n_rows"),
             F.min("extract_day").alias("first_day"),
             F.max("extract_day").alias("last_day"),
         )
     )
-    days = versions.groupBy("key_value", "last_day").agg(
+
+
+def _summarise_versions(versions: DataFrame, table: Table) -> DataFrame:
+    """Two aggregations rather than a window, so that a key with very many versions is never sorted in one task."""
+    days = versions.groupBy(F.col(*table.key).alias("key_value"), "last_day").agg(
         F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_versions"), F.min("first_day").alias("first_day")
     )
     keys = days.groupBy("key_value").agg(
@@ -36,7 +59,7 @@ def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
         F.max("last_day").alias("last_extract_day"),
         (F.max_by("n_versions", "last_day") > 1).alias("conflict"),
     )
-    return keys.where("n_rows > 1").selectExpr(f"'{table.name}' AS table_name", "*")
+    return keys.selectExpr(f"'{table.name}' AS table_name", "*")
 
 
 def column_profiles(extracts: Extracts) -> DataFrame:
@@ -84,8 +107,7 @@ def _cells(rows: DataFrame, table: Table, columns: list[tuple[Table, str]]) -> D
 
 def repeated_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every key that a source sent more than once: harmless repeats, corrections and same-day conflicts."""
-    extracts = open_extracts(spark, source_dir)
-    return union_all(repeated_keys(extracts[table], table) for table in RAW_TABLES)
+    return repeated_keys(open_extracts(spark, source_dir))
 
 
 def extract_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from lotline.layers.star import BATCHES
 from lotline.measures.definitions import ALL_MEASURES, measures_from_totals, totals
 from lotline.measures.kpis import kpis
 from lotline.operators.current import nan_as_null
-from lotline.operators.joins import lookup
+from lotline.operators.joins import lookup, lookup_small
 from lotline.operators.ordered import running_sum
 from lotline.operators.reshape import measure_rows, union_all
 from lotline.quality.reconcile import compare_measures
@@ -38,8 +38,8 @@ def unconformed_measures(extracts: Extracts, max_paired: int = MAX_PAIRED_SHIPME
     if crowded.isEmpty():
         parts.append(_totals_by_pairing(orders, shipments))
     else:
-        parts.append(_totals_by_pairing(orders, lookup(shipments, crowded, "order_id", "left_anti")))
-        sides = (stage(lookup(side, crowded, "order_id", "left_semi")) for side in (orders, shipments))
+        parts.append(_totals_by_pairing(orders, lookup_small(shipments, crowded, "order_id", "left_anti")))
+        sides = (stage(lookup_small(side, crowded, "order_id", "left_semi")) for side in (orders, shipments))
         parts.append(_totals_by_ranges(*sides))
     return union_all(parts).agg(*measures_from_totals(*ALL_MEASURES))
 

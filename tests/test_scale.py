@@ -12,17 +12,19 @@ from lotline.measures.request import measure_request
 from lotline.operators import joins
 from lotline.plans.refresh import latest_month, replace_months
 from lotline.sources.extracts import read_extracts
+from lotline.sources.literals import literal_rows
 from lotline.sources.storage import StoredTable
 from lotline.sources.tables import (
     DIM_CUSTOMER,
     ORDER_KEYED_TABLES,
     RAW_BATCHES,
     RAW_CUSTOMERS,
+    RAW_LINKS,
     RAW_TABLES,
     SILVER_LINES,
     Table,
 )
-from tests.comparing import assert_same_rows, data_files, expected_table
+from tests.comparing import assert_same_rows, data_files, expected_table, values
 from tests.samples import VALID_VALUES
 
 N_LINES = 90_000
@@ -79,6 +81,20 @@ def test_orders_shipments_and_links_are_cut_before_their_only_shuffle(spark, dir
     assert plan.count(" Sort [") == 6
 
 
+@pytest.mark.parametrize("max_bytes", [joins.MAX_BROADCAST_BYTES, 1], ids=["few keys", "many keys"])
+def test_picking_out_keys_never_shuffles_all_rows_of_a_hot_one(spark, empty_dir, in_miniature, monkeypatch, max_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    links = spark.range(3_000, numPartitions=4).selectExpr(
+        "if(id % 30 = 1, string(id), 'hot') AS order_id", "string(id) AS batch_id", "int(id) AS extract_day"
+    )
+    keys = literal_rows(spark, [("hot",), ("31",), ("absent",)], "order_id string")
+    picked = read_extracts(spark, empty_dir).replace({RAW_LINKS: links}).restricted_to(keys, RAW_LINKS)
+    current = picked.current(RAW_LINKS)
+    assert values(current) == [("31", "31", 31), ("hot", "2999", 2999)]
+    before_first_shuffle = executed_plan(current).partition("Range (")[0].rpartition("Exchange hashpartitioning")[2]
+    assert "WindowGroupLimit" in before_first_shuffle
+
+
 def test_a_large_month_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path, in_miniature):
     monthly = Table("monthly", {"name": "string", "month_index": "int"}, partition="month_index")
     rows = spark.range(20_000, numPartitions=8).selectExpr("md5(string(id)) AS name", "int(id % 99 = 0) AS month_index")
