@@ -21,7 +21,7 @@ from lotline.layers import bronze, gold, history, silver
 from lotline.layers.lake import query_gold
 from lotline.measures import kpis, pages, periods, request
 from lotline.models import anomalies, forecast, miss_risk, mix_adjustment, release_lag, segments, shortfall_odds
-from lotline.plans import backfill, build, changed_months, kpi_store, merge, publish, refresh
+from lotline.plans import backfill, build, changed_months, kpi_store, master_update, merge, publish, refresh
 from lotline.quality import (
     accounting,
     arrivals,
@@ -59,6 +59,7 @@ JOBS = (
     refresh.refresh_gold_and_compare,
     merge.merge_late_files,
     changed_months.take_in_late_files,
+    master_update.update_master_data,
     backfill.backfill_gold,
     publish.publish_gold,
     kpi_store.kpi_store_update,

@@ -55,11 +55,14 @@ def current_rows_joined(extracts: Mapping[Table, DataFrame], how: str) -> DataFr
     return reduce(lambda left, right: left.join(right.hint("merge"), key, how), sides).drop(_SORT_HASH)
 
 
-def current_version(table: Table) -> Column:
-    """The same choice as an aggregate over one key's rows, free of NaN: a struct of all other columns."""
+def current_version(table: Table, among: str = "true") -> Column:
+    """The same choice as an aggregate: the current one of a key's rows that meet the condition ``among``.
+
+    It is a struct of all columns but the key. The rows must have been through ``nan_as_null``.
+    """
     ties = ", ".join(f"isnull({name}), {name}" for name in content_columns(table))
     version = ", ".join(table.fields_without(*table.key))
-    return F.expr(f"min_by(struct({version}), struct(-bigint(extract_day), {ties}))")
+    return F.expr(f"min_by(struct({version}), struct(-bigint(extract_day), {ties})) FILTER (WHERE {among})")
 
 
 def _without_nan(rows: DataFrame, table: Table) -> list[str]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +31,9 @@ class MasterData:
     def __getitem__(self, table: Table) -> DataFrame:
         return self._open(table)
 
+    def __contains__(self, table: Table) -> bool:
+        return Location(self.spark, source_path(self.folder, table)).exists()
+
     def mark_known(self, rows: DataFrame, table: Table, alias: str) -> DataFrame:
         """Add ``alias``: whether the row's value for the key of ``table`` is in that table. Never null.
 
@@ -53,8 +55,11 @@ class MasterData:
         """Store the tables that exist here in another folder too."""
         if Location(self.spark, folder).qualified() == Location(self.spark, self.folder).qualified():
             return
-        present = [table for table in MASTER_TABLES if Location(self.spark, source_path(self.folder, table)).exists()]
-        _write_tables(self.spark, {table: self[table] for table in present}, folder)
+
+        def copy(table: Table) -> None:
+            self[table].write.mode("overwrite").parquet(source_path(folder, table))
+
+        run_together(self.spark, [partial(copy, table) for table in MASTER_TABLES if table in self])
 
     def _key_list_test(self, table: Table) -> Column | None:
         (key,) = table.key
@@ -62,13 +67,6 @@ class MasterData:
         return F.col(key).isin(listed).eqNullSafe(True) if len(listed) <= MAX_LISTED_KEYS else None
 
 
-def _write_tables(spark: SparkSession, tables: Mapping[Table, DataFrame], folder: str) -> None:
-    def write(table: Table) -> None:
-        tables[table].write.mode("overwrite").parquet(source_path(folder, table))
-
-    run_together(spark, [partial(write, table) for table in tables])
-
-
 def _require_complete_and_unique(rows: DataFrame, table: Table) -> None:
     """A repeated key would multiply every fact row that is joined to it."""
     has_gap = " OR ".join(f"{name} IS NULL" for name in table.columns)
@@ -81,8 +79,8 @@ def _require_complete_and_unique(rows: DataFrame, table: Table) -> None:
 def import_master_data(spark: SparkSession, json_path: str, raw_dir: str) -> DataFrame:
     """Turn a hand-kept JSON file of master data into the master tables of a raw folder.
 
-    The file maps table names to lists of rows, such as {"ref_plants": [{"plant_id": ...}]}. Tables that it
-    does not name stay as they are. Nothing is written if any row lacks a value or repeats a key.
+    The file maps table names to lists of rows, such as {"ref_plants": [{"plant_id": ...}]}. Nothing is
+    written if any row lacks a value or repeats a key, or if the folder already has one of the named tables.
     """
     schema = ", ".join(f"{table.name} array<struct<{table.ddl}>>" for table in MASTER_TABLES)
     document = spark.read.schema(schema).json(json_path, multiLine=True, mode="FAILFAST")
@@ -90,9 +88,12 @@ def import_master_data(spark: SparkSession, json_path: str, raw_dir: str) -> Dat
     tables = {table: document.select(F.inline(table.name)) for table in MASTER_TABLES if is_named[table.name]}
     if not tables:
         raise ValueError(f"{json_path} names none of {', '.join(table.name for table in MASTER_TABLES)}")
+    stored = MasterData(spark, raw_dir)
     for table, rows in tables.items():
         _require_complete_and_unique(rows, table)
-    _write_tables(spark, tables, raw_dir)
-    stored = MasterData(spark, raw_dir)
+        if table in stored:
+            raise ValueError(f"{raw_dir} already has {table.name}")
+    for table, rows in tables.items():
+        rows.write.parquet(source_path(raw_dir, table))
     counts = count_rows({table.name: stored[table] for table in tables})
     return literal_rows(spark, counts.items(), "table_name string, n_rows bigint")

@@ -1,18 +1,21 @@
 """Refresh, merge, backfill, publication and the KPI store: results, spared files and recovery from stops."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from lotline.access.roles import role_lines
 from lotline.crosscheck import crosscheck_sql
-from lotline.errors import CheckFailed
+from lotline.errors import CheckFailed, UnknownRole
 from lotline.layers.bronze import read_landed
 from lotline.layers.gold import derive_gold, read_gold, store_gold
 from lotline.layers.silver import build_silver, conform, read_silver, store_silver
 from lotline.layers.star import BATCHES, FACTS, LINES
-from lotline.plans import kpi_store, merge
+from lotline.plans import changed_months, kpi_store, merge
 from lotline.plans.backfill import backfill_gold
 from lotline.plans.build import build_lake
 from lotline.plans.changed_months import take_in_late_files
 from lotline.plans.kpi_store import KpiStore
+from lotline.plans.master_update import update_master_data
 from lotline.plans.merge import merge_late_files
 from lotline.plans.publish import Releases, publish_gold
 from lotline.plans.refresh import latest_month, rebuild_gold, refresh_gold, refresh_gold_and_compare
@@ -20,9 +23,9 @@ from lotline.quality.reconcile import reconcile_by_plant_month
 from lotline.sources.extracts import read_extracts
 from lotline.sources.layout import Lake
 from lotline.sources.storage import StoredTable
-from lotline.sources.tables import DIM_CUSTOMER, DIM_DATE, GOLD_BATCHES, RAW_CUSTOMERS, RAW_TABLES
+from lotline.sources.tables import DIM_CUSTOMER, DIM_DATE, GOLD_BATCHES, PLANTS, RAW_CUSTOMERS, RAW_TABLES, ROLE_UNITS
 from tests.comparing import assert_same_rows, data_files, expected_table, run_duckdb, values
-from tests.samples import batch, customer, dirty_rows, line, link, order, shipment, write_sources
+from tests.samples import MASTER_ROWS, batch, customer, dirty_rows, line, link, order, shipment, write_sources
 from tests.stopping import Stopped, stopping_after
 
 
@@ -224,6 +227,39 @@ def test_a_customer_move_refreshes_only_the_months_of_its_lines(spark, tmp_path)
     assert spared.items() <= data_files(lake.gold).items()
 
 
+def test_checksums_find_a_month_that_changed_unasked(spark, tmp_path, monkeypatch):
+    lake = Lake(str(tmp_path / "lake"))
+    build_lake(spark, write_sources(tmp_path / "raw", batch(), customer(), line("O1")), lake)
+    late_dir, lines = write_sources(tmp_path / "late"), StoredTable(spark, LINES.gold, lake.gold)
+
+    def flip_a_flag(*_):
+        lines.replace_partitions(lines.read().withColumn("otif", ~F.col("otif")), [0])
+        return {}
+
+    monkeypatch.setattr(changed_months, "refresh_changed_months", flip_a_flag)
+    with pytest.raises(CheckFailed, match="although it was not refreshed"):
+        take_in_late_files(spark, late_dir, lake.root, run=2)
+    assert values(take_in_late_files(spark, late_dir, lake.root, run=2, checksums=False), "n_after") == [1, 1]
+
+
+def test_a_role_is_revoked_at_once_and_a_new_plant_admits_its_lines(spark, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    rows = line("O1") + line("O2", plant_id="P2")
+    build_lake(spark, write_sources(tmp_path / "raw", batch(), customer(), rows), lake)
+    gold_files = data_files(lake.gold)
+
+    master = {ROLE_UNITS: [("north_b", "Unit N")]}
+    changed = update_master_data(spark, write_sources(tmp_path / "roles", master=master), lake.root)
+    assert values(changed.where("n_changed > 0")) == [("ref_role_units", 3)]
+    assert data_files(lake.gold) == gold_files
+    with pytest.raises(UnknownRole):
+        role_lines(spark, lake.root, "north_a")
+
+    master[PLANTS] = [*MASTER_ROWS[PLANTS], ("P2", "New site", "North")]
+    update_master_data(spark, write_sources(tmp_path / "plants", master=master), lake.root)
+    assert values(role_lines(spark, lake.root, "north_b"), "order_id") == ["O1", "O2"]
+
+
 def test_a_store_increment_counts_once_after_a_stop_and_a_repeat(spark, dirty_dir, tmp_path):
     extracts, store = read_extracts(spark, dirty_dir), KpiStore(spark, str(tmp_path))
     store.advance(extracts, 300)

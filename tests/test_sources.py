@@ -19,7 +19,7 @@ from lotline.sources.scratch import SHARED_FOLDER_SETTING, shared_root, stage, s
 from lotline.sources.storage import StoredTable
 from lotline.sources.tables import PLANTS, RAW_ORDERS, ROLE_UNITS, Table
 from tests.comparing import data_files, values
-from tests.samples import MASTER_ROWS, order, write_sources
+from tests.samples import order, write_sources
 
 MONTHLY = Table("monthly", {"name": "string", "month_index": "int"}, partition="month_index")
 
@@ -137,16 +137,21 @@ def test_gate_lands_compatible_deliveries_and_records_refusals(spark, tmp_path):
 
 
 def test_master_data_is_imported_from_json_whole_or_not_at_all(spark, tmp_path):
-    document, raw_dir = tmp_path / "master.json", write_sources(tmp_path / "raw")
-    plant = {"plant_id": "007", "name": "Annex", "region": "West"}
-    document.write_text(json.dumps({"ref_plants": [plant]}, indent=2))
-    assert values(master.import_master_data(spark, str(document), raw_dir)) == [("ref_plants", 1)]
+    document, raw_dir = tmp_path / "master.json", tmp_path / "raw"
 
+    def import_tables(**tables):
+        document.write_text(json.dumps(tables, indent=2))
+        return values(master.import_master_data(spark, str(document), str(raw_dir)))
+
+    plants = [{"plant_id": "007", "name": "Annex", "region": "West"}]
     role = {"principal": "south", "business_unit": "Unit S"}
-    for roles in ([role, {**role, "business_unit": "Unit N"}], [{"principal": "south"}]):
-        document.write_text(json.dumps({"ref_plants": [], "ref_role_units": roles}))
+    for faulty in ([role, {**role, "business_unit": "Unit N"}], [{"principal": "south"}]):
         with pytest.raises(CheckFailed, match="south"):
-            master.import_master_data(spark, str(document), raw_dir)
-    stored = read_extracts(spark, raw_dir)
-    assert values(stored[PLANTS]) == [("007", "Annex", "West")]
-    assert values(stored[ROLE_UNITS]) == MASTER_ROWS[ROLE_UNITS]
+            import_tables(ref_plants=plants, ref_role_units=faulty)
+    assert not raw_dir.exists()
+
+    assert import_tables(ref_plants=plants) == [("ref_plants", 1)]
+    with pytest.raises(ValueError, match="already has ref_plants"):
+        import_tables(ref_plants=[], ref_role_units=[role])
+    stored = master.MasterData(spark, str(raw_dir))
+    assert values(stored[PLANTS]) == [("007", "Annex", "West")] and ROLE_UNITS not in stored
