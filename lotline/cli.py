@@ -10,6 +10,7 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from lotline.errors import CheckFailed
@@ -17,8 +18,10 @@ from lotline.jobs import JOBS
 from lotline.session import start_session
 from lotline.streaming.inbox import await_end
 
-CHECK_FAILED = 1
+# Exit statuses. An unforeseen error ends with Python's own 1, and is the only kind worth retrying unchanged.
 BAD_REQUEST = 2
+CHECK_FAILED = 3
+
 SHOWN_ROWS = 50
 
 
@@ -56,24 +59,31 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(option, type=parse, default=parameter.default, help=note)
     if types["return"] is DataFrame:
         command.add_argument("--save", metavar="NEW_DIR", help="write the whole result as Parquet; do not show it")
+        command.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result by these columns")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status: 0, ``CHECK_FAILED`` or ``BAD_REQUEST``."""
     arguments = vars(build_parser().parse_args(argv))
-    job, settings, save_dir = arguments.pop("job"), dict(arguments.pop("conf")), arguments.pop("save", None)
+    job, settings = arguments.pop("job"), dict(arguments.pop("conf"))
+    save_dir, order_by = arguments.pop("save", None), arguments.pop("order_by", None)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lotline").setLevel(logging.INFO)
     spark = start_session(f"lotline {job.__name__}", settings)
     try:
         result = job(spark, **arguments)
-    except (CheckFailed, ValueError) as error:
+        if isinstance(result, DataFrame):
+            _hand_over(result.orderBy(*order_by) if order_by else result, save_dir)
+        else:
+            await_end(result)
+    except (CheckFailed, ValueError, AnalysisException) as error:
         print(f"{job.__name__}: {error}", file=sys.stderr)
         return CHECK_FAILED if isinstance(error, CheckFailed) else BAD_REQUEST
-    if not isinstance(result, DataFrame):
-        await_end(result)
-    elif save_dir:
+    return 0
+
+
+def _hand_over(result: DataFrame, save_dir: str | None) -> None:
+    if save_dir:
         result.write.parquet(save_dir)
     else:
         result.show(SHOWN_ROWS, truncate=60)
-    return 0

@@ -7,6 +7,8 @@ from lotline.functions.days import DAYS_PER_MONTH, month_of
 
 STANDARD_HORIZON_MONTHS = 24
 
+# One task does for any real calendar, but a single mistyped day can stretch it to millions of rows.
+_DAYS_PER_TASK = 10_000_000
 _LINE_DAYS = "order_date_day, promised_date_day, ship_date_day, delivery_date_day"
 _BATCH_DAYS = "batch_start_day, batch_mfg_end_day, batch_release_day"
 
@@ -24,7 +26,8 @@ def calendar_for(lines: DataFrame, batches: DataFrame, so_far: DataFrame | None
         F.least(month_of("min(earliest)"), F.lit(0)),
         F.greatest(month_of("max(latest)"), F.lit(STANDARD_HORIZON_MONTHS - 1)),
     ).first()
-    days = lines.sparkSession.range(first_month * DAYS_PER_MONTH, (last_month + 1) * DAYS_PER_MONTH, numPartitions=1)
+    start, end = first_month * DAYS_PER_MONTH, (last_month + 1) * DAYS_PER_MONTH
+    days = lines.sparkSession.range(start, end, numPartitions=1 + (end - start) // _DAYS_PER_TASK)
     return days.select(F.col("id").alias("day_index"), month_of("id").alias("month_index"))
 
 

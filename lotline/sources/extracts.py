@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.operators.current import current_rows, current_rows_joined, current_rows_of
-from lotline.operators.joins import fits_broadcast
+from lotline.operators.joins import fits_broadcast, near_keys
 from lotline.operators.reshape import union_all
 from lotline.sources.layout import source_path
 from lotline.sources.master import MasterData
@@ -51,13 +51,14 @@ class Extracts:
     def restricted_to(self, keys: DataFrame, *tables: Table) -> Extracts:
         """Of ``tables``, only the stored, distinct ``keys``, each with at least its current row.
 
-        Keys that fit a broadcast drop all other rows where they are read. Otherwise the rows have to be
-        shuffled, and are de-duplicated on the way, which cuts a hot key down before it reaches the join.
+        Keys that fit a broadcast drop all other rows where they are read. Otherwise the rows near them
+        are shuffled, and de-duplicated on the way, which cuts a hot key down before it reaches the join.
         """
         if fits_broadcast(keys):
             listed = F.broadcast(keys)
             return self.replace({table: self[table].join(listed, table.key, "left_semi") for table in tables})
-        return self.replace({table: current_rows_of(self[table], table, keys) for table in tables})
+        nearby = {table: near_keys(self[table], keys, *table.key) for table in tables}
+        return self.replace({table: current_rows_of(rows, table, keys) for table, rows in nearby.items()})
 
     def replace(self, tables: Mapping[Table, DataFrame]) -> Extracts:
         """The same extracts with other rows for some of the raw tables."""

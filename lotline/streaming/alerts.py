@@ -64,8 +64,8 @@ def raise_alerts(watched: StoredTable, events: DataFrame, changed_months: set[Pa
     now = events.agg(F.greatest(F.max("extract_day"), F.lit(before))).first()[0]
     if now is None:
         return
-    passed_months = [] if before is None else range(before // DAYS_PER_MONTH, now // DAYS_PER_MONTH + 1)
-    months = changed_months.union(passed_months) - {None}
+    passed_months = () if before is None else range(before // DAYS_PER_MONTH, now // DAYS_PER_MONTH + 1)
+    months = {month for month in watched.partitions() - {None} if month in changed_months or month in passed_months}
     due = watched.read_partitions(months).where(f"due_day < {now:d}")
     overdue = due.where("cleared_day IS NULL OR cleared_day > due_day")
     StoredTable(watched.spark, ALERTS, watched.parent, rebalance=False).replace_partitions(overdue, months)

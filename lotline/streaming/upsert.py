@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotline.operators.changes import apply_changes, as_change_set, change_set_table, whole_row
+from lotline.operators.joins import near_keys
 from lotline.operators.keys import key_hash
 from lotline.operators.reshape import union_all
 from lotline.sources.locations import once
@@ -39,9 +40,9 @@ def planned_changes(stored: StoredTable, instalment: DataFrame, fold: Fold) -> D
     """The change set that folding ``instalment`` into the table amounts to."""
     table = stored.table
     keys = instalment.select(*table.key).distinct()
-    known = stored.read_or_empty().join(keys, table.key, "left_semi").withColumn("before", whole_row(table))
+    known = near_keys(stored.read_or_empty(), keys, *table.key).join(keys, table.key, "left_semi")
     folded = (
-        union_all([known, instalment])
+        union_all([known.withColumn("before", whole_row(table)), instalment])
         .groupBy(F.expr(key_hash(*table.key)), *table.key)
         .agg(*fold.aggregates, F.first("before", ignorenulls=True).alias("before"))
     )

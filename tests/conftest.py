@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from lotline.operators import joins
 from lotline.plans.build import build_lake
 from lotline.session import start_session
 from lotline.sources.layout import Lake
@@ -39,6 +40,15 @@ def as_on_large_data(configure) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture(params=["small tables", "large tables"])
+def at_either_size(request, monkeypatch) -> None:
+    """Run a test twice, the second time as if every table were beyond the library's size checks."""
+    if request.param == "large tables":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(joins, "MIN_PREFILTERED_BYTES", 0)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_PREFIXES", 50)
+
+
 @pytest.fixture(scope="session")
 def supplied_dir() -> Callable[[str], str]:
     """The folder of supplied tables at a scale, such as "sf0.01"."""

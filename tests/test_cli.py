@@ -29,6 +29,10 @@ def test_build_ask_refresh_and_reconcile(spark, tmp_path, capsys):
     assert main([*request, "--filters", '{"plant_id": "007"}', "--principal", "north_a", "--save", answer_dir]) == 0
     assert values(spark.read.parquet(answer_dir)) == [("007", 100.0)]
     assert main(["role_lines", str(root), "stranger"]) == BAD_REQUEST
+    assert main(["kpi_global", f"{root}/nowhere"]) == BAD_REQUEST
+    assert main([*request, "--order-by", "otif_pct"]) == 0
+    shown = capsys.readouterr().out
+    assert shown.index("P1") < shown.index("007")
     assert main(["refresh_gold", f"{root}/silver", f"{root}/gold", "--months", "[0, null]"]) == 0
 
     published = root / "exports/gold_measures.json"

@@ -146,7 +146,7 @@ def test_unchanged_silver_is_published_once(spark, tmp_path):
     assert Releases(spark, releases_dir).current() == 1
 
 
-def test_merge_admits_moves_and_removes_lines_and_spares_other_months(spark, tmp_path):
+def test_merge_admits_moves_and_removes_lines_and_spares_other_months(spark, tmp_path, at_either_size):
     lake = Lake(str(tmp_path / "lake"))
     known = [
         batch("B1") + batch("B2") + batch("B3", plant_id="typo") + customer("C1"),

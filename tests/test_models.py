@@ -11,7 +11,6 @@ from lotline.models.mix_adjustment import cycle_time_effects, mix_adjusted_otif
 from lotline.models.release_lag import release_lag_model
 from lotline.models.segments import customer_segments
 from lotline.models.shortfall_odds import shortfall_odds_fit
-from lotline.operators import raking
 from lotline.sources.tables import REGION_UNITS
 from tests.comparing import close_to, expected_table, values
 from tests.samples import MASTER_ROWS, batch, customer, line, order, write_sources
@@ -22,12 +21,7 @@ def large_dir(supplied_dir):
     return supplied_dir("sf0.1")
 
 
-@pytest.fixture(params=[True, False], ids=["few cells", "many cells"])
-def either_way_of_fitting(request, monkeypatch):
-    monkeypatch.setattr(raking, "fits_broadcast", lambda cells: request.param)
-
-
-def test_cycle_time_effects_equal_the_iteration_over_single_batches(spark, dirty_dir, either_way_of_fitting):
+def test_cycle_time_effects_equal_the_iteration_over_single_batches(spark, dirty_dir, at_either_size):
     batches = [
         ((row["plant_id"], row["month_index"]), row["product_id"], row["batch_mfg_cycle_days"])
         for row in expected_table(dirty_dir, "gold_batches").to_pylist()
@@ -48,7 +42,7 @@ def test_cycle_time_effects_equal_the_iteration_over_single_batches(spark, dirty
         assert row.mean_cycle_days == close_to(row.expected_cycle_days * row.strain_factor)
 
 
-def test_mix_adjusted_otif_equals_raking_single_lines(spark, dirty_dir, either_way_of_fitting):
+def test_mix_adjusted_otif_equals_raking_single_lines(spark, dirty_dir, at_either_size):
     lines = open_star(spark, dirty_dir).lines_with("family", "customer_region").toPandas()
     known = [region for region, _ in MASTER_ROWS[REGION_UNITS]]
     lines = lines.assign(region=lines["customer_region"].where(lines["customer_region"].isin(known), "?"), weight=1.0)

@@ -81,9 +81,19 @@ def test_orders_shipments_and_links_are_cut_before_their_only_shuffle(spark, dir
     assert plan.count(" Sort [") == 6
 
 
-@pytest.mark.parametrize("max_bytes", [joins.MAX_BROADCAST_BYTES, 1], ids=["few keys", "many keys"])
-def test_picking_out_keys_never_shuffles_all_rows_of_a_hot_one(spark, empty_dir, in_miniature, monkeypatch, max_bytes):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+def test_only_the_history_near_an_increment_goes_into_its_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_PREFILTERED_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_PREFIXES", 50)
+    odd_ids = ["", " OL-00007", "ol-00007", "Ö", "OL-" + "0" * 3000]
+    issued = [f"OL-{number:05d}" for number in range(10_000)]
+    wanted = [*odd_ids, issued[1234], *issued[9000::3]]
+    history, keys = (literal_rows(spark, zip(ids), "id string") for ids in ([*odd_ids, *issued, None], wanted))
+    kept = values(joins.near_keys(history, keys, "id"))
+    assert set(wanted) <= set(kept) and len(kept) < 1300
+    assert joins.near_keys(history, keys.where("false"), "id").isEmpty()
+
+
+def test_picking_out_keys_never_shuffles_all_rows_of_a_hot_one(spark, empty_dir, in_miniature, at_either_size):
     links = spark.range(3_000, numPartitions=4).selectExpr(
         "if(id % 30 = 1, string(id), 'hot') AS order_id", "string(id) AS batch_id", "int(id) AS extract_day"
     )
@@ -110,12 +120,10 @@ def test_a_request_on_stored_gold_reads_only_its_months_and_columns(spark, dirty
     assert scan.endswith("ReadSchema: struct<plant_id:string,otif:boolean>")
 
 
-@pytest.mark.parametrize("max_bytes", [joins.MAX_BROADCAST_BYTES, 1], ids=["few customers", "many customers"])
 def test_gold_has_one_file_per_small_month_however_customers_are_joined(
-    spark, dirty_dir, built, tmp_path, monkeypatch, as_on_large_data, max_bytes
+    spark, dirty_dir, built, tmp_path, as_on_large_data, at_either_size
 ):
     silver_dir = built(dirty_dir).silver
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
     promote(spark, LINES, silver_dir, str(tmp_path))
     assert_same_rows(read_gold(spark, str(tmp_path)).lines, expected_table(dirty_dir, "gold_order_lines"))
     assert len(data_files(tmp_path)) == len(StoredTable(spark, SILVER_LINES, silver_dir).partitions())
