@@ -4,26 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.qc import CONDITIONAL_PASS, PASS
-from lotline.layers.lake import open_star_for_several_passes
-from lotline.layers.star import Star
+from lotline.layers.lake import open_star
 from lotline.operators.ordered import fill_forward, running_sum
 
 _POOL = ["plant_id", "product_id"]
 
 
-def open_needs(star: Star) -> DataFrame:
+def open_needs(lines: DataFrame) -> DataFrame:
     """What short and backordered lines still lack, with the promise that sets their place in the queue."""
-    return star.lines.where("NOT in_full_delivery").selectExpr(
+    return lines.where("qty_shipped < qty_ordered").selectExpr(
         *_POOL, "order_id AS id", "promised_date_day AS day", "qty_ordered - qty_shipped AS qty"
     )
 
 
-def leftover_stock(star: Star) -> DataFrame:
-    """What released batches that passed QC have left of their nominal yield."""
-    drawn = star.lines.groupBy("batch_id").agg(F.sum("qty_shipped").alias("drawn"))
-    usable = star.batches_with("batch_yield_units").where(
-        F.isnotnull("batch_release_day") & F.col("qc_result").isin(PASS, CONDITIONAL_PASS)
-    )
+def leftover_stock(batches: DataFrame, lines: DataFrame) -> DataFrame:
+    """What released batches that passed QC have left of their nominal ``batch_yield_units``."""
+    drawn = lines.groupBy("batch_id").agg(F.sum("qty_shipped").alias("drawn"))
+    usable = batches.where(F.isnotnull("batch_release_day") & F.col("qc_result").isin(PASS, CONDITIONAL_PASS))
     leftovers = usable.join(drawn, "batch_id", "left").selectExpr(
         *_POOL, "batch_id AS id", "batch_release_day AS day", "batch_yield_units - zeroifnull(drawn) AS qty"
     )
@@ -53,5 +50,8 @@ def allocate_oldest_first(needs: DataFrame, stock: DataFrame) -> DataFrame:
 
 def shortfall_stock_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Propose how leftover stock would fill short and backordered lines, earliest promise first."""
-    star = open_star_for_several_passes(spark, source_dir)
-    return allocate_oldest_first(open_needs(star), leftover_stock(star))
+    star = open_star(spark, source_dir)
+    lines = star.for_several_passes(
+        star.lines.select(*_POOL, "order_id", "batch_id", "promised_date_day", "qty_ordered", "qty_shipped")
+    )
+    return allocate_oldest_first(open_needs(lines), leftover_stock(star.batches_with("batch_yield_units"), lines))

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from lotline.layers.history import customer_periods
 from lotline.layers.lake import open_extracts, open_star
-from lotline.layers.star import LINES
+from lotline.layers.star import LINES, Star
 from lotline.measures.definitions import LINE_MEASURES, measures, measures_from_totals, totals
 from lotline.operators.joins import lookup
 from lotline.operators.keys import window_by
-from lotline.operators.ordered import running_sum
+from lotline.operators.ordered import running_sum, running_sum_per_id
 from lotline.operators.reshape import union_all
 from lotline.sources.tables import RAW_CUSTOMERS
 
@@ -51,15 +51,14 @@ def ranked_customers(lines: DataFrame) -> DataFrame:
     )
 
 
-def miss_streaks(lines: DataFrame, min_lines: int) -> DataFrame:
+def miss_streaks(star: Star, min_lines: int) -> DataFrame:
     """Misses belong to one streak when equally many hits follow them; with none it is still going on."""
-    dated = lines.where("order_date_day IS NOT NULL").selectExpr(
-        "customer_id", "order_date_day", "order_id", "int(otif) AS hit"
-    )
+    outcomes = star.lines.selectExpr("customer_id", "order_date_day", "order_id", "int(otif) AS hit")
+    dated = star.for_several_passes(outcomes.where("order_date_day IS NOT NULL"))
     latest_first = [F.desc("order_date_day"), F.desc("order_id")]
     line = F.struct("order_date_day", "order_id")
     streaks = (
-        running_sum(dated, ["customer_id"], latest_first, "hit", "later_hits")
+        running_sum_per_id(dated, "customer_id", latest_first, "hit", "later_hits")
         .where("hit = 0")
         .groupBy("customer_id", "later_hits")
         .agg(F.min(line).alias("opening"), F.max(line).alias("closing"), F.count("*").alias("n_missed"))
@@ -108,7 +107,7 @@ def customer_service_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_miss_streaks(spark: SparkSession, source_dir: str, min_lines: int = MIN_STREAK_LINES) -> DataFrame:
     """Unbroken runs of missed deliveries per customer, as a warning of accounts at risk."""
-    return miss_streaks(open_star(spark, source_dir).lines, min_lines)
+    return miss_streaks(open_star(spark, source_dir), min_lines)
 
 
 def kpi_by_unit_at_order_time(spark: SparkSession, source_dir: str) -> DataFrame:

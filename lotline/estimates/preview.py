@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.layers.lake import open_star_for_several_passes
+from lotline.layers.lake import open_star
 from lotline.layers.star import Star
 from lotline.measures.definitions import measures
 from lotline.operators.sampling import stratified_sample
@@ -21,7 +21,7 @@ def weighted_sample(star: Star, lines_per_stratum: int, seed: int) -> DataFrame:
 
     ``sample_weight`` is the number of lines that a sampled one stands for.
     """
-    lines = star.lines_with("family").select(*GOLD_LINES.columns, "family")
+    lines = star.for_several_passes(star.lines_with("family").select(*GOLD_LINES.columns, "family"))
     sample = stratified_sample(lines, _STRATUM, "order_id", lines_per_stratum, seed)
     return sample.selectExpr("*", f"stratum_rows / least(stratum_rows, {lines_per_stratum:d}) AS sample_weight")
 
@@ -47,5 +47,5 @@ def sampled_kpi_preview(
     seed: int = 0,
 ) -> DataFrame:
     """Store a stratified sample of gold lines with weights, and show the service measures that it gives."""
-    sample = weighted_sample(open_star_for_several_passes(spark, source_dir), lines_per_stratum, seed)
+    sample = weighted_sample(open_star(spark, source_dir), lines_per_stratum, seed)
     return preview_measures(save_result(sample, "sampled_lines", output_dir))

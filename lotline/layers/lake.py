@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotline.layers.bronze import read_bronze
 from lotline.layers.gold import derive_gold, read_gold, store_gold
-from lotline.layers.star import GOLD_TABLES, LINES, Member, Star
+from lotline.layers.star import GOLD_TABLES, Member, Star
 from lotline.sources.extracts import Extracts, read_extracts
 from lotline.sources.layout import Lake
 from lotline.sources.locations import Location
 from lotline.sources.master import MasterData
-from lotline.sources.scratch import stage, temporary_folder
+from lotline.sources.scratch import temporary_folder
 
 
 def is_data_root(spark: SparkSession, source_dir: str) -> bool:
@@ -34,12 +34,6 @@ def open_star(spark: SparkSession, source_dir: str) -> Star:
     return derive_gold(open_extracts(spark, source_dir))
 
 
-def open_star_for_several_passes(spark: SparkSession, source_dir: str) -> Star:
-    """For jobs that read the lines more than once: lines that have to be derived are staged on first use."""
-    star = open_star(spark, source_dir)
-    return star if is_data_root(spark, source_dir) else star.replace({LINES: lambda: stage(star.lines)})
-
-
 def open_stored_star(spark: SparkSession, source_dir: str, members: Iterable[Member]) -> Star:
     """For jobs that are about gold as it is stored: from a raw folder, ``members`` are stored first."""
     star = open_star(spark, source_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotline.concurrency import run_together
 from lotline.operators.joins import lookup_small
+from lotline.sources.scratch import stage
 from lotline.sources.storage import StoredTable
 from lotline.sources.tables import (
     DIM_BUSINESS_UNIT,
@@ -60,8 +61,9 @@ GOLD_TABLES = {member: member.gold if member in FACTS else member for member in
 class Star:
     """Facts and dimensions, each opened on first use. Reports need not know whether they are stored."""
 
-    def __init__(self, spark: SparkSession, openers: Mapping[Member, Callable[[], DataFrame]]):
+    def __init__(self, spark: SparkSession, openers: Mapping[Member, Callable[[], DataFrame]], is_stored: bool = False):
         self.spark = spark
+        self._is_stored = is_stored
         self._openers = {member: cache(opener) for member, opener in openers.items()}
 
     def __getitem__(self, member: Member) -> DataFrame:
@@ -77,7 +79,11 @@ class Star:
 
     def replace(self, openers: Mapping[Member, Callable[[], DataFrame]]) -> Star:
         """The same star with other rows for some of its members."""
-        return Star(self.spark, {**self._openers, **openers})
+        return Star(self.spark, {**self._openers, **openers}, self._is_stored)
+
+    def for_several_passes(self, rows: DataFrame) -> DataFrame:
+        """Make rows of this star cheap to read again: if it is only a plan over the extracts, stage them."""
+        return rows if self._is_stored else stage(rows)
 
     def rows_with(self, fact: Fact, columns: Iterable[str]) -> DataFrame:
         """The fact's rows, joined to just those dimensions that supply a wanted column."""
@@ -100,7 +106,8 @@ class Star:
 
 def read_star(spark: SparkSession, folder: str, tables: Mapping[Member, Table]) -> Star:
     """The star whose members are stored in ``folder`` as ``tables``."""
-    return Star(spark, {member: StoredTable(spark, table, folder).read for member, table in tables.items()})
+    readers = {member: StoredTable(spark, table, folder).read for member, table in tables.items()}
+    return Star(spark, readers, is_stored=True)
 
 
 def write_star(star: Star, folder: str, tables: Mapping[Member, Table], members: Iterable[Member]) -> Star:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from lotline.access.roles import grant
 from lotline.functions.qc import CONDITIONAL_PASS, FAIL, PASS
-from lotline.layers.lake import open_extracts, open_star, open_star_for_several_passes
+from lotline.layers.lake import open_extracts, open_star
 from lotline.layers.star import LINES, Star
 from lotline.measures.definitions import LINE_MEASURES, TOLERANCE, measures, totals
 from lotline.measures.kpis import kpis_with_subtotals
-from lotline.measures.request import MeasureRequest, answer, rows_behind
+from lotline.measures.request import MeasureRequest, answer
 from lotline.sources.tables import ROLE_UNITS
 
 _SCORECARD_MEASURES = (
@@ -57,17 +57,9 @@ def fill_rate_page(star: Star) -> DataFrame:
     )
 
 
-def most_backordered_cell(star: Star) -> tuple[str | None, str | None]:
-    """The plant and product with the most backorders, or two Nones if there are no lines."""
-    cells = star.lines.groupBy("plant_id", "product_id").agg(*totals(LINES, "n_backorder"))
-    worst = cells.orderBy(F.desc("n_backorder"), "plant_id", "product_id").first()
-    return (worst.plant_id, worst.product_id) if worst else (None, None)
-
-
-def fill_rate_drill_through(star: Star, plant_id: str | None, product_id: str | None) -> DataFrame:
-    """All lines of one cell of the fill rate page, with what each is short of."""
-    cell = MeasureRequest(LINE_MEASURES, filters={"plant_id": plant_id, "product_id": product_id})
-    return rows_behind(star, LINES, cell).selectExpr(
+def drill_through_lines(star: Star) -> DataFrame:
+    """The lines as a drill-through from the fill rate page shows them, with what each is short of."""
+    return star.lines.selectExpr(
         "order_id",
         "plant_id",
         "product_id",
@@ -83,6 +75,13 @@ def fill_rate_drill_through(star: Star, plant_id: str | None, product_id: str |
     )
 
 
+def most_backordered_cell(lines: DataFrame) -> tuple[str | None, str | None]:
+    """The plant and product with the most backorders, or two Nones if there are no lines."""
+    cells = lines.groupBy("plant_id", "product_id").agg(*totals(LINES, "n_backorder"))
+    worst = cells.orderBy(F.desc("n_backorder"), "plant_id", "product_id").first()
+    return (worst.plant_id, worst.product_id) if worst else (None, None)
+
+
 def business_unit_page(star: Star, role_units: DataFrame, names: tuple[str, ...] = LINE_MEASURES) -> DataFrame:
     """Measures are taken per unit before they are granted, so sharing a unit multiplies nothing."""
     by_unit = answer(star, MeasureRequest(names, ["business_unit"]))
@@ -121,10 +120,12 @@ def report_drill_through(
     """The lines behind one cell of the fill rate page, by default the one with most backorders."""
     if (plant_id is None) != (product_id is None):
         raise ValueError("name a cell by both plant_id and product_id, or by neither")
-    if plant_id is not None:
-        return fill_rate_drill_through(open_star(spark, source_dir), plant_id, product_id)
-    star = open_star_for_several_passes(spark, source_dir)
-    return fill_rate_drill_through(star, *most_backordered_cell(star))
+    star = open_star(spark, source_dir)
+    lines = drill_through_lines(star)
+    if plant_id is None:
+        lines = star.for_several_passes(lines)
+        plant_id, product_id = most_backordered_cell(lines)
+    return lines.where((F.col("plant_id") == plant_id) & (F.col("product_id") == product_id))
 
 
 def report_business_unit_secured(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.layers.lake import open_star_for_several_passes
+from lotline.layers.lake import open_star
 from lotline.layers.star import Star
 from lotline.models.evaluation import SPLIT_DAY, report_errors
 from lotline.operators.reshape import union_all
@@ -67,7 +67,8 @@ def otif_miss_risk_model(
     """Learn the risk of missing OTIF from orders before ``split_day``, save the model and score later ones."""
     folder = output_folder(spark, output_dir)
     model_path = f"{folder}/miss_risk_model"
-    features = order_features(open_star_for_several_passes(spark, source_dir))
+    star = open_star(spark, source_dir)
+    features = star.for_several_passes(order_features(star))
     with staged(training_cells(features.where(F.col("order_date_day") < split_day))) as cells:
         fit_miss_model(cells).write().overwrite().save(model_path)
         miss_share = cells.selectExpr("sum(label * weight) / sum(weight)").first()[0]

@@ -58,6 +58,22 @@ def running_sum(
     return carried.withColumns(sums).drop(SLICE, "_earlier", "_elsewhere", "_n_slices")
 
 
+def running_sum_per_id(rows: DataFrame, key: str, order: Order, value: str, alias: str) -> DataFrame:
+    """``running_sum`` for a great many groups of which only a few are large. It reads ``rows`` several times.
+
+    Only the ids with more rows than a shuffle partition's fair share are sliced; there cannot be more of
+    them than there are partitions. All others take a plain window, with one shuffle and no staging.
+    """
+    fair_share = rows.count() / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large_ids = [row[key] for row in rows.groupBy(key).count().where(F.col("count") > fair_share).collect()]
+    so_far = F.sum(value).over(window_by(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    if not large_ids:
+        return rows.withColumn(alias, so_far)
+    is_large = F.when(F.isnull(key), None in large_ids).otherwise(F.col(key).isin(set(large_ids) - {None}))
+    sliced = running_sum(rows.where(is_large), [key], order, value, alias)
+    return rows.where(~is_large).withColumn(alias, so_far).unionByName(sliced)
+
+
 def fill_forward(rows: DataFrame, by: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
     """Replace each null in ``columns`` by the last value before it in the row's group."""
     sliced = slice_in_order(rows, by, order)

@@ -7,7 +7,7 @@ from lotline.functions.qc import PASS, qc_band
 from lotline.layers.lake import open_extracts, open_star
 from lotline.layers.star import Star
 from lotline.operators.joins import lookup, lookup_small
-from lotline.operators.ordered import running_sum
+from lotline.operators.ordered import running_sum_per_id
 from lotline.sources.tables import RAW_BATCHES, RAW_CUSTOMERS, RAW_ORDERS, REGION_UNITS
 
 
@@ -44,7 +44,7 @@ def lines_contradicting_batches(star: Star) -> DataFrame:
         "order_id", "batch_id", "plant_id", "product_id", "ship_date_day", "qty_shipped"
     )
     shipping_order = [F.asc_nulls_last("ship_date_day"), "order_id"]
-    drawn = running_sum(shipped, ["batch_id"], shipping_order, "qty_shipped", "drawn_qty")
+    drawn = running_sum_per_id(star.for_several_passes(shipped), "batch_id", shipping_order, "qty_shipped", "drawn_qty")
     batches = star.batches_with("batch_yield_units").selectExpr(
         "batch_id", "plant_id AS made_at", "product_id AS made_of", "batch_release_day", "batch_yield_units"
     )

@@ -25,11 +25,7 @@ from lotline.sources.locations import Location
 from lotline.sources.storage import StoredTable
 from lotline.sources.tables import Table, raw_table
 
-VERDICTS = Table(
-    "delivery_verdicts",
-    {"delivery": "string", "accepted": "boolean", "problem_column": "string", "reason": "string"},
-)
-
+_VERDICT_FIELDS = {"delivery": "string", "accepted": "boolean", "problem_column": "string", "reason": "string"}
 # What was found in one file. Of a delivery's findings, the one with the lowest ``place`` is reported.
 _FINDING = Table("finding", {"delivery": "string", "place": "int", "problem_column": "string", "reason": "string"})
 
@@ -72,38 +68,43 @@ def _first_drift(uri: str, fields: Mapping[str, str]) -> tuple[int, str | None,
     return len(fields), None, None
 
 
-def landed_table(table: Table) -> Table:
-    """The declaration of ``table`` as the gate stores it, with each row's delivery."""
-    return Table(table.name, {**table.fields, "delivery": "string"})
+def _landed(spark: SparkSession, table: Table, landing_dir: str) -> StoredTable:
+    """Named as in a raw folder, so that a build or a merge can start from ``landing_dir``."""
+    return StoredTable(spark, Table(f"{table.name}.parquet", {**table.fields, "delivery": "string"}), landing_dir)
+
+
+def _verdicts(spark: SparkSession, table: Table, landing_dir: str) -> StoredTable:
+    return StoredTable(spark, Table(f"{table.name}_verdicts", _VERDICT_FIELDS), landing_dir)
 
 
 def gate_deliveries(spark: SparkSession, deliveries: Mapping[str, str], table: Table, landing_dir: str) -> DataFrame:
     """Judge each delivery (name to path), land the accepted ones and return the stored verdicts."""
-    verdicts = StoredTable(spark, VERDICTS, landing_dir).overwrite(judge_deliveries(spark, deliveries, table)).read()
+    landed = _landed(spark, table, landing_dir)
+    if landed.location.exists():
+        raise ValueError(f"{landing_dir} already has {table.name}")
+    verdicts = _verdicts(spark, table, landing_dir).overwrite(judge_deliveries(spark, deliveries, table)).read()
     reader = spark.read.schema(table.ddl).option("recursiveFileLookup", True)
     accepted = [
         reader.parquet(deliveries[name]).withColumn("delivery", F.lit(name))
         for (name,) in verdicts.where("accepted").select("delivery").collect()
     ]
-    landed = landed_table(table)
-    StoredTable(spark, landed, landing_dir).overwrite(union_all(accepted or [literal_rows(spark, [], landed.ddl)]))
+    landed.append(union_all(accepted or [literal_rows(spark, [], landed.table.ddl)]))
     return verdicts
 
 
 def delivery_report(spark: SparkSession, table: Table, landing_dir: str, quantity: str) -> DataFrame:
     """Each delivery's verdict beside what is stored of it, with ``quantity`` as the control total."""
-    landed = (
-        StoredTable(spark, landed_table(table), landing_dir)
-        .read()
-        .groupBy("delivery")
-        .agg(F.count("*").alias("n_landed"), F.sum(quantity).alias("qty_landed"))
-    )
-    verdicts = StoredTable(spark, VERDICTS, landing_dir).read().drop("reason")
+    per_delivery = _landed(spark, table, landing_dir).read().groupBy("delivery")
+    landed = per_delivery.agg(F.count("*").alias("n_landed"), F.sum(quantity).alias("qty_landed"))
+    verdicts = _verdicts(spark, table, landing_dir).read().drop("reason")
     return verdicts.join(landed, "delivery", "left").fillna(0, ["n_landed", "qty_landed"])
 
 
 def gate_delivery_folder(spark: SparkSession, deliveries_dir: str, extract: str, landing_dir: str) -> DataFrame:
-    """Treat each entry of a folder as one delivery of an extract, and land those that fit its schema."""
+    """Treat each entry of a folder as one delivery of an extract, and land those that fit its schema.
+
+    ``landing_dir`` becomes a raw folder for a build or a merge. It must not have this extract yet.
+    """
     names = [name for name in Location(spark, deliveries_dir).names() if not name.startswith(("_", "."))]
     deliveries = {name: f"{deliveries_dir}/{name}" for name in names}
     return gate_deliveries(spark, deliveries, raw_table(extract), landing_dir)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.sources.literals import literal_rows
@@ -40,13 +41,13 @@ class StoredTable:
         self.path = f"{parent}/{table.name}"
         self._rebalance = rebalance
 
-    @property
+    @cached_property
     def location(self) -> Location:
         return Location(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """All rows, with the declared types and column order."""
-        return self.spark.read.schema(self.table.ddl).parquet(self.path).selectExpr(*self.table.columns)
+        return self._in_declared_order(self._reader().parquet(self.path))
 
     def read_or_empty(self) -> DataFrame:
         """Like ``read``, for a table that comes into being with its first write."""
@@ -57,8 +58,7 @@ class StoredTable:
         folders = [folder.path for folder in map(self._folder, set(partitions)) if folder.exists()]
         if not folders:
             return self._no_rows()
-        reader = self.spark.read.schema(self.table.ddl).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.table.columns)
+        return self._in_declared_order(self._reader().option("basePath", self.path).parquet(*folders))
 
     def partitions(self) -> set[Partition]:
         """The partitions that have a folder. One that was emptied keeps its folder."""
@@ -92,8 +92,11 @@ class StoredTable:
 
     def files_outside(self, partitions: Collection[Partition]) -> set[str]:
         """The data files of all other partitions. Spark names the files of every write anew."""
+        if not self.location.exists():
+            return set()
         folders = {self._folder_name(partition) for partition in partitions}
-        return {path for path in self.read_or_empty().inputFiles() if path.split("/")[-2] not in folders}
+        files = self._reader().parquet(self.path, recursiveFileLookup=True).inputFiles()
+        return {path for path in files if path.split("/")[-2] not in folders}
 
     def _folder_name(self, partition: Partition) -> str:
         return f"{self.table.partition}={NULL_PARTITION if partition is None else format(partition, 'd')}"
@@ -104,6 +107,13 @@ class StoredTable:
     def _no_rows(self) -> DataFrame:
         return literal_rows(self.spark, [], self.table.ddl)
 
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self.table.ddl)
+
+    def _in_declared_order(self, rows: DataFrame) -> DataFrame:
+        """Spark puts the partition column last, wherever it was declared."""
+        return rows if self.table.partition in (None, self.table.columns[-1]) else rows.selectExpr(*self.table.columns)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         typed = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.table.fields.items()))
         if not self.table.partition:

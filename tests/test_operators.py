@@ -12,7 +12,7 @@ from lotline.operators import joins
 from lotline.operators.changes import changes_between, patched
 from lotline.operators.components import component_roots
 from lotline.operators.current import current_rows, current_version, nan_as_null
-from lotline.operators.ordered import SLICE, fill_forward, running_sum, slice_in_order
+from lotline.operators.ordered import SLICE, fill_forward, running_sum, running_sum_per_id, slice_in_order
 from lotline.operators.quantiles import exact_percentiles
 from lotline.operators.reshape import subtotals
 from lotline.operators.sampling import stratified_sample
@@ -71,6 +71,18 @@ def test_running_sum_and_total(spark):
     assert values(summed, "place", "so_far", "total") == sorted(wanted)
 
 
+@pytest.mark.parametrize("n_partitions", ["1", "8"], ids=["no large id", "a large id and a large null"])
+def test_running_sum_per_id(spark, configure, n_partitions):
+    configure({"spark.sql.shuffle.partitions": n_partitions})
+    rows = skewed_rows([-3, 0, 1, 40])
+    wanted = []
+    for group in groups_of(rows).values():
+        _, places, amounts = zip(*group, strict=True)
+        wanted += zip(places, itertools.accumulate(amounts), strict=True)
+    summed = running_sum_per_id(literal_rows(spark, rows, GROUPED), "name", ["place"], "amount", "so_far")
+    assert values(summed, "place", "so_far") == sorted(wanted)
+
+
 def test_fill_forward_across_slices_without_a_value(spark):
     rows = skewed_rows([None] * 300 + [1, 2, 3, 4])
     wanted = []

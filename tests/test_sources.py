@@ -134,6 +134,9 @@ def test_gate_lands_compatible_deliveries_and_records_refusals(spark, tmp_path):
         ("wider", True, None, 3, 20),
         ("z odd %20 name", True, None, 3, 20),
     ]
+    assert values(read_extracts(spark, landing)[RAW_ORDERS]) == values(orders.union(orders))
+    with pytest.raises(ValueError, match="already has raw_orders"):
+        gate_delivery_folder(spark, str(inbox), "raw_orders", raw_dir)
 
 
 def test_master_data_is_imported_from_json_whole_or_not_at_all(spark, tmp_path):
