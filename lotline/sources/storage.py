@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.errors import CheckFailed
 from lotline.sources.literals import literal_rows
 from lotline.sources.locations import Location
 from lotline.sources.scratch import output_folder
@@ -90,6 +91,15 @@ class StoredTable:
             if old_file and old_file.exists():
                 self._no_rows().drop(self.table.partition).write.mode("overwrite").parquet(folder.path)
 
+    def require_intact(self) -> None:
+        """Fail if an application died while it was swapping partitions in, which may have left one missing.
+
+        Spark marks its staging folder complete before the swap and removes it afterwards.
+        """
+        for name in self.location.names():
+            if name.startswith(".spark-staging-") and (self.location / f"{name}/_SUCCESS").exists():
+                raise CheckFailed(f"{self.path} was left half-replaced by the write staged in {name}; rebuild it")
+
     def files_outside(self, partitions: Collection[Partition]) -> set[str]:
         """The data files of all other partitions. Spark names the files of every write anew."""
         if not self.location.exists():

@@ -227,6 +227,14 @@ def test_a_customer_move_refreshes_only_the_months_of_its_lines(spark, tmp_path)
     assert spared.items() <= data_files(lake.gold).items()
 
 
+def test_a_merge_that_reached_only_silver_is_carried_on_by_the_next_run(spark, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    build_lake(spark, write_sources(tmp_path / "1", batch(), customer(), line("O1")), lake)
+    merge_late_files(spark, write_sources(tmp_path / "2", line("O2", order_date_day=30)), lake.root, run=2)
+    take_in_late_files(spark, write_sources(tmp_path / "3", line("O3", order_date_day=60)), lake.root, run=3)
+    assert values(read_gold(spark, lake.gold).lines, "order_id") == ["O1", "O2", "O3"]
+
+
 def test_checksums_find_a_month_that_changed_unasked(spark, tmp_path, monkeypatch):
     lake = Lake(str(tmp_path / "lake"))
     build_lake(spark, write_sources(tmp_path / "raw", batch(), customer(), line("O1")), lake)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline.errors import CheckFailed
+from lotline.operators.changes import apply_changes, changes_between
 from lotline.sources import master
 from lotline.sources.deliveries import delivery_report, gate_delivery_folder
 from lotline.sources.extracts import read_extracts
@@ -33,6 +34,17 @@ def test_replacing_partitions_empties_requested_ones_and_spares_the_rest(spark,
     assert data_files(tmp_path / "monthly/month_index=2") == spared
 
 
+def test_a_half_replaced_table_takes_no_changes_until_it_is_rebuilt(spark, tmp_path):
+    old, new = (literal_rows(spark, [(name, 1)], MONTHLY.ddl) for name in ("old", "new"))
+    stored, changes = StoredTable(spark, MONTHLY, str(tmp_path)).overwrite(old), changes_between(old, new, MONTHLY)
+    # Made up for the test: what an application leaves when it dies between writing a partition and swapping it in.
+    (stored.location / ".spark-staging-1/_SUCCESS").touch()
+    with pytest.raises(CheckFailed, match="half-replaced"):
+        apply_changes(stored, changes)
+    apply_changes(stored.overwrite(old), changes)
+    assert values(stored.read()) == [("new", 1)]
+
+
 def test_overwrite_ignores_a_dynamic_session_and_spares_neighbours(spark, tmp_path, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     (tmp_path / "notes.txt").write_text("keep")
