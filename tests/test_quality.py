@@ -11,6 +11,7 @@ from lotline.layers.silver import conform
 from lotline.layers.star import BATCHES, LINES
 from lotline.quality.accounting import require_balanced, row_accounts
 from lotline.quality.arrivals import check_manifest, extract_volume_check, late_arrival_profile
+from lotline.quality.profiles import repeated_key_report
 from lotline.quality.quarantine import quarantine_order_lines
 from lotline.quality.ranges import require_one_row_per_group
 from lotline.quality.reconcile import reconcile_measures
@@ -113,6 +114,20 @@ def test_a_breakdown_with_a_repeated_group_is_refused(spark):
         require_one_row_per_group(spark.sql("VALUES (1), (NULL), (NULL) AS t(month_index)"), ["month_index"])
 
 
+def test_repeats_corrections_and_conflicts_are_told_apart(spark, tmp_path, at_either_size):
+    raw_dir = write_sources(
+        tmp_path,
+        order("once") + order("repeat") * 2,
+        order("correction") + order("correction", qty_ordered=3, extract_day=41),
+        order("conflict") + order("conflict", qty_ordered=3),
+    )
+    assert values(repeated_key_report(spark, raw_dir), "key_value", "n_versions", "conflict") == [
+        ("conflict", 2, True),
+        ("correction", 2, False),
+        ("repeat", 1, False),
+    ]
+
+
 def test_missing_short_and_bulk_deliveries_stand_out(spark, tmp_path):
     per_day = [100, 90, 110, 0, 100, 95, 400, 100, 30, 100]
     rows = [order(f"O{day}-{n}", extract_day=day) for day, n_rows in enumerate(per_day) for n in range(n_rows)]
