@@ -1,14 +1,48 @@
-"""Turn a classifier's margins into probabilities, from examples that it was not fitted on.
-
-Both fits use Platt's softened targets, so they stay finite when the margins separate the classes completely.
-"""
+"""Turn a classifier's margins into probabilities, from examples that it was not fitted on."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
-_NEWTON_STEPS = 100
 _SCALES = np.geomspace(0.1, 10, 81)
+# This share of a probability follows the margin itself, so that margins on one side of the step keep their order.
+_ORDERING_SHARE = 0.002
+
+
+@dataclass(frozen=True)
+class StepCurve:
+    """The probability of the positive class at ascending ``margins``, for classes that a threshold tells apart.
+
+    The rate of positives is taken to step up at one unknown margin, and the curve is the posterior mean over all
+    places of that step. Unlike a logistic curve it is not flattened by wrong labels or by a few huge margins.
+    """
+
+    margins: np.ndarray
+    rates: np.ndarray
+
+    @staticmethod
+    def fit(margins: np.ndarray, positive: np.ndarray) -> StepCurve:
+        """Fit under uniform priors on the step and on the rates either side. If no step leads up, the curve is flat."""
+        order = np.argsort(margins)
+        margins, n_all, n_positive = margins[order], len(margins), positive.sum()
+        n_below, positive_below = np.arange(1, n_all), np.cumsum(positive[order])[:-1]
+        sides = ((n_below, positive_below), (n_all - n_below, n_positive - positive_below))
+        low, high = ((hits + 1) / (n + 2) for n, hits in sides)
+        widths = np.diff(margins) * (high > low)
+        if not widths.any() or n_positive in (0, n_all):
+            return StepCurve(np.zeros(1), np.array([(n_positive + 1) / (n_all + 2)]))
+        log_factorial = np.append(0, np.cumsum(np.log(np.arange(1, n_all + 2))))
+        evidence = sum(log_factorial[hits] + log_factorial[n - hits] - log_factorial[n + 1] for n, hits in sides)
+        posterior = widths * np.exp(np.minimum(evidence - evidence[widths > 0].max(), 0))
+        posterior /= posterior.sum()
+        return StepCurve(margins, posterior @ low + np.append(0, np.cumsum(posterior * (high - low))))
+
+    def log_odds(self, margins: np.ndarray) -> np.ndarray:
+        """The log odds of the positive class."""
+        rate = (1 - _ORDERING_SHARE) * np.interp(margins, self.margins, self.rates) + _ORDERING_SHARE * sigmoid(margins)
+        return np.log(rate / (1 - rate))
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -22,33 +56,11 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
-def fit_logistic(margins: np.ndarray, positive: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that turn margins into log odds. The slope is never negative."""
-    n_positive, n_negative = positive.sum(), (~positive).sum()
-    targets = np.where(positive, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
-    design = np.column_stack([margins, np.ones(len(margins))])
-    line = flat = np.array([0, np.log((n_positive + 1) / (n_negative + 1))])
-
-    def loss(candidate: np.ndarray) -> float:
-        log_odds = design @ candidate
-        return np.sum(np.logaddexp(0, log_odds) - targets * log_odds)
-
-    for _ in range(_NEWTON_STEPS):
-        fitted = sigmoid(design @ line)
-        curvature = design.T * (fitted * (1 - fitted)) @ design + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (targets - fitted))
-        best = min((line + step / 2**halvings for halvings in range(12)), key=loss)
-        if loss(best) > loss(line) - 1e-9:
-            break
-        line = best
-    slope, intercept = line if line[0] > 0 else flat
-    return float(slope), float(intercept)
-
-
 def fit_softmax_scale(logits: np.ndarray, classes: np.ndarray) -> float:
-    """The factor on the logits, or inverse temperature, under which the true classes are likeliest."""
+    """The factor on the logits, or inverse temperature, under which the true classes are likeliest.
+
+    The targets are softened as Platt proposed, so the factor stays finite when every example is right.
+    """
     n_examples, n_classes = logits.shape
-    if not n_examples:
-        return 1.0
     targets = (n_examples * (classes[:, None] == np.arange(n_classes)) + 1) / (n_examples + n_classes)
     return float(max(_SCALES, key=lambda scale: np.sum(targets * log_softmax(scale * logits))))

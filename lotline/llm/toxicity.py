@@ -3,13 +3,14 @@
 A text's margin is the difference of its two log-likelihoods per token. Two models fitted apart would differ by
 chance in every rare expression, and that noise would drown the few words that matter. So an expression keeps the
 counts of each class only where they differ beyond doubt. All others back off to shared counts, the sum over both
-classes scaled to each class's size, and weigh the same in both models.
+classes scaled to each class's size, and weigh the same in both models. Words that are too rare to tell anything
+alone, or were never seen, share the counts of their stem where the stem does tell.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm.arrays import find, hash_rows, run_sums, take_or
-from lotline.llm.calibration import fit_logistic, sigmoid
+from lotline.llm.arrays import bounds_of, find, hash_rows, run_sums, take_or
+from lotline.llm.calibration import StepCurve, sigmoid
 from lotline.llm.corpus import labelled_sample, numbers, per_text, share
 from lotline.llm.words import ALPHANUMERIC, split_words
 
+STEM_BYTES = 6
+
 _END = 0
 _CALIBRATION_FOLDS = 4
 
@@ -32,17 +35,19 @@ class Smoothing:
 
     It does so if the log-likelihood ratio is at least ``min_evidence`` that one class uses it more than
     ``min_rate_ratio`` times as often as the other. Lesser differences come from the mix of topics and languages.
+    A pair of words needs twice the evidence, because there are so many more pairs that could show it by chance.
     """
 
     discount: float = 0.75
     min_rate_ratio: float = 3.0
-    min_evidence: float = 3.0
+    min_evidence: float = 4.0
 
 
 @dataclass(frozen=True)
 class ClassModels:
     """Both models in backoff form over sorted hashed keys. Row 0 of each table is ordinary text and row 1 toxic."""
 
+    stems: np.ndarray
     words: np.ndarray
     log_continuation: np.ndarray
     log_backoff: np.ndarray
@@ -51,8 +56,10 @@ class ClassModels:
     log_seen_pair: np.ndarray
 
     @staticmethod
-    def fit(tokens: np.ndarray, toxic: np.ndarray, smoothing: Smoothing) -> ClassModels:
-        """Fit to the tokens of ended texts, each marked with the class of its text."""
+    def fit(stemmed: np.ndarray, toxic: np.ndarray, smoothing: Smoothing) -> ClassModels:
+        """Fit to the ``tokens_of`` some texts, each marked with the class of its text."""
+        stems = _telling_stems(stemmed, toxic, smoothing)
+        tokens = _pooled(stemmed, stems)
         words, word = np.unique(tokens, return_inverse=True)
         pairs, first, pair = np.unique(_pair_keys(tokens), return_index=True, return_inverse=True)
         context_of, word_of = word[first - 1], word[first]
@@ -61,7 +68,8 @@ class ClassModels:
         _, novel = np.unique(hash_rows(np.roll(tokens, 2), pair, toxic), return_index=True)
         continuations = np.stack([np.bincount(word_of, counts > 0, len(words)) for counts in pair_counts])
         own_word = _differs(continuations, smoothing)
-        own_pair = _differs(_by_class(pair[novel], toxic[novel], len(pairs)), smoothing) | own_word[word_of]
+        strict = replace(smoothing, min_evidence=2 * smoothing.min_evidence)
+        own_pair = _differs(_by_class(pair[novel], toxic[novel], len(pairs)), strict) | own_word[word_of]
 
         kept, freed = _discounted(continuations, own_word, smoothing.discount)
         totals = (kept + freed).sum(axis=1, keepdims=True)
@@ -73,10 +81,11 @@ class ClassModels:
         backoff = _ratio(freed, totals, 1)
         seen = _ratio(kept, totals[:, context_of], 0) + backoff[:, context_of] * continuation[:, word_of]
         logs = [np.log(table).astype(np.float32) for table in (continuation, backoff, unknown.ravel(), seen)]
-        return ClassModels(words, *logs[:3], pairs, logs[3])
+        return ClassModels(stems, words, *logs[:3], pairs, logs[3])
 
-    def log_likelihoods(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def log_likelihoods(self, stemmed: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log-likelihood per token of each ended text, under the ordinary and the toxic model."""
+        tokens = _pooled(stemmed, self.stems)
         word, pair = find(self.words, tokens), find(self.pairs, _pair_keys(tokens))
         context, per_token = np.roll(word, 1), []
         for model in range(2):
@@ -88,11 +97,11 @@ class ClassModels:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two models, and the line that turns a margin into the log odds of toxicity."""
+    """The two models, the log odds of toxicity at each margin in the sample, and their ``shift`` to the corpus."""
 
     classes: ClassModels
-    slope: float
-    intercept: float
+    curve: StepCurve
+    shift: float
 
     def column(self, spark: SparkSession, text: str | Column = "text") -> Column:
         """A struct of the probability ``score`` and the two log-likelihoods per token of the whole text.
@@ -107,7 +116,7 @@ class ToxicityModel:
         """The fields of ``column`` for a chunk of texts."""
         tokens, bounds = tokens_of(texts)
         ordinary, toxic = self.classes.log_likelihoods(tokens, bounds)
-        score = sigmoid(self.slope * (toxic - ordinary) + self.intercept)
+        score = sigmoid(self.curve.log_odds(toxic - ordinary) + self.shift)
         return np.where(np.diff(bounds) > 1, score, 0), ordinary, toxic
 
 
@@ -131,14 +140,13 @@ def fit_toxicity_model(
     for held_back in (fold == number for number in np.unique(fold)):
         tested = np.repeat(held_back, lengths)
         models = ClassModels.fit(tokens[~tested], toxic_token[~tested], smoothing)
-        ordinary, abusive = models.log_likelihoods(tokens[tested], np.append(0, np.cumsum(lengths[held_back])))
+        ordinary, abusive = models.log_likelihoods(tokens[tested], bounds_of(lengths[held_back]))
         margins[held_back] = abusive - ordinary
-    slope, intercept = fit_logistic(margins, toxic)
 
     labelled = known.distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
     n_toxic, n_ordinary = labelled.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
-    intercept += _log_odds(n_toxic, n_ordinary) - _log_odds(toxic.sum(), (~toxic).sum())
-    return ToxicityModel(ClassModels.fit(tokens, toxic_token, smoothing), slope, intercept if any(toxic) else -math.inf)
+    shift = _log_odds(n_toxic, n_ordinary) - _log_odds(toxic.sum(), (~toxic).sum()) if toxic.any() else -math.inf
+    return ToxicityModel(ClassModels.fit(tokens, toxic_token, smoothing), StepCurve.fit(margins, toxic), shift)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -147,9 +155,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed lower-case words of each text followed by an end token, and the bounds of the texts."""
+    """A row of two hashes, of word and stem, for each lower-case word and each text's end; and the texts' bounds."""
     words = split_words(pc.utf8_lower(texts), ALPHANUMERIC)
-    return words.ended(words.hashes, _END)
+    stems = replace(words, ends=np.minimum(words.ends, words.starts + STEM_BYTES))
+    (whole, bounds), (cut, _) = words.ended(words.hashes, _END), words.ended(~stems.hashes, _END)
+    return np.column_stack([whole, cut]), bounds
+
+
+def _telling_stems(stemmed: np.ndarray, toxic: np.ndarray, smoothing: Smoothing) -> np.ndarray:
+    """The sorted stems that differ between the classes."""
+    words, stems = stemmed.T
+    _, novel = np.unique(hash_rows(np.roll(words, 1), stems, toxic), return_index=True)
+    distinct, stem = np.unique(stems[novel], return_inverse=True)
+    return distinct[_differs(_by_class(stem, toxic[novel], len(distinct)), smoothing)]
+
+
+def _pooled(stemmed: np.ndarray, telling_stems: np.ndarray) -> np.ndarray:
+    words, stems = stemmed.T
+    return np.where(find(telling_stems, stems) >= 0, stems, words)
 
 
 def _pair_keys(tokens: np.ndarray) -> np.ndarray:
