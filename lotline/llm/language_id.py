@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from lotline.llm.arrays import bounds_of, hash_rows, run_sums, spread
+from lotline.llm.arrays import bounds_of, hash_rows, run_sums, sort_into_runs, spread
 from lotline.llm.calibration import fit_softmax_scale, log_softmax
 from lotline.llm.corpus import labelled_sample, per_text, share
 from lotline.llm.words import LETTERS, split_words
@@ -89,7 +89,7 @@ def fit_language_model(
     sample_bytes: int = 8 * 1024**2,
     n_buckets: int = 2**17,
     dimensions: int = 16,
-    steps: int = 3000,
+    steps: int = 2000,
     learning_rate: float = 0.5,
     precision: float = 0.95,
     seed: int = 0,
@@ -147,19 +147,19 @@ def _descend(model: LanguageModel, passages: _Passages, classes: np.ndarray, lea
     buckets, bounds = _subwords(passages.vocabulary, len(embeddings))
     for first in range(0, len(classes), _BATCH_PASSAGES):
         batch = passages.bounds[first : first + _BATCH_PASSAGES + 1]
-        ids, (passage, _) = passages.ids[batch[0] : batch[-1]], spread(np.diff(batch))
-        word, place = spread(bounds[ids + 1] - bounds[ids])
-        touched, column = np.unique(buckets[bounds[ids][word] + place], return_inverse=True)
-        shares = np.zeros((_BATCH_PASSAGES, len(touched)), np.float32)
-        np.add.at(shares, (passage[word], column), 1)
-        shares /= shares.sum(axis=1, keepdims=True)
-
-        hidden = shares @ embeddings[touched]
+        ids = passages.ids[batch[0] : batch[-1]]
+        per_word = bounds[ids + 1] - bounds[ids]
+        (word, place), per_passage = spread(per_word), run_sums(per_word, batch - batch[0])
+        subwords = buckets[bounds[ids][word] + place]
+
+        hidden = run_sums(embeddings[subwords], bounds_of(per_passage)) / per_passage[:, None]
         error = np.exp(log_softmax(hidden @ output))
         error[np.arange(_BATCH_PASSAGES), classes[first : first + _BATCH_PASSAGES]] -= 1
         error *= learning_rate * (1 - first / len(classes))
         # A subword is in few passages of a batch, so its gradients add up. The output layer is in all and averages.
-        embeddings[touched] -= shares.T @ (error @ output.T)
+        order, alike = sort_into_runs(subwords)
+        gradients = (error @ output.T / per_passage[:, None])[spread(per_passage)[0][order]]
+        embeddings[subwords[order[alike[:-1]]]] -= run_sums(gradients, alike)
         output -= hidden.T @ error / _BATCH_PASSAGES
 
 
