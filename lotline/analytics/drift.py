@@ -11,7 +11,8 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from lotline.layers.lake import open_star
 from lotline.operators.ordered import SLICE, slice_in_order, with_slice_summaries
@@ -34,12 +35,13 @@ def release_lag_chart(batches: DataFrame, allowance_hours: int, alarm_hours: int
 
     def summarise(part: pd.DataFrame) -> pd.DataFrame:
         steps = part.sort_values(_RELEASE_ORDER)["lag_hours"] - allowance_hours
-        return part[[SLICE, *_SERIES]].head(1).assign(closing=[_closing_balances(steps.tolist(), alarm_hours)])
+        following = part[["following", *_SERIES]].head(1).rename(columns={"following": SLICE})
+        return following.assign(closing=[_closing_balances(steps.tolist(), alarm_hours)])
 
     def chain(series: pd.DataFrame) -> pd.DataFrame:
         series = series.sort_values(SLICE)
-        openings = accumulate(series["closing"].iloc[:-1], lambda opening, closing: closing[opening], initial=0)
-        return series.drop(columns="closing").assign(opening=list(openings)).iloc[1:]
+        openings = accumulate(series["closing"], lambda opening, closing: closing[opening], initial=0)
+        return series.drop(columns="closing").assign(opening=list(openings)[1:])
 
     def chart(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(_RELEASE_ORDER)
@@ -47,8 +49,13 @@ def release_lag_chart(batches: DataFrame, allowance_hours: int, alarm_hours: int
         excess = list(_excesses(steps, int(part["opening"].iloc[0]), alarm_hours))
         return part[["batch_id", *_SERIES, "lag_hours"]].assign(excess_hours=excess)
 
+    # Only a slice that another of its series follows is summarised, under the number of that one.
+    following = F.lead(SLICE).over(Window.partitionBy(*_SERIES).orderBy(SLICE))
+    followed = sliced.select(SLICE, *_SERIES).distinct().withColumn("following", following).dropna(subset="following")
     openings = (
-        sliced.groupBy(SLICE, *_SERIES)
+        with_slice_summaries(sliced, followed, _SERIES)
+        .dropna(subset="following")
+        .groupBy(SLICE, *_SERIES)
         .applyInPandas(summarise, f"{part_ddl}, closing array<bigint>")
         .groupBy(*_SERIES)
         .applyInPandas(chain, f"{part_ddl}, opening bigint")

@@ -17,14 +17,14 @@ from lotline.sources.literals import literal_rows
 from lotline.sources.scratch import output_folder, staged
 from lotline.sources.storage import save_result
 
-# A promise further ahead than this is as safe as any, and must not act as an outlier.
-_LONGEST_LEAD_DAYS = 90
+_LEAD_DAYS = "rint(promised_date_day - order_date_day)"
 _PREDICTORS = {
     "plant_id": "plant_id",
     "family": "family",
     "lane": "concat_ws('>', plant_region, customer_region)",
     "unpromised": "promised_date_day IS NULL",
-    "lead_days": f"greatest(least(rint(promised_date_day - order_date_day), {_LONGEST_LEAD_DAYS}), 0)",
+    # On a signed logarithmic scale, a mistyped promise cannot act as an outlier.
+    "lead_days": f"sign({_LEAD_DAYS}) * log1p(abs({_LEAD_DAYS}))",
 }
 
 

@@ -4,22 +4,26 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 adds to the number of edges, and a chain of length n needs about log n iterations rather than n.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.operators.joins import lookup
-from lotline.sources.scratch import stage
+from lotline.sources.scratch import stage, staged
 
 
 def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
     """Map each linked ``node`` to ``root``, the smallest node of its component.
 
-    Roots themselves get no row.
+    Roots themselves get no row. Each iteration frees the edges of the one before, and those of the last are kept.
     """
-    edges = stage(_downhill(links, left, right))
-    while not _is_star_forest(edges):
-        edges = stage(_small_star(_large_star(edges)))
-    return edges
+    with ExitStack() as stored:
+        edges = stored.enter_context(staged(_downhill(links, left, right)))
+        while not _is_star_forest(edges):
+            with stored.pop_all():
+                edges = stored.enter_context(staged(_small_star(_large_star(edges))))
+        return stage(edges)
 
 
 def _downhill(links: DataFrame, left: str, right: str) -> DataFrame:

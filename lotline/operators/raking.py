@@ -8,14 +8,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotline.operators.joins import fits_broadcast
-from lotline.sources.scratch import stage
+from lotline.sources.scratch import stage, staged
 
 _ITERATIONS_PER_STAGE = 4
 
@@ -34,29 +33,19 @@ def fit_margins(
 ) -> DataFrame:
     """Add the factor of every margin, fitted apart for each value of ``within``. Null is a key like any other.
 
-    A cell adds its ``size`` times all its factors to a group. While the cells are few, as they are when
-    master data bounds them, the iterations run inside tasks; beyond that, each step is a shuffle.
+    A cell adds its ``size`` times all its factors to a group. Every step is a sum over the groups of one margin,
+    and the cells are stored every few iterations to keep the plan short.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    cells = stage(cells.withColumns({margin.factor: F.lit(1.0) for margin in margins}))
-    others = {margin.factor: [other.factor for other in margins if other is not margin] for margin in margins}
-
-    def iterate_in_task(table: pd.DataFrame) -> pd.DataFrame:
-        for margin in [*margins] * iterations:
-            fitted = math.prod(table[name] for name in (size, *others[margin.factor]))
-            groups = fitted.groupby([table[key] for key in margin.keys], dropna=False)
-            table[margin.factor] = table[margin.target] / groups.transform("sum")
-        return table
-
-    if fits_broadcast(cells):
-        return cells.groupBy(*within).applyInPandas(iterate_in_task, cells.schema)
-
-    for iteration in range(1, iterations + 1):
-        for margin in margins:
-            fitted = math.prod(F.col(name) for name in (size, *others[margin.factor]))
-            group = Window.partitionBy(*within, *margin.keys)
-            cells = cells.withColumn(margin.factor, F.col(margin.target) / F.sum(fitted).over(group))
-        if iteration % _ITERATIONS_PER_STAGE == 0:
-            cells = stage(cells)
-    return cells
+    cells = cells.withColumns({margin.factor: F.lit(1.0) for margin in margins})
+    with ExitStack() as stored:
+        for iteration in range(iterations):
+            if iteration % _ITERATIONS_PER_STAGE == 0:
+                with stored.pop_all():
+                    cells = stored.enter_context(staged(cells))
+            for margin in margins:
+                fitted = math.prod(F.col(other.factor) for other in margins if other is not margin) * F.col(size)
+                group = Window.partitionBy(*within, *margin.keys)
+                cells = cells.withColumn(margin.factor, F.col(margin.target) / F.sum(fitted).over(group))
+        return stage(cells)
