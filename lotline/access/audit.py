@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.access.roles import grant
+from lotline.access.roles import for_each_principal, grant, lines_for_role
 from lotline.errors import CheckFailed
-from lotline.layers.lake import open_extracts, open_star
+from lotline.layers.lake import open_master, open_star
 from lotline.measures.definitions import measures
 from lotline.operators.joins import lookup_small
 from lotline.operators.reshape import union_all
@@ -20,7 +21,13 @@ from lotline.sources.tables import ROLE_UNITS
 AccessRule = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def isolation_report(lines: DataFrame, role_units: DataFrame, rule: AccessRule = grant) -> DataFrame:
+def as_served(rows: DataFrame, role_units: DataFrame) -> DataFrame:
+    """What each ``principal`` gets of ``rows``: by asking for its own role, and where all are served at once."""
+    one_by_one = for_each_principal(role_units, partial(lines_for_role, rows, role_units))
+    return one_by_one.unionByName(grant(rows, role_units))
+
+
+def isolation_report(lines: DataFrame, role_units: DataFrame, rule: AccessRule = as_served) -> DataFrame:
     """Per business unit: its lines and principals, and how many lines are visible, unassigned or leaked.
 
     Access depends on a line's unit alone, so the rule is run on one row per unit that stands for all
@@ -52,7 +59,7 @@ def require_isolation(report: DataFrame) -> None:
 
 def rls_isolation_audit(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the audit of row-level security per business unit, and fail if any line leaks."""
-    report = isolation_report(open_star(spark, source_dir).lines, open_extracts(spark, source_dir)[ROLE_UNITS])
+    report = isolation_report(open_star(spark, source_dir).lines, open_master(spark, source_dir)[ROLE_UNITS])
     stored = save_result(report, "isolation_audit", output_dir)
     require_isolation(stored)
     return stored

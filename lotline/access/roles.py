@@ -1,34 +1,76 @@
-"""Who may see which order lines: a principal sees its own business unit and nothing else."""
+"""Who may see which order lines: a principal sees its own business unit and nothing else.
+
+Batches have no customer and so no unit. They and the dimensions are the same for everybody.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.concurrency import run_together
 from lotline.errors import UnknownRole
-from lotline.layers.lake import open_extracts, open_stored_star
-from lotline.layers.star import LINES
-from lotline.operators.joins import lookup_small
+from lotline.layers.lake import open_master, open_star, open_stored_star
+from lotline.layers.star import LINES, Star
+from lotline.operators.reshape import union_all
 from lotline.sources.tables import ROLE_UNITS
 
 
-def grant(rows: DataFrame, role_units: DataFrame) -> DataFrame:
-    """The access rule: each row once for every ``principal`` mapped to exactly its business unit.
+def visible_in(unit: Column) -> Column:
+    """The access rule: whether a row's business unit is exactly ``unit``. A row without one is visible to nobody."""
+    return F.col("business_unit") == unit
 
-    Roles, report pages and the audit all go through it. A row without a unit is granted to nobody.
-    """
-    return lookup_small(rows, role_units, "business_unit")
+
+def units_of(role_units: DataFrame, principal: str | None) -> list[str]:
+    """The unit of a principal, by default the session's user, as a list that is empty if it is not mapped."""
+    signed_in = F.session_user() if principal is None else F.lit(principal)
+    return [row.business_unit for row in role_units.where(F.col("principal") == signed_in).collect()]
 
 
 def lines_for_principal(lines: DataFrame, role_units: DataFrame, principal: str | None = None) -> DataFrame:
-    """What a signed-in principal sees, by default the session's user. An unmapped one sees nothing."""
-    signed_in = F.session_user() if principal is None else F.lit(principal)
-    return grant(lines, role_units.where(F.col("principal") == signed_in)).selectExpr(*lines.columns)
+    """What a principal sees. Its unit goes into the plan as a constant, so that the file reader skips the others."""
+    visible = F.lit(False)
+    for unit in units_of(role_units, principal):
+        visible |= visible_in(F.lit(unit))
+    return lines.where(visible)
+
+
+def star_for_principal(star: Star, role_units: DataFrame, principal: str | None = None) -> Star:
+    """The star with only the lines that a principal sees. Whatever is computed from it is secured."""
+    return star.replace({LINES: lambda: lines_for_principal(star.lines, role_units, principal)})
+
+
+def open_star_for(spark: SparkSession, source_dir: str, principal: str | None, secured: bool) -> Star:
+    """The star that a job shows: to the named principal; if ``secured``, to the signed-in user; or else whole."""
+    star = open_star(spark, source_dir)
+    if principal is None and not secured:
+        return star
+    return star_for_principal(star, open_master(spark, source_dir)[ROLE_UNITS], principal)
+
+
+def grant(rows: DataFrame, role_units: DataFrame) -> DataFrame:
+    """Serve all principals at once: each row for every ``principal`` that may see it. Meant for totals per unit."""
+    mapping = role_units.selectExpr("principal", "business_unit AS _own_unit")
+    return rows.join(mapping, visible_in(F.col("_own_unit"))).drop("_own_unit")
+
+
+def for_each_principal(role_units: DataFrame, request: Callable[[str], DataFrame]) -> DataFrame:
+    """Make one request per mapped principal, and stack the answers under the column ``principal``."""
+
+    def answered(principal: str) -> DataFrame:
+        return request(principal).select(F.lit(principal).alias("principal"), "*")
+
+    principals = [row.principal for row in role_units.collect()]
+    if not principals:
+        return answered("").limit(0)
+    return union_all(run_together(role_units.sparkSession, [lambda name=name: answered(name) for name in principals]))
 
 
 def require_known_role(role_units: DataFrame, role: str) -> None:
     """A mistyped role is an error, so that it cannot pass for one whose unit has no lines."""
-    if role_units.where(F.col("principal") == role).isEmpty():
+    if role is None or not units_of(role_units, role):
         raise UnknownRole(f"no business unit is mapped to the role {role!r}")
 
 
@@ -39,13 +81,12 @@ def lines_for_role(lines: DataFrame, role_units: DataFrame, role: str) -> DataFr
 
 
 def role_lines(spark: SparkSession, source_dir: str, role: str) -> DataFrame:
-    """The stored gold lines that one role may see. An unknown role is refused before any line is read."""
-    role_units = open_extracts(spark, source_dir)[ROLE_UNITS]
-    require_known_role(role_units, role)
-    return lines_for_principal(open_stored_star(spark, source_dir, [LINES]).lines, role_units, role)
+    """The stored gold lines that one role may see. An unknown role is refused."""
+    role_units = open_master(spark, source_dir)[ROLE_UNITS]
+    return lines_for_role(open_stored_star(spark, source_dir, [LINES]).lines, role_units, role)
 
 
 def rls_role_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Try out the role mapping: the lines that its first role, in code point order, may see."""
-    first_role = open_extracts(spark, source_dir)[ROLE_UNITS].agg(F.min("principal")).first()[0]
+    first_role = open_master(spark, source_dir)[ROLE_UNITS].agg(F.min("principal")).first()[0]
     return role_lines(spark, source_dir, first_role)

@@ -18,10 +18,12 @@ def crosscheck_sql(package: str, name: str, past_day: int | None = None) -> str:
     stars = [star.format(prefix="", arrived="true")]
     if past_day is not None:
         stars.append(star.format(prefix="past_", arrived=f"extract_day <= {past_day:d}"))
+    measures = {part: _read("lotline.measures", part) for part in ("line_measures", "batch_measures")}
     statement = _read(package, name).format(
-        line_measures=_read("lotline.measures", "line_measures"),
-        batch_measures=_read("lotline.measures", "batch_measures"),
+        **measures,
+        star=stars[0],
         assessed_orders=_read("lotline.quality", "assessed_orders"),
+        load_report=_read("lotline.plans", "load_report").format(**measures),
     )
     return f"WITH {', '.join(stars)}\nSELECT * FROM (\n{statement}\n)"
 

@@ -11,3 +11,7 @@ class UnknownRole(ValueError):
 
 class UnreachableGrain(ValueError):
     """A measure was requested by, or filtered on, a column that its fact has no path to."""
+
+
+class RefusedStatement(ValueError):
+    """A caller's SQL is not a query that reads only the gold star."""

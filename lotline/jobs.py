@@ -1,6 +1,6 @@
 """Every job that can be run by name. Each takes a session, its folders and its parameters."""
 
-from lotline.access import audit, roles
+from lotline.access import audit, roles, statements
 from lotline.analytics import (
     allocation,
     backlog,
@@ -18,10 +18,21 @@ from lotline.analytics import (
 from lotline.estimates import intervals, preview, sketches
 from lotline.exports import bi_files
 from lotline.layers import bronze, gold, history, silver
-from lotline.layers.lake import query_gold
-from lotline.measures import kpis, pages, periods, request
+from lotline.measures import drill_through, kpis, pages, periods, request, secured_pages, targets
 from lotline.models import anomalies, forecast, miss_risk, mix_adjustment, release_lag, segments, shortfall_odds
-from lotline.plans import backfill, build, changed_months, kpi_store, master_update, merge, publish, refresh
+from lotline.plans import (
+    backfill,
+    build,
+    changed_months,
+    compaction,
+    kpi_store,
+    master_update,
+    merge,
+    publish,
+    recurring_load,
+    refresh,
+    replay,
+)
 from lotline.quality import (
     accounting,
     arrivals,
@@ -54,15 +65,20 @@ JOBS = (
     gold.gold_batches,
     history.customer_history,
     # Keeping them current
+    recurring_load.load_increment,
     refresh.rebuild_gold,
     refresh.refresh_gold,
     refresh.refresh_gold_and_compare,
     merge.merge_late_files,
     changed_months.take_in_late_files,
     master_update.update_master_data,
+    master_update.apply_master_revisions,
+    replay.repair_and_replay,
+    compaction.compact_bronze,
     backfill.backfill_gold,
     publish.publish_gold,
-    kpi_store.kpi_store_update,
+    publish.publish_lake,
+    kpi_store.update_kpi_store,
     # Streams
     landing.follow_landing,
     shipments.follow_shipments,
@@ -77,8 +93,10 @@ JOBS = (
     kpis.kpi_by_business_unit,
     kpis.kpi_cube,
     periods.kpi_period_comparison,
+    targets.kpi_against_target,
     request.measure_request,
-    query_gold,
+    statements.query_gold,
+    statements.secured_sql_query,
     pages.report_otif_scorecard,
     pages.report_quality_by_plant_family,
     pages.qc_result_breakdown,
@@ -86,6 +104,9 @@ JOBS = (
     pages.report_fill_and_backorders,
     pages.report_drill_through,
     pages.report_business_unit_secured,
+    secured_pages.report_pages_secured,
+    drill_through.drill_through,
+    drill_through.drill_through_filter_context,
     roles.role_lines,
     roles.rls_role_lines,
     audit.rls_isolation_audit,
@@ -98,6 +119,7 @@ JOBS = (
     unconformed.reconcile_unconformed_raw,
     deliveries.gate_delivery_folder,
     arrivals.check_manifest,
+    arrivals.extract_manifest_check,
     arrivals.extract_volume_check,
     arrivals.late_arrival_profile,
     rules.dq_raw_rules,

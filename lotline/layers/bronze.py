@@ -3,52 +3,91 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.concurrency import run_together
+from lotline.errors import CheckFailed
 from lotline.operators.reshape import union_all
 from lotline.sources.extracts import Extracts, read_extracts
 from lotline.sources.layout import Lake
 from lotline.sources.locations import Location
 from lotline.sources.master import MasterData
 from lotline.sources.scratch import output_folder
-from lotline.sources.storage import NULL_PARTITION, StoredTable
+from lotline.sources.storage import StoredTable
 from lotline.sources.tables import RAW_TABLES, Table
 
 RUN_STAMP = "_ingested_at_run"
 FIRST_RUN = 1
 
-# A folder name cannot hold every plant id: empty text would read back as null, and long or
-# non-ASCII text may not be a legal name. Such ids go to the null partition and keep their text here.
-_VERBATIM_PLANT = "_plant_id_verbatim"
-_FITS_FOLDER_NAME = rf"plant_id RLIKE '\\A[ -~]{{1,64}}\\z' AND plant_id != '{NULL_PARTITION}'"
+# A folder name cannot hold every plant id, so the files keep the id and the folder is named by an encoding of it.
+PLANT_FOLDER = "plant_folder"
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """An attempt to replace a bronze table's files from a ``copy``. Once that is ``copied``, the table may be torn."""
+
+    raw: Table
+    folder: Location
+
+    @staticmethod
+    def upcoming(spark: SparkSession, raw: Table, bronze_dir: str) -> Rewrite:
+        """The attempt that is unfinished, or else the one to come."""
+        attempts = Location(spark, f"{bronze_dir}/_rewrites/{raw.name}")
+        latest = max(map(int, attempts.names()), default=1)
+        return Rewrite(raw, attempts / str(latest + (attempts / f"{latest}/_CLOSED").exists()))
+
+    @property
+    def copy(self) -> Location:
+        return self.folder / self.raw.name
+
+    @property
+    def copied(self) -> Location:
+        return self.folder / "_COPIED"
+
+    def close(self) -> None:
+        """Declare the table whole, and free the space of the copy."""
+        (self.folder / "_CLOSED").touch()
+        StoredTable(self.folder.spark, self.raw, self.folder.path).clear()
 
 
 def bronze_table(spark: SparkSession, raw: Table, bronze_dir: str) -> StoredTable:
-    """Orders and batches are partitioned by plant; the other extracts have none."""
-    fields = {**raw.fields, RUN_STAMP: "int"}
-    if "plant_id" in fields:
-        return StoredTable(spark, Table(raw.name, {**fields, _VERBATIM_PLANT: "string"}, "plant_id"), bronze_dir)
-    return StoredTable(spark, Table(raw.name, fields), bronze_dir)
+    """Orders and batches are partitioned by plant; the other extracts have none. Files are sorted by key."""
+    by_plant = {PLANT_FOLDER: "string"} if "plant_id" in raw.fields else {}
+    fields = {**raw.fields, RUN_STAMP: "int", **by_plant}
+    return StoredTable(spark, Table(raw.name, fields, *by_plant, sorted_by=raw.key[0]), bronze_dir)
+
+
+def _whole_table(spark: SparkSession, raw: Table, bronze_dir: str) -> StoredTable:
+    if Rewrite.upcoming(spark, raw, bronze_dir).copied.exists():
+        raise CheckFailed(f"the compaction of {raw.name} in {bronze_dir} was interrupted; run it again first")
+    return bronze_table(spark, raw, bronze_dir)
+
+
+def plant_folder(plant_id: Column) -> Column:
+    """A legal folder name of bounded length for any id. An empty id shares the folder of the missing ones."""
+    named = F.nullif(plant_id, F.lit(""))
+    return F.concat(F.substring(F.url_encode(named), 1, 40), F.lit("-"), F.hex(F.crc32(named)))
 
 
 def as_landed(rows: DataFrame, raw: Table, run: int) -> DataFrame:
     """Turn extract rows, of a batch or a stream, into the rows that bronze stores."""
-    added = {RUN_STAMP: F.lit(run)}
-    if "plant_id" in raw.fields:
-        added["plant_id"] = F.expr(f"if({_FITS_FOLDER_NAME}, plant_id, NULL)")
-        added[_VERBATIM_PLANT] = F.expr(f"if({_FITS_FOLDER_NAME}, NULL, plant_id)")
-    return rows.withColumns(added)
+    stamped = rows.withColumn(RUN_STAMP, F.lit(run))
+    return stamped.withColumn(PLANT_FOLDER, plant_folder(F.col("plant_id"))) if "plant_id" in raw.fields else stamped
 
 
-def read_landed(spark: SparkSession, raw: Table, bronze_dir: str) -> DataFrame:
-    """A bronze table with the columns and values of its extract, plus the run stamp."""
-    restored = {"plant_id": f"coalesce(plant_id, {_VERBATIM_PLANT}) AS plant_id"}
-    columns = (restored.get(name, name) for name in raw.columns)
-    return bronze_table(spark, raw, bronze_dir).read().selectExpr(*columns, RUN_STAMP)
+def read_landed(spark: SparkSession, raw: Table, bronze_dir: str, plants: Sequence[str] | None = None) -> DataFrame:
+    """A bronze table with the columns of its extract plus the run stamp. With ``plants``, only their folders are read."""
+    rows = _whole_table(spark, raw, bronze_dir).read()
+    if plants is not None:
+        in_folders = F.col(PLANT_FOLDER).isin([plant_folder(F.lit(plant)) for plant in plants])
+        rows = rows.where(in_folders | (F.isnull(PLANT_FOLDER) & F.lit("" in plants)))
+        rows = rows.where(F.col("plant_id").isin(list(plants)))
+    return rows.selectExpr(*raw.columns, RUN_STAMP)
 
 
 def read_bronze(bronze_dir: str, master: MasterData, runs: str = "true") -> Extracts:
@@ -61,6 +100,9 @@ def land(extracts: Extracts, bronze_dir: str, run: int = FIRST_RUN, tables: Sequ
 
     def land_table(table: Table) -> None:
         bronze_table(extracts.spark, table, bronze_dir).overwrite(as_landed(extracts[table], table, run))
+        superseded = Rewrite.upcoming(extracts.spark, table, bronze_dir)
+        if superseded.copied.exists():
+            superseded.close()
 
     run_together(extracts.spark, [partial(land_table, table) for table in tables])
     return read_bronze(bronze_dir, extracts.master)
@@ -83,15 +125,15 @@ def append_run(late: Extracts, bronze_dir: str, run: int) -> None:
 
     def append_table(table: Table) -> None:
         missing = not_yet_landed(late, table, bronze_dir, run) if is_repeat else late[table]
-        bronze_table(late.spark, table, bronze_dir).append(as_landed(missing, table, run))
+        _whole_table(late.spark, table, bronze_dir).append(as_landed(missing, table, run))
 
     run_together(late.spark, [partial(append_table, table) for table in RAW_TABLES])
 
 
-def landing_summary(spark: SparkSession, bronze_dir: str, by: str) -> DataFrame:
-    """Stored rows, distinct keys and latest run per table and value of the column ``by``.
+def landed_keys(spark: SparkSession, bronze_dir: str, by: str) -> DataFrame:
+    """The ``table_name``, value of the column ``by``, ``key`` and run stamp of every stored row.
 
-    Tables without that column, and rows with an empty plant id, are reported under null.
+    Tables without that column, and rows with an empty plant id, have null in it.
     """
 
     def keys_of(table: Table) -> DataFrame:
@@ -100,14 +142,14 @@ def landing_summary(spark: SparkSession, bronze_dir: str, by: str) -> DataFrame:
             f"'{table.name}' AS table_name", f"{group} AS {by}", f"{table.key[0]} AS key", RUN_STAMP
         )
 
-    return (
-        union_all(map(keys_of, RAW_TABLES))
-        .groupBy("table_name", by)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("key").alias("n_keys"),
-            F.max(RUN_STAMP).alias("ingested_run"),
-        )
+    return union_all(map(keys_of, RAW_TABLES))
+
+
+def landing_summary(spark: SparkSession, bronze_dir: str, by: str) -> DataFrame:
+    """Stored rows, distinct keys and latest run per table and value of the column ``by``."""
+    groups = landed_keys(spark, bronze_dir, by).groupBy("table_name", by)
+    return groups.agg(
+        F.count("*").alias("n_rows"), F.count_distinct("key").alias("n_keys"), F.max(RUN_STAMP).alias("ingested_run")
     )
 
 

@@ -1,35 +1,64 @@
 """The day calendar."""
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+import math
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.errors import CheckFailed
 from lotline.functions.days import DAYS_PER_MONTH, month_of
 
 STANDARD_HORIZON_MONTHS = 24
 
 # One task does for any real calendar, but a single mistyped day can stretch it to millions of rows.
 _DAYS_PER_TASK = 10_000_000
+# From here on, a day's month no longer fits the column month_index.
+_DAY_LIMIT = DAYS_PER_MONTH * 2**31
 _LINE_DAYS = "order_date_day, promised_date_day, ship_date_day, delivery_date_day"
 _BATCH_DAYS = "batch_start_day, batch_mfg_end_day, batch_release_day"
 
 
-def calendar_for(lines: DataFrame, batches: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
-    """Every day of the standard horizon, widened by whole months until it covers both facts.
+class MonthSpan(NamedTuple):
+    """The first and last month of a calendar."""
+
+    first: int
+    last: int
+
+    def days(self, spark: SparkSession) -> DataFrame:
+        """Every day of these months."""
+        start, end = self.first * DAYS_PER_MONTH, (self.last + 1) * DAYS_PER_MONTH
+        days = spark.range(start, end, numPartitions=1 + (end - start) // _DAYS_PER_TASK)
+        return days.select(F.col("id").alias("day_index"), month_of("id").alias("month_index"))
+
+    def after(self, gone: MonthSpan, come: MonthSpan) -> MonthSpan | None:
+        """The span once some rows have gone and others come; None if that depends on the rows that stay."""
+        may_shrink = gone.first == self.first < come.first or gone.last == self.last > come.last
+        return None if may_shrink else MonthSpan(min(self.first, come.first), max(self.last, come.last))
+
 
-    Promises and deliveries run past the last order month, so a fixed horizon would leave them
-    without a calendar row. Given the calendar ``so_far``, only new fact rows need to be passed.
+def month_span(lines: DataFrame, batches: DataFrame) -> MonthSpan:
+    """The standard horizon, widened by whole months until it covers both facts.
+
+    Promises and deliveries run past the last order month, so a fixed horizon would leave them without a calendar
+    row. A day that no calendar can reach fails the job with the id of its row, to be corrected at the source.
     """
-    spans = _day_span(lines, _LINE_DAYS).union(_day_span(batches, _BATCH_DAYS))
-    if so_far is not None:
-        spans = spans.union(so_far.select("day_index", "day_index"))
-    first_month, last_month = spans.agg(
-        F.least(month_of("min(earliest)"), F.lit(0)),
-        F.greatest(month_of("max(latest)"), F.lit(STANDARD_HORIZON_MONTHS - 1)),
-    ).first()
-    start, end = first_month * DAYS_PER_MONTH, (last_month + 1) * DAYS_PER_MONTH
-    days = lines.sparkSession.range(start, end, numPartitions=1 + (end - start) // _DAYS_PER_TASK)
-    return days.select(F.col("id").alias("day_index"), month_of("id").alias("month_index"))
-
-
-def _day_span(rows: DataFrame, days: str) -> DataFrame:
-    return rows.selectExpr(f"least({days}) AS earliest", f"greatest({days}) AS latest")
+    spans = _day_span(lines, "order", _LINE_DAYS).union(_day_span(batches, "batch", _BATCH_DAYS))
+    earliest, latest = spans.agg(F.zeroifnull(F.min("earliest")), F.zeroifnull(F.max("latest"))).first()
+    if earliest < -_DAY_LIMIT or latest >= _DAY_LIMIT:
+        day = latest if latest >= _DAY_LIMIT else earliest
+        row = spans.where((F.col("earliest") == day) | (F.col("latest") == day)).agg(F.min("row")).first()[0]
+        raise CheckFailed(f"{row} mentions day {day:.0f}, which lies beyond any calendar")
+    first, last = (math.floor(day / DAYS_PER_MONTH) for day in (earliest, latest))
+    return MonthSpan(min(first, 0), max(last, STANDARD_HORIZON_MONTHS - 1))
+
+
+def calendar_for(lines: DataFrame, batches: DataFrame) -> DataFrame:
+    """Every day of the ``month_span`` of both facts."""
+    return month_span(lines, batches).days(lines.sparkSession)
+
+
+def _day_span(rows: DataFrame, kind: str, days: str) -> DataFrame:
+    return rows.selectExpr(f"'{kind} ' || {kind}_id AS row", f"least({days}) AS earliest", f"greatest({days}) AS latest")

@@ -25,10 +25,10 @@ from lotline.layers.star import (
 from lotline.operators.joins import fits_broadcast
 from lotline.sources.extracts import Extracts, read_extracts
 from lotline.sources.layout import Lake
-from lotline.sources.locations import Location
+from lotline.sources.locations import Location, version_marker
 from lotline.sources.scratch import output_folder
 from lotline.sources.storage import Partition, StoredTable
-from lotline.sources.tables import DIM_CUSTOMER, SILVER_BATCHES
+from lotline.sources.tables import DIM_CUSTOMER, SILVER_BATCHES, Table
 
 
 def flag_lines(lines: DataFrame) -> DataFrame:
@@ -94,12 +94,26 @@ def promote(
         target.replace_partitions(flag(silver.replace({fact: read_months}))[fact], months)
 
 
-def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> Star:
-    """Replace the gold layer and reopen it. The dimensions are copied, so that gold stands alone."""
+def copy_dimensions(spark: SparkSession, silver_dir: str, gold_dir: str, changed_only: bool = True) -> None:
+    """Give gold its own copy of each dimension that silver has, so that it stands alone."""
     if Location(spark, silver_dir).qualified() == Location(spark, gold_dir).qualified():
         raise ValueError("gold needs a folder of its own: copying a dimension onto itself would empty it")
+
+    def copy(table: Table) -> None:
+        source, target = StoredTable(spark, table, silver_dir), StoredTable(spark, table, gold_dir)
+        version = source.location.version()
+        is_current = version_marker(target.location, version)
+        if version and not (changed_only and is_current.exists()):
+            target.overwrite(source.read())
+            is_current.touch()
+
+    run_together(spark, [partial(copy, table) for table in DIMENSIONS])
+
+
+def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> Star:
+    """Replace the gold layer and reopen it."""
     facts = [partial(promote, spark, fact, silver_dir, gold_dir) for fact in FACTS]
-    run_together(spark, [*facts, partial(store_gold, read_silver(spark, silver_dir), gold_dir, DIMENSIONS)])
+    run_together(spark, [partial(copy_dimensions, spark, silver_dir, gold_dir, changed_only=False), *facts])
     return read_gold(spark, gold_dir)
 
 

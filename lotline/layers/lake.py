@@ -1,12 +1,15 @@
-"""Open a job's source folder, which is either a built data root or a folder of raw extracts."""
+"""Open a job's source folder: a built data root, a folder of releases, one release, or a folder of raw extracts."""
+
+from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from lotline.layers.bronze import read_bronze
 from lotline.layers.gold import derive_gold, read_gold, store_gold
-from lotline.layers.star import GOLD_TABLES, Member, Star
+from lotline.layers.releases import RELEASE_NAME, Releases
+from lotline.layers.star import Member, Star
 from lotline.sources.extracts import Extracts, read_extracts
 from lotline.sources.layout import Lake
 from lotline.sources.locations import Location
@@ -19,16 +22,28 @@ def is_data_root(spark: SparkSession, source_dir: str) -> bool:
     return Location(spark, Lake(source_dir).gold).exists()
 
 
+def open_master(spark: SparkSession, source_dir: str) -> MasterData:
+    """The master data of a source folder. Releases have a copy beside them, or use that of their data root."""
+    release = _release_at(spark, source_dir)
+    roots = [release[0], release[0].parent()] if release else [Location(spark, source_dir)]
+    kept = (Lake(root.path).master for root in roots)
+    return MasterData(spark, next((path for path in kept if Location(spark, path).exists()), source_dir))
+
+
 def open_extracts(spark: SparkSession, source_dir: str) -> Extracts:
-    """The bronze layer and master data of a data root, or the files of a raw folder."""
-    lake = Lake(source_dir)
+    """The bronze layer of a data root or the files of a raw folder, with the master data."""
+    lake, master = Lake(source_dir), open_master(spark, source_dir)
     if Location(spark, lake.bronze).exists():
-        return read_bronze(lake.bronze, MasterData(spark, lake.master))
-    return read_extracts(spark, source_dir)
+        return read_bronze(lake.bronze, master)
+    return read_extracts(spark, source_dir, master)
 
 
 def open_star(spark: SparkSession, source_dir: str) -> Star:
-    """The stored gold layer of a data root, or else gold derived on the fly from the extracts."""
+    """The folder's visible release if it has one, else its stored gold, else gold derived from its extracts."""
+    release = _release_at(spark, source_dir)
+    if release:
+        folder, number = release
+        return Releases(spark, folder.path).open(number)
     if is_data_root(spark, source_dir):
         return read_gold(spark, Lake(source_dir).gold)
     return derive_gold(open_extracts(spark, source_dir))
@@ -36,13 +51,21 @@ def open_star(spark: SparkSession, source_dir: str) -> Star:
 
 def open_stored_star(spark: SparkSession, source_dir: str, members: Iterable[Member]) -> Star:
     """For jobs that are about gold as it is stored: from a raw folder, ``members`` are stored first."""
-    star = open_star(spark, source_dir)
-    return star if is_data_root(spark, source_dir) else store_gold(star, temporary_folder(spark).path, members)
+    star, members = open_star(spark, source_dir), list(members)
+    if star.is_stored:
+        return star
+    stored = store_gold(star, temporary_folder(spark).path, members)
+    return star.replace({member: lambda member=member: stored[member] for member in members})
 
 
-def query_gold(spark: SparkSession, source_dir: str, statement: str) -> DataFrame:
-    """Run Spark SQL over the two gold facts and five dimensions, as temporary views under their table names."""
-    star = open_star(spark, source_dir)
-    for member, table in GOLD_TABLES.items():
-        star[member].select(*table.columns).createOrReplaceTempView(table.name)
-    return spark.sql(statement)
+def _release_at(spark: SparkSession, source_dir: str) -> tuple[Location, int] | None:
+    """The folder of releases and the number of the release that ``source_dir`` stands for, if any."""
+    source = Location(spark, source_dir)
+    named = RELEASE_NAME.fullmatch(source.name)
+    if named:
+        return source.parent(), int(named[1])
+    for folder in (Location(spark, Lake(source_dir).releases), source):
+        number = Releases(spark, folder.path).current()
+        if number:
+            return folder, number
+    return None

@@ -63,7 +63,7 @@ class Star:
 
     def __init__(self, spark: SparkSession, openers: Mapping[Member, Callable[[], DataFrame]], is_stored: bool = False):
         self.spark = spark
-        self._is_stored = is_stored
+        self.is_stored = is_stored
         self._openers = {member: cache(opener) for member, opener in openers.items()}
 
     def __getitem__(self, member: Member) -> DataFrame:
@@ -79,11 +79,11 @@ class Star:
 
     def replace(self, openers: Mapping[Member, Callable[[], DataFrame]]) -> Star:
         """The same star with other rows for some of its members."""
-        return Star(self.spark, {**self._openers, **openers}, self._is_stored)
+        return Star(self.spark, {**self._openers, **openers}, self.is_stored)
 
     def for_several_passes(self, rows: DataFrame) -> DataFrame:
         """Make rows of this star cheap to read again: if it is only a plan over the extracts, stage them."""
-        return rows if self._is_stored else stage(rows)
+        return rows if self.is_stored else stage(rows)
 
     def rows_with(self, fact: Fact, columns: Iterable[str]) -> DataFrame:
         """The fact's rows, joined to just those dimensions that supply a wanted column."""

@@ -1,13 +1,16 @@
-"""The report pages. A page picks measures and a grouping; none defines a measure of its own."""
+"""The report pages. A page picks measures and a grouping; none defines a measure of its own.
+
+A job that is given a ``principal``, or is ``secured`` for the signed-in user, counts only the lines that one may see.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.access.roles import grant
+from lotline.access.roles import grant, open_star_for
 from lotline.functions.qc import CONDITIONAL_PASS, FAIL, PASS
-from lotline.layers.lake import open_extracts, open_star
+from lotline.layers.lake import open_master, open_star
 from lotline.layers.star import LINES, Star
 from lotline.measures.definitions import LINE_MEASURES, TOLERANCE, measures, totals
 from lotline.measures.kpis import kpis_with_subtotals
@@ -88,14 +91,18 @@ def business_unit_page(star: Star, role_units: DataFrame, names: tuple[str, ...]
     return grant(by_unit, role_units).select("principal", *by_unit.columns)
 
 
-def report_otif_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_otif_scorecard(
+    spark: SparkSession, source_dir: str, principal: str | None = None, secured: bool = False
+) -> DataFrame:
     """Executive scorecard: OTIF and its parts, overall and month by month."""
-    return scorecard_page(open_star(spark, source_dir))
+    return scorecard_page(open_star_for(spark, source_dir, principal, secured))
 
 
-def report_quality_by_plant_family(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_quality_by_plant_family(
+    spark: SparkSession, source_dir: str, principal: str | None = None, secured: bool = False
+) -> DataFrame:
     """Right-first-time, deviation rate and QC results per plant and product family."""
-    return quality_page(open_star(spark, source_dir))
+    return quality_page(open_star_for(spark, source_dir, principal, secured))
 
 
 def qc_result_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,23 +111,32 @@ def qc_result_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     return answer(open_star(spark, source_dir), MeasureRequest(names, ["qc_result"]))
 
 
-def report_cycle_time_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_cycle_time_trend(
+    spark: SparkSession, source_dir: str, principal: str | None = None, secured: bool = False
+) -> DataFrame:
     """Monthly cycle times per plant, marking where release takes longer than manufacture."""
-    return cycle_time_page(open_star(spark, source_dir))
+    return cycle_time_page(open_star_for(spark, source_dir, principal, secured))
 
 
-def report_fill_and_backorders(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_fill_and_backorders(
+    spark: SparkSession, source_dir: str, principal: str | None = None, secured: bool = False
+) -> DataFrame:
     """Fill rate and backorder rate per plant and product."""
-    return fill_rate_page(open_star(spark, source_dir))
+    return fill_rate_page(open_star_for(spark, source_dir, principal, secured))
 
 
 def report_drill_through(
-    spark: SparkSession, source_dir: str, plant_id: str | None = None, product_id: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    plant_id: str | None = None,
+    product_id: str | None = None,
+    principal: str | None = None,
+    secured: bool = False,
 ) -> DataFrame:
     """The lines behind one cell of the fill rate page, by default the one with most backorders."""
     if (plant_id is None) != (product_id is None):
         raise ValueError("name a cell by both plant_id and product_id, or by neither")
-    star = open_star(spark, source_dir)
+    star = open_star_for(spark, source_dir, principal, secured)
     lines = drill_through_lines(star)
     if plant_id is None:
         lines = star.for_several_passes(lines)
@@ -130,4 +146,4 @@ def report_drill_through(
 
 def report_business_unit_secured(spark: SparkSession, source_dir: str) -> DataFrame:
     """The service measures that each principal sees on the business unit page."""
-    return business_unit_page(open_star(spark, source_dir), open_extracts(spark, source_dir)[ROLE_UNITS])
+    return business_unit_page(open_star(spark, source_dir), open_master(spark, source_dir)[ROLE_UNITS])

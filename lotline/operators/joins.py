@@ -8,12 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 8 * 1024**2
-MAX_BROADCAST_PREFIXES = 100_000
-# Below this size, shuffling a table costs less than working out which of its rows need not be shuffled.
-MIN_PREFILTERED_BYTES = 1024**3
 
 _KEY_HASH = "_key_hash"
-_PREFIX_LENGTHS = range(1, 25)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -47,22 +43,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*twins.values())
 
 
-def near_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Thin out a large table ahead of a join to ``keys``, where it is read. No row that has one of them is lost.
-
-    Even when an increment has far too many ids to broadcast, they begin in few ways if ids are issued in
-    sequence. So the longest prefixes that are few enough are broadcast instead, and the join shuffles only
-    the stretch of history that the increment reaches. Random ids gain nothing by this and lose little.
-    """
-    if estimated_bytes(rows) < MIN_PREFILTERED_BYTES:
-        return rows
-    n_prefixes = keys.agg(*(F.approx_count_distinct(F.substring(on, 1, n)) for n in _PREFIX_LENGTHS)).first()
-    affordable = [n for n, count in zip(_PREFIX_LENGTHS, n_prefixes, strict=True) if count <= MAX_BROADCAST_PREFIXES]
-    prefix = F.substring(on, 1, max(affordable, default=0))
-    prefixes = keys.select(prefix.alias("_prefix")).distinct()
-    return rows.join(F.broadcast(prefixes), prefix == F.col("_prefix"), "left_semi")
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which for a stored table comes from its file sizes."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

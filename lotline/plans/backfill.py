@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.concurrency import run_together
-from lotline.layers.gold import promote
+from lotline.layers.gold import copy_dimensions, promote
 from lotline.layers.silver import read_silver
 from lotline.layers.star import BATCHES, FACTS, LINES, Star
 from lotline.measures.definitions import totals
@@ -57,7 +57,7 @@ def backfill_gold(
     max_months: int | None = None,
     months_at_once: int = MONTHS_AT_ONCE,
 ) -> DataFrame:
-    """Store the unfinished months of both gold facts, at most ``max_months`` of them in this run.
+    """Store the dimensions and the unfinished months of both gold facts, at most ``max_months`` in this run.
 
     A month is replaced rather than added to, so one that was left half-written is simply done again.
     """
@@ -69,5 +69,6 @@ def backfill_gold(
         (_ledger(spark, gold_dir) / f"month-{'null' if month is None else month}.run-{run}").touch()
 
     months = pending_months(read_silver(spark, silver_dir), gold_dir)[:max_months]
+    copy_dimensions(spark, silver_dir, gold_dir)
     run_together(spark, [partial(finish, month) for month in months], months_at_once)
     return backfill_report(spark, gold_dir)

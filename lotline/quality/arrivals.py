@@ -11,10 +11,20 @@ from lotline.errors import CheckFailed
 from lotline.functions.days import month_of
 from lotline.layers.lake import open_extracts
 from lotline.operators.reshape import count_rows, union_all
+from lotline.quality.verdicts import save_with_verdict
 from lotline.sources.extracts import Extracts
+from lotline.sources.layout import source_path
 from lotline.sources.literals import literal_rows
 from lotline.sources.scratch import stage
-from lotline.sources.tables import ORDER_KEYED_TABLES, RAW_BATCHES, RAW_ORDERS, RAW_TABLES, Table, raw_table
+from lotline.sources.tables import (
+    ORDER_KEYED_TABLES,
+    RAW_BATCHES,
+    RAW_ORDERS,
+    RAW_TABLES,
+    SOURCE_MANIFEST,
+    Table,
+    raw_table,
+)
 
 HISTORY_DAYS = 28
 
@@ -88,6 +98,39 @@ def _months_late(extracts: Extracts, tables: tuple[Table, ...], dated: Table, da
     )
 
 
+def against_manifest(extracts: Extracts, manifest: DataFrame) -> DataFrame:
+    """Rows received per extract and day beside the deliveries listed for it. A repeated listing counts once."""
+    received = extracts.arrivals().groupBy("table_name", "extract_day").agg(F.count("*").alias("n_rows"))
+    days = union_all([received, manifest.distinct()]).groupBy("table_name", "extract_day")
+    compared = days.agg(
+        F.count("delivery_id").alias("n_deliveries"),
+        F.expr("if(count(stated_rows) = count(delivery_id), sum(stated_rows), NULL) AS n_stated"),
+        F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
+    )
+    status = """
+        CASE WHEN n_deliveries = 0 THEN 'unlisted'
+             WHEN n_stated IS NULL THEN 'unstated'
+             WHEN difference = 0 THEN 'match'
+             WHEN n_rows = 0 THEN 'missing'
+             WHEN difference < 0 THEN 'short'
+             ELSE 'excess' END AS status
+    """
+    return compared.selectExpr("*", "n_rows - n_stated AS difference", status)
+
+
+def extract_manifest_check(
+    spark: SparkSession, raw_dir: str, output_dir: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Store how the rows per extract and day compare with the folder's delivery manifest, and the verdict.
+
+    With ``root``, the rows are counted in that lake's bronze layer instead of in the folder.
+    """
+    manifest = spark.read.schema(SOURCE_MANIFEST.ddl).parquet(source_path(raw_dir, SOURCE_MANIFEST))
+    compared = against_manifest(open_extracts(spark, root or raw_dir), manifest)
+    verdict = ["count_if(status != 'match') = 0 AS passed", "count_if(status != 'match') AS n_differences"]
+    return save_with_verdict(compared, "manifest_check", output_dir, verdict).rows
+
+
 def extract_volume_check(spark: SparkSession, source_dir: str, history_days: int = HISTORY_DAYS) -> DataFrame:
     """Mark the days on which an extract was missing, much smaller or much larger than in the weeks before."""
     return daily_volumes(open_extracts(spark, source_dir), history_days)

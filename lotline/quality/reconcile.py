@@ -18,10 +18,12 @@ from lotline.measures.kpis import kpis
 from lotline.operators.joins import join_null_safe
 from lotline.operators.reshape import measure_rows
 from lotline.quality.verdicts import save_with_verdict
-from lotline.sources.extracts import Extracts
+from lotline.sources.extracts import Extracts, read_extracts
 from lotline.sources.flat_files import write_json_object
+from lotline.sources.layout import source_path
+from lotline.sources.locations import Location
 from lotline.sources.scratch import output_folder
-from lotline.sources.tables import PLANTS, PRODUCTS, RAW_TABLES
+from lotline.sources.tables import PLANTS, PRODUCTS, RAW_ORDERS, RAW_TABLES
 
 # The last day of the standard 24-month horizon.
 PUBLISHED_THROUGH_DAY = 719
@@ -84,14 +86,19 @@ def cell_differences(published: Star, source: Star) -> DataFrame:
 
 
 def reconcile_measures(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, published_path: str | None = None
+    spark: SparkSession, raw_dir: str, output_dir: str | None = None, published_path: str | None = None
 ) -> DataFrame:
-    """Prove the published measures against the extracts. Without a file, gold's are published first."""
-    folder = output_folder(spark, output_dir)
+    """Prove published measures against the extracts as they were delivered. Without a file, they are derived first.
+
+    A data root is refused, because its bronze layer is among the things to be proved.
+    """
+    if not Location(spark, source_path(raw_dir, RAW_ORDERS)).exists():
+        raise ValueError(f"{raw_dir} is not a folder of raw extracts")
+    extracts, folder = read_extracts(spark, raw_dir), output_folder(spark, output_dir)
     if published_path is None:
         published_path = measures_path(folder)
-        write_json_object(kpis(open_star(spark, source_dir)), published_path)
-    return reconcile_published(open_extracts(spark, source_dir), published_path, folder)
+        write_json_object(kpis(derive_gold(extracts)), published_path)
+    return reconcile_published(extracts, published_path, folder)
 
 
 def reconcile_by_plant_month(

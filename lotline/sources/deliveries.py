@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from lotline.operators.reshape import union_all
 from lotline.sources.literals import literal_rows
-from lotline.sources.locations import Location
+from lotline.sources.locations import Location, digest
 from lotline.sources.storage import StoredTable
 from lotline.sources.tables import Table, raw_table
 
@@ -31,21 +31,28 @@ _FINDING = Table("finding", {"delivery": "string", "place": "int", "problem_colu
 
 
 def judge_deliveries(spark: SparkSession, deliveries: Mapping[str, str], table: Table) -> DataFrame:
-    """Per delivery (name to path), the first declared column that any file lacks or mistypes. Extra ones do no harm."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = [
-        listing.load(path).select(F.lit(name).alias("delivery"), "_metadata.file_path")
-        for name, path in deliveries.items()
-        if Location(spark, path).exists()
-    ]
+    """Per delivery (name to path), the first declared column that any file lacks or mistypes. Extra ones do no harm.
+
+    A delivery is refused too if it has no file, or one that is empty or cannot be opened.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listings = {name: reader.load(path) for name, path in deliveries.items() if Location(spark, path).exists()}
     unless_files = [(name, len(table.fields) + 1, None, "no files") for name in deliveries]
-    findings = [literal_rows(spark, unless_files, _FINDING.ddl)]
-    if files:
-        findings.append(union_all(files).mapInPandas(partial(_inspect_files, fields=table.fields), _FINDING.ddl))
+    findings = [literal_rows(spark, unless_files, _FINDING.ddl), *map(_empty_files, listings, listings.values())]
+    if listings:
+        files = union_all(rows.select(F.lit(name).alias("delivery"), "_metadata.file_path") for name, rows in listings.items())
+        findings.append(files.mapInPandas(partial(_inspect_files, fields=table.fields), _FINDING.ddl))
     first = union_all(findings).groupBy("delivery").agg(F.expr("min(struct(place, problem_column, reason)) AS found"))
     return first.selectExpr("delivery", "found.reason IS NULL AS accepted", "found.problem_column", "found.reason")
 
 
+def _empty_files(delivery: str, listing: DataFrame) -> DataFrame:
+    """A finding if there are files of no bytes, which Spark lists but leaves out of every scan."""
+    n_empty = (len(listing._jdf.inputFiles()) - F.count("*")).alias("n_empty")
+    found = listing.agg(n_empty, F.lit(delivery).alias("delivery")).where("n_empty > 0")
+    return found.selectExpr("delivery", "-1 AS place", "'empty files: ' || string(n_empty) AS reason")
+
+
 def _inspect_files(chunks: Iterator[pd.DataFrame], fields: Mapping[str, str]) -> Iterator[pd.DataFrame]:
     for files in chunks:
         yield pd.DataFrame([(file.delivery, *_first_drift(file.file_path, fields)) for file in files.itertuples()])
@@ -53,13 +60,13 @@ def _inspect_files(chunks: Iterator[pd.DataFrame], fields: Mapping[str, str]) ->
 
 def _first_drift(uri: str, fields: Mapping[str, str]) -> tuple[int, str | None, str | None]:
     """The place, column and reason of a file's first problem. Without one, a place behind all columns."""
-    file_system, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    with file_system.open_input_file(path) as file:
-        try:
+    try:
+        file_system, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+        with file_system.open_input_file(path) as file:
             declared = (field for field in pq.read_schema(file) if field.name in fields)
             delivered = {field.name: from_arrow_type(field.type).simpleString() for field in declared}
-        except (pa.ArrowException, OSError, TypeError) as error:
-            return -1, None, f"unreadable: {error}"
+    except (pa.ArrowException, OSError, TypeError) as error:
+        return -1, None, f"unreadable: {error}"
     for place, (column, kind) in enumerate(fields.items()):
         if column not in delivered:
             return place, column, "missing"
@@ -70,26 +77,33 @@ def _first_drift(uri: str, fields: Mapping[str, str]) -> tuple[int, str | None,
 
 def _landed(spark: SparkSession, table: Table, landing_dir: str) -> StoredTable:
     """Named as in a raw folder, so that a build or a merge can start from ``landing_dir``."""
-    return StoredTable(spark, Table(f"{table.name}.parquet", {**table.fields, "delivery": "string"}), landing_dir)
+    landed = Table(f"{table.name}.parquet", {**table.fields, "delivery": "string"}, partition="delivery")
+    return StoredTable(spark, landed, landing_dir, rebalance=False)
 
 
 def _verdicts(spark: SparkSession, table: Table, landing_dir: str) -> StoredTable:
-    return StoredTable(spark, Table(f"{table.name}_verdicts", _VERDICT_FIELDS), landing_dir)
+    return StoredTable(spark, Table(f"{table.name}_verdicts", _VERDICT_FIELDS, partition="delivery"), landing_dir)
 
 
 def gate_deliveries(spark: SparkSession, deliveries: Mapping[str, str], table: Table, landing_dir: str) -> DataFrame:
-    """Judge each delivery (name to path), land the accepted ones and return the stored verdicts."""
-    landed = _landed(spark, table, landing_dir)
-    if landed.location.exists():
-        raise ValueError(f"{landing_dir} already has {table.name}")
-    verdicts = _verdicts(spark, table, landing_dir).overwrite(judge_deliveries(spark, deliveries, table)).read()
+    """Judge each delivery (name to path), land the accepted ones and return all verdicts stored so far.
+
+    A delivery is landed once, in a folder of its own. So the gate can be run again after a stop or with further
+    deliveries, and then judges only those that it has not landed.
+    """
+    landed, verdicts = _landed(spark, table, landing_dir), _verdicts(spark, table, landing_dir)
+    if landed.location.exists() and not verdicts.location.exists():
+        raise ValueError(f"{landing_dir} already has {table.name}, which did not come through the gate")
+    markers = {name: landed.location / f"_LANDED_{digest(name)}" for name in deliveries}
+    waiting = {name: path for name, path in deliveries.items() if not markers[name].exists()}
+    verdicts.overwrite_touched(judge_deliveries(spark, waiting, table))
+    accepted = [row.delivery for row in verdicts.read().where("accepted").collect() if row.delivery in waiting]
     reader = spark.read.schema(table.ddl).option("recursiveFileLookup", True)
-    accepted = [
-        reader.parquet(deliveries[name]).withColumn("delivery", F.lit(name))
-        for (name,) in verdicts.where("accepted").select("delivery").collect()
-    ]
-    landed.append(union_all(accepted or [literal_rows(spark, [], landed.table.ddl)]))
-    return verdicts
+    rows = [reader.parquet(waiting[name]).withColumn("delivery", F.lit(name)) for name in accepted]
+    landed.overwrite_touched(union_all(rows or [literal_rows(spark, [], landed.table.ddl)]))
+    for name in accepted:
+        markers[name].touch()
+    return verdicts.read()
 
 
 def delivery_report(spark: SparkSession, table: Table, landing_dir: str, quantity: str) -> DataFrame:
@@ -103,7 +117,7 @@ def delivery_report(spark: SparkSession, table: Table, landing_dir: str, quantit
 def gate_delivery_folder(spark: SparkSession, deliveries_dir: str, extract: str, landing_dir: str) -> DataFrame:
     """Treat each entry of a folder as one delivery of an extract, and land those that fit its schema.
 
-    ``landing_dir`` becomes a raw folder for a build or a merge. It must not have this extract yet.
+    ``landing_dir`` becomes a raw folder for a build or a merge. Deliveries that it has already are skipped.
     """
     names = [name for name in Location(spark, deliveries_dir).names() if not name.startswith(("_", "."))]
     deliveries = {name: f"{deliveries_dir}/{name}" for name in names}

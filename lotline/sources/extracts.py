@@ -6,10 +6,10 @@ from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotline.operators.current import current_rows, current_rows_joined, current_rows_of
-from lotline.operators.joins import fits_broadcast, near_keys
+from lotline.operators.joins import fits_broadcast
+from lotline.operators.key_ranges import Keys
 from lotline.operators.reshape import union_all
 from lotline.sources.layout import source_path
 from lotline.sources.master import MasterData
@@ -48,17 +48,16 @@ class Extracts:
         """Only the raw rows that arrived later than ``day``."""
         return Extracts(self.master, lambda table: self[table].where(f"extract_day > {day:d}"))
 
-    def restricted_to(self, keys: DataFrame, *tables: Table) -> Extracts:
-        """Of ``tables``, only the stored, distinct ``keys``, each with at least its current row.
+    def restricted_to(self, keys: Keys, *tables: Table) -> Extracts:
+        """Of ``tables``, only ``keys``, each with at least its current row. Only the ranges of those keys are read.
 
         Keys that fit a broadcast drop all other rows where they are read. Otherwise the rows near them
         are shuffled, and de-duplicated on the way, which cuts a hot key down before it reaches the join.
         """
-        if fits_broadcast(keys):
-            listed = F.broadcast(keys)
-            return self.replace({table: self[table].join(listed, table.key, "left_semi") for table in tables})
-        nearby = {table: near_keys(self[table], keys, *table.key) for table in tables}
-        return self.replace({table: current_rows_of(rows, table, keys) for table, rows in nearby.items()})
+        if fits_broadcast(keys.rows):
+            return self.replace({table: keys.pick(self[table]) for table in tables})
+        nearby = {table: self[table].where(keys.nearby) for table in tables}
+        return self.replace({table: current_rows_of(rows, table, keys.rows) for table, rows in nearby.items()})
 
     def replace(self, tables: Mapping[Table, DataFrame]) -> Extracts:
         """The same extracts with other rows for some of the raw tables."""
@@ -69,10 +68,10 @@ class Extracts:
         return union_all(self[table].selectExpr(f"'{table.name}' AS table_name", "extract_day") for table in RAW_TABLES)
 
 
-def read_extracts(spark: SparkSession, raw_dir: str) -> Extracts:
-    """Open a folder that holds one ``<table>.parquet`` file or folder per source table."""
+def read_extracts(spark: SparkSession, raw_dir: str, master: MasterData | None = None) -> Extracts:
+    """Open a folder that holds one ``<table>.parquet`` file or folder per extract, and by default the master data."""
 
     def open_raw(table: Table) -> DataFrame:
-        return spark.read.schema(table.ddl).parquet(source_path(raw_dir, table))
+        return spark.read.schema(table.ddl).parquet(source_path(raw_dir, table)).selectExpr(*table.columns)
 
-    return Extracts(MasterData(spark, raw_dir), open_raw)
+    return Extracts(master or MasterData(spark, raw_dir), open_raw)

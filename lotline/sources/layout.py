@@ -18,7 +18,7 @@ class Lake:
 
     @property
     def master(self) -> str:
-        """The master data as of the last full build, laid out like the raw folder."""
+        """The master data in force, laid out like the raw folder."""
         return f"{self.root}/master"
 
     @property
@@ -41,6 +41,20 @@ class Lake:
     def reports(self) -> str:
         return f"{self.root}/reports"
 
+    @property
+    def releases(self) -> str:
+        """Gold as it was published. Once there is a release, reports read that."""
+        return f"{self.root}/releases"
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
+    @property
+    def runs(self) -> str:
+        """The record of everything that has changed the lake since it was built."""
+        return f"{self.root}/changes"
+
     def changes(self, run: int) -> str:
-        """What the merge of one run's late rows changed in silver."""
-        return f"{self.root}/changes/run-{run}"
+        """What one run changed in silver."""
+        return f"{self.runs}/run-{run}"

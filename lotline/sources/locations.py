@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +24,14 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._hadoop_path.getName()
+
+    def parent(self) -> Location:
+        """The folder that holds this path."""
+        return Location(self.spark, self.qualified().rpartition("/")[0] + "/")
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._hadoop_path)
@@ -40,6 +51,41 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
         return self / entries[0].getPath().getName() if len(entries) else None
 
+    def version(self) -> str:
+        """A short text that changes when this file, or the data in this folder, is written; empty if there is none."""
+        return self._version_of(self._hadoop_path) if self.exists() else ""
+
+    def versions(self, prefix: str) -> dict[str, str]:
+        """The ``version`` of each entry of this folder whose name starts with ``prefix``."""
+        paths = [entry.getPath() for entry in self._file_system.listStatus(self._hadoop_path)] if self.exists() else []
+        return {name: self._version_of(path) for path in paths if (name := path.getName()).startswith(prefix)}
+
+    def _version_of(self, path) -> str:
+        """The number and bytes of the files, which an append changes, and one of them, which an overwrite replaces."""
+        totals, entries = self._file_system.getContentSummary(path), self._file_system.listStatusIterator(path)
+        while entries.hasNext():
+            entry = entries.next()
+            name = entry.getPath().getName()
+            if not name.startswith(("_", ".")):
+                return f"{totals.getFileCount()} {totals.getLength()} {name} {entry.getModificationTime()}"
+        return ""
+
+    def write_json(self, value: Any) -> None:
+        """Replace this file by a small JSON document."""
+        writer = self._file_system.create(self._hadoop_path, True)
+        try:
+            writer.write(json.dumps(value).encode())
+        finally:
+            writer.close()
+
+    def read_json(self) -> Any:
+        """What ``write_json`` wrote."""
+        reader = self._file_system.open(self._hadoop_path)
+        try:
+            return json.loads(reader.readAllBytes())
+        finally:
+            reader.close()
+
     def touch(self) -> None:
         """Create an empty marker file. Having no content, it can never be seen half-written."""
         self._file_system.create(self._hadoop_path, True).close()
@@ -77,3 +123,29 @@ def once(marker: Location, step: Callable[[], object]) -> None:
     if not marker.exists():
         step()
         marker.touch()
+
+
+class Record:
+    """A small JSON value in a folder that is found once and then kept, so that a repeated job goes on from it."""
+
+    def __init__(self, folder: Location, name: str):
+        self._file, self._complete = folder / f"{name}.json", folder / f"_RECORDED_{name}"
+
+    def read(self) -> Any:
+        """The value, or None if there is none yet."""
+        return self._file.read_json() if self._complete.exists() else None
+
+    def keep(self, find: Callable[[], Any]) -> Any:
+        """The value, which ``find`` supplies the first time."""
+        once(self._complete, lambda: self._file.write_json(find()))
+        return self.read()
+
+
+def digest(value: object) -> str:
+    """A name that stands for texts and numbers, or lists and dictionaries of them."""
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:32]
+
+
+def version_marker(folder: Location, source_version: object) -> Location:
+    """The marker that says what a folder was written from. Overwriting the folder takes it away."""
+    return folder / f"_WRITTEN_FROM_{digest(source_version)}"

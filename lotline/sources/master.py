@@ -1,4 +1,4 @@
-"""Master data: the six small tables of plants, products, lead times, lanes, units and roles."""
+"""Master data: the small tables of plants, products, lead times, lanes, units, roles and targets."""
 
 from __future__ import annotations
 

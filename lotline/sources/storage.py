@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lotline.errors import CheckFailed
 from lotline.sources.literals import literal_rows
 from lotline.sources.locations import Location
-from lotline.sources.scratch import output_folder
+from lotline.sources.scratch import output_folder, staged
 from lotline.sources.tables import Table
 
 # The folder name that Spark gives to a null partition value.
@@ -56,22 +56,28 @@ class StoredTable:
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of ``partitions``. The folders of all others are not even listed."""
-        folders = [folder.path for folder in map(self._folder, set(partitions)) if folder.exists()]
+        folders = [folder.path for folder in map(self.folder_of, set(partitions)) if folder.exists()]
         if not folders:
             return self._no_rows()
         return self._in_declared_order(self._reader().option("basePath", self.path).parquet(*folders))
 
     def partitions(self) -> set[Partition]:
         """The partitions that have a folder. One that was emptied keeps its folder."""
-        prefix = f"{self.table.partition}="
-        values = (name.removeprefix(prefix) for name in self.location.names() if name.startswith(prefix))
-        return {None if value == NULL_PARTITION else int(value) for value in values}
+        return {_partition_of(name) for name in self.location.names() if name.startswith(f"{self.table.partition}=")}
 
     def overwrite(self, rows: DataFrame) -> StoredTable:
         """Replace the whole table, whichever partition overwrite mode the session is in."""
         self._writer(rows).option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.path)
         return self
 
+    def overwrite_touched(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall into, or the whole of a table that has none."""
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self.overwrite(self._no_rows())
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
         self._writer(rows).mode("append").parquet(self.path)
@@ -83,9 +89,8 @@ class StoredTable:
         """
         if not partitions:
             return
-        old_files = {folder: folder.any_entry() for folder in map(self._folder, set(partitions))}
-        wanted = rows.where(in_partitions(self.table.partition, partitions))
-        self._writer(wanted).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        old_files = {folder: folder.any_entry() for folder in map(self.folder_of, set(partitions))}
+        self.overwrite_touched(rows.where(in_partitions(self.table.partition, partitions)))
         # A dynamic overwrite skips a partition that receives no rows, which would leave it stale.
         for folder, old_file in old_files.items():
             if old_file and old_file.exists():
@@ -100,19 +105,21 @@ class StoredTable:
             if name.startswith(".spark-staging-") and (self.location / f"{name}/_SUCCESS").exists():
                 raise CheckFailed(f"{self.path} was left half-replaced by the write staged in {name}; rebuild it")
 
-    def files_outside(self, partitions: Collection[Partition]) -> set[str]:
-        """The data files of all other partitions. Spark names the files of every write anew."""
+    def require_present(self) -> StoredTable:
+        """A mistyped folder has no rows in any partition, and must not pass for a table that was emptied."""
         if not self.location.exists():
-            return set()
-        folders = {self._folder_name(partition) for partition in partitions}
-        files = self._reader().parquet(self.path, recursiveFileLookup=True).inputFiles()
-        return {path for path in files if path.split("/")[-2] not in folders}
+            raise ValueError(f"there is no {self.table.name} in {self.parent}")
+        return self
 
-    def _folder_name(self, partition: Partition) -> str:
-        return f"{self.table.partition}={NULL_PARTITION if partition is None else format(partition, 'd')}"
+    def versions(self) -> dict[Partition, str]:
+        """One short text per partition that changes whenever it is written. No list of files is fetched for it."""
+        found = self.location.versions(f"{self.table.partition}=")
+        return {_partition_of(name): found[name] for name in sorted(found)}
 
-    def _folder(self, partition: Partition) -> Location:
-        return Location(self.spark, f"{self.path}/{self._folder_name(partition)}")
+    def folder_of(self, partition: Partition) -> Location:
+        """Where the files of one partition lie."""
+        value = NULL_PARTITION if partition is None else format(partition, "d")
+        return Location(self.spark, f"{self.path}/{self.table.partition}={value}")
 
     def _no_rows(self) -> DataFrame:
         return literal_rows(self.spark, [], self.table.ddl)
@@ -126,10 +133,16 @@ class StoredTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         typed = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.table.fields.items()))
-        if not self.table.partition:
-            return typed.write
-        laid_out = typed.hint("rebalance", self.table.partition) if self._rebalance else typed
-        return laid_out.write.partitionBy(self.table.partition)
+        partition = [self.table.partition] if self.table.partition else []
+        laid_out = typed.hint("rebalance", *partition) if partition and self._rebalance else typed
+        if self.table.sorted_by:
+            laid_out = laid_out.sortWithinPartitions(*partition, self.table.sorted_by)
+        return laid_out.write.partitionBy(*partition)
+
+
+def _partition_of(folder_name: str) -> Partition:
+    value = folder_name.partition("=")[2]
+    return None if value == NULL_PARTITION else int(value)
 
 
 def save_result(rows: DataFrame, name: str, output_dir: str | None) -> DataFrame:
@@ -137,3 +150,13 @@ def save_result(rows: DataFrame, name: str, output_dir: str | None) -> DataFrame
     spark = rows.sparkSession
     stored = StoredTable(spark, Table(name, dict(rows.dtypes)), output_folder(spark, output_dir))
     return stored.overwrite(rows).read()
+
+
+def save_if_changed(rows: DataFrame, name: str, output_dir: str) -> None:
+    """Store ``rows`` as the table ``name`` unless it holds just those."""
+    stored = StoredTable(rows.sparkSession, Table(name, dict(rows.dtypes)), output_dir)
+    with staged(rows) as wanted:
+        signed = wanted.withColumn("_n", F.lit(1)).union(stored.read_or_empty().withColumn("_n", F.lit(-1)))
+        differing = signed.groupBy(*rows.columns).agg(F.sum("_n").alias("_n")).where("_n != 0")
+        if not stored.location.exists() or not differing.isEmpty():
+            stored.overwrite(wanted)

@@ -12,12 +12,16 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, typed columns and layout. Its first ``key_width`` columns are its key."""
+    """A table's name, typed columns and layout. Its first ``key_width`` columns are its key.
+
+    Each file is ``sorted_by`` one column, so that a reader who filters on that skips most of its pages.
+    """
 
     name: str
     fields: Mapping[str, str]
     partition: str | None = None
     key_width: int = 1
+    sorted_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -85,6 +89,11 @@ RAW_CUSTOMERS = Table(
 ORDER_KEYED_TABLES = (RAW_ORDERS, RAW_SHIPMENTS, RAW_LINKS)
 RAW_TABLES = (*ORDER_KEYED_TABLES, RAW_BATCHES, RAW_CUSTOMERS)
 
+# The deliveries that the sources say they sent. Rows may repeat, but are never corrected.
+SOURCE_MANIFEST = Table(
+    "source_manifest", {"delivery_id": "bigint", "table_name": "string", "stated_rows": "bigint", "extract_day": "int"}
+)
+
 
 def raw_table(name: str) -> Table:
     """The extract that a user refers to by its name."""
@@ -109,8 +118,17 @@ TRANSIT_LANES = Table(
 )
 REGION_UNITS = Table("ref_region_units", {"region": "string", "business_unit": "string"})
 ROLE_UNITS = Table("ref_role_units", {"principal": "string", "business_unit": "string"})
+KPI_TARGETS = Table(
+    "ref_kpi_targets", {"plant_id": "string", "measure": "string", "target_value": "double"}, key_width=2
+)
+
+MASTER_TABLES = (PLANTS, PRODUCTS, FAMILY_LEADS, TRANSIT_LANES, REGION_UNITS, ROLE_UNITS, KPI_TARGETS)
+
+# Pending changes to the plants and products, in revisions that the two share.
 
-MASTER_TABLES = (PLANTS, PRODUCTS, FAMILY_LEADS, TRANSIT_LANES, REGION_UNITS, ROLE_UNITS)
+_REVISION = {"revision": "int", "withdrawn": "boolean"}
+PLANT_CHANGES = Table("ref_plant_changes", {"plant_id": "string", **_REVISION, **PLANTS.fields}, key_width=2)
+PRODUCT_CHANGES = Table("ref_product_changes", {"product_id": "string", **_REVISION, **PRODUCTS.fields}, key_width=2)
 
 # Dimensions, stored alike in silver and gold.
 
@@ -131,6 +149,7 @@ SILVER_BATCHES = Table(
         "month_index": "int",
     },
     partition="month_index",
+    sorted_by="batch_id",
 )
 SILVER_LINES = Table(
     "fact_order_line_silver",
@@ -149,6 +168,7 @@ SILVER_LINES = Table(
         "month_index": "int",
     },
     partition="month_index",
+    sorted_by="order_id",
 )
 GOLD_BATCHES = Table(
     "fact_batch_gold", {**SILVER_BATCHES.fields, "deviation_flag": "boolean"}, partition="month_index"
@@ -165,4 +185,5 @@ GOLD_LINES = Table(
         "backorder": "boolean",
     },
     partition="month_index",
+    sorted_by="business_unit",
 )

@@ -29,7 +29,10 @@ ALERTS = Table(
     partition="due_month",
 )
 WATCHED_ORDERS = Table(
-    "watched_orders", {**ALERTS.fields, "promise": "struct<seen_day: int, day: double>"}, partition="due_month"
+    "watched_orders",
+    {**ALERTS.fields, "promise": "struct<seen_day: int, day: double>"},
+    partition="due_month",
+    sorted_by="order_id",
 )
 
 

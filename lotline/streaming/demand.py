@@ -17,7 +17,9 @@ from lotline.streaming.upsert import Fold, follow_with_upserts
 # Both tables are partitioned by periods of four weeks, because a week may straddle two months.
 _PERIOD_DAYS = 4 * DAYS_PER_WEEK
 
-CURRENT_ORDERS = Table("current_orders", {**RAW_ORDERS.fields, "period": "int"}, partition="period")
+CURRENT_ORDERS = Table(
+    "current_orders", {**RAW_ORDERS.fields, "period": "int"}, partition="period", sorted_by="order_id"
+)
 WEEKLY_DEMAND = Table(
     "weekly_demand",
     {

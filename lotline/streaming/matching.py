@@ -32,6 +32,7 @@ MATCHES = Table(
         "seen_month": "int",
     },
     partition="seen_month",
+    sorted_by="order_id",
 )
 
 _SEEN_DAYS = {RAW_ORDERS: "order_seen_day", RAW_SHIPMENTS: "shipment_seen_day"}

@@ -14,7 +14,10 @@ from lotline.streaming.inbox import arrivals
 from lotline.streaming.upsert import Fold, follow_with_upserts
 
 SHIPMENT_STATES = Table(
-    "shipment_states", {**RAW_SHIPMENTS.fields, "status": "string", "report_month": "int"}, partition="report_month"
+    "shipment_states",
+    {**RAW_SHIPMENTS.fields, "status": "string", "report_month": "int"},
+    partition="report_month",
+    sorted_by="order_id",
 )
 
 _STATUS = """

@@ -2,7 +2,7 @@
 
 Corrections arrive months late and none is ever too late, so no watermark could bound a state store.
 The stored table is the state instead. Its partitions follow time, and only those in which a row
-really changes are rewritten.
+really changes are rewritten. Its files are sorted by key, and only the ranges of an instalment's keys are read.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotline.operators.changes import apply_changes, as_change_set, change_set_table, whole_row
-from lotline.operators.joins import near_keys
+from lotline.operators.key_ranges import keys_of
 from lotline.operators.keys import key_hash
 from lotline.operators.reshape import union_all
 from lotline.sources.locations import once
@@ -36,17 +36,17 @@ class Fold:
     derive: Callable[[DataFrame], DataFrame]
 
 
-def planned_changes(stored: StoredTable, instalment: DataFrame, fold: Fold) -> DataFrame:
-    """The change set that folding ``instalment`` into the table amounts to."""
+def plan_changes(stored: StoredTable, instalment: DataFrame, fold: Fold, journal: StoredTable) -> None:
+    """Store in ``journal`` the change set that folding ``instalment`` into the table amounts to."""
     table = stored.table
-    keys = instalment.select(*table.key).distinct()
-    known = near_keys(stored.read_or_empty(), keys, *table.key).join(keys, table.key, "left_semi")
-    folded = (
-        union_all([known.withColumn("before", whole_row(table)), instalment])
-        .groupBy(F.expr(key_hash(*table.key)), *table.key)
-        .agg(*fold.aggregates, F.first("before", ignorenulls=True).alias("before"))
-    )
-    return as_change_set(fold.derive(folded).withColumn("after", whole_row(table)), table)
+    with keys_of(instalment, *table.key) as keys:
+        known = keys.pick(stored.read_or_empty())
+        folded = (
+            union_all([known.withColumn("before", whole_row(table)), instalment])
+            .groupBy(F.expr(key_hash(*table.key)), *table.key)
+            .agg(*fold.aggregates, F.first("before", ignorenulls=True).alias("before"))
+        )
+        journal.overwrite(as_change_set(fold.derive(folded).withColumn("after", whole_row(table)), table))
 
 
 def follow_with_upserts(
@@ -66,7 +66,7 @@ def follow_with_upserts(
 
     def upsert(instalment: DataFrame, number: int) -> None:
         is_planned = journal.location / f"_INSTALMENT_{number}"
-        once(is_planned, lambda: journal.overwrite(planned_changes(stored, instalment, fold)))
+        once(is_planned, lambda: plan_changes(stored, instalment, fold, journal))
         changed = apply_changes(stored, journal.read())
         if afterwards:
             afterwards(instalment, changed)

@@ -10,14 +10,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from lotline.crosscheck import crosscheck_sql
-from lotline.sources.layout import source_path
-from lotline.sources.tables import MASTER_TABLES, RAW_TABLES
 
 
 def run_duckdb(raw_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in (*RAW_TABLES, *MASTER_TABLES):
-            connection.read_parquet(source_path(raw_dir, table)).create_view(table.name)
+        for path in Path(raw_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 

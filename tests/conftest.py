@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from lotline.operators import joins
+from lotline.operators import joins, key_ranges
 from lotline.plans.build import build_lake
 from lotline.session import start_session
 from lotline.sources.layout import Lake
@@ -45,8 +45,7 @@ def at_either_size(request, monkeypatch) -> None:
     """Run a test twice, the second time as if every table were beyond the library's size checks."""
     if request.param == "large tables":
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-        monkeypatch.setattr(joins, "MIN_PREFILTERED_BYTES", 0)
-        monkeypatch.setattr(joins, "MAX_BROADCAST_PREFIXES", 50)
+        monkeypatch.setattr(key_ranges, "_MAX_RUNS", 50)
 
 
 @pytest.fixture(scope="session")

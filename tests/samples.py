@@ -11,7 +11,10 @@ import pyarrow.parquet as pq
 
 from lotline.sources.tables import (
     FAMILY_LEADS,
+    KPI_TARGETS,
+    PLANT_CHANGES,
     PLANTS,
+    PRODUCT_CHANGES,
     PRODUCTS,
     RAW_BATCHES,
     RAW_CUSTOMERS,
@@ -21,6 +24,7 @@ from lotline.sources.tables import (
     RAW_TABLES,
     REGION_UNITS,
     ROLE_UNITS,
+    SOURCE_MANIFEST,
     TRANSIT_LANES,
     Table,
 )
@@ -36,6 +40,30 @@ MASTER_ROWS = {
     TRANSIT_LANES: [("North", "North", 2), ("North", "South", 6), ("South", "South", 3)],
     REGION_UNITS: [("North", "Unit N"), ("South", "Unit S"), ("East", "Unit E")],
     ROLE_UNITS: [("north_a", "Unit N"), ("north_b", "Unit N"), ("south", "Unit S"), ("vets", "Unit V")],
+    KPI_TARGETS: [
+        ("P1", "otif_pct", 20.0),
+        ("P1", "backorder_rate_pct", 1.0),
+        ("007", "rft_pct", NAN),
+        ("IDLE", "otif_pct", 90.0),
+        ("p1", "rft_pct", 50.0),
+    ],
+    PLANT_CHANGES: [
+        ("007", 1, True, "", ""),
+        ("7", 1, False, "Seven", "East"),
+        ("never listed", 1, True, "", ""),
+        ("P1", 2, False, "Renamed", "East"),
+        ("007", 3, False, "Back", "South"),
+    ],
+    PRODUCT_CHANGES: [("C", 3, True, "", "", 0)],
+    SOURCE_MANIFEST: [
+        *[(1, "raw_orders", 5, 0)] * 2,
+        (2, "raw_orders", 5, 0),
+        (3, "raw_orders", 9000, 29),
+        (4, "raw_orders", 0, 31),
+        (5, "raw_batches", None, 30),
+        (6, "raw_batches", 3, 30),
+        (7, "RAW_ORDERS", 3, 30),
+    ],
 }
 _ARROW_TYPES = {
     "string": pa.string(),

@@ -12,7 +12,7 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_after(module: ModuleType, step: str) -> Iterator[None]:
+def stopping_after(module: ModuleType | type, step: str) -> Iterator[None]:
     original = getattr(module, step)
 
     def run_and_stop(*args, **kwargs):

@@ -6,10 +6,11 @@ import logging
 import pyarrow.parquet as pq
 import pytest
 
+from lotline.access.statements import query_gold
+from lotline.errors import CheckFailed
 from lotline.layers.bronze import RUN_STAMP, append_run, land, read_landed
 from lotline.layers.gold import build_gold, derive_gold, read_gold
 from lotline.layers.history import customer_history
-from lotline.layers.lake import query_gold
 from lotline.layers.silver import calendar_dimension, read_silver, silver_order_lines
 from lotline.layers.star import DIMENSIONS
 from lotline.plans.build import build_bronze_layer, build_gold_layer, build_silver_layer, raw_to_kpi_end_to_end
@@ -27,7 +28,8 @@ def test_bronze_keeps_every_value_and_landing_twice_is_landing_once(spark, dirty
     for table in RAW_TABLES:
         assert sorted(map(repr, bronze[table].collect())) == sorted(map(repr, source[table].collect()))
     assert set(values(read_landed(spark, RAW_ORDERS, str(tmp_path)), RUN_STAMP)) == {5}
-    assert {path.parent.name for path in tmp_path.glob("*/plant_id=007")} == {"raw_orders", "raw_batches"}
+    assert {path.parent.name for path in tmp_path.glob("*/plant_folder=007-*")} == {"raw_orders", "raw_batches"}
+    assert values(spark.read.parquet(f"{tmp_path}/raw_orders"), "plant_id") == values(source[RAW_ORDERS], "plant_id")
 
 
 def test_appending_a_run_again_adds_only_what_is_missing(spark, tmp_path):
@@ -87,6 +89,12 @@ def test_calendar_covers_accepted_rows_only(spark, tmp_path):
     assert days == [(day, day // 30) for day in range(-30, 780)]
 
 
+def test_a_day_beyond_any_calendar_names_its_row(spark, tmp_path):
+    raw_dir = write_sources(tmp_path, batch(), customer(), line("O1"), line("O2", promised_date_day=1.7e12))
+    with pytest.raises(CheckFailed, match="order O2 mentions day 1700000000000"):
+        calendar_dimension(spark, raw_dir)
+
+
 def test_customer_periods_open_on_change_and_on_return(spark, tmp_path):
     versions = [(0, "North"), (5, "North"), (10, None), (10, "South"), (20, "North")]
     raw_dir = write_sources(tmp_path, *(customer(region=region, extract_day=day) for day, region in versions))

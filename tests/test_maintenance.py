@@ -4,22 +4,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline.access.roles import role_lines
+from lotline.analytics.transit import kpi_by_lane
 from lotline.crosscheck import crosscheck_sql
 from lotline.errors import CheckFailed, UnknownRole
 from lotline.layers.bronze import read_landed
 from lotline.layers.gold import derive_gold, read_gold, store_gold
+from lotline.layers.releases import Releases
 from lotline.layers.silver import build_silver, conform, read_silver, store_silver
 from lotline.layers.star import BATCHES, FACTS, LINES
-from lotline.plans import changed_months, kpi_store, merge
+from lotline.measures.kpis import kpi_by_plant
+from lotline.plans import changed_months, merge
 from lotline.plans.backfill import backfill_gold
 from lotline.plans.build import build_lake
 from lotline.plans.changed_months import take_in_late_files
-from lotline.plans.kpi_store import KpiStore
+from lotline.plans.kpi_store import update_kpi_store
 from lotline.plans.master_update import update_master_data
 from lotline.plans.merge import merge_late_files
-from lotline.plans.publish import Releases, publish_gold
+from lotline.plans.publish import publish_gold
 from lotline.plans.refresh import latest_month, rebuild_gold, refresh_gold, refresh_gold_and_compare
 from lotline.quality.reconcile import reconcile_by_plant_month
+from lotline.quality.rules import dq_star_gate
 from lotline.sources.extracts import read_extracts
 from lotline.sources.layout import Lake
 from lotline.sources.storage import StoredTable
@@ -204,7 +208,9 @@ def test_late_rows_in_any_order_and_with_stops_end_in_the_full_build(spark, dirt
             take_in_late_files(spark, late_dir, lake.root, run)
         report = take_in_late_files(spark, late_dir, lake.root, run)
         assert report.where("n_after != n_before - n_removed + n_added").isEmpty()
+        store = update_kpi_store(spark, lake.root)
 
+    assert_same_rows(store, run_duckdb(dirty_dir, crosscheck_sql("lotline.plans", "kpi_totals")))
     gold = read_gold(spark, lake.gold)
     assert_same_rows(gold.lines, expected_table(dirty_dir, "gold_order_lines"))
     assert_same_rows(gold.batches, expected_table(dirty_dir, "gold_batches"))
@@ -235,19 +241,43 @@ def test_a_merge_that_reached_only_silver_is_carried_on_by_the_next_run(spark, t
     assert values(read_gold(spark, lake.gold).lines, "order_id") == ["O1", "O2", "O3"]
 
 
-def test_checksums_find_a_month_that_changed_unasked(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("checksums", [False, True])
+def test_a_month_that_changed_unasked_is_found(spark, tmp_path, monkeypatch, checksums):
     lake = Lake(str(tmp_path / "lake"))
     build_lake(spark, write_sources(tmp_path / "raw", batch(), customer(), line("O1")), lake)
     late_dir, lines = write_sources(tmp_path / "late"), StoredTable(spark, LINES.gold, lake.gold)
 
     def flip_a_flag(*_):
         lines.replace_partitions(lines.read().withColumn("otif", ~F.col("otif")), [0])
-        return {}
 
-    monkeypatch.setattr(changed_months, "refresh_changed_months", flip_a_flag)
+    monkeypatch.setattr(changed_months, "replace_months", flip_a_flag)
+    if checksums:
+        # As if the files had been changed in place, which only their rows can show.
+        monkeypatch.setattr(StoredTable, "versions", lambda stored: {0: "unchanged"})
     with pytest.raises(CheckFailed, match="although it was not refreshed"):
-        take_in_late_files(spark, late_dir, lake.root, run=2)
-    assert values(take_in_late_files(spark, late_dir, lake.root, run=2, checksums=False), "n_after") == [1, 1]
+        take_in_late_files(spark, late_dir, lake.root, run=2, checksums=checksums)
+
+
+def test_every_way_to_bring_gold_up_to_date_leaves_a_star_that_reports_can_use(spark, tmp_path):
+    first = [batch(), customer(), line("O1")]
+    late = [customer("C2", region="South", business_unit="Unit S"), line("O2", customer_id="C2")]
+    all_dir = write_sources(tmp_path / "all", *first, *late)
+    source = Lake(str(tmp_path / "source"))
+    build_lake(spark, all_dir, source)
+
+    def reports(source_dir):
+        return [values(job(spark, source_dir)) for job in (kpi_by_plant, kpi_by_lane, dq_star_gate)]
+
+    wanted, old_gold = reports(source.root), derive_gold(read_extracts(spark, write_sources(tmp_path / "old", *first)))
+    for job in (rebuild_gold, refresh_gold, backfill_gold):
+        lake = Lake(str(tmp_path / job.__name__))
+        read_extracts(spark, all_dir).master.copy_to(lake.master)
+        if job is not backfill_gold:
+            store_gold(old_gold, lake.gold)
+        job(spark, source.silver, lake.gold)
+        assert reports(lake.root) == wanted
+    publish_gold(spark, source.silver, str(tmp_path / "releases"))
+    assert reports(str(tmp_path / "releases")) == reports(str(tmp_path / "releases/release-000001")) == wanted
 
 
 def test_a_role_is_revoked_at_once_and_a_new_plant_admits_its_lines(spark, tmp_path):
@@ -268,21 +298,6 @@ def test_a_role_is_revoked_at_once_and_a_new_plant_admits_its_lines(spark, tmp_p
     assert values(role_lines(spark, lake.root, "north_b"), "order_id") == ["O1", "O2"]
 
 
-def test_a_store_increment_counts_once_after_a_stop_and_a_repeat(spark, dirty_dir, tmp_path):
-    extracts, store = read_extracts(spark, dirty_dir), KpiStore(spark, str(tmp_path))
-    store.advance(extracts, 300)
-    with stopping_after(kpi_store, "apply_changes"), pytest.raises(Stopped):
-        store.advance(extracts, 749)
-    store.advance(extracts, 749)
-    settled = data_files(tmp_path)
-    store.advance(extracts, 749)
-    store.advance(extracts, 300)
-    assert data_files(tmp_path) == settled
-    assert_same_rows(store.read(), run_duckdb(dirty_dir, crosscheck_sql("lotline.plans", "kpi_store_update")))
-    by_unit = run_duckdb(dirty_dir, crosscheck_sql("lotline.measures", "kpi_by_business_unit"))
-    assert_same_rows(store.measures("business_unit"), by_unit)
-
-
 def test_a_full_build_supersedes_a_merge_that_had_stopped(spark, tmp_path):
     lake = Lake(str(tmp_path / "lake"))
     raw_dir = write_sources(tmp_path / "raw", batch(), customer(), line("O1"))

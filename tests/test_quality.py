@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline.errors import CheckFailed
+from lotline.exports.bi_files import measures_path, write_measures
 from lotline.layers.gold import derive_gold, store_gold
 from lotline.layers.silver import conform
 from lotline.layers.star import BATCHES, LINES
+from lotline.plans.build import build_layers
 from lotline.quality.accounting import require_balanced, row_accounts
-from lotline.quality.arrivals import check_manifest, extract_volume_check, late_arrival_profile
+from lotline.quality.arrivals import check_manifest, extract_manifest_check, extract_volume_check, late_arrival_profile
 from lotline.quality.profiles import repeated_key_report
 from lotline.quality.quarantine import quarantine_order_lines
 from lotline.quality.ranges import require_one_row_per_group
@@ -18,6 +20,7 @@ from lotline.quality.reconcile import reconcile_measures
 from lotline.quality.rules import dq_raw_rules, star_rule_report
 from lotline.quality.unconformed import unconformed_measures
 from lotline.sources.extracts import read_extracts
+from lotline.sources.layout import Lake
 from lotline.sources.tables import RAW_LINKS
 from tests.comparing import assert_same_rows, values
 from tests.samples import batch, customer, line, link, order, shipment, write_sources
@@ -93,6 +96,15 @@ def test_reconciliation_stores_its_report_and_then_fails(spark, clean_dir, tmp_p
     assert values(spark.read.parquet(f"{tmp_path}/reconciliation_verdict"), "all_match") == [False]
 
 
+def test_reconciliation_finds_a_row_that_bronze_has_lost(spark, clean_dir, tmp_path):
+    sent, lake = read_extracts(spark, clean_dir), Lake(str(tmp_path))
+    write_measures(build_layers(sent.replace({RAW_LINKS: sent[RAW_LINKS].limit(1)}), lake), lake.exports)
+    with pytest.raises(CheckFailed, match="n_order_lines"):
+        reconcile_measures(spark, clean_dir, published_path=measures_path(lake.exports))
+    with pytest.raises(ValueError, match="not a folder of raw extracts"):
+        reconcile_measures(spark, lake.root, published_path=measures_path(lake.exports))
+
+
 def test_totals_by_quantity_ranges_equal_totals_by_pairing(spark, dirty_dir, as_on_large_data):
     extracts = read_extracts(spark, dirty_dir)
     assert_same_rows(unconformed_measures(extracts, max_paired=0), unconformed_measures(extracts, max_paired=10**6))
@@ -151,3 +163,17 @@ def test_a_manifest_must_state_the_delivered_row_counts(spark, clean_dir):
         check_manifest(spark, clean_dir, {**stated, "raw_orders": 3})
     with pytest.raises(ValueError, match="invoices"):
         check_manifest(spark, clean_dir, {"invoices": 1})
+
+
+def test_received_rows_against_the_delivery_manifest(spark, tmp_path):
+    received = [order("O1", extract_day=0) * 10, order("O2", extract_day=29), order("O3", extract_day=31), customer()]
+    report = extract_manifest_check(spark, write_sources(tmp_path / "raw", *received), str(tmp_path))
+    assert values(report) == [
+        ("RAW_ORDERS", 30, 1, 3, 0, -3, "missing"),
+        ("raw_batches", 30, 2, None, 0, None, "unstated"),
+        ("raw_customers", 40, 0, None, 1, None, "unlisted"),
+        ("raw_orders", 0, 2, 10, 10, 0, "match"),
+        ("raw_orders", 29, 1, 9000, 1, -8999, "short"),
+        ("raw_orders", 31, 1, 0, 1, 1, "excess"),
+    ]
+    assert values(spark.read.parquet(f"{tmp_path}/manifest_check_verdict")) == [(False, 5)]

@@ -1,15 +1,18 @@
 """Properties of the executed plans that decide whether a job still works on a thousand times the data."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline.layers.bronze import read_landed
 from lotline.layers.gold import derive_gold, promote, read_gold
 from lotline.layers.star import LINES
 from lotline.measures.request import measure_request
-from lotline.operators import joins
+from lotline.operators.key_ranges import Keys
 from lotline.plans.refresh import latest_month, replace_months
 from lotline.sources.extracts import read_extracts
 from lotline.sources.literals import literal_rows
@@ -20,6 +23,7 @@ from lotline.sources.tables import (
     RAW_BATCHES,
     RAW_CUSTOMERS,
     RAW_LINKS,
+    RAW_ORDERS,
     RAW_TABLES,
     SILVER_LINES,
     Table,
@@ -81,23 +85,28 @@ def test_orders_shipments_and_links_are_cut_before_their_only_shuffle(spark, dir
     assert plan.count(" Sort [") == 6
 
 
-def test_only_the_history_near_an_increment_goes_into_its_join(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MIN_PREFILTERED_BYTES", 0)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_PREFIXES", 50)
-    odd_ids = ["", " OL-00007", "ol-00007", "Ö", "OL-" + "0" * 3000]
-    issued = [f"OL-{number:05d}" for number in range(10_000)]
-    wanted = [*odd_ids, issued[1234], *issued[9000::3]]
-    history, keys = (literal_rows(spark, zip(ids), "id string") for ids in ([*odd_ids, *issued, None], wanted))
-    kept = values(joins.near_keys(history, keys, "id"))
-    assert set(wanted) <= set(kept) and len(kept) < 1300
-    assert joins.near_keys(history, keys.where("false"), "id").isEmpty()
+def test_a_read_of_some_plants_opens_only_their_bronze_folders(spark, dirty_dir, built, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    sent = values(read_extracts(spark, dirty_dir)[RAW_ORDERS], "plant_id")
+    for plants in (["P1"], ["", "P" * 300, "a/b=%20c", "__HIVE_DEFAULT_PARTITION__"]):
+        rows = read_landed(spark, RAW_ORDERS, built(dirty_dir).bronze, plants)
+        assert values(rows, "plant_id") == [plant for plant in sent if plant in plants]
+        assert re.search(r"PartitionFilters: \[[^]]*plant_folder", executed_plan(rows))
+
+
+def test_files_are_sorted_by_what_readers_filter_on(dirty_dir, built):
+    sorted_by = {"bronze/raw_orders": "order_id", "silver/fact_order_line_silver": "order_id", "gold/fact_order_line_gold": "business_unit"}
+    for table, column in sorted_by.items():
+        for path in Path(built(dirty_dir).root, table).rglob("part-*.parquet"):
+            stored = pq.ParquetFile(path).read([column])[column].drop_null().to_pylist()
+            assert stored == sorted(stored)
 
 
 def test_picking_out_keys_never_shuffles_all_rows_of_a_hot_one(spark, empty_dir, in_miniature, at_either_size):
     links = spark.range(3_000, numPartitions=4).selectExpr(
         "if(id % 30 = 1, string(id), 'hot') AS order_id", "string(id) AS batch_id", "int(id) AS extract_day"
     )
-    keys = literal_rows(spark, [("hot",), ("31",), ("absent",)], "order_id string")
+    keys = Keys(literal_rows(spark, [("hot",), ("31",), ("absent",)], "order_id string"))
     picked = read_extracts(spark, empty_dir).replace({RAW_LINKS: links}).restricted_to(keys, RAW_LINKS)
     current = picked.current(RAW_LINKS)
     assert values(current) == [("31", "31", 31), ("hot", "2999", 2999)]

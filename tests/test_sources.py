@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lotline.errors import CheckFailed
 from lotline.operators.changes import apply_changes, changes_between
-from lotline.sources import master
+from lotline.sources import deliveries, master
 from lotline.sources.deliveries import delivery_report, gate_delivery_folder
 from lotline.sources.extracts import read_extracts
 from lotline.sources.flat_files import read_csv, write_csv, write_json_object
@@ -21,6 +21,7 @@ from lotline.sources.storage import StoredTable
 from lotline.sources.tables import PLANTS, RAW_ORDERS, ROLE_UNITS, Table
 from tests.comparing import data_files, values
 from tests.samples import order, write_sources
+from tests.stopping import Stopped, stopping_after
 
 MONTHLY = Table("monthly", {"name": "string", "month_index": "int"}, partition="month_index")
 
@@ -151,6 +152,26 @@ def test_gate_lands_compatible_deliveries_and_records_refusals(spark, tmp_path):
         gate_delivery_folder(spark, str(inbox), "raw_orders", raw_dir)
 
 
+def test_gate_refuses_empty_and_unreachable_files_and_can_be_run_again(spark, tmp_path):
+    orders = read_extracts(spark, write_sources(tmp_path / "raw", order("O1")))[RAW_ORDERS]
+    inbox, landing = tmp_path / "inbox", str(tmp_path / "landing")
+    for name in ("first", "cut off"):
+        orders.write.parquet(str(inbox / name))
+    # Made up for the test: a transfer that broke off before its first byte.
+    (inbox / "cut off/part-00001.parquet").touch()
+    with stopping_after(deliveries, "judge_deliveries"), pytest.raises(Stopped):
+        gate_delivery_folder(spark, str(inbox), "raw_orders", landing)
+    verdicts = gate_delivery_folder(spark, str(inbox), "raw_orders", landing)
+    assert values(verdicts, "delivery", "reason") == [("cut off", "empty files: 1"), ("first", None)]
+    landed = data_files(f"{landing}/raw_orders.parquet")
+
+    orders.write.mode("overwrite").parquet(str(inbox / "cut off"))
+    gate_delivery_folder(spark, str(inbox), "raw_orders", landing)
+    assert values(delivery_report(spark, RAW_ORDERS, landing, "qty_ordered"), "accepted", "n_landed") == [(True, 1)] * 2
+    assert landed and landed.items() <= data_files(f"{landing}/raw_orders.parquet").items()
+    assert deliveries._first_drift(f"file://{tmp_path}/gone.parquet", RAW_ORDERS.fields)[2].startswith("unreadable")
+
+
 def test_master_data_is_imported_from_json_whole_or_not_at_all(spark, tmp_path):
     document, raw_dir = tmp_path / "master.json", tmp_path / "raw"
 
