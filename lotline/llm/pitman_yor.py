@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -139,15 +140,18 @@ class _Codes:
     least_count: int | None
     bits: int
 
-    def with_values(self, dishes: DataFrame, words: DataFrame, names: Sequence[str]) -> tuple[DataFrame, Broadcast]:
+    @contextmanager
+    def with_values(
+        self, dishes: DataFrame, words: DataFrame, names: Sequence[str]
+    ) -> Iterator[tuple[DataFrame, Broadcast]]:
         """Bring the columns ``names`` of ``words`` to the blocks: by join for rare words, else by broadcast."""
         is_frequent = F.ifnull(F.col("count") >= self.least_count, F.lit(False))
         fetched = words.where(is_frequent).select("word", *names).toArrow().sort_by("word")
+        frequent_values = share(words.sparkSession, {name: numbers(fetched, name) for name in names})
         wanted = dishes.select("block_id", F.explode("rare").alias("word"))
         answers = wanted.join(words.where(~is_frequent).hint("shuffle_hash"), "word").groupBy("block_id")
-        rare_values = answers.agg(F.collect_list(F.struct("word", *names)).alias("rare_values"))
-        frequent_values = share(words.sparkSession, {name: numbers(fetched, name) for name in names})
-        return dishes.drop("rare").join(rare_values, "block_id", "left"), frequent_values
+        with settled(answers.agg(F.collect_list(F.struct("word", *names)).alias("rare_values"))) as rare_values:
+            yield dishes.drop("rare").join(rare_values, "block_id", "left"), frequent_values
 
     def open(self, batches: Batches, frequent_values: Broadcast) -> Iterator[tuple[int, np.ndarray, dict]]:
         """For each block from ``with_values``: its id, its dishes, and ``word`` and every value indexed by code."""
@@ -262,7 +266,8 @@ def _sample(
     for sweep in range(sampler.burn_in + sampler.samples + 1):
         with state.pop_all():
             if sweep:
-                repeated = state.enter_context(settled(_reseat(repeated, words, codes, sampler, sweep)))
+                with codes.with_values(repeated, words, ["tables", "parent"]) as served:
+                    repeated = state.enter_context(settled(_reseat(*served, codes, sampler, sweep)))
                 words = _with_tables(words, _tally(repeated, codes, beyond=1))
             drawn = _parent_tables(sampler, sweep, parent_tables, n_types)
             words = state.enter_context(settled(words.withColumn("parent_tables", drawn)))
@@ -284,9 +289,7 @@ def _with_tables(words: DataFrame, extra: DataFrame) -> DataFrame:
     return words.drop(*totals, "parent").join(extra.hint("shuffle_hash"), "word", "left").withColumns(totals)
 
 
-def _reseat(repeated: DataFrame, words: DataFrame, codes: _Codes, sampler: Sampler, sweep: int) -> DataFrame:
-    blocks, frequent_values = codes.with_values(repeated, words, ["tables", "parent"])
-
+def _reseat(blocks: DataFrame, frequent_values: Broadcast, codes: _Codes, sampler: Sampler, sweep: int) -> DataFrame:
     def reseat(batches: Batches) -> Batches:
         for block_id, dishes, values in codes.open(batches, frequent_values):
             context, word = dishes["context"], dishes["word"]
@@ -314,9 +317,7 @@ def _noise(sampler: Sampler, sweep: int, *words: np.ndarray) -> np.ndarray:
 
 
 def _pair_weights(seating: _Seating, codes: _Codes, sampler: Sampler, max_frequent: int) -> WeightTable:
-    blocks, frequent_values = codes.with_values(seating.dishes, seating.words, ["mean_tables", "mean_parent"])
-
-    def weigh(batches: Batches) -> Iterator[np.ndarray]:
+    def weigh(frequent_values: Broadcast, batches: Batches) -> Iterator[np.ndarray]:
         for _, dishes, values in codes.open(batches, frequent_values):
             context, word = dishes["context"], dishes["word"]
             tables = np.maximum(dishes["sampled_tables"] / sampler.samples, 1)
@@ -325,7 +326,8 @@ def _pair_weights(seating: _Seating, codes: _Codes, sampler: Sampler, max_freque
             key = hash_rows(values["word"][context], values["word"][word])
             yield _PAIR_WEIGHT.of(key, frequency_level(dishes["customers"]), np.log10(1 + own / inherited))
 
-    return WeightTable.store(blocks, weigh, _PAIR_WEIGHT, seating.n_dishes, max_frequent)
+    with codes.with_values(seating.dishes, seating.words, ["mean_tables", "mean_parent"]) as (blocks, frequent):
+        return WeightTable.store(blocks, partial(weigh, frequent), _PAIR_WEIGHT, seating.n_dishes, max_frequent)
 
 
 def _word_weights(words: DataFrame, n_types: int, sampler: Sampler, max_frequent: int) -> WeightTable:
