@@ -50,11 +50,12 @@ class Rules:
         return self.base_failed() | symbols | lines
 
 
-def judge_by_host(docs: DataFrame, host: str | Column, rules: Rules = Rules(), max_host_rate: float = 0.5) -> DataFrame:
+def judge_by_host(docs: DataFrame, host: str | Column, rules: Rules = Rules(), min_yield: float = 0.5) -> DataFrame:
     """Give every row its ``doc_id``, the ``SIGNALS`` of its text, its own failures and its host's verdict.
 
-    ``kept`` is false if the document fails a base rule, or if ``host_rate``, the shrunk share of its host's
-    documents that fail any rule, is above ``max_host_rate``. A rate that equals the limit passes.
+    ``host_rate`` is the shrunk share of the host's documents that fail any rule. A host is rejected if the share
+    that passes is less than ``min_yield`` times that of a usual host; at exactly that it stays. ``kept`` is false
+    if the document fails a base rule or its host is rejected.
 
     A null text has no words and fails. Documents with a null host are judged together, as one host. Repeated rows
     each count and are each returned, other columns are ignored, and no documents give no rows.
@@ -63,13 +64,14 @@ def judge_by_host(docs: DataFrame, host: str | Column, rules: Rules = Rules(), m
     measured = docs.select("doc_id", host.alias("host"), text_signals().alias("signals"))
     failures = {"base_failed": rules.base_failed(), "any_failed": rules.any_failed()}
     judged = stage(measured.select("doc_id", "host", "signals.*")).withColumns(failures)
-    rates = stage(shrunk_failure_rates(judged).select("host", "host_rate"))
+    host_passed = (1 - F.col("host_rate") >= min_yield * (1 - F.col("usual_rate"))).alias("host_passed")
+    rates = stage(shrunk_failure_rates(judged).select("host", "host_rate", host_passed))
     rated = join_null_safe(judged, F.broadcast(rates) if fits_broadcast(rates) else rates, ["host"], "inner")
-    return rated.withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= max_host_rate))
+    return rated.withColumn("kept", ~F.col("base_failed") & F.col("host_passed"))
 
 
 def shrunk_failure_rates(judged: DataFrame) -> DataFrame:
-    """Per ``host``: ``n_docs``, ``n_failed`` by ``any_failed``, and the posterior mean of its rate, ``host_rate``.
+    """Per ``host``: ``n_docs``, ``n_failed``, the prior mean ``usual_rate`` and the posterior mean ``host_rate``.
 
     The prior is fitted by Kleinman's method of moments with every host weighing the same, so that one huge host
     cannot pass off its own rate as the norm.
@@ -81,7 +83,8 @@ def shrunk_failure_rates(judged: DataFrame) -> DataFrame:
     # How strongly two documents of one host agree: the spread of the rates beyond what sampling explains.
     agreement = (variance / (mean * (1 - mean)) - noise) / (1 - noise) if variance and noise < 1 else 0
     strength = min(max(1 / agreement - 1, weakest), strongest) if agreement > 0 else strongest
-    return hosts.withColumn("host_rate", (F.col("n_failed") + strength * (mean or 0)) / (F.col("n_docs") + strength))
+    shrunk = (F.col("n_failed") + strength * F.col("usual_rate")) / (F.col("n_docs") + strength)
+    return hosts.withColumn("usual_rate", F.lit(mean or 0.0)).withColumn("host_rate", shrunk)
 
 
 def text_signals(text: str | Column = "text") -> Column:

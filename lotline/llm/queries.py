@@ -79,7 +79,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text signals and whether it is kept. Documents have no URL, so their source is their host."""
     return judge_by_host(read_table(spark, tables_dir, "documents"), "source").select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),
-        *("any_failed", "host", "host_rate"),
+        *("any_failed", "host", "host_rate", "host_passed"),
     )
 
 

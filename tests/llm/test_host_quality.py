@@ -42,6 +42,12 @@ def test_a_large_bad_host_loses_its_good_pages_but_a_small_one_does_not(spark, a
     assert kept == {site: good for site, (good, _) in pages.items() if site != "spam"}
 
 
+def test_hosts_are_not_blamed_for_what_is_usual_everywhere(spark):
+    chance = random.Random(4)
+    rows = [(n, f"site{n % 3}", prose(chance, 60 if n % 5 == 0 else 9)) for n in range(300)]
+    assert judge_by_host(literal_rows(spark, rows, DOCUMENTS), "site").where("kept").count() == 60
+
+
 def test_shrunk_rates_are_nearer_the_truth_than_raw_ones(spark):
     chance = random.Random(3)
     truth = [chance.betavariate(2, 8) for _ in range(400)]
