@@ -127,7 +127,8 @@ def _unsettled(texts: DataFrame, distinct: DataFrame, shingle_words: int, partit
                 yield np.rec.fromarrays([segments.signatures[filled] << 1, owners], posting).view(posting, np.ndarray)
 
     n_shingles = distinct.agg(F.sum("n_shingles")).first()[0] or 0
-    shared = _matched(texts.select("text"), post, posting, n_shingles * min(3 * (1 - partition.threshold), 2))
+    in_order = texts.sortWithinPartitions("doc_id", "text").select("text")
+    shared = _matched(in_order, post, posting, n_shingles * min(3 * (1 - partition.threshold), 2))
     counts = shared.groupBy(F.expr("owner & -2 AS owner")).agg(
         F.expr("count_if(owner & 1 = 0) AS home_shared"), F.expr("count_if(owner & 1 = 1) AS guest_shared")
     )
@@ -200,7 +201,8 @@ def _matched(
 
     A posting's ``key`` is its signature and then a bit for a deletion. Where a task has many postings of one key,
     a few go to the signature's shard as witnesses and the rest are passed through by way of any shard. So a
-    signature of a third of all sets crowds no task.
+    signature of a third of all sets crowds no task. The order of ``rows`` must be the same if a task is retried,
+    or it could send a posting the other way.
     """
     asked = Kind("asked", posting, lambda records: records["key"])
     passed_fields = [(f"passed_{name}", posting[name]) for name in posting.names]
