@@ -78,7 +78,8 @@ def _keywords(known: DataFrame, min_similarity: float) -> list[str]:
     """Terms of which a matching passage must have one: all but the lightest, which cannot reach the cosine alone."""
     lightest_first = Window.partitionBy("template").orderBy("unit", "term")
     reach = known.withColumn("reach", F.sqrt(F.sum(F.pow("unit", 2)).over(lightest_first)))
-    return [row.term for row in reach.where(F.col("reach") >= min_similarity - 1e-8).select("term").distinct().collect()]
+    necessary = reach.where(F.col("reach") >= min_similarity - 1e-8)
+    return [row.term for row in necessary.select("term").distinct().collect()]
 
 
 def _passages(keywords: Sequence[str]) -> Column:

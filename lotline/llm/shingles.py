@@ -36,7 +36,8 @@ class ShingleSets:
         counts = np.maximum(words.counts - shingle_words + 1, 0)
         short = np.flatnonzero((counts == 0) & (words.counts > 0))
         text, place = spread(words.counts[short])
-        whole = run_sums(hash_rows(words.hashes[words.bounds[short][text] + place], place), bounds_of(words.counts[short]))
+        placed = hash_rows(words.hashes[words.bounds[short][text] + place], place)
+        whole = run_sums(placed, bounds_of(words.counts[short]))
         tokens = np.insert(tokens, bounds_of(counts)[short], hash_rows(whole))
         counts[short] = 1
         bounds = bounds_of(counts)
@@ -124,7 +125,8 @@ class Partition:
         sizes = np.bincount(np.repeat(bounds_of(counts)[:-1], sets.sizes) + number, minlength=counts.sum())
         set_of, number = spread(counts)
         reached = np.append(np.uint64(0), np.cumsum(sets.tokens))[bounds_of(sizes)]
-        return Segments(set_of, number, sizes, hash_rows(self._band(sets.sizes, guest)[set_of], number) + np.diff(reached))
+        signatures = hash_rows(self._band(sets.sizes, guest)[set_of], number) + np.diff(reached)
+        return Segments(set_of, number, sizes, signatures)
 
     def _band(self, sizes: np.ndarray, guest: bool) -> np.ndarray:
         return np.searchsorted(self._tops, sizes) + guest

@@ -73,7 +73,7 @@ class Verifier:
         if not self.every_link:
             one, other = np.arange(len(ids)), _roots(len(ids), one, other, np.flatnonzero(ids == cell)[:1])
         proper = ids[one] != ids[other]
-        return pa.table({"cell": np.full(proper.sum(), cell), "doc_id": ids[one][proper], "other_id": ids[other][proper]})
+        return pa.table({"cell": np.full(len(one), cell), "doc_id": ids[one], "other_id": ids[other]}).filter(proper)
 
 
 def intersection_sizes(sets: ShingleSets, left: np.ndarray, right: np.ndarray) -> np.ndarray:

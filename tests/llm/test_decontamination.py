@@ -47,13 +47,14 @@ def test_hits_equal_a_direct_search(spark, width, min_containment, block_bytes):
     for _ in range(60):
         quoted = edited(chance, chance.choice(texts), chance.randint(0, 2)).replace(" ", chance.choice([" ", ",\n"]))
         docs.append(" ".join([prose(chance, chance.randint(0, 9)), quoted.title(), chance.choice(["", *texts])]))
-    found = find_contamination(documents(spark, docs), literal_rows(spark, items, ITEMS), width, min_containment, block_bytes)
+    benchmark = literal_rows(spark, items, ITEMS)
+    found = find_contamination(documents(spark, docs), benchmark, width, min_containment, block_bytes)
     expected = [(n, *hits_by_hand(text, items, width, min_containment)) for n, text in enumerate(docs)]
     assert values(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == expected
 
 
 def test_spans_are_merged_and_never_run_from_one_document_into_the_next(spark):
-    docs = literal_rows(spark, enumerate(["x a b c y c d", "a b", "x a", "b x"]), "doc_id long, text string").coalesce(1)
+    docs = documents(spark, ["x a b c y c d", "a b", "x a", "b x"]).coalesce(1).sortWithinPartitions("doc_id")
     items = literal_rows(spark, [(1, "a b"), (2, "b c"), (3, "c d")], ITEMS)
     spans = values(find_contamination(docs, items, block_bytes=3), "doc_id", "spans")
     assert spans == [(0, [(1, 4), (5, 7)]), (1, [(0, 2)]), (2, []), (3, [])]

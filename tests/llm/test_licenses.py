@@ -40,7 +40,10 @@ def test_the_closest_template_is_that_of_a_dense_comparison(spark):
     templates = [(name, unit_vector(text)) for name, text in TEMPLATES]
     found = by_doc(scan_licenses(literal_rows(spark, [(n, f"{n}.txt", text) for n, text in enumerate(texts)], FILES)))
     for n, vector in enumerate(map(unit_vector, texts)):
-        cosine, name = max((round(sum(w * t.get(term, 0) for term, w in vector.items()), 9), name) for name, t in templates)
+        cosine, name = max(
+            (round(sum(weight * template.get(term, 0) for term, weight in vector.items()), 9), name)
+            for name, template in templates
+        )
         expected = (name, pytest.approx(cosine)) if cosine >= 0.8 else (None, None)
         assert (found[n].own_license, found[n].similarity) == expected
     assert 10 < sum(row.own_license is None for row in found.values()) < 100

@@ -27,9 +27,10 @@ def corpus_dir(spark, tmp_path_factory):
     texts += [None, "12 34", "другое письмо", texts[0], texts[1].replace(" ", "\n"), f"{texts[2]} {texts[2][:9]}"]
     texts.append(f"{prose(chance, 80, SYLLABLES['north'])} {item}")
     rows = [(n, text, dict(enumerate(languages)).get(n), f"s{n % 2}") for n, text in enumerate(texts)]
+    labels = [(n, int(n in TOXIC)) for n in range(0, TOXIC.stop, 2)]
     tables = {
         "documents": literal_rows(spark, rows, DOCUMENTS),
-        "labels": literal_rows(spark, [(n, int(n in TOXIC)) for n in range(0, TOXIC.stop, 2)], "doc_id long, toxic int"),
+        "labels": literal_rows(spark, labels, "doc_id long, toxic int"),
         "benchmark": literal_rows(spark, [(1, item)], "item_id long, text string"),
     }
     for name, table in tables.items():

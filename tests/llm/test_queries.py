@@ -49,7 +49,8 @@ def test_selection_on_held_out_labels(spark, tables_dir):
 
 
 def test_rules_blame_documents_that_are_labelled_poor(spark, tables_dir):
-    labelled = queries.quality_verdicts(spark, tables_dir).join(queries.read_table(spark, tables_dir, "labels"), "doc_id")
+    labels = queries.read_table(spark, tables_dir, "labels")
+    labelled = queries.quality_verdicts(spark, tables_dir).join(labels, "doc_id")
     assert share_of(labelled.where("n_words >= 50"), "any_failed = (quality = 0)") >= 0.98
     assert share_of(labelled, "kept = NOT base_failed") == 1
 

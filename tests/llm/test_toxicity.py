@@ -82,7 +82,7 @@ def test_held_out_texts_are_told_apart(model):
 
 def test_pairs_and_unseen_inflections_count_but_length_does_not(model):
     harmless = "wet ka lo sock mi nu pe ra " * 2
-    texts = [harmless, harmless * 2000, harmless + "WET sock!", harmless + "grubniks", harmless * 900 + "ka snarf " * 900]
+    texts = [harmless, harmless * 2000, harmless + "WET sock!", harmless + "grubniks", (harmless + "ka snarf ") * 900]
     assert (model.predict(pa.array(texts))[0] >= 0.3).tolist() == [False, False, True, True, True]
 
 

@@ -52,7 +52,8 @@ def test_the_stack_holds_the_open_prefixes_outermost_first(spark, as_on_large_da
 def test_repeated_pages_odd_rules_and_clashing_columns(spark):
     pages = literal_rows(spark, [(1, "http://a.b"), (1, "http://a.b"), (None, "http://c/")], PAGES)
     rules = [("B", None, "block"), ("b", "", "allow"), (None, "/", "block"), ("c", "/", "ban"), ("c", "/", None)]
-    result = judge_urls(with_clashing_columns(pages, "host", "path", "rule", "verdict"), literal_rows(spark, rules, RULES))
+    clashing = with_clashing_columns(pages, "host", "path", "rule", "verdict")
+    result = judge_urls(clashing, literal_rows(spark, rules, RULES))
     assert values(result) == [(None, "c", "/", None, "allow"), *[(1, "a.b", "", "b", "block")] * 2]
 
 

@@ -59,7 +59,8 @@ def test_slices_keep_to_the_limit_but_never_split_an_element():
 def test_a_text_longer_than_a_chunk_is_measured_whole(spark):
     texts = ["a b", "word " * (CHUNK_BYTES // 4), None, "c"]
     counted = per_text(lambda chunk: [split_words(chunk).counts], "n long")
-    assert values(documents(spark, texts).select("doc_id", counted["n"])) == list(enumerate([2, CHUNK_BYTES // 4, 0, 1]))
+    measured = documents(spark, texts).select("doc_id", counted["n"])
+    assert values(measured) == list(enumerate([2, CHUNK_BYTES // 4, 0, 1]))
 
 
 def test_records_reach_one_shard_through_several_shuffles(spark, monkeypatch):
