@@ -6,6 +6,7 @@ Batches have no customer and so no unit. They and the dimensions are the same fo
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ def for_each_principal(role_units: DataFrame, request: Callable[[str], DataFrame
     principals = [row.principal for row in role_units.collect()]
     if not principals:
         return answered("").limit(0)
-    return union_all(run_together(role_units.sparkSession, [lambda name=name: answered(name) for name in principals]))
+    return union_all(run_together(role_units.sparkSession, [partial(answered, name) for name in principals]))
 
 
 def require_known_role(role_units: DataFrame, role: str) -> None:

@@ -19,7 +19,7 @@ from lotline.errors import RefusedStatement
 from lotline.layers.lake import open_master, open_stored_star
 from lotline.layers.star import GOLD_TABLES, LINES, Member, Star
 from lotline.sources.literals import literal_rows
-from lotline.sources.tables import DIM_CUSTOMER, ROLE_UNITS
+from lotline.sources.tables import DIM_CUSTOMER, ROLE_UNITS, Table
 
 MISSES_BY_CUSTOMER = """
     SELECT customer_id, region, n_order_lines, n_missed,
@@ -40,17 +40,17 @@ class Statement:
 
     def __init__(self, spark: SparkSession, text: str):
         self._text = text.strip().rstrip(";")
-        self._members = _members_read(spark, self._text)
+        self._tables = _tables_read(spark, self._text)
 
     def run(self, star: Star) -> DataFrame:
         """The tables are bound within this one plan, so no request can change what another sees."""
-        tables = {GOLD_TABLES[member].name: star[member].select(*GOLD_TABLES[member].columns) for member in self._members}
+        tables = {table.name: star[member].select(*table.columns) for member, table in self._tables.items()}
         bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
         query = self._text.replace("{", "{{").replace("}", "}}")
         return star.spark.sql(f"WITH {bindings} (\n{query}\n)", **tables) if tables else star.spark.sql(self._text)
 
 
-def _members_read(spark: SparkSession, text: str) -> list[Member]:
+def _tables_read(spark: SparkSession, text: str) -> dict[Member, Table]:
     sandbox = spark.newSession()
     sandbox.conf.set("spark.sql.runSQLOnFiles", "false")
     for table in GOLD_TABLES.values():
@@ -70,7 +70,7 @@ def _members_read(spark: SparkSession, text: str) -> list[Member]:
             raise RefusedStatement(f"a statement may only read the gold star, but this one needs a {kind}")
         if kind == "View":
             views.add(node["desc"]["identifier"]["table"])
-    return [member for member, table in GOLD_TABLES.items() if table.name in views]
+    return {member: table for member, table in GOLD_TABLES.items() if table.name in views}
 
 
 def _nodes(tree: object) -> Iterator[dict]:

@@ -81,7 +81,7 @@ def as_landed(rows: DataFrame, raw: Table, run: int) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, raw: Table, bronze_dir: str, plants: Sequence[str] | None = None) -> DataFrame:
-    """A bronze table with the columns of its extract plus the run stamp. With ``plants``, only their folders are read."""
+    """A bronze table with its extract's columns and the run stamp. With ``plants``, only their folders are read."""
     rows = _whole_table(spark, raw, bronze_dir).read()
     if plants is not None:
         in_folders = F.col(PLANT_FOLDER).isin([plant_folder(F.lit(plant)) for plant in plants])

@@ -61,4 +61,5 @@ def calendar_for(lines: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def _day_span(rows: DataFrame, kind: str, days: str) -> DataFrame:
-    return rows.selectExpr(f"'{kind} ' || {kind}_id AS row", f"least({days}) AS earliest", f"greatest({days}) AS latest")
+    name = f"'{kind} ' || {kind}_id AS row"
+    return rows.selectExpr(name, f"least({days}) AS earliest", f"greatest({days}) AS latest")

@@ -78,7 +78,7 @@ class Releases:
         run_together(self.spark, [partial(write, member, months) for member, months in new.items() if months])
 
     def publish(self, gold: Star, versions: Versions | str, members: Collection[Member] = MEMBERS) -> int:
-        """Finish the next release and make it visible, unless these versions are visible. Returns the visible number."""
+        """Finish the next release and show it, unless these versions are visible. Returns the visible number."""
         versions, current = _of_members(versions, members), self.current()
         manifest, release = self._next_manifest(versions), self._release(current + 1)
         if manifest == self._manifest(current):
@@ -100,7 +100,8 @@ class Releases:
     def _manifest(self, number: int) -> dict[Member, list[Part]]:
         release = self._release(number)
         listed = (release / _MANIFEST).read_json() if (release / _VISIBLE).exists() else {}
-        return {m: [Part(*part) for part in listed[table.name]] for m, table in GOLD_TABLES.items() if table.name in listed}
+        member_named = {table.name: member for member, table in GOLD_TABLES.items()}
+        return {member_named[name]: [Part(*part) for part in parts] for name, parts in listed.items()}
 
     def _read(self, member: Member, parts: list[Part]) -> DataFrame:
         table, pieces = GOLD_TABLES[member], []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,8 @@ def drill_through_filter_context(
     By default that is the lines not delivered in full, of the second year or of no month, for the first two
     product families and the first plant region.
     """
-    star, role_units = open_stored_star(spark, source_dir, [LINES, DIM_CUSTOMER]), open_master(spark, source_dir)[ROLE_UNITS]
+    star = open_stored_star(spark, source_dir, [LINES, DIM_CUSTOMER])
+    role_units = open_master(spark, source_dir)[ROLE_UNITS]
     if filters is None:
         filters = {
             "month_index": [*SECOND_YEAR, None],
@@ -51,7 +53,8 @@ def drill_through_filter_context(
             "plant_region": _first_values(star[DIM_PLANT], "region", 1),
             "in_full_delivery": False,
         }
-    return for_each_principal(role_units, lambda name: lines_in_context(star_for_principal(star, role_units, name), filters))
+    secure = partial(star_for_principal, star, role_units)
+    return for_each_principal(role_units, lambda principal: lines_in_context(secure(principal), filters))
 
 
 def _first_values(dimension: DataFrame, column: str, count: int) -> list[str]:

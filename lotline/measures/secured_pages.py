@@ -33,9 +33,9 @@ def pages_per_principal(star: Star, role_units: DataFrame, sample_lines: int) ->
     sampled = mapped.withColumn("place", place).where(F.col("place") <= sample_lines)
     samples = sampled.groupBy("business_unit").agg(*totals(LINES), F.lit("sample").alias("level"))
 
-    by_plant = star.batches.groupBy("plant_id").agg(*totals(BATCHES))
+    by_plant = star.batches.groupBy("plant_id").agg(*totals(BATCHES), F.lit("plant").alias("level"))
     everybody = role_units.agg(F.collect_list("principal")).scalar()
-    batches = by_plant.withColumn("principals", everybody).selectExpr("*", "'plant' AS level", "explode(principals) AS principal")
+    batches = by_plant.withColumn("principals", everybody).withColumn("principal", F.explode("principals"))
     always_shown = role_units.selectExpr("principal", "explode(array('scorecard', 'sample')) AS level")
 
     parts = union_all([grant(union_all([cells, samples]), role_units), batches, always_shown])

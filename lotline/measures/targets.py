@@ -25,7 +25,8 @@ def target_page(star: Star, targets: DataFrame) -> DataFrame:
     """One row for every plant and each of the nine measures, whether or not there is a value or a target."""
     names = [name for name, measure in MEASURES.items() if measure.denominator]
     plants = star[DIM_PLANT].selectExpr("plant_id", "name AS plant_name")
-    actuals = measure_rows(plants.join(answer(star, MeasureRequest(names, ["plant_id"])), "plant_id", "left"), plants.columns)
+    by_plant = plants.join(answer(star, MeasureRequest(names, ["plant_id"])), "plant_id", "left")
+    actuals = measure_rows(by_plant, plants.columns)
     compared = actuals.join(targets.where("NOT isnan(target_value)"), ["plant_id", "measure"], "left")
     difference = F.col("value") - F.col("target_value")
     gap = F.when(F.abs(difference) < TOLERANCE, 0.0).otherwise(difference)
@@ -43,4 +44,5 @@ def kpi_against_target(
     spark: SparkSession, source_dir: str, principal: str | None = None, secured: bool = False
 ) -> DataFrame:
     """Each plant's nine measures beside its targets, with the gap and whether the target is met."""
-    return target_page(open_star_for(spark, source_dir, principal, secured), open_master(spark, source_dir)[KPI_TARGETS])
+    targets = open_master(spark, source_dir)[KPI_TARGETS]
+    return target_page(open_star_for(spark, source_dir, principal, secured), targets)

@@ -93,7 +93,8 @@ def compact_bronze(spark: SparkSession, root: str, target_bytes: int = TARGET_FI
     before = stage(_files_per_plant(spark, bronze_dir, "n_files_before"))
     run_together(spark, compactions.values())
 
-    runs = landed_keys(spark, bronze_dir, "plant_id").groupBy("table_name", "plant_id", F.col(RUN_STAMP).alias("ingested_run"))
+    keys = landed_keys(spark, bronze_dir, "plant_id")
+    runs = keys.groupBy("table_name", "plant_id", F.col(RUN_STAMP).alias("ingested_run"))
     report = runs.agg(F.count("*").alias("n_rows"), F.count_distinct("key").alias("n_keys"))
     for files in (before, _files_per_plant(spark, bronze_dir, "n_files_after")):
         report = join_null_safe(report, files, ["table_name", "plant_id"], "inner")

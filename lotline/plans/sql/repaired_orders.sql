@@ -35,7 +35,8 @@ fixed_batches AS (
     FROM current_batches
 ),
 fixed_links AS (
-    SELECT * REPLACE (coalesce((SELECT meant FROM fixes WHERE kind = 'batch' AND sent = batch_id), batch_id) AS batch_id)
+    SELECT * REPLACE (
+        coalesce((SELECT meant FROM fixes WHERE kind = 'batch' AND sent = batch_id), batch_id) AS batch_id)
     FROM current_links
 ),
 as_sent AS (FROM ({assessed_orders}) WHERE reasons != ''),

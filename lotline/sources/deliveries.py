@@ -40,7 +40,9 @@ def judge_deliveries(spark: SparkSession, deliveries: Mapping[str, str], table:
     unless_files = [(name, len(table.fields) + 1, None, "no files") for name in deliveries]
     findings = [literal_rows(spark, unless_files, _FINDING.ddl), *map(_empty_files, listings, listings.values())]
     if listings:
-        files = union_all(rows.select(F.lit(name).alias("delivery"), "_metadata.file_path") for name, rows in listings.items())
+        files = union_all(
+            listing.select(F.lit(name).alias("delivery"), "_metadata.file_path") for name, listing in listings.items()
+        )
         findings.append(files.mapInPandas(partial(_inspect_files, fields=table.fields), _FINDING.ddl))
     first = union_all(findings).groupBy("delivery").agg(F.expr("min(struct(place, problem_column, reason)) AS found"))
     return first.selectExpr("delivery", "found.reason IS NULL AS accepted", "found.problem_column", "found.reason")

@@ -80,7 +80,8 @@ def test_an_increment_reads_no_row_of_the_history_that_it_does_not_reach(spark,
     report = take_in_late_files(spark, write_sources(tmp_path / "3", *late), lake.root, run=3)
 
     assert values(report.where("refreshed")) == [("batch", 5, 1, 2, 0, 1, True), ("order_line", 5, 1, 2, 1, 2, True)]
-    assert values(update_kpi_store(spark, lake.root), "business_unit", "qty_shipped") == [("Unit N", 20), ("Unit S", 14)]
+    totals = update_kpi_store(spark, lake.root)
+    assert values(totals, "business_unit", "qty_shipped") == [("Unit N", 20), ("Unit S", 14)]
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_gold(spark, lake.gold).lines.collect()
 
@@ -121,7 +122,11 @@ def test_the_store_equals_gold_after_same_day_and_back_dated_arrivals(spark, tmp
 def test_a_repeated_run_gives_the_same_report_and_rewrites_no_file(spark, tmp_path):
     lake = lake_of(spark, tmp_path, batch(), customer(), line("O1"), line("leaves", order_date_day=900))
     late_dir = write_sources(tmp_path / "late", line("O2"), line("O3"), order("leaves", qty_ordered=0, extract_day=41))
-    wanted = [("batch", 0, 1, 1, 0, 0, False), ("order_line", 0, 1, 3, 0, 2, True), ("order_line", 30, 1, 0, 1, 0, True)]
+    wanted = [
+        ("batch", 0, 1, 1, 0, 0, False),
+        ("order_line", 0, 1, 3, 0, 2, True),
+        ("order_line", 30, 1, 0, 1, 0, True),
+    ]
     with stopping_after(changed_months, "replace_months"), pytest.raises(Stopped):
         take_in_late_files(spark, late_dir, lake.root, run=2)
     assert values(take_in_late_files(spark, late_dir, lake.root, run=2)) == wanted

@@ -36,7 +36,8 @@ def test_revisions_end_in_the_full_build_under_the_revised_lists(spark, dirty_di
     assert_same_rows(report, run_duckdb(dirty_dir, crosscheck_sql("lotline.plans", "revised_months")))
     assert set(values(report.where("refreshed"), "revision")) == {1, 3}
     plants = [("P1", "Renamed", "East"), ("007", "Back", "South"), ("7", "Seven", "East"), MASTER_ROWS[PLANTS][2]]
-    revised_dir = write_sources(tmp_path / "revised", dirty_rows(), master={PLANTS: plants, PRODUCTS: MASTER_ROWS[PRODUCTS][:2]})
+    revised = {PLANTS: plants, PRODUCTS: MASTER_ROWS[PRODUCTS][:2]}
+    revised_dir = write_sources(tmp_path / "revised", dirty_rows(), master=revised)
     gold = read_gold(spark, lake.gold)
     assert_same_rows(gold.lines, expected_table(revised_dir, "gold_order_lines"))
     assert_same_rows(gold.batches, expected_table(revised_dir, "gold_batches"))
@@ -56,7 +57,8 @@ def test_a_replay_readmits_orders_and_a_second_one_changes_nothing(spark, dirty_
     now = values(read_gold(spark, lake.gold).lines)
     assert set(accepted) < set(now) and len(now) - len(accepted) == report.where("readmitted").count()
     quarantined = spark.read.parquet(f"{lake.quarantine}/quarantined_orders")
-    assert values(quarantined, "order_id", "reasons") == values(report.where("NOT readmitted"), "order_id", "reasons_after")
+    still_rejected = values(report.where("NOT readmitted"), "order_id", "reasons_after")
+    assert values(quarantined, "order_id", "reasons") == still_rejected
     assert landed.items() <= data_files(lake.bronze).items()
     settled = data_files(lake.root)
     assert values(repair_and_replay(spark, lake.root)) == values(report)
@@ -74,7 +76,8 @@ def test_repairs_stay_in_force_for_later_rows(spark, tmp_path):
 
 def test_compaction_keeps_every_row_through_a_stop_in_the_middle_of_a_table(spark, tmp_path, monkeypatch):
     lake, rows = Lake(str(tmp_path / "lake")), dirty_rows()
-    runs = [read_extracts(spark, write_sources(tmp_path / str(n), rows[n::3], order("x", plant_id=f"only {n}"))) for n in range(3)]
+    folders = [write_sources(tmp_path / str(n), rows[n::3], order("x", plant_id=f"only {n}")) for n in range(3)]
+    runs = [read_extracts(spark, folder) for folder in folders]
     land(runs[0], lake.bronze)
     for number in (2, 3):
         append_run(runs[number - 1], lake.bronze, number)
@@ -108,8 +111,10 @@ def test_compaction_keeps_every_row_through_a_stop_in_the_middle_of_a_table(spar
 
 def test_compaction_aims_at_the_target_size(spark, tmp_path):
     lake = Lake(str(tmp_path / "lake"))
-    source = read_extracts(spark, write_sources(tmp_path / "raw", *(order(f"O{n}") + link(f"O{n}") for n in range(600))))
+    rows = [order(f"O{n}") + link(f"O{n}") for n in range(600)]
+    source = read_extracts(spark, write_sources(tmp_path / "raw", *rows))
     land(source.replace({RAW_LINKS: source[RAW_LINKS].repartition(12)}), lake.bronze)
     size = sum(path.stat().st_size for path in (tmp_path / "lake/bronze" / RAW_LINKS.name).glob("part-*"))
-    report = values(compact_bronze(spark, lake.root, size // 3), "table_name", "n_rows", "n_files_before", "n_files_after")
+    compacted = compact_bronze(spark, lake.root, size // 3)
+    report = values(compacted, "table_name", "n_rows", "n_files_before", "n_files_after")
     assert report == [(RAW_LINKS.name, 600, 12, 3), (RAW_ORDERS.name, 600, 1, 1)]

@@ -95,7 +95,11 @@ def test_a_read_of_some_plants_opens_only_their_bronze_folders(spark, dirty_dir,
 
 
 def test_files_are_sorted_by_what_readers_filter_on(dirty_dir, built):
-    sorted_by = {"bronze/raw_orders": "order_id", "silver/fact_order_line_silver": "order_id", "gold/fact_order_line_gold": "business_unit"}
+    sorted_by = {
+        "bronze/raw_orders": "order_id",
+        "silver/fact_order_line_silver": "order_id",
+        "gold/fact_order_line_gold": "business_unit",
+    }
     for table, column in sorted_by.items():
         for path in Path(built(dirty_dir).root, table).rglob("part-*.parquet"):
             stored = pq.ParquetFile(path).read([column])[column].drop_null().to_pylist()
