@@ -2,8 +2,8 @@
 
 A text's margin is the difference of its two log-likelihoods per token. Two models fitted apart would differ by
 chance in every rare expression, and that noise would drown the few words that matter. So an expression keeps the
-counts of each class only where they differ beyond doubt. All others back off to shared counts, the sum over both
-classes scaled to each class's size, and weigh the same in both models. Words that are too rare to tell anything
+counts of each class only where they differ beyond doubt. All others back off to shared counts, taken over both
+classes and scaled to each one's size, and weigh the same in both models. Words that are too rare to tell anything
 alone, or were never seen, share the counts of their stem where the stem does tell.
 """
 
@@ -71,12 +71,12 @@ class ClassModels:
         strict = replace(smoothing, min_evidence=2 * smoothing.min_evidence)
         own_pair = _differs(_by_class(pair[novel], toxic[novel], len(pairs)), strict) | own_word[word_of]
 
-        kept, freed = _discounted(continuations, own_word, smoothing.discount)
+        kept, freed = _discounted(continuations, np.bincount(word_of), own_word, smoothing.discount)
         totals = (kept + freed).sum(axis=1, keepdims=True)
         unknown = _ratio(freed.sum(axis=1, keepdims=True), totals, 1) / (len(words) + 1)
         continuation = _ratio(kept, totals, 0) + unknown
 
-        kept, freed = _discounted(pair_counts, own_pair, smoothing.discount)
+        kept, freed = _discounted(pair_counts, pair_counts.sum(axis=0), own_pair, smoothing.discount)
         totals, freed = (np.stack([np.bincount(context_of, c, len(words)) for c in by]) for by in (kept + freed, freed))
         backoff = _ratio(freed, totals, 1)
         seen = _ratio(kept, totals[:, context_of], 0) + backoff[:, context_of] * continuation[:, word_of]
@@ -197,11 +197,13 @@ def _differs(counts: np.ndarray, smoothing: Smoothing) -> np.ndarray:
     return differs
 
 
-def _discounted(counts: np.ndarray, own: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
+def _discounted(
+    counts: np.ndarray, shared: np.ndarray, own: np.ndarray, discount: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Per class, the count that each expression keeps and the count that it frees for the lower order."""
-    shares = _ratio(counts.sum(axis=1, keepdims=True), counts.sum(keepdims=True), 0)
+    shares = _ratio(counts.sum(axis=1, keepdims=True), shared.sum(keepdims=True), 0)
     freed = discount * np.where(own, counts > 0, shares)
-    return np.where(own, counts, shares * counts.sum(axis=0)) - freed, freed
+    return np.where(own, counts, shares * shared) - freed, freed
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray, of_nothing: float) -> np.ndarray:
