@@ -59,12 +59,11 @@ def find_contamination(
         _match_block(docs, _Windows.of(items, window_words), min_containment)
         for items in _blocks(benchmark, block_bytes)
     ]
-    spans, item_ids = (F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))) for c in ("spans", "item_ids"))
-    merged = (
-        reduce(DataFrame.union, per_block)
-        .groupBy("doc_id", "n_words")
-        .agg(_merge_spans(spans).alias("spans"), item_ids.alias("item_ids"))
-    )
+    gathered = reduce(DataFrame.union, per_block).distinct().groupBy("doc_id", "n_words")
+    merged = gathered.agg(
+        *(F.sort_array(F.flatten(F.collect_list(f"spans.{end}"))).alias(f"{end}s") for end in ("start", "stop")),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+    ).select("doc_id", "n_words", _merged_spans(F.col("starts"), F.col("stops")).alias("spans"), "item_ids")
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
     return merged.withColumns({"n_hit": n_hit, "contaminated": F.size("spans") > 0})
 
@@ -236,16 +235,11 @@ def _lists(text: np.ndarray, values: pa.Array, n_texts: int) -> pa.Array:
     return pa.ListArray.from_arrays(bounds_of(np.bincount(text, minlength=n_texts)), values)
 
 
-def _merge_spans(ascending: Column) -> Column:
-    """Join the spans that overlap or touch, as those from different blocks may."""
-
-    def extend(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("stop", F.greatest(last.stop, span.stop))
-        joined = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span.start <= last.stop, joined).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(ascending, F.array().cast(_SPANS), extend)
+def _merged_spans(starts: Column, stops: Column) -> Column:
+    """Join spans that overlap or touch, as those from different blocks may. Starts and stops are each sorted."""
+    opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(stops, at - 1)))
+    closing = F.filter(stops, lambda stop, at: (at == F.size(stops) - 1) | (stop < F.get(starts, at + 1)))
+    return F.arrays_zip(opening, closing).cast(_SPANS)
 
 
 def _words(texts: pa.Array) -> Words:
