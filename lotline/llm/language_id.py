@@ -22,6 +22,8 @@ UNDETERMINED = "und"
 SUBWORD_LENGTHS = (1, 3, 4)
 
 _WORD_EDGE = ord(" ")
+# Text without blanks, as in Chinese or Thai, is read in pieces of about this size as if they were words.
+_PIECE_BYTES = 24
 _PASSAGE_WORDS = (1, 2, 4, 8, 16)
 _BATCH_PASSAGES = 64
 _CALIBRATION_PASSAGES = 4000
@@ -39,7 +41,7 @@ class _Passages:
 
     @staticmethod
     def whole(texts: pa.Array) -> _Passages:
-        words = split_words(pc.utf8_lower(texts), LETTERS)
+        words = split_words(pc.utf8_lower(texts), LETTERS).in_pieces(_PIECE_BYTES)
         return _Passages(*words.encoded(), words.bounds)
 
 

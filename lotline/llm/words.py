@@ -12,13 +12,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from lotline.llm.arrays import hash_rows, slices_of_weight
+from lotline.llm.arrays import bounds_of, hash_rows, slices_of_weight, spread
 
 # Tasks work through their texts in chunks of this size, which bounds their memory. A longer text is a chunk.
 CHUNK_BYTES = 2 * 1024**2
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_CONTINUATION_BITS = 0b10
 _LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
 
@@ -78,6 +79,18 @@ class Words:
         encoded = spaced.dictionary_encode()
         return encoded.dictionary, encoded.indices.drop_null().to_numpy()
 
+    def in_pieces(self, piece_bytes: int) -> Words:
+        """The same texts with every word of twice ``piece_bytes`` or more cut up between its characters."""
+        n_pieces = np.maximum((self.ends - self.starts) // piece_bytes, 1)
+        if n_pieces.max(initial=1) == 1:
+            return self
+        (word, piece), data = spread(n_pieces), np.frombuffer(self.data, np.uint8)
+        starts = self.starts[word] + piece * piece_bytes
+        for _ in range(3):
+            starts += (piece > 0) & (data[starts] >> 6 == _CONTINUATION_BITS)
+        ends = np.where(piece == n_pieces[word] - 1, self.ends[word], np.roll(starts, -1))
+        return Words(self.data, starts, ends, bounds_of(n_pieces)[self.bounds])
+
     def ngrams(self, n: int, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where ``n`` words of one text start, and a hash of the values that ``of`` has for those words."""
         n_starts = max(len(self) - n + 1, 0)

@@ -67,6 +67,14 @@ def test_texts_without_letters_are_undetermined_and_a_foreign_script_is_rejected
     assert values(identify_languages(docs.limit(0), model)) == []
 
 
+def test_a_language_that_is_written_without_blanks(spark):
+    chance = random.Random(3)
+    scripts = {"east": "山川田木水火", "far east": "あいうえお木"}
+    rows = [(n, lang, "".join(chance.choices(scripts[lang], k=100_000))) for n, lang in enumerate(scripts)]
+    model = fit_language_model(literal_rows(spark, rows, TRAINING), steps=100)
+    assert model.predict(pa.array(["火山水田", "あおい木"]))[0].to_pylist() == list(scripts)
+
+
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0, False)), ([(1, "only", "a")], ("only", 1, True))])
 def test_no_language_or_a_single_one(spark, rows, expected):
     model = fit_language_model(literal_rows(spark, rows, TRAINING), steps=5)

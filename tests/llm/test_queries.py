@@ -52,7 +52,7 @@ def test_rules_blame_documents_that_are_labelled_poor(spark, tables_dir):
     labels = queries.read_table(spark, tables_dir, "labels")
     labelled = queries.quality_verdicts(spark, tables_dir).join(labels, "doc_id")
     assert share_of(labelled.where("n_words >= 50"), "any_failed = (quality = 0)") >= 0.98
-    assert share_of(labelled, "kept = NOT base_failed") == 1
+    assert share_of(labelled, "kept != base_failed") == 1
 
 
 def test_the_language_model_beats_its_baseline_on_held_out_documents(spark, tables_dir):

@@ -43,6 +43,14 @@ def test_hashes_are_equal_exactly_for_equal_words():
     assert len(set(zip(ids, words.hashes, strict=True))) == len(set(ids)) == len(set(words.hashes))
 
 
+@settings(deadline=None, database=None)
+@given(TEXTS)
+def test_long_words_are_cut_between_characters_and_lose_nothing(texts):
+    pieces = spelled_out(split_words(pa.array(texts, pa.string())).in_pieces(4))
+    assert ["".join(parts) for parts in pieces] == ["".join(words_of(text)) for text in texts]
+    assert all(0 < len(piece.encode()) < 8 for parts in pieces for piece in parts)
+
+
 def test_ngrams_stay_within_their_text():
     words = split_words(pa.array(["a b c", "", "d", "a b"]))
     starts, hashes = words.ngrams(2, words.hashes)
