@@ -6,8 +6,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +13,8 @@ from lotline.sources.locations import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_LOCAL_ROOT = f"file://{tempfile.gettempdir()}/lotline-{uuid.uuid4().hex}"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may do without one."""
@@ -24,12 +24,7 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    return _local_root()
-
-
-@cache
-def _local_root() -> str:
-    return Path(tempfile.mkdtemp(prefix="lotline-")).as_uri()
+    return _LOCAL_ROOT
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:

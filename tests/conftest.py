@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,9 +13,11 @@ from tests.samples import dirty_rows, write_sources
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
+    """Started outside the checkout, so that tasks cannot import the package, as on a cluster."""
     settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = start_session("lotline tests", settings)
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = start_session("lotline tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
