@@ -1,59 +1,54 @@
 -- The measures straight from the extracts, in Spark SQL. This statement is the second opinion on
 -- the layers and must share no code with them: change it only when a business rule changes.
 --
--- The current row of a key is the least of a struct that starts with the negated extract day and
--- sorts nulls last. Order ids all start alike, so they are sorted by their hash first. The rebalance
--- hints give each semi join shuffles of its own, which lets adaptive execution split a hot batch or
--- customer.
-WITH latest_orders AS (
-    SELECT hash(order_id) AS id_hash, order_id, min(struct(
-        -bigint(extract_day), isnull(plant_id), plant_id, isnull(product_id), product_id,
-        isnull(customer_id), customer_id, isnull(order_date_day), order_date_day,
-        isnull(promised), promised, isnull(qty_ordered), qty_ordered)) AS o
-    FROM (SELECT *, if(isnan(promised_date_day), NULL, promised_date_day) AS promised FROM {raw_orders})
-    GROUP BY id_hash, order_id
+-- The current row of a key is ranked first by latest arrival and then by its smallest values. Order ids
+-- all start alike, so they are sorted by their hash first. The rebalance hints give each semi join
+-- shuffles of its own, which lets adaptive execution split a hot batch or customer.
+WITH ranked_orders AS (
+    SELECT *, row_number() OVER (PARTITION BY id_hash, order_id ORDER BY extract_day DESC,
+        plant_id NULLS LAST, product_id NULLS LAST, customer_id NULLS LAST, order_date_day NULLS LAST,
+        promised NULLS LAST, qty_ordered NULLS LAST) AS place
+    FROM (
+        SELECT *, hash(order_id) AS id_hash, if(isnan(promised_date_day), NULL, promised_date_day) AS promised
+        FROM {raw_orders})
 ),
-latest_shipments AS (
-    SELECT hash(order_id) AS id_hash, order_id, min(struct(
-        -bigint(extract_day), isnull(sent), sent, isnull(delivered), delivered,
-        isnull(qty_shipped), qty_shipped)) AS s
+ranked_shipments AS (
+    SELECT *, row_number() OVER (PARTITION BY id_hash, order_id ORDER BY extract_day DESC,
+        sent NULLS LAST, delivered NULLS LAST, qty_shipped NULLS LAST) AS place
     FROM (
-        SELECT *,
+        SELECT *, hash(order_id) AS id_hash,
             if(isnan(ship_date_day), NULL, ship_date_day) AS sent,
             if(isnan(delivery_date_day), NULL, delivery_date_day) AS delivered
         FROM {raw_shipments})
-    GROUP BY id_hash, order_id
 ),
-latest_links AS (
-    SELECT hash(order_id) AS id_hash, order_id, min(struct(-bigint(extract_day), isnull(batch_id), batch_id)) AS l
-    FROM {raw_order_batch_link}
-    GROUP BY id_hash, order_id
+ranked_links AS (
+    SELECT *, row_number() OVER (PARTITION BY id_hash, order_id ORDER BY extract_day DESC, batch_id NULLS LAST) AS place
+    FROM (SELECT *, hash(order_id) AS id_hash FROM {raw_order_batch_link})
 ),
-latest_batches AS (
-    SELECT batch_id, min(struct(
-        -bigint(extract_day), isnull(plant_id), plant_id, isnull(product_id), product_id,
-        isnull(batch_start_day), batch_start_day, isnull(made), made, isnull(released), released,
-        isnull(qc_result), qc_result, isnull(deviation_count), deviation_count,
-        isnull(right_first_time), right_first_time)) AS b
+ranked_batches AS (
+    SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY extract_day DESC,
+        plant_id NULLS LAST, product_id NULLS LAST, batch_start_day NULLS LAST, made NULLS LAST,
+        released NULLS LAST, qc_result NULLS LAST, deviation_count NULLS LAST, right_first_time NULLS LAST) AS place
     FROM (
         SELECT *,
             if(isnan(batch_mfg_end_day), NULL, batch_mfg_end_day) AS made,
             if(isnan(batch_release_day), NULL, batch_release_day) AS released
         FROM {raw_batches})
-    GROUP BY batch_id
 ),
 valid_batches AS (
-    SELECT * FROM latest_batches
-    WHERE b.plant_id IN (SELECT plant_id FROM {ref_plants})
-      AND b.product_id IN (SELECT product_id FROM {ref_products})
+    SELECT * FROM ranked_batches
+    WHERE place = 1
+      AND plant_id IN (SELECT plant_id FROM {ref_plants})
+      AND product_id IN (SELECT product_id FROM {ref_products})
 ),
 valid_lines AS (
-    SELECT /*+ MERGE(latest_shipments, latest_links) */
+    SELECT /*+ MERGE(s, l) */
         o.qty_ordered, s.qty_shipped, coalesce(s.qty_shipped > 0 AND s.delivered <= o.promised, false) AS punctual
-    FROM latest_orders
-    JOIN latest_shipments USING (id_hash, order_id)
-    JOIN latest_links USING (id_hash, order_id)
-    WHERE o.qty_ordered > 0
+    FROM ranked_orders o
+    JOIN ranked_shipments s USING (id_hash, order_id)
+    JOIN ranked_links l USING (id_hash, order_id)
+    WHERE o.place = 1 AND s.place = 1 AND l.place = 1
+      AND o.qty_ordered > 0
       AND s.qty_shipped BETWEEN 0 AND o.qty_ordered
       AND o.plant_id IN (SELECT plant_id FROM {ref_plants})
       AND o.product_id IN (SELECT product_id FROM {ref_products})
@@ -76,6 +71,6 @@ figures AS (
         'batch_release_cycle_days', avg(b.released - b.made),
         'deviation_rate_per_100_batches', 100 * avg(if(b.deviation_count > 0, 1, 0)),
         'n_batches', double(count(*)))
-    FROM valid_batches
+    FROM valid_batches b
 )
 SELECT explode(by_name) AS (measure, value) FROM figures
