@@ -117,13 +117,13 @@ def total(pieces: Iterable[np.ndarray], kind: Kind, fields: Sequence[str]) -> np
 
 
 def _buffered(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Join small pieces of the same kind into ones of about ``SHARD_RECORDS``."""
+    """Join small pieces of the same kind into ones of about half of ``SHARD_RECORDS``."""
     waiting: dict[np.dtype, list[np.ndarray]] = {}
     sizes: dict[np.dtype, int] = {}
     for records in filter(len, pieces):
         waiting.setdefault(records.dtype, []).append(records)
         sizes[records.dtype] = sizes.get(records.dtype, 0) + len(records)
-        if sizes[records.dtype] >= SHARD_RECORDS:
+        if sizes[records.dtype] >= SHARD_RECORDS // 2:
             del sizes[records.dtype]
             yield np.concatenate(waiting.pop(records.dtype))
     yield from map(np.concatenate, waiting.values())

@@ -15,7 +15,7 @@ from xxhash import xxh3_64_intdigest
 from lotline.llm.arrays import bounds_of, hash_rows, slices_of_weight, spread
 
 # Tasks work through their texts in chunks of this size, which bounds their memory. A longer text is a chunk.
-CHUNK_BYTES = 2 * 1024**2
+CHUNK_BYTES = 1024**2
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
