@@ -28,7 +28,8 @@ _PASSAGE_WORDS = (1, 2, 4, 8, 16)
 _BATCH_PASSAGES = 64
 _CALIBRATION_PASSAGES = 4000
 _CALIBRATE_ON_EVERY = 5
-_LEAST_CONFIDENCE = 0.5
+# An accepted answer has at least this share of the way from even odds to certainty behind it.
+_LEAST_LEAD = 0.2
 
 
 @dataclass(frozen=True)
@@ -52,12 +53,12 @@ class LanguageModel:
     languages: list[str]
     embeddings: np.ndarray
     output: np.ndarray
-    min_confidence: float = _LEAST_CONFIDENCE
+    min_confidence: float
 
     def column(self, spark: SparkSession, text: str | Column = "text") -> Column:
         """A struct of the likeliest language ``lang_pred``, its probability ``score``, and ``accepted``.
 
-        A text is accepted if its score is above ``min_confidence``. Subwords that were never seen pull towards
+        A text is accepted if its score reaches ``min_confidence``. Subwords that were never seen pull towards
         even odds, so a foreign script is rejected. Tied languages go to the first by name. A text that is null or
         has no letter is ``und`` with score 0, as is every text if the model has learned no language.
         """
@@ -73,7 +74,7 @@ class LanguageModel:
             lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
             log_probabilities = log_softmax(self.logits(_Passages.whole(texts)))[lettered]
             choice[lettered], score[lettered] = log_probabilities.argmax(axis=1), np.exp(log_probabilities.max(axis=1))
-        return names.take(choice), score, score > self.min_confidence
+        return names.take(choice), score, score >= self.min_confidence
 
     def logits(self, words: _Passages) -> np.ndarray:
         """The output layer applied to the mean embedding of each text. Every distinct word is embedded once."""
@@ -99,8 +100,8 @@ def fit_language_model(
     """Learn the ``lang`` of ``text`` from at most ``sample_bytes`` of ``docs``, shared equally by the languages.
 
     Stochastic gradient descent runs on short passages, so that short texts are recognised too. Every fifth text of
-    a language is held back. Its passages set the softmax temperature, and then the lowest confidence, from one
-    half up, above which answers are right with the given ``precision``.
+    a language is held back. Its passages set the softmax temperature, and then the lowest confidence, well above
+    even odds, from which answers are right with the given ``precision``.
 
     Rows with a null ``doc_id``, text or language teach nothing, copies count once, and other columns are ignored.
     """
@@ -109,7 +110,8 @@ def fit_language_model(
     languages, classes = np.unique(sample["label"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
     output = random.normal(size=(dimensions, len(languages))).astype(np.float32)
-    model = LanguageModel(languages.tolist(), np.zeros((n_buckets, dimensions), np.float32), output)
+    least_confidence = _LEAST_LEAD + (1 - _LEAST_LEAD) / max(len(languages), 1)
+    model = LanguageModel(languages.tolist(), np.zeros((n_buckets, dimensions), np.float32), output, least_confidence)
     if not model.languages:
         return model
 
@@ -173,8 +175,8 @@ def _calibrated(model: LanguageModel, passages: _Passages, truth: np.ndarray, pr
     right_so_far = np.cumsum((logits.argmax(axis=1) == truth)[surest_first])
     precise_enough = np.flatnonzero(right_so_far >= precision * np.arange(1, len(truth) + 1))
     n_accepted = precise_enough.max(initial=-1) + 1
-    best_rejected = confidence[surest_first[n_accepted:]].max(initial=_LEAST_CONFIDENCE)
-    return replace(model, output=scale * model.output, min_confidence=float(best_rejected))
+    above_rejected = np.nextafter(confidence[surest_first[n_accepted:]], 2).max(initial=model.min_confidence)
+    return replace(model, output=scale * model.output, min_confidence=float(above_rejected))
 
 
 def _subwords(vocabulary: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:

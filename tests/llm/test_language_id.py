@@ -72,7 +72,8 @@ def test_a_language_that_is_written_without_blanks(spark):
     scripts = {"east": "山川田木水火", "far east": "あいうえお木"}
     rows = [(n, lang, "".join(chance.choices(scripts[lang], k=100_000))) for n, lang in enumerate(scripts)]
     model = fit_language_model(literal_rows(spark, rows, TRAINING), steps=100)
-    assert model.predict(pa.array(["火山水田", "あおい木"]))[0].to_pylist() == list(scripts)
+    predicted, _, accepted = model.predict(pa.array(["火山水田", "あおい木", "neither of the two languages"]))
+    assert predicted.to_pylist()[:2] == list(scripts) and accepted.tolist() == [True, True, False]
 
 
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0, False)), ([(1, "only", "a")], ("only", 1, True))])
