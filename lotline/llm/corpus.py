@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from lotline.llm.words import chunk_slices
 from lotline.operators.joins import fits_broadcast
+from lotline.operators.ordered import running_sum
 from lotline.sources.scratch import stage, staged
 
 Model = TypeVar("Model")
@@ -115,10 +116,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_bytes: int) -> pa.Ta
     with staged(texts.select("doc_id", ticket, size).join(known, "doc_id").drop("doc_id").distinct()) as candidates:
         allowance = max_bytes // max(candidates.select("label").distinct().count(), 1)
         fitting = candidates.where(F.col("size") <= allowance)
-        # Only the low tickets can win, so only they are ranked. The margin is for texts of very unequal size.
-        totals = fitting.groupBy("label").agg(F.sum("size").alias("total"))
-        shortlist = fitting.join(totals, "label").where(F.col("ticket") / 2.0**63 * F.col("total") <= 16 * allowance)
-        filled = F.sum("size").over(Window.partitionBy("label").orderBy("ticket"))
-        winners = shortlist.withColumn("filled", filled).where(F.col("filled") <= allowance).select("label", "ticket")
+        filled = running_sum(fitting, ["label"], ["ticket", "size"], "size", "filled")
+        winners = filled.where(F.col("filled") <= allowance).select("label", "ticket")
         sample = texts.select(F.col("text").cast("string"), ticket).join(F.broadcast(winners), "ticket").distinct()
         return sample.toArrow().sort_by([("ticket", "ascending"), ("label", "ascending")])
