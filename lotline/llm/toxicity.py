@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm.arrays import bounds_of, find, hash_rows, run_sums, take_or
+from lotline.llm.arrays import bounds_of, find, hash_rows, run_sums, sort_into_runs, take_or
 from lotline.llm.calibration import StepCurve, sigmoid
 from lotline.llm.corpus import labelled_sample, numbers, per_text, share
-from lotline.llm.words import ALPHANUMERIC, split_words
+from lotline.llm.words import ALPHANUMERIC, chunk_slices, split_words
 
 STEM_BYTES = 6
 
@@ -43,56 +44,96 @@ class Smoothing:
     min_evidence: float = 4.0
 
 
+class KneserNey(NamedTuple):
+    """One model as natural logarithms in backoff form: per word, per context, for an unknown word, and per pair."""
+
+    continuation: np.ndarray
+    backoff: np.ndarray
+    unknown: float
+    seen_pair: np.ndarray
+
+
 @dataclass(frozen=True)
 class ClassModels:
-    """Both models in backoff form over sorted hashed keys. Row 0 of each table is ordinary text and row 1 toxic."""
+    """The models of ordinary and of toxic text, over the same sorted hashes of ``words`` and ``pairs``."""
 
     stems: np.ndarray
     words: np.ndarray
-    log_continuation: np.ndarray
-    log_backoff: np.ndarray
-    log_unknown: np.ndarray
     pairs: np.ndarray
-    log_seen_pair: np.ndarray
+    models: tuple[KneserNey, KneserNey]
 
     @staticmethod
     def fit(stemmed: np.ndarray, toxic: np.ndarray, smoothing: Smoothing) -> ClassModels:
         """Fit to the ``tokens_of`` some texts, each marked with the class of its text."""
         stems = _telling_stems(stemmed, toxic, smoothing)
-        tokens = _pooled(stemmed, stems)
-        words, word = np.unique(tokens, return_inverse=True)
-        pairs, first, pair = np.unique(_pair_keys(tokens), return_index=True, return_inverse=True)
-        context_of, word_of = word[first - 1], word[first]
-        pair_counts = _by_class(pair, toxic, len(pairs))
-        # Evidence is counted in different preceding words, so a copied text or a repeated phrase speaks once.
-        _, novel = np.unique(hash_rows(np.roll(tokens, 2), pair, toxic), return_index=True)
-        continuations = np.stack([np.bincount(word_of, counts > 0, len(words)) for counts in pair_counts])
-        own_word = _differs(continuations, smoothing)
-        strict = replace(smoothing, min_evidence=2 * smoothing.min_evidence)
-        own_pair = _differs(_by_class(pair[novel], toxic[novel], len(pairs)), strict) | own_word[word_of]
-
-        kept, freed = _discounted(continuations, np.bincount(word_of), own_word, smoothing.discount)
-        totals = (kept + freed).sum(axis=1, keepdims=True)
-        unknown = _ratio(freed.sum(axis=1, keepdims=True), totals, 1) / (len(words) + 1)
-        continuation = _ratio(kept, totals, 0) + unknown
-
-        kept, freed = _discounted(pair_counts, pair_counts.sum(axis=0), own_pair, smoothing.discount)
-        totals, freed = (np.stack([np.bincount(context_of, c, len(words)) for c in by]) for by in (kept + freed, freed))
-        backoff = _ratio(freed, totals, 1)
-        seen = _ratio(kept, totals[:, context_of], 0) + backoff[:, context_of] * continuation[:, word_of]
-        logs = [np.log(table).astype(np.float32) for table in (continuation, backoff, unknown.ravel(), seen)]
-        return ClassModels(stems, words, *logs[:3], pairs, logs[3])
+        bigrams = _Bigrams.of(_pooled(stemmed, stems), toxic, smoothing)
+        ordinary, abusive = (bigrams.kneser_ney(of_class, smoothing.discount) for of_class in range(2))
+        return ClassModels(stems, bigrams.words, bigrams.pairs, (ordinary, abusive))
 
     def log_likelihoods(self, stemmed: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log-likelihood per token of each ended text, under the ordinary and the toxic model."""
         tokens = _pooled(stemmed, self.stems)
-        word, pair = find(self.words, tokens), find(self.pairs, _pair_keys(tokens))
-        context, per_token = np.roll(word, 1), []
-        for model in range(2):
-            lower_order = take_or(self.log_continuation[model], word, self.log_unknown[model])
-            backed_off = take_or(self.log_backoff[model], context, 0) + lower_order
-            per_token.append(np.where(pair >= 0, take_or(self.log_seen_pair[model], pair, 0), backed_off))
-        return np.stack([run_sums(logs, bounds) for logs in per_token]) / np.diff(bounds)
+        word, pair, sums = find(self.words, tokens), find(self.pairs, _pair_keys(tokens)), []
+        for model in self.models:
+            backed_off = take_or(model.backoff, np.roll(word, 1), 0) + take_or(model.continuation, word, model.unknown)
+            sums.append(run_sums(np.where(pair >= 0, take_or(model.seen_pair, pair, 0), backed_off), bounds))
+        return np.stack(sums) / np.diff(bounds)
+
+
+class _Counts(NamedTuple):
+    """The counts of some expressions in each class and in both together, and which of them keep their ``own``."""
+
+    by_class: np.ndarray
+    shared: np.ndarray
+    own: np.ndarray
+
+    def discounted(self, of_class: int, discount: float) -> tuple[np.ndarray, np.ndarray]:
+        """The count that each expression keeps in a class's model, and the count that it frees for the lower order."""
+        counts = self.by_class[of_class]
+        scale = counts.sum() / max(self.shared.sum(), 1)
+        freed = np.where(self.own, discount * (counts > 0), discount * scale)
+        return np.where(self.own, counts, scale * self.shared) - freed, freed
+
+
+@dataclass(frozen=True)
+class _Bigrams:
+    """Pair ``i`` is the word ``word_of[i]`` after ``context_of[i]``. A word counts once per different context."""
+
+    words: np.ndarray
+    pairs: np.ndarray
+    context_of: np.ndarray
+    word_of: np.ndarray
+    continuations: _Counts
+    occurrences: _Counts
+
+    @staticmethod
+    def of(tokens: np.ndarray, toxic: np.ndarray, smoothing: Smoothing) -> _Bigrams:
+        """Evidence is counted in different preceding words, so a copied text or a repeated phrase speaks once."""
+        (words, word), (pairs, pair) = _numbered(tokens), _numbered(_pair_keys(tokens))
+        context_of, word_of = np.empty((2, len(pairs)), np.int32)
+        context_of[pair], word_of[pair] = np.roll(word, 1), word
+        novel = _one_of_each(hash_rows(np.roll(tokens, 2), pair, toxic))
+        strict = replace(smoothing, min_evidence=2 * smoothing.min_evidence)
+        own_pair = _differs(_by_class(pair[novel], toxic[novel], len(pairs)), strict)
+
+        seen = _by_class(pair, toxic, len(pairs))
+        preceded = np.stack([np.bincount(word_of[counts > 0], minlength=len(words)) for counts in seen])
+        continuations = _Counts(preceded, np.bincount(word_of), _differs(preceded, smoothing))
+        occurrences = _Counts(seen, seen[0] + seen[1], own_pair | continuations.own[word_of])
+        return _Bigrams(words, pairs, context_of, word_of, continuations, occurrences)
+
+    def kneser_ney(self, of_class: int, discount: float) -> KneserNey:
+        """What the discounts free goes from pairs to words, and from words evenly to all and one unknown."""
+        kept, freed = self.continuations.discounted(of_class, discount)
+        total = np.sum(kept + freed)
+        unknown = _ratio(freed.sum(), total, 1) / (len(self.words) + 1)
+        continuation = _ratio(kept, total, 0) + unknown
+
+        kept, freed = self.occurrences.discounted(of_class, discount)
+        totals, freed = (np.bincount(self.context_of, counts, len(self.words)) for counts in (kept + freed, freed))
+        backoff = _ratio(freed, totals, 1)
+        seen_pair = _ratio(kept, totals[self.context_of], 0) + backoff[self.context_of] * continuation[self.word_of]
+        return KneserNey(*(np.log(table).astype(np.float32) for table in (continuation, backoff, unknown, seen_pair)))
 
 
 @dataclass(frozen=True)
@@ -132,8 +173,7 @@ def fit_toxicity_model(
     known = labels.where(F.col("toxic").cast("int").isin(0, 1)).selectExpr("doc_id", "boolean(int(toxic)) AS label")
     sample = labelled_sample(docs, known, sample_bytes)
     toxic, fold = numbers(sample, "label").astype(bool), numbers(sample, "ticket") % _CALIBRATION_FOLDS
-    tokens, bounds = tokens_of(sample["text"].combine_chunks())
-    lengths = np.diff(bounds)
+    tokens, lengths = _tokens_in_chunks(sample["text"].combine_chunks())
     toxic_token = np.repeat(toxic, lengths)
 
     margins = np.zeros(len(toxic))
@@ -162,11 +202,17 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([whole, cut]), bounds
 
 
+def _tokens_in_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ``tokens_of`` more texts than make one chunk, and how many each has."""
+    tokens, bounds = zip(*(tokens_of(texts[rows]) for rows in (slice(0), *chunk_slices(texts))), strict=True)
+    return np.concatenate(tokens), np.concatenate([np.diff(of_chunk) for of_chunk in bounds])
+
+
 def _telling_stems(stemmed: np.ndarray, toxic: np.ndarray, smoothing: Smoothing) -> np.ndarray:
     """The sorted stems that differ between the classes."""
     words, stems = stemmed.T
-    _, novel = np.unique(hash_rows(np.roll(words, 1), stems, toxic), return_index=True)
-    distinct, stem = np.unique(stems[novel], return_inverse=True)
+    novel = _one_of_each(hash_rows(np.roll(words, 1), stems, toxic))
+    distinct, stem = _numbered(stems[novel])
     return distinct[_differs(_by_class(stem, toxic[novel], len(distinct)), smoothing)]
 
 
@@ -179,8 +225,21 @@ def _pair_keys(tokens: np.ndarray) -> np.ndarray:
     return hash_rows(np.roll(tokens, 1), tokens)
 
 
+def _one_of_each(keys: np.ndarray) -> np.ndarray:
+    order, bounds = sort_into_runs(keys)
+    return order[bounds[:-1]]
+
+
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and the position of each key among them."""
+    (order, bounds), positions = sort_into_runs(keys), np.empty(len(keys), np.int32)
+    positions[order] = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+    return keys[order[bounds[:-1]]], positions
+
+
 def _by_class(expression: np.ndarray, toxic: np.ndarray, n_expressions: int) -> np.ndarray:
-    return np.stack([np.bincount(expression[toxic == wanted], minlength=n_expressions) for wanted in (False, True)])
+    counts = [np.bincount(expression[toxic == wanted], minlength=n_expressions) for wanted in (False, True)]
+    return np.stack(counts, dtype=np.int32)
 
 
 def _differs(counts: np.ndarray, smoothing: Smoothing) -> np.ndarray:
