@@ -24,10 +24,15 @@ def visible_in(unit: Column) -> Column:
     return F.col("business_unit") == unit
 
 
+def acting_principal(spark: SparkSession, principal: str | None, secured: bool) -> str | None:
+    """Whom a request runs for: the named principal; if ``secured``, the signed-in user; or else nobody."""
+    return spark.sql("SELECT session_user()").first()[0] if secured and principal is None else principal
+
+
 def units_of(role_units: DataFrame, principal: str | None) -> list[str]:
     """The unit of a principal, by default the session's user, as a list that is empty if it is not mapped."""
-    signed_in = F.session_user() if principal is None else F.lit(principal)
-    return [row.business_unit for row in role_units.where(F.col("principal") == signed_in).collect()]
+    own_rows = role_units.where(F.col("principal") == acting_principal(role_units.sparkSession, principal, True))
+    return [row.business_unit for row in own_rows.collect()]
 
 
 def lines_for_principal(lines: DataFrame, role_units: DataFrame, principal: str | None = None) -> DataFrame:
@@ -44,11 +49,9 @@ def star_for_principal(star: Star, role_units: DataFrame, principal: str | None
 
 
 def open_star_for(spark: SparkSession, source_dir: str, principal: str | None, secured: bool) -> Star:
-    """The star that a job shows: to the named principal; if ``secured``, to the signed-in user; or else whole."""
-    star = open_star(spark, source_dir)
-    if principal is None and not secured:
-        return star
-    return star_for_principal(star, open_master(spark, source_dir)[ROLE_UNITS], principal)
+    """The star as the ``acting_principal`` sees it, or whole if there is none."""
+    star, acting = open_star(spark, source_dir), acting_principal(spark, principal, secured)
+    return star if acting is None else star_for_principal(star, open_master(spark, source_dir)[ROLE_UNITS], acting)
 
 
 def grant(rows: DataFrame, role_units: DataFrame) -> DataFrame:

@@ -77,14 +77,21 @@ class Releases:
         new = self.new_months(versions)
         run_together(self.spark, [partial(write, member, months) for member, months in new.items() if months])
 
-    def publish(self, gold: Star, versions: Versions | str, members: Collection[Member] = MEMBERS) -> int:
-        """Finish the next release and show it, unless these versions are visible. Returns the visible number."""
+    def publish(
+        self, gold: Star, versions: Versions | str, members: Collection[Member] = MEMBERS, occasion: str | None = None
+    ) -> int:
+        """Finish the next release and show it, unless these versions are visible. Returns the visible number.
+
+        A new ``occasion`` gets a release of its own even if no table has changed.
+        """
         versions, current = _of_members(versions, members), self.current()
         manifest, release = self._next_manifest(versions), self._release(current + 1)
-        if manifest == self._manifest(current):
+        is_new_occasion = occasion and not version_marker(self._release(current), occasion).exists()
+        if manifest == self._manifest(current) and not is_new_occasion:
             return current
         self.prepare(gold, versions, members)
         (release / _MANIFEST).write_json({GOLD_TABLES[member].name: parts for member, parts in manifest.items()})
+        version_marker(release, occasion).touch()
         (release / _VISIBLE).touch()
         return current + 1
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.access.roles import grant, open_star_for
+from lotline.access.roles import acting_principal, grant, open_star_for
 from lotline.functions.qc import CONDITIONAL_PASS, FAIL, PASS
 from lotline.layers.lake import open_master, open_star
 from lotline.layers.star import LINES, Star
@@ -144,6 +144,10 @@ def report_drill_through(
     return lines.where((F.col("plant_id") == plant_id) & (F.col("product_id") == product_id))
 
 
-def report_business_unit_secured(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The service measures that each principal sees on the business unit page."""
-    return business_unit_page(open_star(spark, source_dir), open_master(spark, source_dir)[ROLE_UNITS])
+def report_business_unit_secured(
+    spark: SparkSession, source_dir: str, principal: str | None = None, secured: bool = False
+) -> DataFrame:
+    """The service measures that a principal sees on the business unit page; unsecured, those of every principal."""
+    role_units, acting = open_master(spark, source_dir)[ROLE_UNITS], acting_principal(spark, principal, secured)
+    served = role_units if acting is None else role_units.where(F.col("principal") == acting)
+    return business_unit_page(open_star_for(spark, source_dir, acting, secured), served)

@@ -9,9 +9,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.access.roles import lines_for_principal
+from lotline.access.roles import acting_principal, lines_for_principal
 from lotline.errors import UnreachableGrain
-from lotline.layers.lake import open_extracts, open_star
+from lotline.layers.lake import open_master, open_star
 from lotline.layers.star import FACTS, Fact, Star
 from lotline.measures.definitions import LINE_MEASURES, MEASURES, measures_from_totals, totals
 from lotline.operators.reshape import union_all
@@ -116,8 +116,9 @@ def measure_request(
     by: Sequence[str] = ("business_unit", "plant_region", "family"),
     filters: Mapping[str, Any] | None = None,
     principal: str | None = None,
+    secured: bool = False,
 ) -> DataFrame:
-    """Answer one request for named measures by any star columns, filters and principal."""
-    request = MeasureRequest(measures, by, filters or {}, principal)
-    role_units = None if principal is None else open_extracts(spark, source_dir)[ROLE_UNITS]
+    """Answer one request for named measures by any star columns, filters and principal or signed-in user."""
+    request = MeasureRequest(measures, by, filters or {}, acting_principal(spark, principal, secured))
+    role_units = None if request.principal is None else open_master(spark, source_dir)[ROLE_UNITS]
     return answer(open_star(spark, source_dir), request, role_units)

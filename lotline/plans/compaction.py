@@ -31,6 +31,8 @@ _LARGE_FOLDERS = "files_per_large_folder.json"
 def compact_table(spark: SparkSession, raw: Table, bronze_dir: str, target_bytes: int) -> None:
     """Rewrite the folders of one bronze table that have many more files than their size needs."""
     stored, rewrite = bronze_table(spark, raw, bronze_dir), Rewrite.upcoming(spark, raw, bronze_dir)
+    if (stored.location / "_spark_metadata").exists():
+        raise ValueError(f"{stored.path} is landed by a stream, whose log of files a compaction would invalidate")
     if not rewrite.copied.exists():
         with staged(_crowded_folders(stored, target_bytes)) as folders:
             if folders.isEmpty():

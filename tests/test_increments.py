@@ -22,6 +22,7 @@ from lotline.plans.changed_months import take_in_late_files
 from lotline.plans.kpi_store import KpiStore, update_kpi_store
 from lotline.plans.merge import merge_late_files
 from lotline.plans.recurring_load import load_increment
+from lotline.plans.refresh import rebuild_gold
 from lotline.sources.extracts import read_extracts
 from lotline.sources.layout import Lake
 from lotline.sources.literals import literal_rows
@@ -129,6 +130,7 @@ def test_a_repeated_run_gives_the_same_report_and_rewrites_no_file(spark, tmp_pa
     ]
     with stopping_after(changed_months, "replace_months"), pytest.raises(Stopped):
         take_in_late_files(spark, late_dir, lake.root, run=2)
+    rebuild_gold(spark, lake.silver, lake.gold)
     assert values(take_in_late_files(spark, late_dir, lake.root, run=2)) == wanted
     settled = data_files(lake.root)
     assert values(take_in_late_files(spark, late_dir, lake.root, run=2)) == wanted
@@ -163,6 +165,17 @@ def test_loads_publish_only_what_changed_and_survive_stops_and_repeats(spark, tm
     assert data_files(root) == settled
 
 
+def test_a_load_that_fails_on_a_stray_day_is_put_right_by_the_next(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    load_increment(spark, write_sources(tmp_path / "first", batch(), customer(), line("O1")), root)
+    with pytest.raises(CheckFailed, match="order O1 mentions day"):
+        load_increment(spark, write_sources(tmp_path / "2", order("O1", promised_date_day=2e12, extract_day=41)), root)
+    correction = order("O1", promised_date_day=730.0, extract_day=42)
+    for release, name in ((2, "corrected"), (3, "sent again")):
+        report = load_increment(spark, write_sources(tmp_path / name, correction), root)
+        assert values(report.where("item = 'dim_date'"), "release_number", "value") == [(release, 750)]
+
+
 def test_gold_that_repeats_a_line_of_a_published_month_is_not_published(spark, tmp_path):
     root = str(tmp_path / "lake")
     load_increment(spark, write_sources(tmp_path / "first", batch(), customer(), line("O1")), root)

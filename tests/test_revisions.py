@@ -14,7 +14,7 @@ from lotline.plans.master_update import apply_master_revisions
 from lotline.plans.replay import repair_and_replay
 from lotline.sources.extracts import read_extracts
 from lotline.sources.layout import Lake
-from lotline.sources.tables import DIM_PLANT, PLANTS, PRODUCTS, RAW_LINKS, RAW_ORDERS, RAW_TABLES
+from lotline.sources.tables import DIM_PLANT, PLANTS, PRODUCT_CHANGES, PRODUCTS, RAW_LINKS, RAW_ORDERS, RAW_TABLES
 from tests.comparing import assert_same_rows, data_files, expected_table, run_duckdb, values
 from tests.samples import MASTER_ROWS, batch, customer, dirty_rows, line, link, order, shipment, write_sources
 from tests.stopping import Stopped, stopping_after
@@ -45,6 +45,9 @@ def test_revisions_end_in_the_full_build_under_the_revised_lists(spark, dirty_di
     settled = data_files(lake.root)
     assert values(apply_master_revisions(spark, dirty_dir, lake.root)) == values(report)
     assert data_files(lake.root) == settled
+    altered_dir = write_sources(tmp_path / "altered", master={PRODUCT_CHANGES: [("A", 3, True, "", "", 0)]})
+    with pytest.raises(ValueError, match="revision 3 has rows that missed its turn"):
+        apply_master_revisions(spark, altered_dir, lake.root)
 
 
 def test_a_replay_readmits_orders_and_a_second_one_changes_nothing(spark, dirty_dir, tmp_path):
