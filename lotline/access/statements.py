@@ -18,7 +18,6 @@ from lotline.access.roles import for_each_principal, open_star_for, star_for_pri
 from lotline.errors import RefusedStatement
 from lotline.layers.lake import open_master, open_stored_star
 from lotline.layers.star import GOLD_TABLES, LINES, Member, Star
-from lotline.sources.literals import literal_rows
 from lotline.sources.tables import DIM_CUSTOMER, ROLE_UNITS, Table
 
 MISSES_BY_CUSTOMER = """
@@ -54,7 +53,7 @@ def _tables_read(spark: SparkSession, text: str) -> dict[Member, Table]:
     sandbox = spark.newSession()
     sandbox.conf.set("spark.sql.runSQLOnFiles", "false")
     for table in GOLD_TABLES.values():
-        literal_rows(sandbox, [], table.ddl).createTempView(table.name)
+        sandbox.range(0).selectExpr(f"CAST(NULL AS struct<{table.ddl}>) AS r").select("r.*").createTempView(table.name)
     try:
         sandbox._jsparkSession.sessionState().sqlParser().parseQuery(text)
         plan = sandbox.sql(text)._jdf.queryExecution().analyzed()

@@ -50,9 +50,8 @@ class Rewrite:
         return self.folder / "_COPIED"
 
     def close(self) -> None:
-        """Declare the table whole, and free the space of the copy."""
+        """Declare the table whole again."""
         (self.folder / "_CLOSED").touch()
-        StoredTable(self.folder.spark, self.raw, self.folder.path).clear()
 
 
 def bronze_table(spark: SparkSession, raw: Table, bronze_dir: str) -> StoredTable:

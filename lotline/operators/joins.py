@@ -53,5 +53,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Stored ``rows``, marked for a broadcast if their checked size allows."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def _as_list(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)

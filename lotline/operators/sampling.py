@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotline.operators.joins import fits_broadcast, join_null_safe
+from lotline.operators.joins import broadcast_if_small, join_null_safe
 from lotline.sources.scratch import stage
 
 # The shortlist falls short of the sample size with a probability below exp(-_SAFETY).
@@ -27,7 +27,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], key: str, size: in
     sizes = stage(rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows")))
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2**53
     shortlist = (
-        join_null_safe(rows, F.broadcast(sizes) if fits_broadcast(sizes) else sizes, strata, "inner")
+        join_null_safe(rows, broadcast_if_small(sizes), strata, "inner")
         .withColumn("_ticket", ticket)
         .where(F.col("_ticket") * F.col("stratum_rows") < expected_shortlist)
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotline.concurrency import run_together
 from lotline.layers.bronze import PLANT_FOLDER, RUN_STAMP, Rewrite, bronze_table, landed_keys
-from lotline.operators.joins import join_null_safe
+from lotline.operators.joins import broadcast_if_small, join_null_safe
 from lotline.operators.reshape import union_all
 from lotline.sources.layout import Lake
 from lotline.sources.scratch import stage, staged
@@ -33,16 +33,19 @@ def compact_table(spark: SparkSession, raw: Table, bronze_dir: str, target_bytes
     stored, rewrite = bronze_table(spark, raw, bronze_dir), Rewrite.upcoming(spark, raw, bronze_dir)
     if (stored.location / "_spark_metadata").exists():
         raise ValueError(f"{stored.path} is landed by a stream, whose log of files a compaction would invalidate")
-    if not rewrite.copied.exists():
+    is_resumed = rewrite.copied.exists()
+    if not is_resumed:
         with staged(_crowded_folders(stored, target_bytes)) as folders:
             if folders.isEmpty():
                 return
-            rows = join_null_safe(_with_folder(stored.read()), folders, [PLANT_FOLDER], "left_semi")
+            rows = join_null_safe(_with_folder(stored.read()), broadcast_if_small(folders), [PLANT_FOLDER], "left_semi")
             rows.select(*stored.table.columns).write.mode("overwrite").parquet(rewrite.copy.path)
             (rewrite.folder / _LARGE_FOLDERS).write_json(folders.where("n_files > 1").collect())
         rewrite.copied.touch()
     swap_in(rewrite, stored)
     rewrite.close()
+    if not is_resumed:
+        StoredTable(spark, raw, rewrite.folder.path).clear()
 
 
 def swap_in(rewrite: Rewrite, stored: StoredTable) -> None:
@@ -84,7 +87,8 @@ def compact_bronze(spark: SparkSession, root: str, target_bytes: int = TARGET_FI
     """Merge a lake's small bronze files towards ``target_bytes``; reports rows and files per table, plant and run.
 
     Every row keeps its values and its run stamp, and folders with little to merge are not touched. After a stop,
-    other jobs refuse the table that was being overwritten until this one has been run again.
+    other jobs refuse the table that was being overwritten until this one has been run again. The copy that the
+    stopped attempt made stays under ``bronze/_rewrites``, and is not needed after that.
     """
     if target_bytes < 1:
         raise ValueError("target_bytes must be at least 1")
