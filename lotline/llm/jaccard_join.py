@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm.arrays import equal_runs, hash_rows, slices_of_weight, sort_into_runs, spread
 from lotline.llm.corpus import numbers, per_text, settle, settled, text_chunks
-from lotline.llm.shards import SHARD_RECORDS, Batches, Kind, by_shard, deal, shard_bits
+from lotline.llm.shards import SHARD_RECORDS, Batches, Kind, deal, shard_bits
 from lotline.llm.shingles import Partition, ShingleSets
 from lotline.llm.verification import Verifier
 from lotline.operators.components import component_roots
@@ -233,8 +233,8 @@ def _matched(
         met = (keys[firsts] & 1 == 0) & (np.minimum.reduceat(owners, firsts) != np.maximum.reduceat(owners, firsts))
         yield as_rows(records.take(order[np.repeat(met, np.diff(bounds))]))
 
-    blocks = deal(rows, divide, [asked, passed], shard_bits(n_postings))
-    return by_shard(blocks, match, [asked, passed], ", ".join(f"{name} long" for name in posting.names))
+    dealt = deal(rows, divide, [asked, passed], shard_bits(n_postings))
+    return dealt.each(match, ", ".join(f"{name} long" for name in posting.names))
 
 
 def _with_list_sizes(postings: DataFrame) -> DataFrame:

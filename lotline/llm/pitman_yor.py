@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from lotline.llm.arrays import find, hash_rows
 from lotline.llm.corpus import numbers, settle, settled, share, text_chunks
 from lotline.llm.seating import Restaurants
-from lotline.llm.shards import Batches, Kind, by_shard, deal, estimated_words, pack, shard_bits, summed, total
+from lotline.llm.shards import Batches, Kind, Shards, deal, estimated_words, pack, shard_bits, summed, total
 from lotline.llm.weight_tables import WeightTable, entry_kind, frequency_level, most_frequent
 from lotline.llm.words import split_words
 from lotline.operators.joins import join_null_safe
@@ -188,14 +188,15 @@ def _pair_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_rows(np.roll(tokens, 1), tokens), bounds
 
 
-def _summed_rows(blocks: DataFrame, kind: Kind) -> DataFrame:
-    """One row per word of ``blocks``, with its other fields added up."""
+def _summed_rows(dealt: Shards) -> DataFrame:
+    """One row per word, with its other fields added up."""
+    (kind,) = dealt.kinds
 
     def add_up(pieces: Iterator[np.ndarray]) -> Batches:
         records = total(pieces, kind, kind.dtype.names[1:])
         yield pa.record_batch({name: records[name].copy() for name in kind.dtype.names})
 
-    return by_shard(blocks, add_up, [kind], ", ".join(f"{name} long" for name in kind.dtype.names))
+    return dealt.each(add_up, ", ".join(f"{name} long" for name in kind.dtype.names))
 
 
 def _count_words(texts: DataFrame, bits: int) -> DataFrame:
@@ -203,7 +204,7 @@ def _count_words(texts: DataFrame, bits: int) -> DataFrame:
         tokens = (_tokens(chunk["text"])[0] for chunk in text_chunks(batches))
         return summed((_WORD_COUNT.of(*np.unique(t, return_counts=True)) for t in tokens), _WORD_COUNT, ["count"])
 
-    return _summed_rows(deal(texts, count, [_WORD_COUNT], bits), _WORD_COUNT)
+    return _summed_rows(deal(texts, count, [_WORD_COUNT], bits))
 
 
 def _count_dishes(texts: DataFrame, codes: _Codes) -> DataFrame:
@@ -227,7 +228,7 @@ def _count_dishes(texts: DataFrame, codes: _Codes) -> DataFrame:
             block_id = _PAIR_COUNT.route(pairs[:1]).view(np.int64)[0]
             yield _dish_block(block_id, _DISH.of(*np.split(both, 2), pairs["count"], 1, 0), rare)
 
-    return by_shard(deal(texts, count, [_PAIR_COUNT], codes.bits), store, [_PAIR_COUNT], _DISH_BLOCKS)
+    return deal(texts, count, [_PAIR_COUNT], codes.bits).each(store, _DISH_BLOCKS)
 
 
 def _dish_block(block_id: int, dishes: np.ndarray, rare: np.ndarray) -> pa.RecordBatch:
@@ -250,7 +251,7 @@ def _tally(dishes: DataFrame, codes: _Codes, beyond: int) -> DataFrame:
     def count(batches: Batches) -> Iterator[np.ndarray]:
         return summed(per_block(batches), _TALLY, ["tables", "sent_up"])
 
-    return _summed_rows(deal(dishes.select("rare", "block"), count, [_TALLY], codes.bits), _TALLY)
+    return _summed_rows(deal(dishes.select("rare", "block"), count, [_TALLY], codes.bits))
 
 
 def _sample(

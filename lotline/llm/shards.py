@@ -16,7 +16,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm.arrays import equal_runs, slices_of_weight
@@ -64,32 +64,52 @@ def shard_bits(n_records: float) -> int:
     return max(1, math.ceil(math.log2(max(n_records / SHARD_RECORDS, 1))))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_words(docs: DataFrame) -> float:
     """Roughly how many words the texts have, for choosing a number of shards."""
     return (docs.agg(F.sum(F.octet_length("text") / 6 + 1)).first()[0] or 0) + 1
 
 
+@dataclass(frozen=True)
+class Shards:
+    """Records of some ``kinds`` as ``BLOCKS``, in shards by the leading ``bits`` of their hashes."""
+
+    blocks: DataFrame
+    kinds: tuple[Kind, ...]
+    bits: int
+
+    def union(self, other: Shards) -> Shards:
+        """The records of both, which must have the same number of bits."""
+        return Shards(self.blocks.union(other.blocks), self.kinds + other.kinds, self.bits)
+
+    def each(self, work: Callable[[Iterator[np.ndarray]], Batches], ddl: str) -> DataFrame:
+        """Call ``work`` once per shard. It gets the records in pieces of bounded size, ordered by their kind's name.
+
+        Shards are about equally large, so they go to the partitions in turn. Hashing them would load some twice over.
+        """
+        kinds, n_partitions = self.kinds, min(2**self.bits, shuffle_partitions(self.blocks.sparkSession))
+
+        def work_through(batches: Batches) -> Batches:
+            for _, shard in groupby(_pieces(batches, kinds), itemgetter(0)):
+                yield from work(records for _, records in shard)
+
+        gathered = self.blocks.repartitionById(n_partitions, (F.col("shard") % n_partitions).cast("int"))
+        return gathered.sortWithinPartitions("shard", "kind").mapInArrow(work_through, ddl)
+
+
 def deal(
     rows: DataFrame, produce: Callable[[Batches], Iterable[np.ndarray]], kinds: Sequence[Kind], bits: int
-) -> DataFrame:
-    """The records that ``produce`` makes of each task's rows, as ``BLOCKS`` of shards with ``bits`` bits."""
+) -> Shards:
+    """The records that ``produce`` makes of each task's rows."""
     first_bits = min(bits, _FAN_OUT_BITS)
     blocks = rows.mapInArrow(lambda batches: _to_blocks(produce(batches), kinds, first_bits), BLOCKS)
     for done in range(first_bits, bits, _FAN_OUT_BITS):
         blocks = _deal_finer(blocks, kinds, min(done + _FAN_OUT_BITS, bits))
-    return blocks
-
-
-def by_shard(
-    blocks: DataFrame, work: Callable[[Iterator[np.ndarray]], Batches], kinds: Sequence[Kind], ddl: str
-) -> DataFrame:
-    """Call ``work`` once per shard. It gets the records in pieces of bounded size, ordered by their kind's name."""
-
-    def work_through(batches: Batches) -> Batches:
-        for _, shard in groupby(_pieces(batches, kinds), itemgetter(0)):
-            yield from work(records for _, records in shard)
-
-    return blocks.repartition("shard").sortWithinPartitions("shard", "kind").mapInArrow(work_through, ddl)
+    return Shards(blocks, tuple(kinds), bits)
 
 
 def records_in(batches: Batches, kinds: Sequence[Kind]) -> Iterator[np.ndarray]:

@@ -8,7 +8,7 @@ and the result is the same wherever the line between the two falls.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm.arrays import find, hash_rows, spread
 from lotline.llm.corpus import numbers, settle, share, text_chunks
-from lotline.llm.shards import Batches, Kind, by_shard, deal, pack, records_in, shard_bits
+from lotline.llm.shards import Batches, Kind, Shards, deal, pack, records_in, shard_bits, shuffle_partitions
 
 _NULL_ID = -(2**63)
 _LEVELS_PER_DOUBLING = 4
@@ -43,11 +43,9 @@ def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class WeightTable:
-    """Stored ``blocks`` of entries with distinct keys, and the ``frequent`` ones among them in key order."""
+    """Stored ``entries`` with distinct keys, and the ``frequent`` ones among them in key order."""
 
-    entry: Kind
-    blocks: DataFrame
-    bits: int
+    entries: Shards
     frequent: np.ndarray
 
     @staticmethod
@@ -59,17 +57,18 @@ class WeightTable:
         max_frequent: int,
     ) -> WeightTable:
         """Store the roughly ``n_entries`` entries that ``produce`` makes of ``rows``."""
-        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        bits = max(shard_bits(n_entries), (2 * n_partitions).bit_length())
-        blocks = settle(deal(rows, produce, [entry], bits))
-        return WeightTable(entry, blocks, bits, _frequent_entries(blocks, entry, max_frequent))
+        # Even a small table gets shards for all tasks, because a large corpus may be scored with it.
+        bits = max(shard_bits(n_entries), (2 * shuffle_partitions(rows.sparkSession)).bit_length())
+        dealt = deal(rows, produce, [entry], bits)
+        stored = replace(dealt, blocks=settle(dealt.blocks))
+        return WeightTable(stored, _frequent_entries(stored.blocks, entry, max_frequent))
 
     def sum_over(self, docs: DataFrame, keys_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         """Per ``doc_id``: its ``n_keys``, the ``n_found`` in the table, and the sum of each weight over those.
 
         ``keys_of`` gives the keys of a chunk of texts, and the bounds of each text in them.
         """
-        entry, names = self.entry, self.entry.dtype.names[2:]
+        (entry,), names = self.entries.kinds, self.frequent.dtype.names[2:]
         fields = [("doc_id", "i8"), ("n_keys", "i8"), ("n_found", "i8"), *((name, "f8") for name in names)]
         subtotal = Kind("subtotal", np.dtype(fields), lambda records: hash_rows(records["doc_id"]))
         frequent = share(docs.sparkSession, {name: self.frequent[name].copy() for name in ("key", *names)})
@@ -95,9 +94,9 @@ class WeightTable:
                 yield pa.record_batch({name: records[name].copy() for name in records.dtype.names})
 
         texts = docs.select(F.ifnull(F.col("doc_id").cast("long"), F.lit(_NULL_ID)).alias("doc_id"), "text")
-        requests = deal(texts.selectExpr("doc_id", "string(text)"), ask, [_REQUEST, subtotal], self.bits)
+        requests = deal(texts.selectExpr("doc_id", "string(text)"), ask, [_REQUEST, subtotal], self.entries.bits)
         ddl = ", ".join(["doc_id long, n_keys long, n_found long", *(f"{name} double" for name in names)])
-        answers = by_shard(self.blocks.union(requests), answer, [entry, _REQUEST, subtotal], ddl)
+        answers = self.entries.union(requests).each(answer, ddl)
         sums = answers.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in answers.columns[1:]))
         return sums.withColumn("doc_id", F.nullif("doc_id", F.lit(_NULL_ID)))
 

@@ -81,8 +81,8 @@ def test_records_reach_one_shard_through_several_shuffles(spark, monkeypatch):
         yield pa.record_batch({"key": records["key"].copy(), "n": records["n"].copy()})
 
     total, keys = shards.total, spark.range(5000, numPartitions=4).selectExpr("id * id % 997 AS key")
-    blocks = shards.deal(keys, lambda batches: (kind.of(numbers(b, "key"), 1) for b in batches), [kind], bits=5)
-    counted = shards.by_shard(blocks, add_up, [kind], "key long, n long")
+    dealt = shards.deal(keys, lambda batches: (kind.of(numbers(b, "key"), 1) for b in batches), [kind], bits=5)
+    counted = dealt.each(add_up, "key long, n long")
     assert values(counted) == sorted(Counter(n * n % 997 for n in range(5000)).items())
 
 
