@@ -6,7 +6,7 @@ import pytest
 from lotline.layers.lake import open_star
 from lotline.models.anomalies import batch_anomaly_scores
 from lotline.models.forecast import demand_forecast
-from lotline.models.miss_risk import otif_miss_risk_model
+from lotline.models.miss_risk import order_features, otif_miss_risk_model
 from lotline.models.mix_adjustment import cycle_time_effects, mix_adjusted_otif
 from lotline.models.release_lag import release_lag_model
 from lotline.models.segments import customer_segments
@@ -211,3 +211,9 @@ def test_planted_anomalies_stand_out(spark, tmp_path):
 )
 def test_no_rows_give_no_result(spark, job, empty_dir, built):
     assert job(spark, built(empty_dir).root).collect() == []
+
+
+def test_a_longer_promised_lead_always_counts_as_longer(spark, tmp_path):
+    lines = [line(f"O{n}", promised_date_day=10.0 + lead) for n, lead in enumerate([-9, -1, 0, 90, 91, 5000])]
+    features = order_features(open_star(spark, write_sources(tmp_path, batch(), customer(), *lines)))
+    assert (np.diff([lead for _, lead in values(features, "order_id", "lead_days")]) > 0).all()

@@ -17,6 +17,8 @@ from lotline.operators.quantiles import exact_percentiles
 from lotline.operators.reshape import subtotals
 from lotline.operators.sampling import stratified_sample
 from lotline.sources.literals import literal_rows
+from lotline.sources.locations import Location
+from lotline.sources.scratch import shared_root
 from lotline.sources.tables import RAW_SHIPMENTS, Table
 from tests.comparing import values
 from tests.samples import NAN
@@ -114,7 +116,10 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
         merged = component[one] | component[other]
         component.update(dict.fromkeys(merged, merged))
     wanted = sorted((node, min(members)) for node, members in component.items() if node != min(members))
+    shared = Location(spark, shared_root(spark))
+    n_stored = len(shared.names())
     assert values(component_roots(literal_rows(spark, links, "a int, b int"), "a", "b"), "node", "root") == wanted
+    assert len(shared.names()) == n_stored + 1
 
 
 def test_stratified_sample_is_exact_even_and_repeatable(spark):
