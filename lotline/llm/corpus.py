@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotline.llm.words import chunk_slices
-from lotline.operators.joins import fits_broadcast
+from lotline.operators.joins import broadcast_if_small
 from lotline.operators.ordered import running_sum
 from lotline.sources.scratch import stage, staged
 
@@ -96,8 +96,7 @@ def by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
     Texts stay where they are while the stored ids fit a broadcast, and are shuffled by id beyond that.
     """
-    stored = stage(ids.select("doc_id"))
-    listed = F.broadcast(stored) if fits_broadcast(stored) else stored
+    listed = broadcast_if_small(stage(ids.select("doc_id")))
     return docs.join(listed, docs["doc_id"].eqNullSafe(listed["doc_id"]), how)
 
 

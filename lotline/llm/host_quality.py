@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lotline.llm.arrays import covered, hash_rows, run_sums, sort_into_runs
 from lotline.llm.corpus import per_text
 from lotline.llm.words import NON_SPACE, Words, byte_class, in_class, split_words, text_bytes
-from lotline.operators.joins import fits_broadcast, join_null_safe
+from lotline.operators.joins import broadcast_if_small, join_null_safe
 from lotline.sources.scratch import stage
 
 SIGNALS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
@@ -66,7 +66,7 @@ def judge_by_host(docs: DataFrame, host: str | Column, rules: Rules = Rules(), m
     judged = stage(measured.select("doc_id", "host", "signals.*")).withColumns(failures)
     host_passed = (1 - F.col("host_rate") >= min_yield * (1 - F.col("usual_rate"))).alias("host_passed")
     rates = stage(shrunk_failure_rates(judged).select("host", "host_rate", host_passed))
-    rated = join_null_safe(judged, F.broadcast(rates) if fits_broadcast(rates) else rates, ["host"], "inner")
+    rated = join_null_safe(judged, broadcast_if_small(rates), ["host"], "inner")
     return rated.withColumn("kept", ~F.col("base_failed") & F.col("host_passed"))
 
 

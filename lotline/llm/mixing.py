@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm.words import WORD_PATTERN
-from lotline.operators.joins import fits_broadcast, join_null_safe
+from lotline.operators.joins import broadcast_if_small, join_null_safe
 from lotline.operators.ordered import running_sum
 from lotline.sources.scratch import stage
 
@@ -64,7 +64,7 @@ def mix_sources(
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long").alias("size")
     sized = stage(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", size))
     targets = stage(_targets(sized, weights, budget, max_epochs))
-    documents = join_null_safe(sized, F.broadcast(targets) if fits_broadcast(targets) else targets, ["source"], "inner")
+    documents = join_null_safe(sized, broadcast_if_small(targets), ["source"], "inner")
     pieces = join_null_safe(
         _blocks(documents, block_words, seed), _slots(targets, block_words), ["source", "block"], "inner"
     )

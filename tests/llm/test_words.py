@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lotline.llm import shards
 from lotline.llm.arrays import hash_rows, slices_of_weight
 from lotline.llm.corpus import by_id, labelled_sample, numbers, per_text
+from lotline.llm.shards import Kind, deal, total
 from lotline.llm.words import ALPHANUMERIC, CHUNK_BYTES, split_words
 from lotline.sources.literals import literal_rows
 from tests.comparing import values
@@ -74,14 +75,14 @@ def test_a_text_longer_than_a_chunk_is_measured_whole(spark):
 def test_records_reach_one_shard_through_several_shuffles(spark, monkeypatch):
     monkeypatch.setattr(shards, "_FAN_OUT_BITS", 2)
     monkeypatch.setattr(shards, "SHARD_RECORDS", 50)
-    kind = shards.Kind("count", np.dtype([("key", "i8"), ("n", "i8")]), lambda records: hash_rows(records["key"]))
+    kind = Kind("count", np.dtype([("key", "i8"), ("n", "i8")]), lambda records: hash_rows(records["key"]))
 
     def add_up(pieces):
         records = total(pieces, kind, ["n"])
         yield pa.record_batch({"key": records["key"].copy(), "n": records["n"].copy()})
 
-    total, keys = shards.total, spark.range(5000, numPartitions=4).selectExpr("id * id % 997 AS key")
-    dealt = shards.deal(keys, lambda batches: (kind.of(numbers(b, "key"), 1) for b in batches), [kind], bits=5)
+    keys = spark.range(5000, numPartitions=4).selectExpr("id * id % 997 AS key")
+    dealt = deal(keys, lambda batches: (kind.of(numbers(b, "key"), 1) for b in batches), [kind], bits=5)
     counted = dealt.each(add_up, "key long, n long")
     assert values(counted) == sorted(Counter(n * n % 997 for n in range(5000)).items())
 
