@@ -185,7 +185,7 @@ def _postings(sets: DataFrame, partition: Partition) -> DataFrame:
     def post(batches: Batches) -> Iterator[np.ndarray]:
         for batch in batches:
             for guest, rows in ((False, batch.filter(batch["at_home"])), (True, batch.filter(batch["as_guest"]))):
-                for part in slices_of_weight(numbers(rows, "size"), SHARD_RECORDS // 2):
+                for part in slices_of_weight(numbers(rows, "size"), SHARD_RECORDS // 8):
                     yield post_rows(rows[part], guest)
 
     n_postings = 2 * (sets.agg(F.sum("size")).first()[0] or 0)
@@ -233,7 +233,8 @@ def _matched(
         met = (keys[firsts] & 1 == 0) & (np.minimum.reduceat(owners, firsts) != np.maximum.reduceat(owners, firsts))
         yield as_rows(records.take(order[np.repeat(met, np.diff(bounds))]))
 
-    dealt = deal(rows, divide, [asked, passed], shard_bits(n_postings))
+    # Postings are not added up but held whole, so their shards are kept smaller, and more so if they are wide.
+    dealt = deal(rows, divide, [asked, passed], shard_bits(n_postings * posting.itemsize / 8))
     return dealt.each(match, ", ".join(f"{name} long" for name in posting.names))
 
 

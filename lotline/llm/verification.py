@@ -7,6 +7,7 @@ matrix product, so a set is shipped once per tile and not once per pair.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.arrays import sort_into_runs, spread
+from lotline.llm.arrays import sort_into_runs
 from lotline.llm.corpus import numbers, settle
 from lotline.llm.shingles import ShingleSets
 from lotline.operators.joins import lookup
@@ -24,7 +25,7 @@ BLOCK_TOKENS = 2**18
 
 # A set weighs at least this much in a block, which bounds the number of its sets too.
 _LEAST_WEIGHT = 256
-_MATRIX_CELLS = 2**22
+_MATRIX_CELLS = 2**20
 _LINKS = "cell long, doc_id long, other_id long"
 
 
@@ -66,41 +67,50 @@ class Verifier:
     def _verify(self, tile: pa.Table) -> pa.Table:
         sets, cell = ShingleSets.of_binary(tile["tokens"].combine_chunks()), tile["cell"][0].as_py()
         ids, (left, right) = numbers(tile, "doc_id"), (np.flatnonzero(numbers(tile, s)) for s in ("left", "right"))
-        shared = intersection_sizes(sets, left, right)
-        united = sets.sizes[left, None] + sets.sizes[right] - shared
-        row, column = np.nonzero(self.threshold.denominator * shared >= self.threshold.numerator * united)
-        one, other = left[row], right[column]
-        if not self.every_link:
-            one, other = np.arange(len(ids)), _roots(len(ids), one, other, np.flatnonzero(ids == cell)[:1])
+        partners = zip(left, self._partners(sets, left, right), strict=True)
+        if self.every_link:
+            pairs = [np.column_stack([np.full(len(found), node), found]) for node, found in partners]
+            one, other = np.concatenate([np.empty((0, 2), np.int64), *pairs]).T
+        else:
+            one, other = np.arange(len(ids)), _roots(len(ids), partners, np.flatnonzero(ids == cell)[:1])
         proper = ids[one] != ids[other]
         return pa.table({"cell": np.full(len(one), cell), "doc_id": ids[one], "other_id": ids[other]}).filter(proper)
 
+    def _partners(self, sets: ShingleSets, left: np.ndarray, right: np.ndarray) -> Iterator[np.ndarray]:
+        """For one ``left`` set after the other, the ``right`` sets that it links with."""
+        right_sizes = sets.sizes[right]
+        for size, counts in zip(sets.sizes[left], intersection_sizes(sets, left, right), strict=True):
+            shared = counts.astype(np.int64)
+            yield right[self.threshold.denominator * shared >= self.threshold.numerator * (size + right_sizes - shared)]
+
 
 def intersection_sizes(sets: ShingleSets, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many tokens each ``left`` set shares with each different ``right`` set."""
     order, bounds = sort_into_runs(sets.tokens)
     holders = np.diff(bounds)
-    holder = spread(sets.sizes)[0][order[np.repeat(holders > 1, holders)]]
-    token, _ = spread(holders[holders > 1])
-    shared = np.zeros((len(left), len(right)), np.int64)
+    holder = _run_numbers(sets.sizes)[order[np.repeat(holders > 1, holders)]]
+    token = _run_numbers(holders[holders > 1])
+    shared = np.zeros((len(left), len(right)), np.int32)
     n_tokens, step = np.count_nonzero(holders > 1), max(_MATRIX_CELLS // len(sets.sizes), 1)
     for first in range(0, n_tokens, step):
         part = slice(*np.searchsorted(token, [first, first + step]))
         holds = np.zeros((len(sets.sizes), min(step, n_tokens - first)), np.float32)
         holds[holder[part], token[part] - first] = 1
-        shared += (holds[left] @ holds[right].T).astype(np.int64)
+        shared += (holds[left] @ holds[right].T).astype(np.int32)
     return shared
 
 
-def _roots(n_nodes: int, one: np.ndarray, other: np.ndarray, preferred: np.ndarray) -> np.ndarray:
+def _run_numbers(lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+
+
+def _roots(n_nodes: int, partners: Iterable[tuple[int, np.ndarray]], preferred: np.ndarray) -> np.ndarray:
     """One node of each node's component, which is the ``preferred`` one where there is such."""
     roots = np.arange(n_nodes)
-    while len(one):
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        apart = roots[one] != roots[other]
-        one, other = roots[one[apart]], roots[other[apart]]
+    for node, found in partners:
+        joins = np.zeros(n_nodes, bool)
+        joins[roots[found]] = True
+        roots[joins[roots]] = roots[node]
     for node in preferred:
         roots[roots == roots[node]] = node
     return roots
