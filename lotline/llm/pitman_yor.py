@@ -13,7 +13,7 @@ up the tables per word and reseats the parent.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -29,7 +29,7 @@ from lotline.llm.arrays import find, hash_rows
 from lotline.llm.corpus import numbers, settle, settled, share, text_chunks
 from lotline.llm.seating import Restaurants
 from lotline.llm.shards import Batches, Kind, Shards, deal, estimated_words, pack, shard_bits, summed, total
-from lotline.llm.weight_tables import WeightTable, entry_kind, frequency_level, most_frequent
+from lotline.llm.weight_tables import Source, WeightTable, entry_kind, frequency_level, most_frequent
 from lotline.llm.words import split_words
 from lotline.operators.joins import join_null_safe
 
@@ -54,6 +54,8 @@ _DISH = Kind(
 )
 _DISH_BLOCKS = "block_id long, repeated boolean, rare array<long>, block binary"
 
+# All dishes are turned into weights in this many parts, so that only one part's join takes up disk at a time.
+_WEIGHING_PARTS = 2
 _WORD_WEIGHT = entry_kind(log_count="f8", word_weight="f8")
 _PAIR_WEIGHT = entry_kind(pair_weight="f4")
 
@@ -123,7 +125,7 @@ def fit_pitman_yor(
     with ExitStack() as held:
         vocabulary = held.enter_context(settled(_count_words(texts, bits)))
         n_types, n_tokens = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-        frequent = most_frequent(vocabulary, broadcast_words).toArrow().sort_by("word")
+        frequent = most_frequent(vocabulary.where("count > 1"), broadcast_words).toArrow().sort_by("word")
         codes = _Codes(share(docs.sparkSession, numbers(frequent, "word")), pc.min(frequent["count"]).as_py(), bits)
         dishes = held.enter_context(settled(_count_dishes(texts, codes)))
         seating = _sample(dishes, vocabulary, n_types, codes, sampler, held)
@@ -153,14 +155,33 @@ class _Codes:
         with settled(answers.agg(F.collect_list(F.struct("word", *names)).alias("rare_values"))) as rare_values:
             yield dishes.drop("rare").join(rare_values, "block_id", "left"), frequent_values
 
-    def open(self, batches: Batches, frequent_values: Broadcast) -> Iterator[tuple[int, np.ndarray, dict]]:
-        """For each block from ``with_values``: its id, its dishes, and ``word`` and every value indexed by code."""
+    def open(self, batches: Batches, frequent_values: Broadcast) -> Iterator[_Block]:
+        """The blocks from ``with_values``."""
         frequent = {"word": self.frequent.value, **frequent_values.value}
         for batch in batches:
             for row in range(len(batch)):
-                rare = batch["rare_values"][row : row + 1].flatten().sort(by="word")
-                values = {name: np.concatenate([frequent[name], rare.field(name)]) for name in frequent}
-                yield batch["block_id"][row].as_py(), _DISH.unpack([batch["block"][row].as_py()]), values
+                listed = batch["rare_values"][row : row + 1].flatten().sort(by="word")
+                rare = {name: listed.field(name).to_numpy() for name in frequent}
+                dishes = _DISH.unpack([batch["block"][row].as_py()])
+                yield _Block(batch["block_id"][row].as_py(), dishes, frequent, rare)
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Stored dishes, with ``word`` and other values of the ``frequent`` words and of the block's ``rare`` ones."""
+
+    block_id: int
+    dishes: np.ndarray
+    frequent: Mapping[str, np.ndarray]
+    rare: Mapping[str, np.ndarray]
+
+    def of(self, role: str, name: str) -> np.ndarray:
+        """The value ``name`` of each dish's "context" or "word"."""
+        codes, n_frequent = self.dishes[role], len(self.frequent[name])
+        values, is_rare = np.empty(len(codes), self.frequent[name].dtype), codes >= n_frequent
+        values[~is_rare] = self.frequent[name][codes[~is_rare]]
+        values[is_rare] = self.rare[name][codes[is_rare] - n_frequent]
+        return values
 
 
 @dataclass(frozen=True)
@@ -239,17 +260,21 @@ def _dish_block(block_id: int, dishes: np.ndarray, rare: np.ndarray) -> pa.Recor
 def _tally(dishes: DataFrame, codes: _Codes, beyond: int) -> DataFrame:
     """Per word, its restaurant's ``tables`` and the tables that serve it, past the first ``beyond`` of each dish."""
 
-    def per_block(batches: Batches) -> Iterator[np.ndarray]:
-        for batch in batches:
-            for rare, block in zip(batch["rare"], batch["block"], strict=True):
-                records = _DISH.unpack([block.as_py()])
-                records = records[records["tables"] > beyond]
-                words = np.concatenate([codes.frequent.value, rare.values])
-                yield _TALLY.of(words[records["context"]], records["tables"] - beyond, 0)
-                yield _TALLY.of(words[records["word"]], 0, records["tables"] - beyond)
+    def nonzero(words: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        return _TALLY.of(words, *sums)[sums.any(axis=0)]
 
     def count(batches: Batches) -> Iterator[np.ndarray]:
-        return summed(per_block(batches), _TALLY, ["tables", "sent_up"])
+        n_frequent = len(codes.frequent.value)
+        of_frequent = np.zeros((2, n_frequent), np.int64)
+        for batch in batches:
+            for rare, block in zip(batch["rare"], batch["block"], strict=True):
+                records, of_rare = _DISH.unpack([block.as_py()]), np.zeros((2, len(rare)), np.int64)
+                for role, code in enumerate((records["context"], records["word"])):
+                    is_rare, tables = code >= n_frequent, records["tables"] - beyond
+                    np.add.at(of_frequent[role], code[~is_rare], tables[~is_rare])
+                    np.add.at(of_rare[role], code[is_rare] - n_frequent, tables[is_rare])
+                yield nonzero(rare.values.to_numpy(), of_rare)
+        yield nonzero(codes.frequent.value, of_frequent)
 
     return _summed_rows(deal(dishes.select("rare", "block"), count, [_TALLY], codes.bits))
 
@@ -257,13 +282,19 @@ def _tally(dishes: DataFrame, codes: _Codes, beyond: int) -> DataFrame:
 def _sample(
     dishes: DataFrame, vocabulary: DataFrame, n_types: int, codes: _Codes, sampler: Sampler, held: ExitStack
 ) -> _Seating:
-    """Run the sweeps from one table per dish. Each stores its state and frees that of the sweep before."""
-    state = held.enter_context(ExitStack())
+    """Run the sweeps from one table per dish. Each stores its state and frees that of the sweep before.
+
+    A word that occurs once has one table in its restaurant and one in the parent, whatever is drawn. Most words do,
+    so they count in the totals but are not carried along.
+    """
+    state, single = held.enter_context(ExitStack()), vocabulary.where("count = 1")
     minimal = _tally(dishes, codes, beyond=0).toDF("word", "first_tables", "first_sent_up")
-    words = vocabulary.join(minimal, "word").selectExpr(
+    words = vocabulary.where("count > 1").join(minimal, "word")
+    words = words.selectExpr(
         "*", "first_tables AS tables", "first_sent_up AS sent_up", "0D AS mean_tables", "0D AS mean_parent"
     )
-    repeated, parent_tables, unknown_probability = dishes.where("repeated"), n_types, 0.0
+    repeated, parent_tables, n_single = dishes.where("repeated"), n_types, single.count()
+    unknown_probability = single_probability = 0.0
     for sweep in range(sampler.burn_in + sampler.samples + 1):
         with state.pop_all():
             if sweep:
@@ -272,7 +303,7 @@ def _sample(
                 words = _with_tables(words, _tally(repeated, codes, beyond=1))
             drawn = _parent_tables(sampler, sweep, parent_tables, n_types)
             words = state.enter_context(settled(words.withColumn("parent_tables", drawn)))
-        sums = (F.zeroifnull(F.sum(name)) for name in ("first_tables", "sent_up", "parent_tables"))
+        sums = (F.zeroifnull(F.sum(name)) + n_single for name in ("first_tables", "sent_up", "parent_tables"))
         n_dishes, parent_customers, parent_tables = words.agg(*sums).first()
         scale = 1 / (sampler.parent.strength + parent_customers)
         uniform_part = scale * sampler.parent.new_table_weight(parent_tables) / (n_types + 1)
@@ -282,6 +313,9 @@ def _sample(
             means = {f"mean_{c}": F.col(f"mean_{c}") + F.col(c) / sampler.samples for c in ("tables", "parent")}
             words = words.withColumns(means)
             unknown_probability += uniform_part / sampler.samples
+            single_probability += (scale * (1 - sampler.parent.discount) + uniform_part) / sampler.samples
+    single = single.withColumns({"mean_tables": F.lit(1.0), "mean_parent": F.lit(single_probability)})
+    words = words.select(*single.columns).union(single)
     return _Seating(dishes.where("NOT repeated").union(repeated), n_dishes, words, unknown_probability)
 
 
@@ -292,14 +326,13 @@ def _with_tables(words: DataFrame, extra: DataFrame) -> DataFrame:
 
 def _reseat(blocks: DataFrame, frequent_values: Broadcast, codes: _Codes, sampler: Sampler, sweep: int) -> DataFrame:
     def reseat(batches: Batches) -> Batches:
-        for block_id, dishes, values in codes.open(batches, frequent_values):
-            context, word = dishes["context"], dishes["word"]
-            noise = _noise(sampler, sweep, values["word"][context], values["word"][word])
-            others = values["tables"][context] - dishes["tables"]
-            dishes["tables"] = sampler.contexts.draw_tables(dishes["customers"], others, values["parent"][word], noise)
+        for block in codes.open(batches, frequent_values):
+            dishes, noise = block.dishes, _noise(sampler, sweep, block.of("context", "word"), block.of("word", "word"))
+            others, parent = block.of("context", "tables") - dishes["tables"], block.of("word", "parent")
+            dishes["tables"] = sampler.contexts.draw_tables(dishes["customers"], others, parent, noise)
             if sweep > sampler.burn_in:
                 dishes["sampled_tables"] += dishes["tables"]
-            yield _dish_block(block_id, dishes, values["word"][len(codes.frequent.value) :])
+            yield _dish_block(block.block_id, dishes, block.rare["word"])
 
     return blocks.mapInArrow(reseat, _DISH_BLOCKS)
 
@@ -319,16 +352,21 @@ def _noise(sampler: Sampler, sweep: int, *words: np.ndarray) -> np.ndarray:
 
 def _pair_weights(seating: _Seating, codes: _Codes, sampler: Sampler, max_frequent: int) -> WeightTable:
     def weigh(frequent_values: Broadcast, batches: Batches) -> Iterator[np.ndarray]:
-        for _, dishes, values in codes.open(batches, frequent_values):
-            context, word = dishes["context"], dishes["word"]
-            tables = np.maximum(dishes["sampled_tables"] / sampler.samples, 1)
-            own = dishes["customers"] - sampler.contexts.discount * tables
-            inherited = sampler.contexts.new_table_weight(values["mean_tables"][context]) * values["mean_parent"][word]
-            key = hash_rows(values["word"][context], values["word"][word])
-            yield _PAIR_WEIGHT.of(key, frequency_level(dishes["customers"]), np.log10(1 + own / inherited))
+        for block in codes.open(batches, frequent_values):
+            customers, tables = block.dishes["customers"], block.dishes["sampled_tables"] / sampler.samples
+            own = customers - sampler.contexts.discount * tables.clip(min=1)
+            opening = sampler.contexts.new_table_weight(block.of("context", "mean_tables"))
+            gain = np.log10(1 + own / (opening * block.of("word", "mean_parent")))
+            key = hash_rows(block.of("context", "word"), block.of("word", "word"))
+            yield _PAIR_WEIGHT.of(key, frequency_level(customers), gain)
+
+    def parts() -> Iterator[Source]:
+        for part in range(_WEIGHING_PARTS):
+            dishes = seating.dishes.where(F.pmod("block_id", F.lit(_WEIGHING_PARTS)) == part)
+            with codes.with_values(dishes, seating.words, ["mean_tables", "mean_parent"]) as (blocks, frequent):
+                yield blocks, partial(weigh, frequent)
 
-    with codes.with_values(seating.dishes, seating.words, ["mean_tables", "mean_parent"]) as (blocks, frequent):
-        return WeightTable.store(blocks, partial(weigh, frequent), _PAIR_WEIGHT, seating.n_dishes, max_frequent)
+    return WeightTable.store(parts(), _PAIR_WEIGHT, seating.n_dishes, max_frequent)
 
 
 def _word_weights(words: DataFrame, n_types: int, sampler: Sampler, max_frequent: int) -> WeightTable:
@@ -340,4 +378,4 @@ def _word_weights(words: DataFrame, n_types: int, sampler: Sampler, max_frequent
             word, count, weight = (numbers(batch, name) for name in batch.column_names)
             yield _WORD_WEIGHT.of(hash_rows(word), frequency_level(count), np.log10(count + 1), weight)
 
-    return WeightTable.store(weighed, entries, _WORD_WEIGHT, n_types, max_frequent)
+    return WeightTable.store([(weighed, entries)], _WORD_WEIGHT, n_types, max_frequent)

@@ -8,7 +8,8 @@ and the result is the same wherever the line between the two falls.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ from lotline.llm.arrays import find, hash_rows, spread
 from lotline.llm.corpus import numbers, settle, share, text_chunks
 from lotline.llm.shards import Batches, Kind, Shards, deal, pack, records_in, shard_bits, shuffle_partitions
 
+# Rows, and the function that makes entries of each task's share of them.
+Source = tuple[DataFrame, Callable[[Batches], Iterable[np.ndarray]]]
+
 _NULL_ID = -(2**63)
 _LEVELS_PER_DOUBLING = 4
 
@@ -49,19 +53,15 @@ class WeightTable:
     frequent: np.ndarray
 
     @staticmethod
-    def store(
-        rows: DataFrame,
-        produce: Callable[[Batches], Iterable[np.ndarray]],
-        entry: Kind,
-        n_entries: int,
-        max_frequent: int,
-    ) -> WeightTable:
-        """Store the roughly ``n_entries`` entries that ``produce`` makes of ``rows``."""
-        # Even a small table gets shards for all tasks, because a large corpus may be scored with it.
-        bits = max(shard_bits(n_entries), (2 * shuffle_partitions(rows.sparkSession)).bit_length())
-        dealt = deal(rows, produce, [entry], bits)
-        stored = replace(dealt, blocks=settle(dealt.blocks))
-        return WeightTable(stored, _frequent_entries(stored.blocks, entry, max_frequent))
+    def store(sources: Iterable[Source], entry: Kind, n_entries: int, max_frequent: int) -> WeightTable:
+        """Store the entries of one source after the other, which are roughly ``n_entries`` in all."""
+        parts = []
+        for rows, produce in sources:
+            # Even a small table gets shards for all tasks, because a large corpus may be scored with it.
+            bits = max(shard_bits(n_entries), (2 * shuffle_partitions(rows.sparkSession)).bit_length())
+            parts.append(settle(deal(rows, produce, [entry], bits).blocks))
+        blocks = reduce(DataFrame.union, parts)
+        return WeightTable(Shards(blocks, (entry,), bits), _frequent_entries(blocks, entry, max_frequent))
 
     def sum_over(self, docs: DataFrame, keys_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         """Per ``doc_id``: its ``n_keys``, the ``n_found`` in the table, and the sum of each weight over those.
