@@ -2,6 +2,7 @@
 
 Every stage takes a session, the documents that the stage before kept, and the folder with ``labels`` and
 ``benchmark``. The filters return rows of their input unchanged, extra columns included, and no rows give no rows.
+They set one thing in the session, the size of the batches in which Spark hands texts to Python.
 """
 
 from __future__ import annotations
@@ -17,9 +18,13 @@ from lotline.llm.queries import TOXIC_FROM, production_mix, read_table
 from lotline.llm.toxicity import fit_toxicity_model
 from lotline.operators.joins import join_null_safe
 
+# Every running task holds a batch several times over outside the JVM's heap, and gains nothing from a large one.
+ARROW_BATCH_BYTES = 4 * 1024**2
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones scores ``TOXIC_FROM`` or more. Null texts stay."""
+    _limit_batches(spark)
     model = fit_toxicity_model(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.column(spark)["score"] < TOXIC_FROM)
 
@@ -29,6 +34,7 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Texts that are null or have no letter go. A document's own ``lang`` plays no part in its fate, and may be null.
     """
+    _limit_batches(spark)
     return docs.where(fit_language_model(docs).column(spark)["accepted"])
 
 
@@ -37,12 +43,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words link with nothing and stay. Of several rows under one id, null included, one stays.
     """
+    _limit_batches(spark)
     groups = jaccard_join(docs, shingle_words=5, threshold=0.8).components()
     return _one_row_per_id(by_id(docs, groups.where("doc_id != component_id"), "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every id whose text repeats ten words of a benchmark item, or all of a shorter one. Null texts stay."""
+    _limit_batches(spark)
     hits = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return by_id(docs, hits.where("contaminated"), "left_anti")
 
@@ -79,6 +87,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
     """Only the rows of repeated ids are shuffled. The one with the greatest text stays."""
     repeated = settle(docs.groupBy("doc_id").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
