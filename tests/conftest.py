@@ -9,7 +9,7 @@ from lotline.operators import joins, key_ranges
 from lotline.plans.build import build_lake
 from lotline.session import start_session
 from lotline.sources.layout import Lake
-from tests.samples import dirty_rows, write_sources
+from tests.samples import dirty_rows, mostly_settled_rows, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +51,14 @@ def at_either_size(request, monkeypatch) -> None:
         monkeypatch.setattr(key_ranges, "_MAX_RUNS", 50)
 
 
+@pytest.fixture
+def beyond_all_size_checks(monkeypatch, configure) -> None:
+    """As if no table were small enough to broadcast or to shuffle cheaply."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "CHEAP_SHUFFLE_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture(scope="session")
 def supplied_dir() -> Callable[[str], str]:
     """The folder of supplied tables at a scale, such as "sf0.01"."""
@@ -62,6 +70,11 @@ def dirty_dir(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("dirty"), dirty_rows())
 
 
+@pytest.fixture(scope="session")
+def settled_dir(tmp_path_factory) -> str:
+    return write_sources(tmp_path_factory.mktemp("settled"), mostly_settled_rows())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"))

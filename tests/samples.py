@@ -30,6 +30,7 @@ from lotline.sources.tables import (
 )
 
 NAN = float("nan")
+N_SETTLED = 1000
 
 RawRow = tuple[Table, dict]
 
@@ -150,6 +151,21 @@ def deliver(inbox: Path, name: str, *groups: list[RawRow]) -> None:
         pq.write_table(arrow_table(table, rows), inbox / table.name / f"{name}.parquet")
 
 
+def mostly_settled_rows() -> list[RawRow]:
+    """``N_SETTLED`` valid lines in two months, beside a few late, corrected and misspelt rows."""
+    groups = [
+        *(customer(f"C{n}", business_unit=["Unit N", "Unit S", None][n % 3]) for n in range(200)),
+        *(line(f"O{n}", customer_id=f"C{n % 200}", order_date_day=n % 60) for n in range(N_SETTLED)),
+        *(line(f"O{day}x", extract_day=day) for day in (300, 600, 700, 722, 740)),
+        *(shipment(f"O{n}", qty_shipped=4, extract_day=680 + n % 67) for n in range(0, N_SETTLED, 50)),
+        customer("C7", business_unit="Unit E", extract_day=730),
+        order("O8", qty_ordered=0, extract_day=730),
+        batch() + batch("B2", plant_id="007") + batch("B3", plant_id="p1"),
+        line("of 007", batch_id="B2") + line("of p1", batch_id="B3") + line("of c1", customer_id="c1"),
+    ]
+    return [row for group in groups for row in group]
+
+
 def dirty_rows(seed: int = 7, n_orders: int = 900) -> list[RawRow]:
     """Deliberately corrupted extracts, with ties on every boundary and a hot customer, batch and order id."""
     rng = random.Random(seed)
