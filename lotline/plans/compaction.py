@@ -6,22 +6,26 @@ from it, so a stop at any point leaves one whole version, and the next attempt g
 
 from __future__ import annotations
 
+import math
 import operator
 from functools import partial, reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.concurrency import run_together
 from lotline.layers.bronze import PLANT_FOLDER, RUN_STAMP, Rewrite, bronze_table, landed_keys
+from lotline.operators.counting import value_counts
 from lotline.operators.joins import broadcast_if_small, join_null_safe
 from lotline.operators.reshape import union_all
 from lotline.sources.layout import Lake
-from lotline.sources.scratch import stage, staged
-from lotline.sources.storage import StoredTable
+from lotline.sources.scratch import stage, staged, temporary_folder
+from lotline.sources.storage import NULL_PARTITION, StoredTable
 from lotline.sources.tables import RAW_TABLES, Table
 
 TARGET_FILE_BYTES = 128 * 1024**2
+SORT_ROWS = 1_000_000
 
 # A folder is rewritten whole, so that has to wait until it would rid the folder of this share of its files.
 _LEAST_SAVING = 0.25
@@ -40,7 +44,8 @@ def compact_table(spark: SparkSession, raw: Table, bronze_dir: str, target_bytes
                 return
             rows = join_null_safe(_with_folder(stored.read()), broadcast_if_small(folders), [PLANT_FOLDER], "left_semi")
             rows.select(*stored.table.columns).write.mode("overwrite").parquet(rewrite.copy.path)
-            (rewrite.folder / _LARGE_FOLDERS).write_json(folders.where("n_files > 1").collect())
+            large = folders.where(f"n_files > 1 OR n_rows > {SORT_ROWS}").select(PLANT_FOLDER, "n_files")
+            (rewrite.folder / _LARGE_FOLDERS).write_json(large.collect())
         rewrite.copied.touch()
     swap_in(rewrite, stored)
     rewrite.close()
@@ -53,11 +58,33 @@ def swap_in(rewrite: Rewrite, stored: StoredTable) -> None:
     spark, large = stored.spark, dict((rewrite.folder / _LARGE_FOLDERS).read_json())
     copy = _with_folder(spark.read.schema(stored.table.ddl).parquet(rewrite.copy.path))
     in_folder = {folder: F.col(PLANT_FOLDER).eqNullSafe(folder) for folder in large}
-    parts = [copy.where(in_folder[folder]).repartitionByRange(large[folder], *stored.table.columns) for folder in large]
+    jobs = [partial(_swap_in_large, stored, folder, copy.where(in_folder[folder]), large[folder]) for folder in large]
     if stored.table.partition or not large:
-        parts.append(copy.where(~reduce(operator.or_, in_folder.values(), F.lit(False))).repartition(PLANT_FOLDER))
-    target = StoredTable(spark, stored.table, stored.parent, rebalance=False)
-    run_together(spark, [partial(target.overwrite_touched, rows) for rows in parts])
+        small = copy.where(~reduce(operator.or_, in_folder.values(), F.lit(False))).repartition(PLANT_FOLDER)
+        jobs.append(partial(StoredTable(spark, stored.table, stored.parent, rebalance=False).overwrite_touched, small))
+    run_together(spark, jobs)
+
+
+def _swap_in_large(stored: StoredTable, folder: str | None, rows: DataFrame, n_files: int) -> None:
+    """Sort slices of about ``SORT_ROWS`` rows at most, and string them together into the folder's files.
+
+    A file's rows take many times its size in memory, so no task sorts a whole one. A partitioned write would.
+    """
+    spark, table = stored.spark, stored.table
+    name = NULL_PARTITION if folder is None else quote(folder, safe="+")
+    path = f"{stored.path}/{PLANT_FOLDER}={name}" if table.partition else stored.path
+    rows = rows.drop(PLANT_FOLDER)
+    per_file = max(math.ceil(rows.count() / n_files / SORT_ROWS), 1)
+    slices = temporary_folder(spark)
+    try:
+        ordered = rows.repartitionByRange(n_files * per_file, *rows.columns).sortWithinPartitions(table.sorted_by)
+        ordered.write.parquet(slices.path, "append", compression=table.codec)
+        # One scan would take the slices by their size, not in their order.
+        parts = [f"{slices.path}/{part}" for part in slices.names() if part.startswith("part-")]
+        strung = union_all(spark.read.schema(rows.schema).parquet(part) for part in parts)
+        strung.coalesce(n_files).write.parquet(path, "overwrite", compression=table.codec)
+    finally:
+        slices.remove()
 
 
 def _with_folder(rows: DataFrame) -> DataFrame:
@@ -66,10 +93,11 @@ def _with_folder(rows: DataFrame) -> DataFrame:
 
 
 def _crowded_folders(stored: StoredTable, target_bytes: int) -> DataFrame:
-    """Each such folder with the ``n_files`` that it should have. Sizes come from the scan, so no column is read."""
-    files = _with_folder(stored.read()).select(PLANT_FOLDER, "_metadata.file_name", "_metadata.file_size").distinct()
+    """Each such folder with its ``n_rows`` and the ``n_files`` that it should have. No column is read for that."""
+    rows = _with_folder(stored.read()).select(PLANT_FOLDER, "_metadata.file_name", "_metadata.file_size")
     needed = F.greatest(F.round(F.sum("file_size") / target_bytes), F.lit(1)).cast("long")
-    folders = files.groupBy(PLANT_FOLDER).agg(needed.alias("n_files"), F.count("*").alias("n_now"))
+    files = rows.groupBy(*rows.columns).count().groupBy(PLANT_FOLDER)
+    folders = files.agg(needed.alias("n_files"), F.count("*").alias("n_now"), F.sum("count").alias("n_rows"))
     return folders.where(F.col("n_files") <= (1 - _LEAST_SAVING) * F.col("n_now")).drop("n_now")
 
 
@@ -100,8 +128,8 @@ def compact_bronze(spark: SparkSession, root: str, target_bytes: int = TARGET_FI
     run_together(spark, compactions.values())
 
     keys = landed_keys(spark, bronze_dir, "plant_id")
-    runs = keys.groupBy("table_name", "plant_id", F.col(RUN_STAMP).alias("ingested_run"))
-    report = runs.agg(F.count("*").alias("n_rows"), F.count_distinct("key").alias("n_keys"))
+    runs = value_counts(keys, keys.count()).groupBy("table_name", "plant_id", F.col(RUN_STAMP).alias("ingested_run"))
+    report = runs.agg(F.zeroifnull(F.sum("n")).alias("n_rows"), F.count("key").alias("n_keys"))
     for files in (before, _files_per_plant(spark, bronze_dir, "n_files_after")):
         report = join_null_safe(report, files, ["table_name", "plant_id"], "inner")
     return report
