@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline.concurrency import run_together
 from lotline.layers.lake import open_extracts
+from lotline.operators.bloom import BloomFilter
 from lotline.operators.current import content_columns, nan_as_null
 from lotline.operators.joins import fits_broadcast
 from lotline.operators.reshape import union_all
@@ -23,8 +24,8 @@ _SLOT_OF = {"string": "text", "int": "whole", "bigint": "whole", "double": "frac
 def repeated_keys(extracts: Extracts) -> DataFrame:
     """The keys with several rows. ``conflict`` marks those whose current row only the tie rule decides.
 
-    Most keys come once. A first pass over the key column finds the others, and while those fit a broadcast,
-    only their contents are compared. Beyond that all are, as a shuffled join would gather a hot key's versions.
+    Most keys come once. A first pass over the key column finds the others, and their rows are picked where they
+    are read, as a shuffled join would gather a hot key's versions. A filter lets a few single rows through too.
     """
 
     def report_on(table: Table) -> DataFrame:
@@ -32,6 +33,8 @@ def repeated_keys(extracts: Extracts) -> DataFrame:
         repeated = stage(rows.groupBy(*table.key).count().where("count > 1").drop("count"))
         if fits_broadcast(repeated):
             rows = rows.join(F.broadcast(repeated), table.key, "left_semi")
+        else:
+            rows = BloomFilter(repeated, table.key, stage).candidates(rows)
         return _summarise_versions(_versions(rows, table), table).where("n_rows > 1")
 
     return union_all(run_together(extracts.spark, [partial(report_on, table) for table in RAW_TABLES]))
