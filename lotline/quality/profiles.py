@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lotline.concurrency import run_together
 from lotline.layers.lake import open_extracts
 from lotline.operators.bloom import BloomFilter
+from lotline.operators.counting import value_counts
 from lotline.operators.current import content_columns, nan_as_null
 from lotline.operators.joins import fits_broadcast
-from lotline.operators.reshape import union_all
+from lotline.operators.reshape import count_rows, union_all
 from lotline.sources.extracts import Extracts
 from lotline.sources.literals import literal_rows
 from lotline.sources.scratch import stage
@@ -19,6 +20,7 @@ from lotline.sources.tables import RAW_TABLES, Table
 # A profiled value keeps its own type, in one of these slots: as a double, large integers would merge.
 _SLOT_TYPES = {"text": "string", "whole": "bigint", "fraction": "double", "truth": "boolean"}
 _SLOT_OF = {"string": "text", "int": "whole", "bigint": "whole", "double": "fraction", "boolean": "truth"}
+_IDS = {name for table in RAW_TABLES for name in table.key}
 
 
 def repeated_keys(extracts: Extracts) -> DataFrame:
@@ -69,10 +71,14 @@ def _summarise_versions(versions: DataFrame, table: Table) -> DataFrame:
 
 
 def column_profiles(extracts: Extracts) -> DataFrame:
-    """Exact counts and ranges for every raw column, from one scan per table and one large shuffle."""
+    """Exact counts and ranges for every raw column, with the ids, which are mostly distinct, counted apart."""
     columns = [(table, name) for table in RAW_TABLES for name in table.columns]
-    cells = union_all(_cells(extracts[table], table, columns) for table in RAW_TABLES)
-    values = cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
+    ids, others = (
+        union_all(_cells(extracts[table], table, columns, of_ids) for table in RAW_TABLES) for of_ids in (True, False)
+    )
+    n_rows = count_rows({table.name: extracts[table] for table in RAW_TABLES})
+    id_counts = value_counts(ids.select("position", "text"), sum(n_rows.values()))
+    values = union_all([others.groupBy(*others.columns).agg(F.count("*").alias("n")), id_counts])
     described = values.selectExpr(
         "position",
         "n",
@@ -99,16 +105,17 @@ def column_profiles(extracts: Extracts) -> DataFrame:
     return names.join(profiles, "position", "left").fillna(0, counts).drop("position")
 
 
-def _cells(rows: DataFrame, table: Table, columns: list[tuple[Table, str]]) -> DataFrame:
-    """One row per cell: the position of its column in ``columns``, and its value in the slot of its type."""
+def _cells(rows: DataFrame, table: Table, columns: list[tuple[Table, str]], of_ids: bool) -> DataFrame:
+    """One row per id, or per other cell: its column's position in ``columns``, and its value in its type's slot."""
+    names = [name for name in table.columns if (name in _IDS) == of_ids]
 
     def cell(name: str) -> str:
         own_slot = _SLOT_OF[table.fields[name]]
         slots = (f"{kind}({name if slot == own_slot else 'NULL'})" for slot, kind in _SLOT_TYPES.items())
         return f"{columns.index((table, name))}, {', '.join(slots)}"
 
-    cells = ", ".join(map(cell, table.columns))
-    return rows.selectExpr(f"stack({len(table.columns)}, {cells}) AS (position, {', '.join(_SLOT_TYPES)})")
+    cells = ", ".join(map(cell, names))
+    return rows.selectExpr(f"stack({len(names)}, {cells}) AS (position, {', '.join(_SLOT_TYPES)})")
 
 
 def repeated_key_report(spark: SparkSession, source_dir: str) -> DataFrame:

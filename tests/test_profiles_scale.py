@@ -1,13 +1,22 @@
 """Profiles of extracts that have very many keys."""
 
 from lotline.crosscheck import crosscheck_sql
-from lotline.quality.profiles import repeated_key_report
+from lotline.operators import counting
+from lotline.quality.profiles import extract_column_profile, repeated_key_report
 from tests.comparing import assert_same_rows, run_duckdb
 from tests.samples import N_SETTLED
-from tests.shuffles import shuffled_rows
+from tests.shuffles import executed_operators, shuffled_rows
 
 
 def test_only_the_contents_of_repeated_keys_are_compared(spark, settled_dir, dirty_dir, beyond_all_size_checks):
     assert shuffled_rows(repeated_key_report(spark, settled_dir), "qty_shipped") < N_SETTLED / 10
     wanted = run_duckdb(dirty_dir, crosscheck_sql("lotline.quality", "repeated_key_report"))
     assert_same_rows(repeated_key_report(spark, dirty_dir), wanted)
+
+
+def test_the_tasks_that_count_ids_grow_with_the_rows(spark, settled_dir, monkeypatch):
+    monkeypatch.setattr(counting, "ROWS_PER_TASK", N_SETTLED // 10)
+    operators = executed_operators(extract_column_profile(spark, settled_dir))
+    shuffles = [node for node in operators if node.nodeName() == "Exchange"]
+    largest = max(shuffles, key=lambda node: node.metrics().apply("shuffleRecordsWritten").value())
+    assert largest.numPartitions() >= 30
