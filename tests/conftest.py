@@ -5,7 +5,7 @@ from contextlib import chdir
 import pytest
 from pyspark.sql import SparkSession
 
-from lotline.operators import joins, key_ranges
+from lotline.operators import joins, key_ranges, slices
 from lotline.plans.build import build_lake
 from lotline.session import start_session
 from lotline.sources.layout import Lake
@@ -59,6 +59,13 @@ def beyond_all_size_checks(monkeypatch, configure) -> None:
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def filling_files(monkeypatch) -> None:
+    """As if every table had enough rows per partition for each task to write files of its own."""
+    monkeypatch.setattr(joins, "CHEAP_SHUFFLE_BYTES", 0)
+    monkeypatch.setattr(slices, "MIN_FILE_ROWS", 1)
+
+
 @pytest.fixture(scope="session")
 def supplied_dir() -> Callable[[str], str]:
     """The folder of supplied tables at a scale, such as "sf0.01"."""

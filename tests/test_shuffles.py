@@ -4,7 +4,7 @@ import pytest
 
 from lotline.operators import bloom
 from lotline.operators.bloom import lookup_in_place
-from lotline.operators.changes import apply_changes, changes_between
+from lotline.operators.changes import apply_changes, changes_between, changes_between_large
 from lotline.operators.key_ranges import keys_of
 from lotline.sources.scratch import stage
 from lotline.sources.storage import StoredTable
@@ -46,3 +46,12 @@ def test_applying_changes_leaves_the_other_rows_unshuffled(spark, tmp_path):
             apply_changes(stored, changes)
     assert_same_rows(stored.read(), new)
     assert sum(counts) < 200
+
+
+def test_inserts_stay_out_of_the_comparison_of_large_states(spark):
+    before = spark.range(100).selectExpr("nullif(string(id), '70') AS key", "id AS amount")
+    after = spark.range(50, 3000).selectExpr("nullif(string(id), '70') AS key", "id + id % 3 AS amount")
+    table = Table("amounts", dict(before.dtypes))
+    changes = changes_between_large(before, after, table, stage)
+    assert sorted(changes.collect(), key=str) == sorted(changes_between(before, after, table).collect(), key=str)
+    assert shuffled_rows(changes, "after") < 150
