@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lotline.concurrency import run_together
 from lotline.errors import CheckFailed
 from lotline.operators.reshape import union_all
+from lotline.operators.slices import fills_files, in_slices
 from lotline.sources.extracts import Extracts, read_extracts
 from lotline.sources.layout import Lake
 from lotline.sources.locations import Location
@@ -80,6 +81,14 @@ def as_landed(rows: DataFrame, raw: Table, run: int) -> DataFrame:
     return stamped.withColumn(PLANT_FOLDER, plant_folder(F.col("plant_id"))) if "plant_id" in raw.fields else stamped
 
 
+def _landing(stored: StoredTable, rows: DataFrame, raw: Table, run: int) -> tuple[StoredTable, DataFrame]:
+    """The writer and the rows for it. They are gathered by plant only if the files would otherwise be small."""
+    if stored.table.partition and not fills_files(rows, "plant_id"):
+        return stored, as_landed(rows, raw, run)
+    in_place = StoredTable(stored.spark, stored.table, stored.parent, rebalance=False)
+    return in_place, as_landed(in_slices(rows, *raw.key), raw, run)
+
+
 def read_landed(spark: SparkSession, raw: Table, bronze_dir: str, plants: Sequence[str] | None = None) -> DataFrame:
     """A bronze table with its extract's columns and the run stamp. With ``plants``, only their folders are read."""
     rows = _whole_table(spark, raw, bronze_dir).read()
@@ -99,7 +108,8 @@ def land(extracts: Extracts, bronze_dir: str, run: int = FIRST_RUN, tables: Sequ
     """Replace the bronze tables by the extracts, and reopen them."""
 
     def land_table(table: Table) -> None:
-        bronze_table(extracts.spark, table, bronze_dir).overwrite(as_landed(extracts[table], table, run))
+        target, rows = _landing(bronze_table(extracts.spark, table, bronze_dir), extracts[table], table, run)
+        target.overwrite(rows)
         superseded = Rewrite.upcoming(extracts.spark, table, bronze_dir)
         if superseded.copied.exists():
             superseded.close()
@@ -124,8 +134,12 @@ def append_run(late: Extracts, bronze_dir: str, run: int) -> None:
     attempted.touch()
 
     def append_table(table: Table) -> None:
-        missing = not_yet_landed(late, table, bronze_dir, run) if is_repeat else late[table]
-        _whole_table(late.spark, table, bronze_dir).append(as_landed(missing, table, run))
+        target = _whole_table(late.spark, table, bronze_dir)
+        if is_repeat:
+            rows = as_landed(not_yet_landed(late, table, bronze_dir, run), table, run)
+        else:
+            target, rows = _landing(target, late[table], table, run)
+        target.append(rows)
 
     run_together(late.spark, [partial(append_table, table) for table in RAW_TABLES])
 

@@ -37,13 +37,13 @@ def shuffled_rows(rows: DataFrame, *columns: str) -> int:
 
 
 @contextmanager
-def shuffled_lines() -> Iterator[list[int]]:
-    """For each write of order lines during the block, how many lines it shuffles."""
+def shuffled_lines(columns: tuple[str, ...] = LINE_COLUMNS) -> Iterator[list[int]]:
+    """For each write of order lines during the block, how many rows with ``columns`` it shuffles."""
     counts, write = [], DataFrameWriter.parquet
 
     def count_and_write(writer: DataFrameWriter, *args, **kwargs) -> None:
-        if {"order_id", *LINE_COLUMNS} <= set(writer._df.columns):
-            counts.append(shuffled_rows(writer._df, *LINE_COLUMNS))
+        if {"order_id", *columns} <= set(writer._df.columns):
+            counts.append(shuffled_rows(writer._df, *columns))
         write(writer, *args, **kwargs)
 
     with pytest.MonkeyPatch.context() as patch:
