@@ -19,6 +19,7 @@ from lotline.layers.calendar import calendar_for
 from lotline.layers.star import BATCHES, LINES, MEMBERS, SILVER_TABLES, Member, Star, read_star, write_star
 from lotline.operators.bloom import lookup_in_place
 from lotline.operators.joins import fits_broadcast, is_cheap_to_shuffle, lookup
+from lotline.operators.slices import fills_files
 from lotline.sources.extracts import Extracts, read_extracts
 from lotline.sources.layout import Lake
 from lotline.sources.master import MasterData
@@ -130,6 +131,10 @@ def conformed_lines(extracts: Extracts) -> DataFrame:
 
 def conform(extracts: Extracts) -> Star:
     """Silver as a plan over the extracts, with nothing stored."""
+
+    def needs_gathering(member: Member) -> bool:
+        return member is not LINES or not fills_files(extracts[RAW_ORDERS], month_of("order_date_day"))
+
     silver = Star(
         extracts.spark,
         {
@@ -141,6 +146,7 @@ def conform(extracts: Extracts) -> Star:
             DIM_BUSINESS_UNIT: lambda: extracts[REGION_UNITS].select("business_unit").distinct(),
             DIM_DATE: lambda: calendar_for(silver.lines, silver.batches),
         },
+        needs_gathering=needs_gathering,
     )
     return silver
 

@@ -59,11 +59,21 @@ GOLD_TABLES = {member: member.gold if member in FACTS else member for member in
 
 
 class Star:
-    """Facts and dimensions, each opened on first use. Reports need not know whether they are stored."""
-
-    def __init__(self, spark: SparkSession, openers: Mapping[Member, Callable[[], DataFrame]], is_stored: bool = False):
+    """Facts and dimensions, each opened on first use. Reports need not know whether they are stored.
+
+    ``needs_gathering`` tells a writer whether a member must be shuffled by month to avoid small files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        openers: Mapping[Member, Callable[[], DataFrame]],
+        is_stored: bool = False,
+        needs_gathering: Callable[[Member], bool] = lambda _: True,
+    ):
         self.spark = spark
         self.is_stored = is_stored
+        self.needs_gathering = needs_gathering
         self._openers = {member: cache(opener) for member, opener in openers.items()}
 
     def __getitem__(self, member: Member) -> DataFrame:
@@ -114,7 +124,7 @@ def write_star(star: Star, folder: str, tables: Mapping[Member, Table], members:
     """Replace the tables of ``members``, all at the same time, and reopen the folder."""
 
     def write(member: Member) -> None:
-        StoredTable(star.spark, tables[member], folder).overwrite(star[member])
+        StoredTable(star.spark, tables[member], folder, star.needs_gathering(member)).overwrite(star[member])
 
     run_together(star.spark, [partial(write, member) for member in members])
     return read_star(star.spark, folder, tables)
