@@ -22,12 +22,12 @@ from lotline.layers.star import (
     read_star,
     write_star,
 )
-from lotline.operators.bloom import lookup_in_place
+from lotline.operators.bloom import Lookup, prepare_lookup
 from lotline.operators.joins import fits_broadcast, is_cheap_to_shuffle
 from lotline.sources.extracts import Extracts, read_extracts
 from lotline.sources.layout import Lake
 from lotline.sources.locations import Location, version_marker
-from lotline.sources.scratch import output_folder, staging
+from lotline.sources.scratch import Stager, output_folder, staging
 from lotline.sources.storage import Partition, StoredTable
 from lotline.sources.tables import DIM_CUSTOMER, SILVER_BATCHES, Table
 
@@ -77,24 +77,37 @@ def store_gold(gold: Star, gold_dir: str, members: Iterable[Member] = MEMBERS) -
     return write_star(gold, gold_dir, GOLD_TABLES, members)
 
 
+def unit_lookup(silver: Star, lines: DataFrame, keep: Stager) -> Lookup | None:
+    """What gives any of the stored ``lines`` their business unit in place, or None if a plain join is cheap."""
+    if fits_broadcast(silver[DIM_CUSTOMER]) or is_cheap_to_shuffle(lines):
+        return None
+    units = silver[DIM_CUSTOMER].select("customer_id", "business_unit")
+    return prepare_lookup(lines, units, "customer_id", keep, gather_by=LINES.gold.partition)
+
+
 def promote(
-    spark: SparkSession, fact: Fact, silver_dir: str, gold_dir: str, months: Collection[Partition] | None = None
+    spark: SparkSession,
+    fact: Fact,
+    silver_dir: str,
+    gold_dir: str,
+    months: Collection[Partition] | None = None,
+    add_units: Lookup | None = None,
 ) -> None:
     """Replace a gold fact from stored silver: wholly, or only in ``months``.
 
     Silver is already laid out by month, so nothing is shuffled unless the customers are too many to
     broadcast. Then few lines are joined to them and gathered by month again, and many get their unit in place.
+    Calls for the lines of several months can share one ``unit_lookup`` of them all as ``add_units``.
     """
     silver, source = read_silver(spark, silver_dir), StoredTable(spark, fact.silver, silver_dir)
     rows = source.read() if months is None else source.read_partitions(months)
-    needs_join = fact is LINES and not fits_broadcast(silver[DIM_CUSTOMER])
-    is_scattered = needs_join and is_cheap_to_shuffle(rows)
-    target = StoredTable(spark, fact.gold, gold_dir, rebalance=is_scattered)
+    is_scattered = fact is LINES and not fits_broadcast(silver[DIM_CUSTOMER])
     with staging() as keep:
-        if needs_join and not is_scattered:
-            units = silver[DIM_CUSTOMER].select("customer_id", "business_unit")
-            lines = source.read_apart(source.partitions() if months is None else months)
-            rows = lookup_in_place(lines, units, "customer_id", keep, gather_by=fact.gold.partition)
+        if is_scattered:
+            apart = source.read_apart(source.partitions() if months is None else months)
+            if add_units := add_units or unit_lookup(silver, apart, keep):
+                rows, is_scattered = add_units(apart), False
+        target = StoredTable(spark, fact.gold, gold_dir, rebalance=is_scattered)
         flagged = flag(silver.replace({fact: lambda: rows}))[fact]
         if months is None:
             target.overwrite(flagged)

@@ -7,7 +7,7 @@ the cost is that of the plain join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ MAX_BLOCKS = 2**19
 # Each task that enters keys shuffles a nearly whole copy of the filter, so there should be few.
 KEYS_PER_TASK = 4_000_000
 
+# Adds a table's values to the rows that it was prepared for, or to some of them.
+Lookup = Callable[[DataFrame], DataFrame]
+
 _KEYS_PER_BLOCK = 16
 _COMMON_VALUES = 7
 _WORDS = ("_word_0", "_word_1", "_word_2", "_word_3")
@@ -71,20 +74,32 @@ def lookup_in_place(
     own label is never missed, so a row that finds just one knows its values. Rows that find several, or the label of
     the rare values, take a shuffled join, after which they are rebalanced by ``gather_by``.
     """
+    return prepare_lookup(rows, table, key, keep, gather_by)(rows)
+
+
+def prepare_lookup(rows: DataFrame, table: DataFrame, key: str, keep: Stager, gather_by: str | None = None) -> Lookup:
+    """``lookup_in_place`` for any part of ``rows``, with the keys joined and the filter built only once.
+
+    A key that ``rows`` lack is not in the filter, and could get another key's values.
+    """
     kinds = {field.name: field.dataType for field in table.schema if field.name != key}
     matched = rows.select(key).distinct().join(table.hint("merge"), key, "left")
     named = keep(matched.selectExpr("*", f"count(*) OVER (PARTITION BY {key}) = 1 AS _is_unique"))
     common = named.groupBy(*kinds).agg(F.count("*").alias("_n")).orderBy(F.desc("_n"), *kinds).take(_COMMON_VALUES)
     if not common:
-        return lookup(rows, table, key, "left").select(*rows.columns, *kinds)
+        return lambda part: lookup(part, table, key, "left").select(*part.columns, *kinds)
     listed = {name: F.lit([found[name] for found in common]).cast(ArrayType(kind)) for name, kind in kinds.items()}
     position = F.array_position(F.arrays_zip(*(listed[name].alias(name) for name in kinds)), F.struct(*kinds))
     labelled = named.withColumn("_label", F.when(F.col("_is_unique"), position).otherwise(0).cast("int"))
     bloom = BloomFilter(labelled, [key], keep, "_label", len(common) + 1)
-
-    is_decided, probed = F.expr(f"{_LABELS} > 1 AND bit_count({_LABELS}) = 1"), bloom.with_labels(rows)
+    is_decided = F.expr(f"{_LABELS} > 1 AND bit_count({_LABELS}) = 1")
     values = [F.get(listed[name], F.expr(f"bit_count({_LABELS} - 1) - 1")).alias(name) for name in kinds]
-    decided = probed.where(is_decided).select(*rows.columns, *values)
-    undecided = [side.where(~is_decided).drop(_LABELS, "_is_unique") for side in (probed, bloom.with_labels(named))]
-    joined = lookup(*undecided, key, "left").select(*rows.columns, *kinds)
-    return decided.union(joined.hint("rebalance", gather_by) if gather_by else joined)
+
+    def look_up(part: DataFrame) -> DataFrame:
+        probed = bloom.with_labels(part)
+        decided = probed.where(is_decided).select(*part.columns, *values)
+        undecided = [side.where(~is_decided).drop(_LABELS, "_is_unique") for side in (probed, bloom.with_labels(named))]
+        joined = lookup(*undecided, key, "left").select(*part.columns, *kinds)
+        return decided.union(joined.hint("rebalance", gather_by) if gather_by else joined)
+
+    return look_up

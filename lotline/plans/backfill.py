@@ -8,13 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.concurrency import run_together
-from lotline.layers.gold import copy_dimensions, promote
+from lotline.layers.gold import copy_dimensions, promote, unit_lookup
 from lotline.layers.silver import read_silver
 from lotline.layers.star import BATCHES, FACTS, LINES, Star
 from lotline.measures.definitions import totals
+from lotline.operators.bloom import Lookup
 from lotline.operators.joins import join_null_safe
 from lotline.sources.literals import literal_rows
 from lotline.sources.locations import Location
+from lotline.sources.scratch import staging
 from lotline.sources.storage import Partition, StoredTable
 
 MONTHS_AT_ONCE = 6
@@ -63,12 +65,16 @@ def backfill_gold(
     """
     run = max(finished_months(spark, gold_dir).values(), default=0) + 1
 
-    def finish(month: Partition) -> None:
+    def finish(month: Partition, add_units: Lookup | None) -> None:
         for fact in FACTS:
-            promote(spark, fact, silver_dir, gold_dir, [month])
+            promote(spark, fact, silver_dir, gold_dir, [month], add_units)
         (_ledger(spark, gold_dir) / f"month-{'null' if month is None else month}.run-{run}").touch()
 
-    months = pending_months(read_silver(spark, silver_dir), gold_dir)[:max_months]
+    silver = read_silver(spark, silver_dir)
+    months = pending_months(silver, gold_dir)[:max_months]
     copy_dimensions(spark, silver_dir, gold_dir)
-    run_together(spark, [partial(finish, month) for month in months], months_at_once)
+    with staging() as keep:
+        lines = StoredTable(spark, LINES.silver, silver_dir).read_partitions(months)
+        add_units = unit_lookup(silver, lines, keep) if months else None
+        run_together(spark, [partial(finish, month, add_units) for month in months], months_at_once)
     return backfill_report(spark, gold_dir)
