@@ -103,7 +103,8 @@ def assess_orders(extracts: Extracts) -> DataFrame:
 
     named = {RAW_ORDERS: (RAW_CUSTOMERS, customers), RAW_LINKS: (RAW_BATCHES, batches)}
     partnered = run_together(extracts.spark, [partial(with_partner, table, *named[table]) for table in named])
-    joined = extracts.replace(dict(zip(named, partnered, strict=True))).current_joined(*ORDER_KEYED_TABLES)
+    widened = extracts.replace(dict(zip(named, partnered, strict=True)))
+    joined = widened.current_joined(*ORDER_KEYED_TABLES, n_slices=extracts.slices_for(*ORDER_KEYED_TABLES))
     return mark_known_master_data(joined, extracts.master).selectExpr(*_ORDER_COLUMNS, *as_flags(ORDER_REJECTIONS))
 
 

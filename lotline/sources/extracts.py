@@ -11,6 +11,7 @@ from lotline.operators.current import current_rows, current_rows_joined, current
 from lotline.operators.joins import fits_broadcast
 from lotline.operators.key_ranges import Keys
 from lotline.operators.reshape import union_all
+from lotline.operators.slices import slice_count, slices
 from lotline.sources.layout import source_path
 from lotline.sources.master import MasterData
 from lotline.sources.scratch import Stager, stage
@@ -47,9 +48,17 @@ class Extracts:
         """One row per key of a raw table: the latest that the source has sent."""
         return self._current(table)
 
-    def current_joined(self, *tables: Table, how: str = "left") -> DataFrame:
-        """The current rows of tables with a common key side by side, with markers ``in_<table name>``."""
-        return current_rows_joined({table: self[table] for table in tables}, how)
+    def current_joined(self, *tables: Table, how: str = "left", n_slices: int = 1) -> DataFrame:
+        """The current rows of tables with a common key side by side, with markers ``in_<table name>``.
+
+        Each of ``n_slices`` slices of the keys is de-duplicated and joined by tasks of its own.
+        """
+        parts = zip(*(slices(self[table], *table.key, n_slices) for table in tables), strict=True)
+        return union_all(current_rows_joined(dict(zip(tables, part, strict=True)), how) for part in parts)
+
+    def slices_for(self, *tables: Table) -> int:
+        """How many slices keep the sorts of ``current_joined`` in memory. Derived tables are not read repeatedly."""
+        return 1 if self.derived.intersection(tables) else slice_count(*(self[table] for table in tables))
 
     def through(self, day: int) -> Extracts:
         """The extracts as they stood at the end of ``day``."""
