@@ -103,10 +103,9 @@ def promote(
     rows = source.read() if months is None else source.read_partitions(months)
     is_scattered = fact is LINES and not fits_broadcast(silver[DIM_CUSTOMER])
     with staging() as keep:
-        if is_scattered:
-            apart = source.read_apart(source.partitions() if months is None else months)
-            if add_units := add_units or unit_lookup(silver, apart, keep):
-                rows, is_scattered = add_units(apart), False
+        # The lookup reads the months together, so that a task sends a customer once and not once per month.
+        if is_scattered and (add_units := add_units or unit_lookup(silver, rows, keep)):
+            rows, is_scattered = add_units(source.read_apart(source.partitions() if months is None else months)), False
         target = StoredTable(spark, fact.gold, gold_dir, rebalance=is_scattered)
         flagged = flag(silver.replace({fact: lambda: rows}))[fact]
         if months is None:

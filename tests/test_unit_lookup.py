@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame
 
 from lotline.layers import gold
 from lotline.layers.silver import build_silver
+from lotline.layers.star import LINES
 from lotline.plans.backfill import backfill_gold
 from lotline.sources.extracts import read_extracts
 from tests.comparing import assert_same_rows, expected_table
+from tests.shuffles import shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +36,11 @@ def test_a_backfill_joins_the_customers_once(spark, settled_dir, silver_dir, tmp
     assert backfill_gold(spark, silver_dir, str(tmp_path)).count() == 2
     assert_same_rows(gold.read_gold(spark, str(tmp_path)).lines, expected_table(settled_dir, "gold_order_lines"))
     assert len(looked_up) == 1
+
+
+def test_a_customer_is_not_sent_once_per_month(spark, settled_dir, silver_dir, tmp_path, looked_up, configure):
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    gold.promote(spark, LINES, silver_dir, str(tmp_path))
+    assert_same_rows(gold.read_gold(spark, str(tmp_path)).lines, expected_table(settled_dir, "gold_order_lines"))
+    (customers,) = (lines.select("customer_id").distinct() for lines in looked_up)
+    assert shuffled_rows(customers) <= customers.count()
