@@ -89,7 +89,7 @@ class Star:
 
     def replace(self, openers: Mapping[Member, Callable[[], DataFrame]]) -> Star:
         """The same star with other rows for some of its members."""
-        return Star(self.spark, {**self._openers, **openers}, self.is_stored)
+        return Star(self.spark, {**self._openers, **openers}, self.is_stored, self.needs_gathering)
 
     def for_several_passes(self, rows: DataFrame) -> DataFrame:
         """Make rows of this star cheap to read again: if it is only a plan over the extracts, stage them."""

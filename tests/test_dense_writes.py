@@ -1,5 +1,6 @@
 """Lines that are enough to fill files in every month are written by the tasks that derive them."""
 
+from lotline.layers.gold import derive_gold, store_gold
 from lotline.layers.silver import conform, store_silver
 from lotline.layers.star import LINES
 from lotline.sources.extracts import read_extracts
@@ -12,3 +13,10 @@ def test_silver_lines_are_not_gathered_by_month(spark, dirty_dir, tmp_path, fill
         silver = store_silver(conform(read_extracts(spark, dirty_dir)), str(tmp_path), [LINES])
     assert_same_rows(silver.lines, expected_table(dirty_dir, "silver_order_lines"))
     assert counts == [0]
+
+
+def test_gold_lines_derived_from_extracts_are_not_gathered_by_month(spark, dirty_dir, tmp_path, filling_files):
+    with shuffled_lines() as counts:
+        gold = store_gold(derive_gold(read_extracts(spark, dirty_dir)), str(tmp_path), [LINES])
+    assert_same_rows(gold.lines, expected_table(dirty_dir, "gold_order_lines"))
+    assert counts == [0]
