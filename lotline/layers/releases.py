@@ -73,7 +73,8 @@ class Releases:
         versions, release = _of_members(versions, members), self._release(self.current() + 1)
 
         def write(member: Member, months: set[Partition | str]) -> None:
-            stored = StoredTable(self.spark, GOLD_TABLES[member], release.path, self._rebalance)
+            rebalance = self._rebalance and gold.needs_gathering(member)
+            stored = StoredTable(self.spark, GOLD_TABLES[member], release.path, rebalance)
             rows = gold[member] if WHOLE_TABLE in months else gold[member].where(in_partitions("month_index", months))
             # The marker lies within the table, so writing the table from another source takes it away.
             once(version_marker(stored.location, versions[member]), partial(stored.overwrite, rows))

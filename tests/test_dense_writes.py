@@ -1,6 +1,7 @@
 """Lines that are enough to fill files in every month are written by the tasks that derive them."""
 
 from lotline.layers.gold import derive_gold, store_gold
+from lotline.layers.releases import Releases
 from lotline.layers.silver import conform, store_silver
 from lotline.layers.star import LINES
 from lotline.sources.extracts import read_extracts
@@ -20,3 +21,11 @@ def test_gold_lines_derived_from_extracts_are_not_gathered_by_month(spark, dirty
         gold = store_gold(derive_gold(read_extracts(spark, dirty_dir)), str(tmp_path), [LINES])
     assert_same_rows(gold.lines, expected_table(dirty_dir, "gold_order_lines"))
     assert counts == [0]
+
+
+def test_published_lines_are_not_gathered_by_month(spark, dirty_dir, tmp_path, filling_files):
+    releases = Releases(spark, str(tmp_path))
+    with shuffled_lines() as counts:
+        releases.publish(derive_gold(read_extracts(spark, dirty_dir)), "first", [LINES])
+    assert_same_rows(releases.open().lines, expected_table(dirty_dir, "gold_order_lines"))
+    assert counts == [0]
