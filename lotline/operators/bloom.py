@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lotline.operators.joins import lookup
+from lotline.operators.joins import fits_broadcast, lookup
+from lotline.operators.slices import distinct_keys
 from lotline.sources.scratch import Stager, stage
 
 MAX_BLOCKS = 2**19
@@ -72,7 +73,8 @@ def lookup_in_place(
 
     Only the distinct keys of the rows are joined, and each enters a filter under the label of its values. A key's
     own label is never missed, so a row that finds just one knows its values. Rows that find several, or the label of
-    the rare values, take a shuffled join, after which they are rebalanced by ``gather_by``.
+    the rare values, are joined to their keys: by broadcast if the checked size of those allows, otherwise by a
+    shuffle, after which they are rebalanced by ``gather_by``.
     """
     return prepare_lookup(rows, table, key, keep, gather_by)(rows)
 
@@ -83,7 +85,7 @@ def prepare_lookup(rows: DataFrame, table: DataFrame, key: str, keep: Stager, ga
     A key that ``rows`` lack is not in the filter, and could get another key's values.
     """
     kinds = {field.name: field.dataType for field in table.schema if field.name != key}
-    matched = rows.select(key).distinct().join(table.hint("merge"), key, "left")
+    matched = distinct_keys(rows, key).join(table.hint("merge"), key, "left")
     named = keep(matched.selectExpr("*", f"count(*) OVER (PARTITION BY {key}) = 1 AS _is_unique"))
     common = named.groupBy(*kinds).agg(F.count("*").alias("_n")).orderBy(F.desc("_n"), *kinds).take(_COMMON_VALUES)
     if not common:
@@ -93,13 +95,16 @@ def prepare_lookup(rows: DataFrame, table: DataFrame, key: str, keep: Stager, ga
     labelled = named.withColumn("_label", F.when(F.col("_is_unique"), position).otherwise(0).cast("int"))
     bloom = BloomFilter(labelled, [key], keep, "_label", len(common) + 1)
     is_decided = F.expr(f"{_LABELS} > 1 AND bit_count({_LABELS}) = 1")
-    values = [F.get(listed[name], F.expr(f"bit_count({_LABELS} - 1) - 1")).alias(name) for name in kinds]
+    values = {name: F.get(listed[name], F.expr(f"bit_count({_LABELS} - 1) - 1")) for name in kinds}
+    undecided = keep(bloom.with_labels(named).where(~is_decided).select(key, *kinds))
 
     def look_up(part: DataFrame) -> DataFrame:
         probed = bloom.with_labels(part)
-        decided = probed.where(is_decided).select(*part.columns, *values)
-        undecided = [side.where(~is_decided).drop(_LABELS, "_is_unique") for side in (probed, bloom.with_labels(named))]
-        joined = lookup(*undecided, key, "left").select(*part.columns, *kinds)
+        if fits_broadcast(undecided):
+            either = [F.when(is_decided, values[name]).otherwise(F.col(name)).alias(name) for name in kinds]
+            return probed.join(F.broadcast(undecided), key, "left").select(*part.columns, *either)
+        decided = probed.where(is_decided).select(*part.columns, *(values[name].alias(name) for name in kinds))
+        joined = lookup(probed.where(~is_decided), undecided, key, "left").select(*part.columns, *kinds)
         return decided.union(joined.hint("rebalance", gather_by) if gather_by else joined)
 
     return look_up

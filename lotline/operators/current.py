@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.operators.keys import key_tail
+from lotline.operators.keys import key_head, key_tail
 from lotline.sources.tables import Table
 
 _SORT_PREFIX = "_sort_prefix"
@@ -45,14 +45,16 @@ def current_rows_joined(extracts: Mapping[Table, DataFrame], how: str) -> DataFr
 
     Each table's ``extract_day`` gives way to a marker ``in_<table name>``, which is null where the table
     lacks the key. De-duplication leaves all sides partitioned and sorted alike, so the joins take no
-    further shuffle or sort.
+    further shuffle or sort. The key, a text, travels as its head and its tail, so that no part of it is sent twice.
     """
+    (key,) = next(iter(extracts)).key
+    ranked = {table: _ranked_first(rows, table, head_only=True) for table, rows in extracts.items()}
     sides = [
-        _ranked_first(rows, table).selectExpr(f"* EXCEPT (extract_day, {_RANK})", f"true AS in_{table.name}")
-        for table, rows in extracts.items()
+        rows.selectExpr(f"* EXCEPT (extract_day, {_RANK})", f"true AS in_{table.name}")
+        for table, rows in ranked.items()
     ]
-    key = [_SORT_PREFIX, *next(iter(extracts)).key]
-    return reduce(lambda left, right: left.join(right.hint("merge"), key, how), sides).drop(_SORT_PREFIX)
+    joined = reduce(lambda left, right: left.join(right.hint("merge"), [_SORT_PREFIX, key], how), sides)
+    return joined.withColumn(key, F.concat(key, _SORT_PREFIX).cast("string")).drop(_SORT_PREFIX)
 
 
 def current_version(table: Table, among: str = "true") -> Column:
@@ -69,14 +71,16 @@ def _without_nan(rows: DataFrame, table: Table) -> list[str]:
     return [f"nanvl({name}, NULL) AS {name}" if table.fields.get(name) == "double" else name for name in rows.columns]
 
 
-def _ranked_first(rows: DataFrame, table: Table, per: str | None = None) -> DataFrame:
-    """Spark applies the rank filter before the shuffle too, so each task sends at most one row of a hot key."""
+def _ranked_first(rows: DataFrame, table: Table, per: str | None = None, head_only: bool = False) -> DataFrame:
+    """Spark applies the rank filter before the shuffle too, so each task sends at most one row of a hot key.
+
+    With ``head_only`` the key's column keeps just the part that the sort prefix lacks.
+    """
     (key,) = table.key
     group = [key, per] if per else [key]
     ties = ", ".join(f"{name} NULLS LAST" for name in content_columns(table))
     rank = f"row_number() OVER (PARTITION BY {_SORT_PREFIX}, {', '.join(group)} ORDER BY extract_day DESC, {ties})"
-    return (
-        rows.selectExpr(*_without_nan(rows, table), f"{key_tail(key)} AS {_SORT_PREFIX}")
-        .selectExpr("*", f"{rank} AS {_RANK}")
-        .where(f"{_RANK} = 1 AND {key} IS NOT NULL")
-    )
+    prefixed = rows.selectExpr(*_without_nan(rows, table), f"{key_tail(key)} AS {_SORT_PREFIX}")
+    if head_only:
+        prefixed = prefixed.withColumn(key, F.expr(key_head(key)))
+    return prefixed.selectExpr("*", f"{rank} AS {_RANK}").where(f"{_RANK} = 1 AND {key} IS NOT NULL")

@@ -8,6 +8,8 @@ equal keys to be adjacent, so they can sort by the key's hash first, which hardl
 from pyspark.sql import Window, WindowSpec
 from pyspark.sql import functions as F
 
+_TAIL_BYTES = 8
+
 
 def key_hash(*keys: str) -> str:
     """The SQL expression to sort by ahead of ``keys``. It never stands in for them, so collisions do no harm."""
@@ -19,7 +21,12 @@ def key_tail(key: str) -> str:
 
     Ids that were issued in sequence stay neighbours, and their rows, being alike, compress better.
     """
-    return f"right({key}, 8)"
+    return f"substring(binary(string({key})), -{_TAIL_BYTES})"
+
+
+def key_head(key: str) -> str:
+    """The bytes of a text before its ``key_tail``. Cut by bytes, the two give back even a text of invalid UTF-8."""
+    return f"substring(binary({key}), 1, octet_length({key}) - {_TAIL_BYTES})"
 
 
 def window_by(*keys: str) -> WindowSpec:

@@ -18,6 +18,8 @@ from lotline.operators.reshape import union_all
 SLICE_BYTES = 16 * 1024**2
 SLICE_ROWS = 600_000
 MIN_FILE_ROWS = 10_000
+# How many values of one column a task should make distinct at most.
+DISTINCT_ROWS = 4_000_000
 
 _MAX_SLICES = 8
 _MAX_PARTITIONS = 10_000
@@ -46,6 +48,21 @@ def in_slices(rows: DataFrame, key: str) -> DataFrame:
     return union_all(slices(rows, key, slice_count(rows)))
 
 
+def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key`` in stored ``rows``, null included.
+
+    A task shuffles each key that it meets once, which saves little where the keys outnumber its rows. So on a
+    large table each task reads many splits for one slice of the keys, and meets those again and again.
+    """
+    keys, n_tasks = rows.select(key), math.ceil(rows.count() / DISTINCT_ROWS)
+    if n_tasks <= 1:
+        return keys.distinct()
+    n_tasks = max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    # A slice has two tasks or more, because Spark runs a union of single partitions as one task.
+    count = min(n_tasks // 2, _MAX_SLICES)
+    return union_all(part.coalesce(math.ceil(n_tasks / count)) for part in slices(keys, key, count)).distinct()
+
+
 def fills_files(rows: DataFrame, partition: Column | str) -> bool:
     """Whether stored ``rows`` are so many per partition that every task can write files of its own for each.
 
