Group bounded shares of the rows in layer_row_counts

Symptom: layer_row_counts spills on large extracts, in the step that counts each key's repeats and versions.
Evidence: Nearly unique rows were hash-aggregated a whole input split at a time, and again in two coalesced shuffles, so a task's memory followed the split size. On 0.07 GB that step shuffled 322 of the query's 709 MB.
Fix: Large tables are partitioned by key once, over a number of tasks that follows their rows, and grouped there. The pass that counts the source rows also finds hot keys, which are still aggregated before the shuffle. The three order tables now share one scan of silver's keys.
Effect: at 1 GB of input CPU 3441 -> 1876 s, shuffle 6.46 -> 5.02 GB, spill 0.34 -> 0.00 GB, read 5.20 -> 5.25 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 973 -> 513 MB; at 6 GB of input CPU 11713 -> 10346 s, shuffle 40.87 -> 31.87 GB, spill 5.99 -> 0.00 GB, read 89.82 -> 90.08 GB, longest task 42 -> 35 s, peak JVM execution memory of a task 885 -> 537 MB; with hot keys, at 1 GB of input CPU 2022 -> 1911 s, shuffle 6.38 -> 4.93 GB, spill 0.34 -> 0.00 GB, read 5.10 -> 5.16 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 839 -> 513 MB.

@@ -2,16 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from statistics import median
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline.operators.reshape import union_all
+
 ROWS_PER_TASK = 1_000_000
+# Whole rows take several times the memory of single values, so a task gets fewer while the shuffle can be streamed.
+WIDE_ROWS_PER_TASK = 150_000
 
 # For more partitions than this, each task that feeds a shuffle holds all its output in memory.
 _MAX_STREAMED_PARTITIONS = 200
+_N_BUCKETS = 1024
+
+
+class KeySpread:
+    """How to group tables whose ``key`` is mostly distinct, found in one pass that also counts their ``n_rows``.
+
+    Aggregating such rows ahead of a shuffle saves next to nothing and holds a whole input split in memory. So they
+    are dealt out as they are, to as many tasks as their number needs. Only a key that would fill a task is held
+    back. It shows as an overfull hash bucket, which takes no list of keys to find.
+    """
+
+    def __init__(self, tables: Sequence[DataFrame], key: str):
+        self._key = key
+        self._bucket = F.pmod(F.xxhash64(key), F.lit(_N_BUCKETS))
+        tagged = union_all(rows.selectExpr(f"{at} AS position", key) for at, rows in enumerate(tables))
+        sizes = [[0] * _N_BUCKETS for _ in tables]
+        for position, bucket, size in tagged.groupBy("position", self._bucket).count().collect():
+            sizes[position][bucket] = size
+        self.n_rows = [sum(buckets) for buckets in sizes]
+
+        most, cores = max(self.n_rows), tables[0].sparkSession.sparkContext.defaultParallelism
+        streamed = min(max(most // WIDE_ROWS_PER_TASK + 1, cores), _MAX_STREAMED_PARTITIONS)
+        self._n_tasks = max(streamed, most // ROWS_PER_TASK + 1)
+        self._hot_buckets = set()
+        for buckets in sizes:
+            limit = median(buckets) + WIDE_ROWS_PER_TASK
+            self._hot_buckets.update(bucket for bucket, size in enumerate(buckets) if size > limit)
+
+    def parts(self, rows: DataFrame) -> list[DataFrame]:
+        """Any rows with that key, in parts to be grouped apart. A key, null included, always falls into the same one.
+
+        The first is partitioned by key. Hot keys, if there are any, make a second, for Spark to aggregate in stages.
+        Tables that fit one task are left as they are.
+        """
+        if max(self.n_rows) <= ROWS_PER_TASK:
+            return [rows]
+        if not self._hot_buckets:
+            return [rows.repartition(self._n_tasks, self._key)]
+        is_hot = self._bucket.isin(sorted(self._hot_buckets))
+        return [rows.where(~is_hot).repartition(self._n_tasks, self._key), rows.where(is_hot)]
 
 
 def value_counts(rows: DataFrame, n_rows: int) -> DataFrame:

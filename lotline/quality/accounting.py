@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.concurrency import run_together
 from lotline.errors import CheckFailed
 from lotline.layers.bronze import land, read_bronze
 from lotline.layers.silver import conform, read_silver, store_silver
-from lotline.layers.star import BATCHES, LINES, Star
+from lotline.layers.star import BATCHES, LINES, Member, Star
+from lotline.operators.counting import KeySpread
 from lotline.operators.current import nan_as_null
 from lotline.operators.reshape import union_all
 from lotline.sources.extracts import Extracts, read_extracts
@@ -17,7 +21,7 @@ from lotline.sources.scratch import output_folder
 from lotline.sources.storage import save_result
 from lotline.sources.tables import DIM_CUSTOMER, ORDER_KEYED_TABLES, RAW_BATCHES, RAW_CUSTOMERS, Table
 
-_ENDS_UP_IN = {**dict.fromkeys(ORDER_KEYED_TABLES, LINES), RAW_BATCHES: BATCHES, RAW_CUSTOMERS: DIM_CUSTOMER}
+_MADE_FROM = {LINES: ORDER_KEYED_TABLES, BATCHES: (RAW_BATCHES,), DIM_CUSTOMER: (RAW_CUSTOMERS,)}
 
 
 def row_accounts(source: Extracts, bronze: Extracts, silver: Star) -> DataFrame:
@@ -25,12 +29,17 @@ def row_accounts(source: Extracts, bronze: Extracts, silver: Star) -> DataFrame:
 
     ``n_source_rows`` and ``n_silver_rows`` are the control totals at either end.
     """
-    accounts = union_all(_account(table, bronze[table], silver[member]) for table, member in _ENDS_UP_IN.items())
-    sent = union_all(
-        source[table].selectExpr(f"'{table.name}' AS table_name", "count(*) AS n_source_rows")
-        for table in _ENDS_UP_IN
-    )
-    return accounts.join(sent, "table_name")
+
+    def accounts_of(member: Member) -> DataFrame:
+        """The member's tables are spread alike, so that they share one scan and shuffle of its keys."""
+        tables = _MADE_FROM[member]
+        spread = KeySpread([source[table] for table in tables], *tables[0].key)
+        return union_all(
+            _account(table, bronze[table], silver[member], spread).selectExpr("*", f"{n_sent:d}L AS n_source_rows")
+            for table, n_sent in zip(tables, spread.n_rows, strict=True)
+        )
+
+    return union_all(run_together(source.spark, [partial(accounts_of, member) for member in _MADE_FROM]))
 
 
 def require_balanced(accounts: DataFrame) -> None:
@@ -40,10 +49,10 @@ def require_balanced(accounts: DataFrame) -> None:
         raise CheckFailed(f"layers do not account for their rows: {[row.asDict() for row in unbalanced]}")
 
 
-def _account(table: Table, landed: DataFrame, conformed: DataFrame) -> DataFrame:
+def _counts_per_key(table: Table, landed: DataFrame, conformed: DataFrame) -> DataFrame:
     versions = nan_as_null(landed, table).groupBy(*table.columns).agg(F.count("*").alias("copies"))
     sightings = [versions.select(*table.key, "copies"), conformed.selectExpr(*table.key, "true AS in_silver")]
-    keys = (
+    return (
         union_all(sightings)
         .groupBy(*table.key)
         .agg(
@@ -52,6 +61,11 @@ def _account(table: Table, landed: DataFrame, conformed: DataFrame) -> DataFrame
             F.count("in_silver").alias("silver_rows"),
         )
     )
+
+
+def _account(table: Table, landed: DataFrame, conformed: DataFrame, spread: KeySpread) -> DataFrame:
+    parts = zip(spread.parts(landed), spread.parts(conformed.select(*table.key)), strict=True)
+    keys = union_all(_counts_per_key(table, *part) for part in parts)
     return keys.selectExpr(
         f"'{table.name}' AS table_name",
         "coalesce(sum(copies), 0) AS n_rows",
